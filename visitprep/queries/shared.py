@@ -39,8 +39,8 @@ def for_each(template: str, columns: Iterable[str]) -> str:
 
 
 def lowered(text: str) -> str:
-    """Full lower-casing: DuckDB's own drops the dot of İ."""
-    return f"lower(replace({text}, 'İ', 'i' || chr(775)))"
+    """Full lower-casing: DuckDB's own drops the dot of İ and knows no final sigma."""
+    return rf"lower(replace(regexp_replace({text}, '(\pL)Σ(\PL|$)', '\1ς\2', 'g'), 'İ', 'i' || chr(775)))"
 
 
 def stripped(text: str) -> str:

@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 # Spark would otherwise pass over a file that is dated a week before the newest one it has seen.
 _ANY_AGE = {"maxFileAge": "36500d"}
 
+_choosing_store = threading.Lock()
+
 
 def stream_table(spark: SparkSession, path: str, layout: Layout, **options) -> DataFrame:
     """Stream a Parquet file, or a folder that files arrive in. Options such as ``maxBytesPerTrigger`` pass through."""
@@ -71,10 +74,11 @@ def start_batches(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(handle)
     settings = stream.sparkSession.conf
-    if settings.get(STATE_STORE, None):
-        return start(writer, folder, interval)
-    settings.set(STATE_STORE, ROCKSDB)
-    try:
-        return start(writer, folder, interval)
-    finally:
-        settings.unset(STATE_STORE)
+    with _choosing_store:
+        if settings.get(STATE_STORE, None):
+            return start(writer, folder, interval)
+        settings.set(STATE_STORE, ROCKSDB)
+        try:
+            return start(writer, folder, interval)
+        finally:
+            settings.unset(STATE_STORE)
