@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from visitprep.functions.sql import as_column
-from visitprep.functions.text import WHITE_SPACE, or_else, strip
+from visitprep.functions.text import SPACE, or_else, strip
 
-_SOLID = f"[^,{WHITE_SPACE}]"
+_SOLID = f"[^,{SPACE}]"
 _STRIPPED_PIECE = f"{_SOLID}(?:[^,]*{_SOLID})?"
 
 

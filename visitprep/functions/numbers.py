@@ -6,11 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from visitprep.functions.sql import as_column, literal
-from visitprep.functions.text import strip
+from visitprep.functions.text import SPACE
 
 # Eighteen digits always fit a bigint. \z, unlike $, does not match before a final line break.
-INTEGER = r"^[+-]?[0-9]{1,18}\z"
-WHOLE_NUMBER = r"^[+-]?[0-9]{1,18}(\.0)?\z"
+_DIGITS = "[+-]?[0-9]{1,18}"
+INTEGER = rf"^{_DIGITS}\z"
+WHOLE_NUMBER = rf"^{_DIGITS}(\.0)?\z"
 DECIMAL = r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 
 
@@ -26,11 +27,11 @@ def parse_unit_int(text: Column | str, unit: str, strict: bool = False) -> Colum
     Other text gives null, or fails the job if ``strict``. Null stays null either way.
     """
     text = as_column(text)
-    digits = strip(F.replace(text, F.lit(unit)))
-    number = F.when(digits.rlike(INTEGER), digits.try_cast("bigint"))
+    digits = F.regexp_extract(F.replace(text, F.lit(unit)), rf"^{SPACE}*+({_DIGITS}){SPACE}*+\z", 1)
+    number = F.nullif(digits, F.lit("")).cast("bigint")
     if strict:
         complaint = F.concat(F.lit(f"not a whole number of {unit}: "), text)
-        return number.when(text.isNotNull(), F.raise_error(complaint))
+        return F.coalesce(number, F.when(text.isNotNull(), F.raise_error(complaint)))
     return number
 
 

@@ -3,7 +3,6 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from visitprep.functions.text import clean_text
 from visitprep.operators.encoders import TextEncoder, WordVectorEncoder
 from visitprep.operators.transformer import MODEL_FILE, TransformerEncoder
 from visitprep.plans.conventions import FREE_TEXT_COLUMNS
@@ -28,7 +27,7 @@ def embed_texts(spark: SparkSession, source: str, output: str, encoder: TextEnco
     """Embed each record's diagnoses, treatment and sites, and write them as the Parquet table ``vectors``."""
     rows = read_checked(spark, source, RECORDS).select(ROW, *FREE_TEXT_COLUMNS)
     for column in FREE_TEXT_COLUMNS:
-        rows = encoder.embed(rows, clean_text(column), f"{column}_vector", ROW).drop(column)
+        rows = encoder.embed(rows, column, f"{column}_vector", ROW).drop(column)
     with publish(spark, output) as version:
         rows.write.parquet(version / "vectors")
     return version

@@ -27,7 +27,7 @@ def predict_sessions(spark: SparkSession, source: str, output: str, encoder: Tex
     """
     prepared = FeatureLearner(encoder).prepare(with_sides(read_checked(spark, source, RECORDS)))
     features = prepared.features
-    model = SessionRegression(prepared.model).fit(checkpoint(on_side(features, TRAIN)))
+    model = SessionRegression(prepared.model).fit(on_side(features, TRAIN))
     predictions = checkpoint(model.transform(on_side(features, TEST)).select(ROW, TARGET, "predicted"))
     with publish(spark, output) as version:
         errors, *_ = together(

@@ -18,18 +18,27 @@ ROWS_PER_STRETCH = 65_536
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The first row of each key, whole: its nulls stay. Null keys form one group."""
-    return _one_row_each(rows, keys, "min_by", quoted(order))
+    """The first row of each key, whole: its nulls stay. Null keys form one group.
+
+    Each column has an aggregate of its own, so that those a caller does not use are never read.
+    """
+    others = (name for name in rows.columns if name not in keys)
+    return _reduce(rows, keys, {name: f"min_by({quoted(name)}, {quoted(order)})" for name in others})
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row of each key with the greatest ``order`` values. Rows that tie must be copies."""
-    return _one_row_each(rows, keys, "max_by", f"struct({', '.join(all_quoted(order))})")
+    return _reduce(rows, keys, last_values([name for name in rows.columns if name not in keys], order))
+
+
+def last_values(columns: Sequence[str], order: Sequence[str]) -> dict[str, str]:
+    """For each column, a SQL aggregate that takes it from the row with the greatest ``order``. Nulls sort first."""
+    last = f"max_by(struct({', '.join(all_quoted(columns))}), struct({', '.join(all_quoted(order))}))"
+    return {name: f"{last}.{quoted(name)}" for name in columns}
 
 
-def _one_row_each(rows: DataFrame, keys: Sequence[str], choose: str, order: str) -> DataFrame:
-    others = all_quoted(name for name in rows.columns if name not in keys)
-    chosen = [F.expr(f"{choose}({name}, {order}) AS {name}") for name in others]
+def _reduce(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, str]) -> DataFrame:
+    chosen = [F.expr(f"{aggregate} AS {quoted(name)}") for name, aggregate in aggregates.items()]
     return rows.groupBy(*all_quoted(keys)).agg(*chosen).selectExpr(*all_quoted(rows.columns))
 
 

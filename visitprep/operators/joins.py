@@ -1,15 +1,18 @@
 """Joining many rows to a lookup table when one key may hold a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from visitprep.functions.sql import all_quoted, quoted
 from visitprep.runtime.limits import shuffle_partitions
-from visitprep.runtime.scratch import Measured, checkpoint
+from visitprep.runtime.local import small_table
+from visitprep.runtime.scratch import Measured
 
 HOT_KEY_SAMPLE = 0.01
+PORTIONS_PER_TASK = 8
 
 
 def lookup_join(
@@ -37,7 +40,11 @@ def lookup_join(
 
     kinds = dict(rows.dtypes)
     key_hash = F.expr(f"xxhash64({', '.join(f'CAST({quoted(key)} AS {kinds[key]})' for key in keys)})")
-    hot = F.broadcast(hot_keys(rows if keys_like is None else keys_like, key_hash))
+    ways = hot_keys(rows if keys_like is None else keys_like, key_hash)
+    if not ways:
+        return rows.join(table.frame.hint("merge"), keys, how).selectExpr(*output)
+
+    hot = F.broadcast(small_table(rows.sparkSession, ways.items(), "_key bigint, _ways bigint"))
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
         return frame.withColumn("_key", key_hash).join(hot, "_key", "left").withColumn("_salt", F.expr(salt))
@@ -47,14 +54,15 @@ def lookup_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).selectExpr(*output)
 
 
-def hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """Hashes (``_key``) that would fill over a quarter of a shuffle task, and the quarters (``_ways``).
+def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """The hashes that have more than a portion of a shuffle task's rows, each with its number of portions.
 
-    There are fewer than four per shuffle partition, which bounds the broadcast. The sample decides only
-    where rows go, never which rows are joined.
+    Their number is bounded by that of the portions, whatever the data. The sample decides only where rows go, never
+    which rows are joined.
     """
-    quarters = 4 * shuffle_partitions(rows.sparkSession)
-    counts = rows.select(key_hash.alias("_key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("_key").count()
-    total = counts.agg(F.sum("count")).scalar()
-    ways = F.ceil(F.try_divide(F.col("count") * quarters, total))
-    return checkpoint(counts.select("_key", ways.alias("_ways")).where("_ways > 1"))
+    portions = PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    sampled = Observation()
+    leading = counts.observe(sampled, F.sum("count").alias("n")).orderBy(F.desc("count")).limit(portions).collect()
+    portion = max(sampled.get["n"] / portions, 1) if leading else 1
+    return {key: math.ceil(count / portion) for key, count in leading if count > portion}

@@ -1,6 +1,7 @@
 """Where values are missing, and whether the gaps depend on the rest of the row. Only null is missing."""
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
 
 
+def presence_only(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Shrink every other column to true or null, for when only its gaps are going to be shuffled and counted."""
+    return rows.withColumns({name: F.expr(f"if({quoted(name)} IS NULL, NULL, true)") for name in rows.columns if name not in keep})
+
+
 def flag_missing(rows: DataFrame, key: str) -> DataFrame:
     """Per row, ``missing`` with a 1 for each null among the other columns, and ``n_present``."""
     flags = [f"int({quoted(name)} IS NULL)" for name in rows.columns if name != key]
@@ -61,9 +67,9 @@ def rank_missing(rows: DataFrame) -> DataFrame:
 
 def missing_patterns(rows: DataFrame) -> DataFrame:
     """``n_rows`` per combination of ``missing`` columns that occurs."""
-    flags = [F.expr(f"{name} IS NULL AS _{index}") for index, name in enumerate(all_quoted(rows.columns))]
-    names = ", ".join(f"if(_{index}, {literal(name)}, NULL)" for index, name in enumerate(rows.columns))
-    patterns = rows.groupBy(*flags).agg(F.expr("count(*) AS n_rows"))
+    gaps = _Gaps(rows.columns)
+    names = ", ".join(f"if({flag} = 1, {literal(name)}, NULL)" for name, flag in gaps.flags.items())
+    patterns = rows.groupBy(*map(F.expr, gaps.packed)).agg(F.expr("count(*) AS n_rows"))
     return patterns.selectExpr(f"array_compact(array({names})) AS missing", "n_rows")
 
 
@@ -109,15 +115,15 @@ def chi_square_tests(rows: DataFrame) -> DataFrame:
     from its own counts and the margins. Tables of any width are thus summed in parallel, cells with count
     zero included. With one degree of freedom, Yates' correction applies.
     """
-    gaps = [f"_gap_{index}" for index in range(len(rows.columns))]
+    flags = _Gaps(rows.columns).flags
     per_value = checkpoint(
         _stack_others(rows, TEXT)
         .groupBy("other_column", "value")
-        .agg(F.expr("count(*) AS n_value"), *(F.expr(f"count_if({gap}) AS {gap}") for gap in gaps))
+        .agg(F.expr("count(*) AS n_value"), F.expr(f"array({', '.join(f'sum({flag})' for flag in flags.values())}) AS gaps"))
         .drop("value")
     )
-    by_column = ", ".join(f"{literal(name)}, {gap}" for name, gap in zip(rows.columns, gaps))
-    cells = per_value.selectExpr("other_column", "n_value", f"stack({len(gaps)}, {by_column}) AS (column_name, lacking)")
+    by_column = ", ".join(f"{literal(name)}, gaps[{index}]" for index, name in enumerate(flags))
+    cells = per_value.selectExpr("other_column", "n_value", f"stack({len(flags)}, {by_column}) AS (column_name, lacking)")
     # At most one row per pair of columns, so the schema bounds this broadcast.
     margins = (
         cells.groupBy("column_name", "other_column")
@@ -141,15 +147,23 @@ def welch_tests(rows: DataFrame) -> DataFrame:
     Both groups need two values. If both are constant there is no statistic, and the p-value is 0 for
     different constants and null for equal ones.
     """
-    by_column = ", ".join(f"{literal(name)}, _gap_{index}" for index, name in enumerate(rows.columns))
+    gaps = _Gaps(rows.columns)
+    by_column = ", ".join(f"{literal(name)}, {flag} = 1" for name, flag in gaps.flags.items())
+    # Moments are taken once per pattern of gaps, of which the schema bounds the number, and then pooled per test.
+    moments = ("count(*) AS k", "avg(value) AS centre", "var_pop(value) AS spread", "min(value) AS low", "max(value) AS high")
+    over_group = "OVER (PARTITION BY column_name, other_column, lacks)"
+    pooled_variance = "try_divide(sum(k * (spread + pow(centre - pooled, 2))), sum(k) - 1)"
     groups = (
         _stack_others(rows, NUMBER)
-        .selectExpr("other_column", "value", f"stack({len(rows.columns)}, {by_column}) AS (column_name, lacks)")
+        .groupBy("other_column", *gaps.names)
+        .agg(*map(F.expr, moments))
+        .selectExpr("*", f"stack({len(gaps.flags)}, {by_column}) AS (column_name, lacks)")
+        .selectExpr("*", f"sum(k * centre) {over_group} / sum(k) {over_group} AS pooled")
         .groupBy("column_name", "other_column", "lacks")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
-            F.expr("if(min(value) = max(value), 0, var_samp(value) / count(*)) AS error"),
+            F.expr("sum(k) AS n"),
+            F.expr("if(min(low) = max(high), min(low), min(pooled)) AS mean"),
+            F.expr(f"if(min(low) = max(high), 0, {pooled_variance} / sum(k)) AS error"),
         )
         .groupBy("column_name", "other_column")
         .agg(
@@ -195,9 +209,23 @@ def screen_randomness(rows: DataFrame, exclude: Sequence[str] = ()) -> DataFrame
     )
 
 
+class _Gaps:
+    """SQL that packs a row's null flags into a few integers, which are cheap to group by, and reads them back."""
+
+    _BITS = 63
+
+    def __init__(self, columns: Sequence[str]):
+        words = {f"_gaps_{number}": chunk for number, chunk in enumerate(batched(columns, self._BITS))}
+        self.names = list(words)
+        self.packed = [
+            " + ".join(f"if({quoted(column)} IS NULL, {1 << bit}L, 0)" for bit, column in enumerate(chunk)) + f" AS {word}"
+            for word, chunk in words.items()
+        ]
+        self.flags = {column: f"getbit({word}, {bit})" for word, chunk in words.items() for bit, column in enumerate(chunk)}
+
+
 def _stack_others(rows: DataFrame, wanted: str) -> DataFrame:
-    """One row per non-null cell of the columns of one family, with a flag ``_gap_<i>`` for every column."""
-    gaps = [f"{name} IS NULL AS _gap_{index}" for index, name in enumerate(all_quoted(rows.columns))]
+    """One row per non-null cell of the columns of one family, with its row's packed null flags."""
     cast = "string" if wanted == TEXT else "double"
     cells = [
         f"struct({literal(field.name)} AS other_column, {cast}({quoted(field.name)}) AS value)"
@@ -205,4 +233,4 @@ def _stack_others(rows: DataFrame, wanted: str) -> DataFrame:
         if family(field.dataType) == wanted
     ]
     typed = f"CAST(array({', '.join(cells)}) AS array<struct<other_column: string, value: {cast}>>)"
-    return rows.selectExpr(*gaps, f"inline({typed})").where("value IS NOT NULL")
+    return rows.selectExpr(*_Gaps(rows.columns).packed, f"inline({typed})").where("value IS NOT NULL")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitprep.functions.sql import all_quoted, quoted
+from visitprep.runtime.scratch import checkpoint
 
 
 def label_holders(labels: DataFrame, entity: Sequence[str], group: str | None = None) -> DataFrame:
@@ -38,4 +39,5 @@ def top_labels(holders: DataFrame, name: str, k: int) -> DataFrame:
 
 def keep_top_labels(holders: DataFrame, k: int) -> DataFrame:
     """The holders of the ``k`` most common labels. ``k`` bounds the broadcast."""
+    holders = checkpoint(holders)
     return holders.join(F.broadcast(top_labels(holders, "n", k)), ["column_name", "label"], "left_semi")

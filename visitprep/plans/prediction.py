@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,18 +68,20 @@ class SessionRegression(Learner):
     regularization: float = 0.01
 
     def _fit(self, rows: DataFrame) -> SessionModel:
-        labelled = rows.where(F.isnotnull(TARGET))
-        mean, varies = labelled.select(F.avg(TARGET), F.min(TARGET) < F.max(TARGET)).first()
+        scores, indicators = self.features.texts.score_names, self.features.indicators.indicators
+        numbers = [*SCALED, *(f"{array}[{index}]" for array, names in scores.items() for index in range(len(names)))]
+        dense = F.concat(F.array(*(F.coalesce(name, F.lit(0.0)) for name in SCALED)), *scores)
+        examples = rows.where(F.isnotnull(TARGET)).select(TARGET, FLAGS, array_to_vector(dense).alias("numbers"))
+        examples = VectorSizeHint(inputCol="numbers", size=len(numbers), handleInvalid="optimistic").transform(examples)
+        if indicators:
+            examples = CountVectorizerModel.from_vocabulary(indicators, FLAGS, "indicators").transform(examples)
+        assembler = VectorAssembler(inputCols=examples.columns[2:], outputCol="features")
+        examples = checkpoint(assembler.transform(examples).select(TARGET, "features"))
+
+        mean, varies = examples.select(F.avg(TARGET), F.min(TARGET) < F.max(TARGET)).first()
         if not varies:
             guess = HIGHEST_CODE / 2 if mean is None else mean
             return SessionModel(guess, guess, {}, {})
-
-        scores = self.features.texts.score_names
-        numbers = [*SCALED, *(f"{array}[{index}]" for array in scores for index in range(len(scores[array])))]
-        inputs = labelled.selectExpr(TARGET, FLAGS, *(f"coalesce({number}, 0) AS x{i}" for i, number in enumerate(numbers)))
-        if indicators := self.features.indicators.indicators:
-            inputs = CountVectorizerModel.from_vocabulary(indicators, FLAGS, "indicators").transform(inputs)
-        vectors = VectorAssembler(inputCols=inputs.columns[2:], outputCol="features").transform(inputs)
-        fitted = LinearRegression(labelCol=TARGET, regParam=self.regularization).fit(vectors)
+        fitted = LinearRegression(labelCol=TARGET, regParam=self.regularization).fit(examples)
         weights = fitted.coefficients.toArray().tolist()
         return SessionModel(mean, fitted.intercept, dict(zip(numbers, weights)), dict(zip(indicators, weights[len(numbers) :])))

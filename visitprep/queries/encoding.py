@@ -4,10 +4,8 @@ Indicators and scores are returned as arrays. The same models give one column ea
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from visitprep.functions.sql import literal
-from visitprep.functions.text import clean_text
 from visitprep.jobs.state import fit_on_train, save_state
 from visitprep.operators.classes import ClassEncoder
 from visitprep.operators.embedding import TextEmbedder
@@ -124,9 +122,9 @@ SELECT row_id, side, {_SCALED.format("age")}, {_SCALED.format("minutes")} FROM (
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per record, the mean over the known words of its diagnoses, with the words counted."""
-    records = read_records(spark, data_dir).select(ROW, clean_text("diagnoses").alias("text"))
-    embedded = word_encoder(spark, data_dir).embed_and_count(records, F.col("text"), "embedding", ROW)
-    return embedded.selectExpr(ROW, "if(text = '', 0, size(split(text, ' '))) AS n_words", "n_known", "embedding")
+    records = read_records(spark, data_dir).select(ROW, "diagnoses")
+    embedded = word_encoder(spark, data_dir).embed_and_count(records, "diagnoses", "embedding", ROW)
+    return embedded.select(ROW, "words.n_words", "words.n_known", "embedding")
 
 
 EMBED_TEXT_SQL = rf"""

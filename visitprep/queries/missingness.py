@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitprep.operators import missingness
 from visitprep.plans import exploration
 from visitprep.queries.shared import FIRST_RECORDS, for_each
-from visitprep.schema import ANONYMOUS_COLUMNS, ROW, SHEET
+from visitprep.schema import ANONYMOUS_COLUMNS, PATIENT, ROW, SHEET
 from visitprep.sources.tables import read_records
 
 _FLAGS = for_each("SELECT row_id, '{c}' AS column_name, CAST({c} IS NULL AS INT) AS flag FROM treatment_records", SHEET)
@@ -24,7 +24,8 @@ FROM ({_FLAGS}) GROUP BY column_name HAVING sum(flag) > 0"""
 
 def entity_missing_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missingness per patient and not per record, so that frequent visitors do not dominate."""
-    return exploration.patient_missing_rates(exploration.first_records(read_records(spark, data_dir)))
+    records = missingness.presence_only(read_records(spark, data_dir), keep=[ROW, PATIENT])
+    return exploration.patient_missing_rates(exploration.first_records(records))
 
 
 ENTITY_MISSING_RATE_SQL = f"WITH firsts AS {FIRST_RECORDS}" + for_each(

@@ -7,7 +7,7 @@ fall, so the stored tables keep the maximum per key and a replayed batch is harm
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from visitprep.operators.missingness import count_missing
+from visitprep.operators.missingness import count_missing, presence_only
 from visitprep.plans.feed import MESSAGE
 from visitprep.plans.labels import prevalence, reported_labels
 from visitprep.schema import ANONYMOUS_COLUMNS, PATIENT
@@ -18,8 +18,8 @@ from visitprep.streaming.arrivals import first_arrivals, start_batches
 def watch_missing_values(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Count the missing values per column and UTC day of editing, to catch a broken export."""
     utc_date = "date_from_unix_date(int(floor(unix_seconds(edited_at) / 86400))) AS edit_date"
-    presence = (f"if({column} IS NULL, NULL, true) AS {column}" for column in ANONYMOUS_COLUMNS)
-    messages = first_arrivals(feed.selectExpr(MESSAGE, utc_date, *presence), [MESSAGE])
+    dated = feed.selectExpr(MESSAGE, utc_date, *ANONYMOUS_COLUMNS)
+    messages = first_arrivals(presence_only(dated, keep=[MESSAGE, "edit_date"]), [MESSAGE])
     counts = count_missing(messages.drop(MESSAGE), ["edit_date"])
     return _keep_counts(counts, _daily_table(feed.sparkSession, folder), folder, interval)
 
