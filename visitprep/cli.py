@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from visitprep.jobs import embedding, features, full_run, loading, model_matrix, prediction, reports, splitting
 from visitprep.queries.catalog import named_queries
 from visitprep.runtime.session import build_session
+from visitprep.schema import HEADERS
 from visitprep.sources import versions
 from visitprep.streaming import ingest, lookups, monitors
 from visitprep.streaming.arrivals import stream_feed, stream_workbooks
@@ -90,7 +91,7 @@ COMMANDS: dict[str, Callable] = {
 }
 
 ARGUMENTS = {
-    "source": {"help": "Parquet records; for deliveries, a folder of files or a *.parquet table of them"},
+    "source": {"help": "records, as Parquet or as loaded or merged; deliveries, as a folder or a *.parquet table"},
     "feed": {"help": "Parquet feed messages"},
     "batch": {"help": "Parquet records or feed messages"},
     "table": {"help": "folder of the stored table"},
@@ -101,6 +102,7 @@ ARGUMENTS = {
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "test_share": {"type": float, "help": "share of the patients in test (default: %(default)s)"},
     "seed": {"type": int, "help": "seed of the split (default: %(default)s)"},
+    "headers": {"choices": list(HEADERS), "help": "language of the column names (default: %(default)s)"},
     "stop_after_split": {"action": "store_true", "help": "run the first stage only"},
     "interval": {"help": "keep running and look for input this often, such as '5 minutes'"},
 }

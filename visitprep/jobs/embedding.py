@@ -3,12 +3,12 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from visitprep.jobs.loading import open_records
 from visitprep.operators.encoders import TextEncoder, WordVectorEncoder
 from visitprep.operators.transformer import MODEL_FILE, TransformerEncoder
 from visitprep.plans.conventions import FREE_TEXT_COLUMNS
 from visitprep.runtime import files
-from visitprep.schema import RECORDS, ROW
-from visitprep.sources.tables import read_checked
+from visitprep.schema import ROW
 from visitprep.sources.versions import Version, publish
 
 
@@ -17,15 +17,16 @@ def open_encoder(spark: SparkSession, path: str, dimensions: int | None = None)
 
     :param dimensions: by default 768 for a model, and the most common length in a table.
     """
-    if MODEL_FILE in files.child_names(spark, path):
+    if files.count_children(spark, path, MODEL_FILE):
         return TransformerEncoder(path, dimensions or TransformerEncoder.dimensions)
     table = spark.read.parquet(path)
-    return WordVectorEncoder.from_table(table, dimensions or table.select(F.mode(F.array_size("embedding"), True)).first()[0])
+    usual_length = F.mode(F.array_size("embedding"), deterministic=True)
+    return WordVectorEncoder.from_table(table, dimensions or table.select(usual_length).first()[0])
 
 
 def embed_texts(spark: SparkSession, source: str, output: str, encoder: TextEncoder) -> Version:
     """Embed each record's diagnoses, treatment and sites, and write them as the Parquet table ``vectors``."""
-    rows = read_checked(spark, source, RECORDS).select(ROW, *FREE_TEXT_COLUMNS)
+    rows = open_records(spark, source).select(ROW, *FREE_TEXT_COLUMNS)
     for column in FREE_TEXT_COLUMNS:
         rows = encoder.embed(rows, column, f"{column}_vector", ROW).drop(column)
     with publish(spark, output) as version:

@@ -28,6 +28,7 @@ def run_all(
     encoder: TextEncoder,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    headers: str = "english",
     stop_after_split: bool = False,
 ) -> list[str]:
     """Go from workbooks to features, skipping a stage that has already finished on the same input.
@@ -36,10 +37,10 @@ def run_all(
     Returns the folders that were built in this run.
     """
     built = []
-    inputs = split_inputs(spark, source, test_share, seed)
+    inputs = split_inputs(spark, source, test_share, seed, headers)
     interim = _finished(spark, f"{output}/{INTERIM}", inputs)
     if interim is None:
-        interim = split_workbooks(spark, source, f"{output}/{INTERIM}", test_share, seed)
+        interim = split_workbooks(spark, source, f"{output}/{INTERIM}", test_share, seed, headers)
         built.append(INTERIM)
     if stop_after_split:
         return built

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitprep.jobs.loading import open_records
 from visitprep.operators.encoders import TextEncoder
 from visitprep.operators.split import TEST, TRAIN, on_side
 from visitprep.plans.cleaning import with_sides
@@ -12,8 +13,7 @@ from visitprep.plans.features import TARGET, FeatureLearner
 from visitprep.plans.prediction import SessionRegression
 from visitprep.runtime.parallel import together
 from visitprep.runtime.scratch import checkpoint
-from visitprep.schema import RECORDS, ROW
-from visitprep.sources.tables import read_checked
+from visitprep.schema import ROW
 from visitprep.sources.versions import publish
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ def predict_sessions(spark: SparkSession, source: str, output: str, encoder: Tex
     Writes the ``model``, the ``features`` state it belongs to and the ``predictions``, which it returns. The test error
     and that of always guessing the mean train target are logged and noted in the version's marker.
     """
-    prepared = FeatureLearner(encoder).prepare(with_sides(read_checked(spark, source, RECORDS)))
+    prepared = FeatureLearner(encoder).prepare(with_sides(open_records(spark, source)))
     features = prepared.features
     model = SessionRegression(prepared.model).fit(on_side(features, TRAIN))
     predictions = checkpoint(model.transform(on_side(features, TEST)).select(ROW, TARGET, "predicted"))
@@ -34,8 +34,8 @@ def predict_sessions(spark: SparkSession, source: str, output: str, encoder: Tex
             spark,
             model.errors(predictions).first,
             partial(predictions.write.parquet, version / "predictions"),
-            partial(model.write().session(spark).save, version / "model"),
-            partial(prepared.model.write().session(spark).save, version / "features"),
+            partial(model.save_with, spark, version / "model"),
+            partial(prepared.model.save_with, spark, version / "features"),
         )
         version.notes.update(errors.asDict())
     log.info("test error over %d rows: %s, against %s for the mean train target", *errors)

@@ -5,13 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitprep.jobs.loading import open_records
 from visitprep.operators.missingness import correlate_missing, rank_missing, screen_randomness
 from visitprep.operators.profile import profile_columns, summarize_categories, value_counts
 from visitprep.plans import exploration, labels
 from visitprep.runtime.parallel import together
 from visitprep.runtime.scratch import stage
-from visitprep.schema import RECORDS, ROW
-from visitprep.sources.tables import read_checked
+from visitprep.schema import ROW
 from visitprep.sources.versions import Version, publish
 
 OVERVIEW = "overview"
@@ -22,14 +22,14 @@ def explore(spark: SparkSession, source: str, output: str) -> Version:
 
     The three aggregates that several reports need are computed once, and the reports then run side by side.
     """
-    records = read_checked(spark, source, RECORDS)
+    records = open_records(spark, source)
     sheet = records.drop(ROW)
     shared = (exploration.first_records(records), labels.patient_labels(records), value_counts(sheet))
     patients, holders, counts, screen = together(
         spark, *(partial(stage, table) for table in shared), lambda: stage(screen_randomness(sheet))
     )
     reports: dict[str, Callable[[], DataFrame]] = {
-        OVERVIEW: lambda: exploration.overview(profile_columns(sheet, counts), screen, exploration.outlier_limits(records)),
+        OVERVIEW: lambda: exploration.overview(records, profile_columns(sheet, counts), screen),
         "category_summary": lambda: summarize_categories(sheet, counts),
         "numeric_summary": lambda: exploration.describe_numbers(records.select("age")),
         "missing_summary": lambda: rank_missing(records),

@@ -42,8 +42,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _rename(rows: DataFrame, column: str, other: str, roots: Measured) -> DataFrame:
     """Replace the nodes in one of two columns with their roots, where they have one."""
-    table = Measured(roots.frame.toDF(column, "_root"), roots.n_rows, roots.n_bytes)
-    joined = lookup_join(rows, table, [column], other)
+    joined = lookup_join(rows, roots.viewed_as(roots.frame.toDF(column, "_root")), [column], other)
     return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 

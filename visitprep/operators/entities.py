@@ -96,22 +96,18 @@ def take_from_table(
 ) -> DataFrame:
     """Take values from a table with one row per key.
 
-    A ``fill`` column takes the table's value where its own is null; a ``replace`` column takes it whenever
-    the table has one. Columns that either side lacks are skipped.
+    A ``fill`` column takes the table's value where its own is null. A ``replace`` column always takes it, and so is
+    null for a key that the table lacks. Rows with a null key, and columns that either side lacks, are left alone.
     """
     shared = [name for name in (*fill, *replace) if name in rows.columns and name in table.frame.columns]
-    offered = {name: f"_offered_{index}" for index, name in enumerate(shared)}
-    offers = table.frame.selectExpr(*all_quoted(keys), *(f"{quoted(n)} AS {o}" for n, o in offered.items()))
-    joined = lookup_join(rows, Measured(offers, table.n_rows, table.n_bytes), keys, order, keys_like=keys_like)
-
-    def result(name: str) -> str:
-        own = quoted(name)
-        if name not in offered:
-            return own
-        preferred, fallback = (own, offered[name]) if name in fill else (offered[name], own)
-        return f"coalesce({preferred}, {fallback}) AS {own}"
-
-    return joined.selectExpr(*map(result, rows.columns))
+    offered = {quoted(name): f"_offered_{index}" for index, name in enumerate(shared)}
+    offers = table.frame.selectExpr(*all_quoted(keys), *(f"{name} AS {offer}" for name, offer in offered.items()))
+    # Emptying the cells that will be replaced keeps them out of the shuffle.
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in all_quoted(keys))
+    emptied = {name: F.expr(f"if({has_key}, NULL, {quoted(name)})") for name in replace if name in shared}
+    joined = lookup_join(rows.withColumns(emptied), table.viewed_as(offers), keys, order, keys_like=keys_like)
+    results = {name: f"coalesce({name}, {offer}) AS {name}" for name, offer in offered.items()}
+    return joined.selectExpr(*(results.get(name, name) for name in all_quoted(rows.columns)))
 
 
 def consolidate_values(rows: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str]) -> DataFrame:

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from visitprep.runtime import files
 from visitprep.runtime.parallel import together
+from visitprep.runtime.scratch import Measured
+
+_DATA_FILES = "*.parquet"
 
 
 class StateError(RuntimeError):
@@ -25,10 +28,10 @@ class StateError(RuntimeError):
 
 @dataclass
 class Parts:
-    """What a model consists of: JSON parameters, tables, and other models."""
+    """What a model consists of: JSON parameters, tables, and other models. A measured table keeps its size."""
 
     parameters: dict = field(default_factory=dict)
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    tables: dict[str, DataFrame | Measured] = field(default_factory=dict)
     models: dict[str, "Fitted"] = field(default_factory=dict)
 
 
@@ -54,6 +57,10 @@ class Fitted(Model, MLReadable, MLWritable):
     def from_parts(cls, parts: Parts) -> "Fitted":
         """The inverse of :meth:`to_parts`."""
 
+    def save_with(self, spark: SparkSession, path: str) -> None:
+        """Like ``save``, through a given session and not the active one."""
+        self.write().session(spark).save(path)
+
     def write(self) -> MLWriter:
         return _PartsWriter(self)
 
@@ -70,15 +77,17 @@ class _PartsWriter(MLWriter):
     def saveImpl(self, path: str) -> None:
         spark, kind = self.sparkSession, type(self.model)
         parts = self.model.to_parts(spark)
-        together(
-            spark,
-            *(partial(table.write.parquet, f"{path}/{name}") for name, table in parts.tables.items()),
-            *(partial(model.write().session(spark).save, f"{path}/{name}") for name, model in parts.models.items()),
-        )
+        sized = {name: table for name, table in parts.tables.items() if isinstance(table, Measured)}
+        frames = parts.tables | {name: table.frame for name, table in sized.items()}
+        writes = [partial(frame.write.parquet, f"{path}/{name}") for name, frame in frames.items()]
+        writes += [partial(model.save_with, spark, f"{path}/{name}") for name, model in parts.models.items()]
+        together(spark, *writes)
         metadata = {
             "class": f"{kind.__module__}.{kind.__name__}",
             "parameters": parts.parameters,
-            "tables": {name: table.schema.jsonValue() for name, table in parts.tables.items()},
+            "tables": {name: frame.schema.jsonValue() for name, frame in frames.items()},
+            "sizes": {name: [table.n_rows, table.n_bytes] for name, table in sized.items()},
+            "files": {name: files.count_children(spark, f"{path}/{name}", _DATA_FILES) for name in frames},
             "models": list(parts.models),
         }
         files.write_json(spark, f"{path}/metadata", metadata)
@@ -91,19 +100,18 @@ class _PartsReader(MLReader):
 
     def load(self, path: str) -> Fitted:
         spark = self.sparkSession
-        metadata = files.read_json(spark, self._require(f"{path}/metadata"))
+        if not files.exists(spark, f"{path}/metadata"):
+            raise StateError(f"saved state is missing or incomplete: {path} has no metadata")
+        metadata = files.read_json(spark, f"{path}/metadata")
         kind = resolve_name(metadata["class"])
         if not issubclass(kind, self.expected):
             raise StateError(f"{path} holds a {kind.__name__}, not a {self.expected.__name__}")
-        tables = {
-            name: spark.read.schema(StructType.fromJson(schema)).parquet(self._require(f"{path}/{name}"))
-            for name, schema in metadata["tables"].items()
-        }
+        tables = {}
+        for name, schema in metadata["tables"].items():
+            if files.count_children(spark, f"{path}/{name}", _DATA_FILES) != metadata["files"][name]:
+                raise StateError(f"saved state is missing or incomplete: {path}/{name} lacks files")
+            frame = spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{name}")
+            tables[name] = Measured(frame, *metadata["sizes"][name]) if name in metadata["sizes"] else frame
         load_inner = _PartsReader(Fitted).session(spark).load
         models = together(spark, *(partial(load_inner, f"{path}/{name}") for name in metadata["models"]))
         return kind.from_parts(Parts(metadata["parameters"], tables, dict(zip(metadata["models"], models))))
-
-    def _require(self, path: str) -> str:
-        if not files.exists(self.sparkSession, path):
-            raise StateError(f"saved state is missing or incomplete: {path} does not exist")
-        return path

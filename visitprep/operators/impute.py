@@ -63,19 +63,13 @@ class ModeImputerModel(Fitted):
         return rows
 
     def to_parts(self, spark: SparkSession) -> Parts:
-        fills = [
-            {"column": fill.column, "keys": list(fill.keys), "n_rows": table.n_rows, "n_bytes": table.n_bytes}
-            for fill, table in zip(self.fills, self.tables)
-        ]
-        tables = {f"modes_{number}": table.frame for number, table in enumerate(self.tables, 1)}
-        return Parts({"fills": fills, "order": self.order}, tables)
+        tables = {f"modes_{number}": table for number, table in enumerate(self.tables, 1)}
+        return Parts({"fills": [fill._asdict() for fill in self.fills], "order": self.order}, tables)
 
     @classmethod
     def from_parts(cls, parts: Parts) -> "ModeImputerModel":
-        saved = parts.parameters["fills"]
-        fills = [ModeFill(fill["column"], tuple(fill["keys"])) for fill in saved]
-        tables = [Measured(t, fill["n_rows"], fill["n_bytes"]) for fill, t in zip(saved, parts.tables.values())]
-        return cls(fills, tables, parts.parameters["order"])
+        fills = [ModeFill(**fill) for fill in parts.parameters["fills"]]
+        return cls(fills, list(parts.tables.values()), parts.parameters["order"])
 
 
 @dataclass(eq=False)

@@ -25,7 +25,8 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
 
 def presence_only(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Shrink every other column to true or null, for when only its gaps are going to be shuffled and counted."""
-    return rows.withColumns({name: F.expr(f"if({quoted(name)} IS NULL, NULL, true)") for name in rows.columns if name not in keep})
+    others = (name for name in rows.columns if name not in keep)
+    return rows.withColumns({name: F.expr(f"if({quoted(name)} IS NULL, NULL, true)") for name in others})
 
 
 def flag_missing(rows: DataFrame, key: str) -> DataFrame:
@@ -116,14 +117,15 @@ def chi_square_tests(rows: DataFrame) -> DataFrame:
     zero included. With one degree of freedom, Yates' correction applies.
     """
     flags = _Gaps(rows.columns).flags
+    sums = ", ".join(f"sum({flag})" for flag in flags.values())
     per_value = checkpoint(
         _stack_others(rows, TEXT)
         .groupBy("other_column", "value")
-        .agg(F.expr("count(*) AS n_value"), F.expr(f"array({', '.join(f'sum({flag})' for flag in flags.values())}) AS gaps"))
+        .agg(F.expr("count(*) AS n_value"), F.expr(f"array({sums}) AS gaps"))
         .drop("value")
     )
     by_column = ", ".join(f"{literal(name)}, gaps[{index}]" for index, name in enumerate(flags))
-    cells = per_value.selectExpr("other_column", "n_value", f"stack({len(flags)}, {by_column}) AS (column_name, lacking)")
+    cells = per_value.selectExpr("*", f"stack({len(flags)}, {by_column}) AS (column_name, lacking)")
     # At most one row per pair of columns, so the schema bounds this broadcast.
     margins = (
         cells.groupBy("column_name", "other_column")
@@ -150,13 +152,13 @@ def welch_tests(rows: DataFrame) -> DataFrame:
     gaps = _Gaps(rows.columns)
     by_column = ", ".join(f"{literal(name)}, {flag} = 1" for name, flag in gaps.flags.items())
     # Moments are taken once per pattern of gaps, of which the schema bounds the number, and then pooled per test.
-    moments = ("count(*) AS k", "avg(value) AS centre", "var_pop(value) AS spread", "min(value) AS low", "max(value) AS high")
+    moments = {"k": F.count, "centre": F.avg, "spread": F.var_pop, "low": F.min, "high": F.max}
     over_group = "OVER (PARTITION BY column_name, other_column, lacks)"
     pooled_variance = "try_divide(sum(k * (spread + pow(centre - pooled, 2))), sum(k) - 1)"
     groups = (
         _stack_others(rows, NUMBER)
         .groupBy("other_column", *gaps.names)
-        .agg(*map(F.expr, moments))
+        .agg(*(moment("value").alias(name) for name, moment in moments.items()))
         .selectExpr("*", f"stack({len(gaps.flags)}, {by_column}) AS (column_name, lacks)")
         .selectExpr("*", f"sum(k * centre) {over_group} / sum(k) {over_group} AS pooled")
         .groupBy("column_name", "other_column", "lacks")
@@ -215,13 +217,13 @@ class _Gaps:
     _BITS = 63
 
     def __init__(self, columns: Sequence[str]):
-        words = {f"_gaps_{number}": chunk for number, chunk in enumerate(batched(columns, self._BITS))}
-        self.names = list(words)
-        self.packed = [
-            " + ".join(f"if({quoted(column)} IS NULL, {1 << bit}L, 0)" for bit, column in enumerate(chunk)) + f" AS {word}"
-            for word, chunk in words.items()
-        ]
-        self.flags = {column: f"getbit({word}, {bit})" for word, chunk in words.items() for bit, column in enumerate(chunk)}
+        self.names, self.packed, self.flags = [], [], {}
+        for number, chunk in enumerate(batched(columns, self._BITS)):
+            name = f"_gaps_{number}"
+            bits = (f"if({quoted(column)} IS NULL, {1 << bit}L, 0)" for bit, column in enumerate(chunk))
+            self.names.append(name)
+            self.packed.append(f"{' + '.join(bits)} AS {name}")
+            self.flags |= {column: f"getbit({name}, {bit})" for bit, column in enumerate(chunk)}
 
 
 def _stack_others(rows: DataFrame, wanted: str) -> DataFrame:

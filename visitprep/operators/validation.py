@@ -18,15 +18,14 @@ class Rule(NamedTuple):
     problem: str
     broken: Column
 
+    def finding(self) -> Column:
+        """What is reported for a row, or null if it keeps the rule."""
+        names = f"{literal(self.column)} AS column_name, {literal(self.problem)} AS problem"
+        return F.when(self.broken, F.expr(f"struct({names}, string({quoted(self.column)}) AS cell)"))
+
 
 def separate_faulty(rows: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
     """The rows that break no rule, and the others with ``problems``: ``column_name``, ``problem`` and ``cell``."""
-    findings = [
-        F.when(
-            broken,
-            F.expr(f"struct({literal(column)} AS column_name, {literal(problem)} AS problem, string({quoted(column)}) AS cell)"),
-        )
-        for column, problem, broken in rules
-    ]
+    findings = [rule.finding() for rule in rules]
     is_sound = F.coalesce(*findings).isNull()
     return rows.where(is_sound), rows.where(~is_sound).withColumn(PROBLEMS, F.array_compact(F.array(*findings)))

@@ -39,6 +39,9 @@ from visitprep.schema import PATIENT, ROW
 
 IS_UNINFORMATIVE = "diagnoses IS NULL AND sites IS NULL"
 
+# What can become of a null.
+FATES = ("from_patient", "from_mode", "dropped", "from_constant")
+
 
 def with_sides(records: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``side``, with exactly ``test_share`` of the patients in test."""
@@ -146,7 +149,7 @@ def audit_imputation(records: DataFrame) -> DataFrame:
         .groupBy(SIDE, "column_name")
         .agg(
             F.count("fate").alias("n_missing"),
-            *(F.expr(f"count_if(fate = '{f}') AS {f}") for f in ("from_patient", "from_mode", "dropped", "from_constant")),
+            *(F.count_if(F.col("fate") == fate).alias(fate) for fate in FATES),
         )
     )
 

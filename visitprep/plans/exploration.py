@@ -4,6 +4,8 @@ Reports that count patients take ``patients``, the result of :func:`first_record
 dominate them.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +34,10 @@ def first_records(records: DataFrame) -> DataFrame:
     return first_rows(records, [PATIENT], ROW)
 
 
-def overview(profile: DataFrame, screen: DataFrame, fences: DataFrame) -> DataFrame:
-    """One verdict per column from its profile, its missingness screen and :func:`outlier_limits`."""
-    outliers = fences.where(F.col("tail_pct") == round(100 * USUAL_TAIL)).select("column_name", "has_outliers")
+def overview(records: DataFrame, profile: DataFrame, screen: DataFrame) -> DataFrame:
+    """One verdict per column, from its profile, its missingness screen and, for age, an outlier check."""
+    fences = Distribution.of_columns(records, ["age"]).count_outliers([USUAL_TAIL])
+    outliers = fences.selectExpr("column_name", "n_outliers > 0 AS has_outliers")
     return (
         classify_columns(profile, [PATIENT])
         .join(screen.drop("data_type"), "column_name")
@@ -48,10 +51,8 @@ def overview(profile: DataFrame, screen: DataFrame, fences: DataFrame) -> DataFr
 
 def describe_numbers(*tables: DataFrame) -> DataFrame:
     """Moments and exact percentiles of every column of the given tables, also of those without values."""
-    values, names = stack_cells(tables[0], tables[0].columns, "value", as_text=False), column_list(tables[0])
-    for table in tables[1:]:
-        values = values.unionByName(stack_cells(table, table.columns, "value", as_text=False))
-        names = names.unionByName(column_list(table))
+    values = reduce(DataFrame.union, (stack_cells(table, table.columns, "value", as_text=False) for table in tables))
+    names = reduce(DataFrame.union, map(column_list, tables))
     quantiles = {f"p{percent}": percent / 100 for percent in PERCENTS}
     described = (
         Distribution.of(values, "value", ["column_name"])
@@ -79,9 +80,10 @@ def record_shares(records: DataFrame) -> DataFrame:
 def demographic_crosstabs(records: DataFrame, patients: DataFrame) -> DataFrame:
     """Patients by blood type and known sex, and by nationality and either; records by department and sex."""
     combinations = patients.groupBy("sex", "blood_type", "nationality").agg(F.count("*").alias("patients"))
+    by_nationality = [("nationality", "sex"), ("nationality", "blood_type")]
     return (
         crosstabs(combinations.fillna({"blood_type": UNKNOWN}), [("blood_type", "sex")], "patients")
-        .unionByName(crosstabs(combinations.fillna(UNKNOWN), [("nationality", "sex"), ("nationality", "blood_type")], "patients"))
+        .unionByName(crosstabs(combinations.fillna(UNKNOWN), by_nationality, "patients"))
         .unionByName(crosstabs(records, [("department", "sex")]))
     )
 
@@ -89,7 +91,8 @@ def demographic_crosstabs(records: DataFrame, patients: DataFrame) -> DataFrame:
 def patient_missing_rates(patients: DataFrame) -> DataFrame:
     """The number and share of patients whose first record lacks each column."""
     tallies = count_missing(patients.select(*ANONYMOUS_COLUMNS))
-    return tallies.selectExpr("column_name", "n_rows AS patients", "n_missing", "try_divide(n_missing, n_rows) AS share")
+    share = F.try_divide("n_missing", "n_rows")
+    return tallies.withColumn("share", share).withColumnRenamed("n_rows", "patients")
 
 
 def sex_by_missingness(patients: DataFrame) -> DataFrame:
@@ -100,14 +103,16 @@ def sex_by_missingness(patients: DataFrame) -> DataFrame:
 
 def age_histograms(records: DataFrame, patients: DataFrame) -> DataFrame:
     """Ages in equal bins, by record and by patient."""
-    ages = records.selectExpr("'records' AS basis", "age").unionByName(patients.selectExpr("'patients' AS basis", "age"))
-    return Distribution.of(ages, "age", ["basis"]).histogram(HISTOGRAM_BINS)
+    by_record = records.selectExpr("'records' AS basis", "age")
+    by_patient = patients.selectExpr("'patients' AS basis", "age")
+    return Distribution.of(by_record.union(by_patient), "age", ["basis"]).histogram(HISTOGRAM_BINS)
 
 
 def age_curve(patients: DataFrame) -> DataFrame:
     """A smooth curve of the patients' ages; ``height`` scales it to lie over their histogram."""
     curve = Distribution.of_columns(patients, ["age"]).density(CURVE_POINTS)
-    return curve.selectExpr("point_no", "x", "density", f"density * n * (highest - lowest) / {HISTOGRAM_BINS} AS height")
+    bin_width = f"(highest - lowest) / {HISTOGRAM_BINS}"
+    return curve.selectExpr("point_no", "x", "density", f"density * n * {bin_width} AS height")
 
 
 def age_boxes(records: DataFrame) -> DataFrame:

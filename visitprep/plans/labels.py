@@ -89,5 +89,6 @@ def cases_by_context(records: DataFrame) -> DataFrame:
 def spelling_variants(records: DataFrame) -> DataFrame:
     """Each normalised label with its patients and the most used spelling among its variants."""
     cells = records.select(PATIENT, *REPORTED_COLUMNS).distinct()
-    labels = stack_labels(cells, {column: split_pieces(normalize_text(column)) for column in REPORTED_COLUMNS}, [PATIENT])
-    return cluster_spellings(count_holders(label_holders(labels, [PATIENT]), "patients"), "patients", STRICT_SIMILARITY)
+    pieces = {column: split_pieces(normalize_text(column)) for column in REPORTED_COLUMNS}
+    holders = label_holders(stack_labels(cells, pieces, [PATIENT]), [PATIENT])
+    return cluster_spellings(prevalence(holders), "patients", STRICT_SIMILARITY)

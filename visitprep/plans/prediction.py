@@ -15,6 +15,7 @@ from visitprep.operators.indicators import FLAGS
 from visitprep.plans.conventions import SESSION_LEVELS
 from visitprep.plans.features import SCALED, TARGET, FeatureModel
 from visitprep.runtime.local import small_table
+from visitprep.runtime.scratch import checkpoint
 
 HIGHEST_CODE = len(SESSION_LEVELS) - 1
 
@@ -33,7 +34,8 @@ class SessionModel(Fitted):
     flags: Mapping[str, float]
 
     def _transform(self, features: DataFrame) -> DataFrame:
-        terms = [f"{self.intercept!r}D", *(f"{weight!r}D * coalesce({number}, 0)" for number, weight in self.numbers.items())]
+        terms = [f"{self.intercept!r}D"]
+        terms += [f"{weight!r}D * coalesce({number}, 0)" for number, weight in self.numbers.items()]
         if self.flags:
             weights = ", ".join(f"{literal(name)}, {weight!r}D" for name, weight in self.flags.items())
             terms.append(f"aggregate({FLAGS}, 0D, (total, name) -> total + map({weights})[name])")
@@ -48,7 +50,8 @@ class SessionModel(Fitted):
         )
 
     def to_parts(self, spark: SparkSession) -> Parts:
-        entries = [("numbers", *entry) for entry in self.numbers.items()] + [("flags", *entry) for entry in self.flags.items()]
+        entries = [("numbers", *entry) for entry in self.numbers.items()]
+        entries += [("flags", *entry) for entry in self.flags.items()]
         table = small_table(spark, entries, "kind string, feature string, weight double")
         return Parts({"mean_target": self.mean_target, "intercept": self.intercept}, {"weights": table})
 
@@ -84,4 +87,5 @@ class SessionRegression(Learner):
             return SessionModel(guess, guess, {}, {})
         fitted = LinearRegression(labelCol=TARGET, regParam=self.regularization).fit(examples)
         weights = fitted.coefficients.toArray().tolist()
-        return SessionModel(mean, fitted.intercept, dict(zip(numbers, weights)), dict(zip(indicators, weights[len(numbers) :])))
+        flags = dict(zip(indicators, weights[len(numbers) :]))
+        return SessionModel(mean, fitted.intercept, dict(zip(numbers, weights)), flags)

@@ -1,5 +1,5 @@
 """Named queries over a data folder, each a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 Queries that run a job put its output in scratch space; call the job itself to keep it. Where SQL can state a result, a
-constant ``<NAME>_SQL`` beside the query does so in DuckDB's dialect, as a second definition that the tests compare with.
+constant ``<NAME>_SQL`` beside the query does so in DuckDB's dialect, as a second definition for the tests.
 """

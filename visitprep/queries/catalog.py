@@ -5,7 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitprep.queries import distributions, encoding, files, imputation, jobs, labels, missingness, patients, profiling, streams, text
+from visitprep.queries import (
+    distributions,
+    encoding,
+    files,
+    imputation,
+    jobs,
+    labels,
+    missingness,
+    patients,
+    profiling,
+    streams,
+    text,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -19,7 +19,8 @@ _DESCRIBED = """
 SELECT '{0}' AS column_name, count(*) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS lowest, max(x) AS highest,
     quantile_cont(x, [0.05, 0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 0.99, 1]) AS percentiles
 FROM (SELECT CAST({0} AS DOUBLE) AS x FROM {1}) WHERE isfinite(x)"""
-NUMERIC_SUMMARY_SQL = _DESCRIBED.format("age", "treatment_records") + " UNION ALL" + _DESCRIBED.format("o_totalprice", "orders")
+NUMERIC_SUMMARY_SQL = f"""
+{_DESCRIBED.format("age", "treatment_records")} UNION ALL {_DESCRIBED.format("o_totalprice", "orders")}"""
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,9 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 HISTOGRAM_SQL = f"""
-WITH ages AS (SELECT 'records' AS basis, age FROM treatment_records UNION ALL SELECT 'patients', age FROM {FIRST_RECORDS}),
+WITH ages AS (
+    SELECT 'records' AS basis, age FROM treatment_records UNION ALL SELECT 'patients', age FROM {FIRST_RECORDS}
+),
 bins AS (
     SELECT basis, CAST(unnest(range(20)) AS INT) AS bin_no, min(age) - if(min(age) = max(age), 0.5, 0) AS low,
         greatest(max(age) - min(age), 1) AS span

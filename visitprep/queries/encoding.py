@@ -11,6 +11,7 @@ from visitprep.operators.classes import ClassEncoder
 from visitprep.operators.embedding import TextEmbedder
 from visitprep.operators.indicators import FLAGS, IndicatorEncoder, IndicatorModel
 from visitprep.operators.pca import PrincipalComponents
+from visitprep.operators.reshape import split_features_target
 from visitprep.operators.scaling import Standardizer
 from visitprep.operators.split import SIDE, TRAIN, on_side
 from visitprep.plans.conventions import (
@@ -24,42 +25,55 @@ from visitprep.plans.conventions import (
     minutes,
 )
 from visitprep.plans.features import SCALED, TARGET, ordinal_target
-from visitprep.queries.shared import DIMENSIONS, MINUTES, WITH_SIDES, for_each, labels, lowered, records_with_sides, word_encoder
-from visitprep.runtime.parallel import together
+from visitprep.queries.shared import (
+    DIMENSIONS,
+    MINUTES,
+    WITH_SIDES,
+    for_each,
+    labels,
+    lowered,
+    records_and_encoder,
+    records_with_sides,
+    word_encoder,
+)
 from visitprep.runtime.scratch import scratch_folder
-from visitprep.schema import ROW
+from visitprep.schema import PATIENT, ROW
 from visitprep.sources.tables import read_records, read_table
 
 _FLAGS_FROM_CANDIDATES = """
 known AS (SELECT DISTINCT name FROM candidates WHERE side = 'train'),
-found AS (SELECT row_id, list(DISTINCT name ORDER BY name) AS flags FROM candidates JOIN known USING (name) GROUP BY row_id)
+found AS (SELECT row_id, list_sort(list(DISTINCT name)) AS flags FROM candidates JOIN known USING (name) GROUP BY 1)
 SELECT row_id, side, coalesce(flags, []) AS flags, (SELECT CAST(count(*) AS INT) FROM known) AS width
 FROM sided LEFT JOIN found USING (row_id)"""
 
 
 def _flags_and_width(model: IndicatorModel, records: DataFrame) -> DataFrame:
-    return model.sparse(records).selectExpr(ROW, SIDE, FLAGS, f"{len(model.indicators)} AS width")
+    return model.sparse(records).selectExpr(ROW, SIDE, FLAGS, f"{model.width} AS width")
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sex, blood type, nationality and department as indicators, without one baseline each."""
     gaps = {column: GAP_WORDS[column] for column in BASELINES if column in GAP_WORDS}
     records = records_with_sides(spark, data_dir).fillna(gaps)
-    return _flags_and_width(fit_on_train(IndicatorEncoder(BASELINES), records, scratch_folder(spark, "one-hot")), records)
+    model = fit_on_train(IndicatorEncoder(ROW, BASELINES), records, scratch_folder(spark, "state"))
+    return _flags_and_width(model, records)
 
 
-_CATEGORIES = for_each("SELECT row_id, side, '{c}_' || {c} AS name FROM sided WHERE {c} <> 'diğer'", ("sex", "blood_type", "department"))
+_CATEGORIES = for_each(
+    "SELECT row_id, side, '{c}_' || {c} AS name FROM sided WHERE {c} <> 'diğer'", ("sex", "blood_type", "department")
+)
 ONE_HOT_SQL = f"""
 WITH sided AS {WITH_SIDES}, candidates AS (
     {_CATEGORIES} UNION ALL
-    SELECT row_id, side, 'nationality_' || coalesce(nationality, 'nan') FROM sided WHERE nationality IS DISTINCT FROM 'Tokelau'
+    SELECT row_id, side, 'nationality_' || coalesce(nationality, 'nan')
+    FROM sided WHERE nationality IS DISTINCT FROM 'Tokelau'
 ), {_FLAGS_FROM_CANDIDATES}"""
 
 
 def multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allergy and condition lists as one indicator per label."""
     records = records_with_sides(spark, data_dir)
-    model = fit_on_train(IndicatorEncoder(label_lists=MULTI_HOT_COLUMNS), records, scratch_folder(spark, "multi-hot"))
+    model = fit_on_train(IndicatorEncoder(ROW, label_lists=MULTI_HOT_COLUMNS), records, scratch_folder(spark, "state"))
     return _flags_and_width(model, records)
 
 
@@ -70,9 +84,9 @@ MULTI_HOT_SQL = f"WITH sided AS {WITH_SIDES}, candidates AS ({_LABELS}), {_FLAGS
 def merge_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two indicators that absorb a known misspelling; a record with both spellings has 2."""
     records = records_with_sides(spark, data_dir)
-    model = IndicatorEncoder(label_lists=MULTI_HOT_COLUMNS).fit(on_side(records, TRAIN)).merged(MISSPELT_INDICATORS)
-    sums = [f"size({FLAGS}) - size(array_remove({FLAGS}, {literal(name)})) AS {name}" for name in MISSPELT_INDICATORS.values()]
-    return _flags_and_width(model, records).selectExpr(ROW, *sums, "width")
+    model = IndicatorEncoder(ROW, label_lists=MULTI_HOT_COLUMNS).fit(on_side(records, TRAIN))
+    sums = [f"size(filter({FLAGS}, flag -> flag = {literal(name)})) AS {name}" for name in MISSPELT_INDICATORS.values()]
+    return _flags_and_width(model.merged(MISSPELT_INDICATORS), records).selectExpr(ROW, *sums, "width")
 
 
 MERGE_INDICATORS_SQL = f"""
@@ -81,7 +95,8 @@ WITH merged AS (
     FROM ({MULTI_HOT_SQL})
 )
 SELECT row_id,
-    {", ".join(f"CAST(len(list_filter(flags, lambda name: name = '{n}')) AS INT) AS {n}" for n in MISSPELT_INDICATORS.values())},
+    CAST(len(list_filter(flags, lambda name: name = 'allergies_voltaren')) AS INT) AS allergies_voltaren,
+    CAST(len(list_filter(flags, lambda name: name = 'conditions_hipotirodizm')) AS INT) AS conditions_hipotirodizm,
     (SELECT CAST(count(DISTINCT name) AS INT) FROM (SELECT unnest(flags) AS name FROM merged)) AS width
 FROM merged"""
 
@@ -91,33 +106,47 @@ def ordinal_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, data_dir).select(ROW, "sessions", ordinal_target().alias(TARGET))
 
 
-ORDINAL_MAP_SQL = f"SELECT row_id, sessions, list_position({list(SESSION_LEVELS)}, sessions) - 1 AS target FROM treatment_records"
+ORDINAL_MAP_SQL = f"""
+SELECT row_id, sessions, list_position({list(SESSION_LEVELS)}, sessions) - 1 AS target FROM treatment_records"""
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The course length as a class code learned from train, in text order."""
     records = records_with_sides(spark, data_dir).select(ROW, SIDE, "sessions")
-    return fit_on_train(ClassEncoder("sessions", TARGET, ROW), records, scratch_folder(spark, "classes")).transform(records)
+    model = fit_on_train(ClassEncoder("sessions", TARGET, ROW), records, scratch_folder(spark, "state"))
+    return model.transform(records)
 
 
 LABEL_ENCODE_SQL = f"""
 WITH named AS (SELECT *, coalesce(sessions, 'nan') AS name FROM {WITH_SIDES})
 SELECT row_id, side, sessions, target FROM named LEFT JOIN (
-    SELECT name, CAST(row_number() OVER (ORDER BY name) - 1 AS INT) AS target FROM named WHERE side = 'train' GROUP BY name
+    SELECT name, CAST(row_number() OVER (ORDER BY name) - 1 AS INT) AS target
+    FROM named WHERE side = 'train' GROUP BY name
 ) USING (name)"""
 
 
+def feature_target_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a model of the course length may see of each record: nothing that is named after the target."""
+    records = read_records(spark, data_dir).drop(PATIENT)
+    features, _ = split_features_target(records, "sessions", [ROW])
+    return features
+
+
+FEATURE_TARGET_SPLIT_SQL = "SELECT * EXCLUDE (patient_id, sessions) FROM treatment_records"
+
+
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and minutes standardised with the mean and deviation of train."""
     records = records_with_sides(spark, data_dir).withColumn("minutes", minutes())
-    model = fit_on_train(Standardizer(MEASURES), records, scratch_folder(spark, "scales"))
+    model = fit_on_train(Standardizer(MEASURES), records, scratch_folder(spark, "state"))
     return model.transform(records).select(ROW, SIDE, *SCALED)
 
 
 _SCALED = """({0} - avg({0}) FILTER (side = 'train') OVER ())
     / coalesce(nullif(stddev_pop({0}) FILTER (side = 'train') OVER (), 0), 1) AS {0}_scaled"""
 STANDARD_SCALE_SQL = f"""
-SELECT row_id, side, {_SCALED.format("age")}, {_SCALED.format("minutes")} FROM (SELECT *, {MINUTES} AS minutes FROM {WITH_SIDES})"""
+SELECT row_id, side, {_SCALED.format("age")}, {_SCALED.format("minutes")}
+FROM (SELECT *, {MINUTES} AS minutes FROM {WITH_SIDES})"""
 
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +174,14 @@ def pca_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete vectors of the table ``embeddings`` as their 15 leading principal components."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     model = PrincipalComponents("embedding", "scores", DIMENSIONS).fit(vectors)
-    save_state(spark, model, scratch_folder(spark, "components"))
+    save_state(spark, model, scratch_folder(spark, "state"))
     return model.transform(vectors)
 
 
 def embed_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses, treatment and sites as 15 scores each: embedded, then reduced with components from train."""
     records, learner = _records_and_embedder(spark, data_dir)
-    model = fit_on_train(learner, records, scratch_folder(spark, "texts"))
+    model = fit_on_train(learner, records, scratch_folder(spark, "state"))
     return model.scores(records.select(ROW, SIDE, *FREE_TEXT_COLUMNS))
 
 
@@ -163,5 +192,5 @@ def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records_and_embedder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TextEmbedder]:
-    records, encoder = together(spark, lambda: records_with_sides(spark, data_dir), lambda: word_encoder(spark, data_dir))
+    records, encoder = records_and_encoder(spark, data_dir)
     return records, TextEmbedder(encoder, FREE_TEXT_COLUMNS, ROW)

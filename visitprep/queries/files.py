@@ -16,7 +16,8 @@ from visitprep.sources.workbooks import audit_workbooks
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all delivered workbooks as one typed table, each with its file and sheet row."""
-    return loading.load_workbooks(spark, table_path(data_dir, "workbook_files"), scratch_folder(spark, "workbooks")).records
+    source = table_path(data_dir, "workbook_files")
+    return loading.load_workbooks(spark, source, scratch_folder(spark, "workbooks")).records
 
 
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,8 @@ FROM treatment_records"""
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell that would stop feature preparation or leave a record without a target."""
-    faulty = loading.validate_records(spark, table_path(data_dir, "treatment_records"), scratch_folder(spark, "validation"))
+    source = table_path(data_dir, "treatment_records")
+    faulty = loading.validate_records(spark, source, scratch_folder(spark, "validation"))
     return faulty.selectExpr(ROW, f"inline({PROBLEMS})")
 
 

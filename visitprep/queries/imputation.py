@@ -36,7 +36,8 @@ def impute_group_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.transform(records).select(ROW, SIDE, "diagnoses", "department")
 
 
-IMPUTE_GROUP_MODE_SQL = f"WITH sided AS {WITH_SIDES} SELECT row_id, side, diagnoses, department FROM ({mode_cascade('sided')})"
+IMPUTE_GROUP_MODE_SQL = f"""
+WITH sided AS {WITH_SIDES} SELECT row_id, side, diagnoses, department FROM ({mode_cascade("sided")})"""
 
 
 def impute_mode_cascade(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,8 @@ def split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_records(spark, data_dir).select(ROW, *(labels_of(column).alias(column) for column in LIST_COLUMNS))
 
 
-SPLIT_LABELS_SQL = f"SELECT row_id, {', '.join(f'{shared.labels(c)} AS {c}' for c in LIST_COLUMNS)} FROM treatment_records"
+SPLIT_LABELS_SQL = f"""
+SELECT row_id, {", ".join(f"{shared.labels(c)} AS {c}" for c in LIST_COLUMNS)} FROM treatment_records"""
 
 
 def explode_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ def entity_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.patients_per_category(records, exploration.first_records(records))
 
 
-_PATIENTS = "SELECT '{c}' AS column_name, coalesce({c}, 'Bilinmiyor') AS category, count(*) AS patients FROM %s GROUP BY 2"
+_PATIENTS = """
+SELECT '{c}' AS column_name, coalesce({c}, 'Bilinmiyor') AS category, count(*) AS patients FROM %s GROUP BY 2"""
 ENTITY_CATEGORY_COUNTS_SQL = f"""
 SELECT *, CAST(row_number() OVER (PARTITION BY column_name ORDER BY patients DESC, category) AS INT) AS place FROM (
     {for_each(_PATIENTS % FIRST_RECORDS, ("sex", "blood_type", "nationality"))} UNION ALL

@@ -25,9 +25,13 @@ def word_encoder(spark: SparkSession, data_dir: str) -> WordVectorEncoder:
     return WordVectorEncoder.from_table(read_table(spark, data_dir, "word_vectors"), DIMENSIONS)
 
 
+def records_and_encoder(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WordVectorEncoder]:
+    return tuple(together(spark, lambda: records_with_sides(spark, data_dir), lambda: word_encoder(spark, data_dir)))
+
+
 def trained_state(spark: SparkSession, data_dir: str) -> str:
     """Fit the feature model on the train side of the records, and return the state folder it was saved to."""
-    records, encoder = together(spark, lambda: records_with_sides(spark, data_dir), lambda: word_encoder(spark, data_dir))
+    records, encoder = records_and_encoder(spark, data_dir)
     state = scratch_folder(spark, "state")
     fit_on_train(FeatureLearner(encoder), records, state)
     return state
@@ -84,7 +88,8 @@ SHEET_COLUMNS = ", ".join(SHEET)
 ANONYMOUS = ", ".join(ANONYMOUS_COLUMNS)
 MINUTES = unit_int("duration", "Dakika")
 
-FIRST_RECORDS = "(SELECT * FROM treatment_records QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY row_id) = 1)"
+FIRST_RECORDS = """(
+SELECT * FROM treatment_records QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY row_id) = 1)"""
 
 WITH_SIDES = """(
 SELECT * FROM treatment_records JOIN (

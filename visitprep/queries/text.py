@@ -29,11 +29,13 @@ def normalize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free texts as an encoder gets them: lower case, no punctuation, single spaces."""
-    return read_records(spark, data_dir).select(ROW, *(text.clean_text(column).alias(column) for column in FREE_TEXT_COLUMNS))
+    cleaned = [text.clean_text(column).alias(column) for column in FREE_TEXT_COLUMNS]
+    return read_records(spark, data_dir).select(ROW, *cleaned)
 
 
 _CLEANED = r"coalesce(array_to_string(regexp_extract_all({}, '[\pL\pN_]+'), ' '), '') AS {}"
-CLEAN_TEXT_SQL = f"SELECT row_id, {', '.join(_CLEANED.format(lowered(c), c) for c in FREE_TEXT_COLUMNS)} FROM treatment_records"
+CLEAN_TEXT_SQL = f"""
+SELECT row_id, {", ".join(_CLEANED.format(lowered(c), c) for c in FREE_TEXT_COLUMNS)} FROM treatment_records"""
 
 
 def fuzzy_canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,8 @@ def fuzzy_canonicalize(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_dictionary_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnosis words respelt from the table of diagnosis terms, with the number of words that changed."""
     records = read_records(spark, data_dir).select(ROW, "diagnoses")
-    return repair_with_dictionary(records, "diagnoses", read_table(spark, data_dir, "diagnosis_terms"), ROW, STRICT_SIMILARITY)
+    terms = read_table(spark, data_dir, "diagnosis_terms")
+    return repair_with_dictionary(records, "diagnoses", terms, ROW, STRICT_SIMILARITY)
 
 
 def spelling_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

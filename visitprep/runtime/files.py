@@ -1,6 +1,8 @@
 """Small file operations on any file system that the session can reach. Nothing here deletes."""
 
 import json
+import re
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -17,12 +19,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the folder's direct children; none if it does not exist."""
-    system, location = locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+def escape_pattern(path: str) -> str:
+    """A Hadoop file pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{},])", r"\\\1", str(path))
+
+
+def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """Names of the folder's direct children that match a pattern; none if it does not exist."""
+    return [status.getPath().getName() for status in _children(spark, folder, pattern)]
+
+
+def count_children(spark: SparkSession, folder: str, pattern: str) -> int:
+    return len(_children(spark, folder, pattern))
+
+
+def _children(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    system, location = locate(spark, f"{escape_pattern(folder)}/{pattern}")
+    return system.globStatus(location) or []
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:

@@ -22,6 +22,9 @@ BROADCAST_BYTES = Limit("spark.visitprep.broadcastBytes", 32 * 1024 * 1024)
 # Most rows of an already aggregated table that one task may be asked to sort or to link.
 SINGLE_TASK_ROWS = Limit("spark.visitprep.singleTaskRows", 250_000)
 
+# Most indicators that become columns, or constants in a plan. The sparse form goes beyond it by joining.
+MAX_COLUMNS = Limit("spark.visitprep.maxColumns", 10_000)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""

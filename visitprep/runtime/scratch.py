@@ -72,6 +72,10 @@ class Measured:
     def fits_one_task(self) -> bool:
         return self.n_rows <= SINGLE_TASK_ROWS.of(self.frame.sparkSession)
 
+    def viewed_as(self, view: DataFrame) -> "Measured":
+        """The same bounds for a selection or renaming of this table."""
+        return Measured(view, self.n_rows, self.n_bytes)
+
     def reduced_to(self, summary: DataFrame, rows_per_group: int = 1) -> "Measured":
         """Bounds for an aggregate of this table that adds only numbers.
 

@@ -27,6 +27,15 @@ SHEET: Layout = {
 }
 ANONYMOUS_COLUMNS = tuple(name for name in SHEET if name != PATIENT)
 
+# What the header of a delivered file may call those columns, in the same order.
+HEADERS = {
+    "english": tuple(SHEET),
+    "turkish": (
+        "HastaNo", "Yas", "Cinsiyet", "KanGrubu", "Uyruk", "KronikHastalik", "Bolum", "Alerji", "Tanilar",
+        "TedaviAdi", "TedaviSuresi", "UygulamaYerleri", "UygulamaSuresi",
+    ),
+}
+
 # row_id is unique and decides what comes first; stored order means nothing.
 RECORDS: Layout = {"row_id": "bigint", **SHEET}
 

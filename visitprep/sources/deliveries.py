@@ -4,8 +4,9 @@ Files are parsed in parallel into lines of text cells. Typing, missing-value mar
 file and line are then plain column expressions.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,6 +32,7 @@ UNREADABLE = "unreadable"
 BAD_HEADER = "bad_header"
 HEADER_LINE = 0
 OUTCOME = "outcome"
+IS_HEADER_COMPLETE = "array_min(places) >= 0"
 
 _LINES_PER_BATCH = 10_000
 _LINE_SCHEMA = "line int, cells array<string>, width int, places array<int>, error string"
@@ -45,7 +47,7 @@ class Sheet(NamedTuple):
     """A parsed file: its header, and the number and cells of each record."""
 
     header: list[str | None]
-    records: list[tuple[int, list[str | None]]]
+    records: Iterable[tuple[int, list[str | None]]]
 
 
 Parser = Callable[[bytes], Sheet]
@@ -64,7 +66,8 @@ def is_table(path: str) -> bool:
 def open_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     """Rows of ``file_id``, ``file_name`` and ``file_body``, from a table of them or from a folder.
 
-    The files of a folder and its subfolders are numbered in the order of their paths.
+    The files of a folder and its subfolders are numbered in the order of their paths. Spark does not list files of
+    zero bytes there.
     """
     if is_table(path):
         return spark.read.parquet(path).select("file_id", "file_name", "file_body")
@@ -81,24 +84,22 @@ def scan_lines(files: DataFrame, parse: Parser, columns: Sequence[str] = ()) ->
     header, and ``places`` tells where it has each of ``columns``: the leftmost place, or -1.
     """
 
-    def lines_of(body: bytes) -> list[tuple]:
+    def lines_of(body: bytes) -> Iterable[tuple]:
         try:
             header, records = parse(body)
         except UnreadableFile as error:
             return [(HEADER_LINE, [], 0, [-1] * len(columns), str(error))]
         places = [header.index(name) if name in header else -1 for name in columns]
-        return [(line, cells, len(header), places, None) for line, cells in [(HEADER_LINE, header), *records]]
+        return ((line, cells, len(header), places, None) for line, cells in chain([(HEADER_LINE, header)], records))
 
     def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, lines = [], []
-            for index, body in enumerate(batch["file_body"]):
-                lines += lines_of(body.as_py())
-                owners += [index] * (len(lines) - len(owners))
-                if len(lines) >= _LINES_PER_BATCH or index == len(batch) - 1:
-                    described = batch.drop_columns("file_body").take(owners).columns
-                    yield pa.record_batch([*described, *map(pa.array, zip(*lines), _LINE_TYPES)], names=names)
-                    owners, lines = [], []
+            bodies = enumerate(batch["file_body"])
+            lines = ((owner, *line) for owner, body in bodies for line in lines_of(body.as_py()))
+            for chunk in batched(lines, _LINES_PER_BATCH):
+                owners, *fields = zip(*chunk)
+                described = batch.drop_columns("file_body").take(list(owners)).columns
+                yield pa.record_batch([*described, *map(pa.array, fields, _LINE_TYPES)], names=names)
 
     schema = StructType([*files.drop("file_body").schema, *StructType.fromDDL(_LINE_SCHEMA)])
     names = schema.names
@@ -110,9 +111,8 @@ def pick_cells(lines: DataFrame, layout: Layout) -> DataFrame:
     """Add the layout's columns as text with markers nulled, and each line's ``missing_columns``, in text order."""
     lacking = ", ".join(f"if(places[{index}] < 0, {literal(name)}, NULL)" for index, name in enumerate(layout))
     cells = [f"{unless_marker(f'get(cells, places[{index}])')} AS {quoted(name)}" for index, name in enumerate(layout)]
-    return lines.selectExpr(
-        "*", *cells, f"if(array_min(places) < 0, sort_array(array_compact(array({lacking}))), array()) AS missing_columns"
-    )
+    missing = f"if({IS_HEADER_COMPLETE}, array(), sort_array(array_compact(array({lacking}))))"
+    return lines.selectExpr("*", *cells, f"{missing} AS missing_columns")
 
 
 @dataclass(frozen=True)
@@ -133,8 +133,9 @@ class Delivery:
 
         :param line_problem: SQL for what is wrong with a single line of a good file.
         """
-        file_problem = f"CASE WHEN error IS NOT NULL THEN '{UNREADABLE}' WHEN array_min(places) < 0 THEN '{BAD_HEADER}' END"
-        judged = picked.where(f"(line = {HEADER_LINE}) = ({file_problem} IS NOT NULL)").selectExpr(
+        file_problem = f"if(error IS NOT NULL, '{UNREADABLE}', if({IS_HEADER_COMPLETE}, NULL, '{BAD_HEADER}'))"
+        # A good file is represented by its records, and a bad one by its header line.
+        judged = picked.where(f"(line <> {HEADER_LINE}) = ({IS_HEADER_COMPLETE})").selectExpr(
             "file_id",
             "file_name",
             f"nullif(line, {HEADER_LINE}) AS {line_name}",
@@ -169,6 +170,11 @@ class Delivery:
         """All lines with ``outcome``. Partitioning by it stores records and quarantine in a single write."""
         return self.lines.withColumn(OUTCOME, F.expr("if(problem IS NULL, 'loaded', 'quarantined')"))
 
+    def numbered(self, name: str) -> DataFrame:
+        """The records with one bigint in place of file and line, in the same order. File ids must fit 32 bits."""
+        rows = self.records.where(f"assert_true(abs(file_id) < {2**32}) IS NULL")
+        return rows.selectExpr(f"file_id * {2**31} + {self.line_name} AS {quoted(name)}", *all_quoted(self.layout))
+
     def requiring(self, column: str) -> "Delivery":
         """Also turn away the records in which ``column`` is null."""
         problem = f"coalesce(problem, if({quoted(column)} IS NULL, {literal(f'no_{column}')}, NULL))"

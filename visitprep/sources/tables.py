@@ -29,8 +29,3 @@ def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "record_feed")
-
-
-def read_checked(spark: SparkSession, path: str, layout: schema.Layout) -> DataFrame:
-    """Read a job's input, failing at once if a column is absent or has another type."""
-    return schema.require_columns(spark.read.parquet(path), layout)

@@ -6,6 +6,7 @@ output in force, readers never see a mixture, and a mistyped folder costs no dat
 assumed.
 """
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from visitprep.runtime import files
 
+log = logging.getLogger(__name__)
+
 MARKER = "_FINISHED.json"
 
 _NAME = re.compile(r"version-(\d+)")
@@ -46,6 +49,7 @@ def publish(spark: SparkSession, folder: str, **notes) -> Iterator[Version]:
     version = Version(str(folder), _name(max(_numbers(spark, folder), default=0) + 1), notes)
     yield version
     files.write_json(spark, version / MARKER, version.notes)
+    log.info("published %s", version.path)
 
 
 def find_current(spark: SparkSession, folder: str) -> Version | None:
@@ -69,7 +73,8 @@ def superseded(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the earlier versions that the current one does not need, for a retention job to remove."""
     version = current(spark, folder)
     names = list(map(_name, sorted(_numbers(spark, folder))))
-    return [f"{folder}/{name}" for name in names[: names.index(version.name)] if name not in version.notes.get("uses", ())]
+    earlier = names[: names.index(version.name)]
+    return [f"{folder}/{name}" for name in earlier if name not in version.notes.get("uses", ())]
 
 
 def _name(number: int) -> str:
@@ -77,4 +82,5 @@ def _name(number: int) -> str:
 
 
 def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    return [int(match[1]) for match in map(_NAME.fullmatch, files.child_names(spark, str(folder))) if match]
+    matches = map(_NAME.fullmatch, files.child_names(spark, folder, "version-*"))
+    return [int(match[1]) for match in matches if match]

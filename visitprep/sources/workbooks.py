@@ -4,7 +4,7 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -19,6 +19,7 @@ from visitprep.schema import Layout
 from visitprep.sources.deliveries import (
     BAD_HEADER,
     HEADER_LINE,
+    IS_HEADER_COMPLETE,
     UNREADABLE,
     Delivery,
     Sheet,
@@ -32,18 +33,23 @@ SHEET_ROW = "sheet_row"
 
 _MAX_COLUMNS = 16_384
 _MAX_ROW_NUMBER = 2**31 - 1
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError, LookupError, ValueError, RuntimeError)
 
+# What reading a damaged archive or sheet can raise. Malformed XML gives a SyntaxError.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, EOFError, OSError, LookupError, ValueError, RuntimeError)
 
-def read_workbooks(files: DataFrame, layout: Layout) -> Delivery:
-    """Read a table or stream of workbooks. Columns are found by name, and rows without any value are skipped."""
-    return Delivery.judge(_filled_lines(files, layout), SHEET_ROW, layout)
+
+def read_workbooks(files: DataFrame, layout: Layout, headers: Sequence[str] | None = None) -> Delivery:
+    """Read a table or stream of workbooks. Columns are found by name, and rows without any value are skipped.
+
+    :param headers: what the sheets call the layout's columns, if not by their own names.
+    """
+    return Delivery.judge(_filled_lines(files, layout, headers), SHEET_ROW, layout)
 
 
 def audit_workbooks(files: DataFrame, layout: Layout, key: str) -> DataFrame:
     """Per file: whether it would load, its rows, those without a usable ``key``, and the first file with its bytes."""
     lines = _filled_lines(files.select("file_id", "file_body", F.sha2("file_body", 256).alias("digest")), layout)
-    is_record = F.expr(f"line <> {HEADER_LINE} AND array_min(places) >= 0")
+    is_record = F.expr(f"line <> {HEADER_LINE} AND {IS_HEADER_COMPLETE}")
     per_file = measure(
         lines.groupBy("file_id", "digest", "error", "missing_columns").agg(
             F.count_if(is_record).alias("n_rows"),
@@ -62,8 +68,8 @@ def audit_workbooks(files: DataFrame, layout: Layout, key: str) -> DataFrame:
     )
 
 
-def _filled_lines(files: DataFrame, layout: Layout) -> DataFrame:
-    lines = pick_cells(scan_lines(files, parse_workbook, list(layout)), layout)
+def _filled_lines(files: DataFrame, layout: Layout, headers: Sequence[str] | None = None) -> DataFrame:
+    lines = pick_cells(scan_lines(files, parse_workbook, list(headers or layout)), layout)
     return lines.where(f"line = {HEADER_LINE} OR coalesce({', '.join(all_quoted(layout))}) IS NOT NULL")
 
 

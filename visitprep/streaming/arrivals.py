@@ -1,7 +1,6 @@
 """Sources and sinks that the streaming jobs share."""
 
 import posixpath
-import re
 import threading
 from collections.abc import Callable, Iterator, Sequence
 
@@ -9,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from visitprep.runtime.files import escape_pattern
 from visitprep.schema import FEED, WORKBOOK_FILES, Layout, ddl
 from visitprep.sources import workbooks
 from visitprep.sources.deliveries import is_table
@@ -28,7 +28,7 @@ def stream_table(spark: SparkSession, path: str, layout: Layout, **options) -> D
     """Stream a Parquet file, or a folder that files arrive in. Options such as ``maxBytesPerTrigger`` pass through."""
     # Spark streams a single file only if it is named by a pattern.
     folder, name = posixpath.split(str(path).rstrip("/"))
-    pattern = posixpath.join(folder, "{" + re.sub(r"([\\*?\[\]{},])", r"\\\1", name) + "}")
+    pattern = posixpath.join(escape_pattern(folder), "{" + escape_pattern(name) + "}")
     return spark.readStream.schema(ddl(layout)).options(**{**_ANY_AGE, **options}).parquet(pattern)
 
 

@@ -27,9 +27,10 @@ def apply_features(feed: DataFrame, state: str, folder: str, interval: str | Non
         try:
             # Counting commits the batch's state, also when both tables already have it from before a stop.
             messages.count()
+            features = model.encode(clean_each_alone(messages, model.modes))
             together(
                 spark,
-                lambda: feature_table(spark, folder).add(model.encode(clean_each_alone(messages, model.modes)), batch_id),
+                lambda: feature_table(spark, folder).add(features, batch_id),
                 lambda: quarantine_table(spark, folder).add(without_minutes(messages), batch_id),
             )
         finally:

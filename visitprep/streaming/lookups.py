@@ -37,7 +37,7 @@ def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def _with_origins(rows: DataFrame) -> DataFrame:
     """Pair each value with the edit it came from. Starting values have none, and nulls sort first."""
     edit = ", ".join(EDIT_ORDER)
-    values = (f"if({column} IS NULL, NULL, struct({edit}, {column} AS value)) AS {column}" for column in PERSONAL_COLUMNS)
+    values = (f"if({name} IS NULL, NULL, struct({edit}, {name} AS value)) AS {name}" for name in PERSONAL_COLUMNS)
     return rows.selectExpr(PATIENT, *values, f"{MESSAGE} IS NOT NULL AS is_new")
 
 

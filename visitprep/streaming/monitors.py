@@ -26,7 +26,7 @@ def watch_missing_values(feed: DataFrame, folder: str, interval: str | None = No
 
 def read_missing_values(spark: SparkSession, folder: str) -> DataFrame:
     counts = _daily_table(spark, folder).read()
-    return counts.selectExpr("edit_date", "column_name", "n_rows AS messages", "n_missing", "100D * n_missing / n_rows AS pct")
+    return counts.selectExpr("*", "100D * n_missing / n_rows AS pct").withColumnRenamed("n_rows", "messages")
 
 
 def _daily_table(spark: SparkSession, folder: str) -> KeyedTable:
