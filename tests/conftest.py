@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import samples
-from visitprep.runtime.limits import BROADCAST_BYTES, SINGLE_TASK_ROWS
+from visitprep.runtime.limits import BROADCAST_BYTES, CROWDED_BUCKET, SINGLE_TASK_ROWS
 from visitprep.runtime.session import build_session
 
 
@@ -14,6 +14,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Nothing runs long enough here to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -30,6 +32,7 @@ def strained_spark(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES.setting, "-1")
     session.conf.set(SINGLE_TASK_ROWS.setting, "3")
+    session.conf.set(CROWDED_BUCKET.setting, "3")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")

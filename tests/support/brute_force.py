@@ -58,6 +58,21 @@ def similar(a: str, b: str, threshold: int) -> bool:
     return 200 * best[-1] >= needed
 
 
+def connected(pairs) -> set[frozenset]:
+    neighbours = defaultdict(set)
+    for a, b in pairs:
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    groups = set()
+    while neighbours:
+        group, frontier = set(), {next(iter(neighbours))}
+        while frontier:
+            group |= frontier
+            frontier = set().union(*map(neighbours.pop, frontier)) - group
+        groups.add(frozenset(group))
+    return groups
+
+
 @cache
 def respell(word: str, terms: tuple[str, ...], threshold: int) -> str:
     return [*(term for term in terms if similar(word, term, threshold)), word][0]
@@ -334,14 +349,11 @@ class Expected:
         for column in ("conditions", "allergies", "diagnoses"):
             pairs = {(label, row["patient_id"]) for row in self.records for label in pieces(fold(row[column]))}
             patients = Counter(label for label, _ in pairs)
-            group = {label: {label} for label in patients}
-            for a, b in combinations(patients, 2):
-                if b not in group[a] and similar.__wrapped__(a, b, 85):
-                    joined = group[a] | group[b]
-                    group |= dict.fromkeys(joined, joined)
-            for label, members in group.items():
-                canonical = max(sorted(members), key=patients.get)
-                yield dict(column_name=column, label=label, patients=patients[label], canonical=canonical, group_size=len(members))
+            links = [pair for pair in combinations(patients, 2) if similar.__wrapped__(*pair, 85)]
+            for members in connected([*links, *zip(patients, patients)]):
+                shared = {"canonical": max(sorted(members), key=patients.get), "group_size": len(members)}
+                for label in members:
+                    yield {"column_name": column, "label": label, "patients": patients[label], **shared}
 
     @staticmethod
     def _diagnoses(row):

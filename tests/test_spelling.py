@@ -5,9 +5,9 @@ from itertools import combinations
 
 import pytest
 
-from tests.support.brute_force import similar
+from tests.support.brute_force import connected, similar
 from tests.support.frames import plan_of, table, tuples
-from visitprep.operators.similar_texts import similar_pairs
+from visitprep.operators.similar_texts import similar_pairs, similarity_links
 from visitprep.operators.spelling import cluster_spellings, repair_with_dictionary
 
 
@@ -26,23 +26,32 @@ def families(seed: int, lengths: list[int], variants: int) -> list[str]:
 
 
 def as_table(spark, texts):
-    return table(spark, "scope int, id int, text string", [(0, number, text) for number, text in enumerate(texts)])
+    return table(spark, "scope int, id bigint, text string", [(0, *entry) for entry in enumerate(texts)])
 
 
 @pytest.mark.parametrize("threshold", [40, 70, 85, 100])
-def test_self_join_finds_exactly_the_similar_pairs(any_spark, threshold):
-    texts = families(threshold, [1, 2, 3, 4, 6, 7, 8, 9, 10, 13, 14, 15], 40) + families(0, [70], 6)
-    pairs = similar_pairs(as_table(any_spark, texts), None, threshold)
-    found = sorted(sorted(pair) for pair in pairs.select("text", "other_text").collect())
-    assert found == sorted(sorted(pair) for pair in combinations(texts, 2) if similar(*pair, threshold))
+def test_the_join_finds_exactly_the_similar_pairs(any_spark, threshold):
+    texts = families(threshold, [1, 2, 3, 4, 6, 7, 8, 9, 10, 13, 14, 15, 20], 50) + families(0, [70], 6)
+    words, terms = sorted(texts), sorted(texts[::2])
+    pairs = similar_pairs(as_table(any_spark, words), as_table(any_spark, terms), threshold)
+    expected = [(word, term) for word in words for term in terms if similar(word, term, threshold)]
+    assert tuples(pairs.select("text", "other_text")) == expected
     assert "Cartesian" not in plan_of(pairs) and "NestedLoop" not in plan_of(pairs)
 
 
-def test_join_of_two_tables_finds_longer_and_shorter_partners(any_spark):
-    texts = families(3, [3, 5, 7, 8, 9, 10, 19, 20, 21], 80)
-    words, terms = texts[::2], texts[::3]
-    pairs = similar_pairs(as_table(any_spark, words), as_table(any_spark, terms), 85)
-    assert tuples(pairs.select("text", "other_text")) == [(w, t) for w in words for t in terms if similar(w, t, 85)]
+@pytest.mark.parametrize("threshold", [75, 85, 92])
+def test_links_connect_exactly_what_all_similar_pairs_connect(any_spark, threshold):
+    texts = families(threshold, [3, 5, 7, 8, 9, 10, 19, 20, 21], 60)
+    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if similar(texts[a], texts[b], threshold)]
+    assert connected(similarity_links(as_table(any_spark, texts), threshold).collect()) == connected(pairs)
+
+
+def test_a_large_family_of_near_copies_does_not_give_all_its_pairs(spark):
+    copies = spark.range(20_000).selectExpr("0 AS scope", "id", "'servikal disk bozuklugu, tip ' || (10000 + id) AS text")
+    strangers = table(spark, "scope int, id bigint, text string", [(0, -1, "servikal disk bozuklugu, ve baskas")])
+    links = similarity_links(copies.union(strangers).checkpoint(), 85).collect()
+    assert len(links) < 2 * 20_000
+    assert connected(links) == {frozenset(range(20_000))}
 
 
 def test_long_labels_are_compared_whole(spark):

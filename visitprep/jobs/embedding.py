@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from visitprep.jobs.loading import open_records
-from visitprep.operators.encoders import TextEncoder, WordVectorEncoder
+from visitprep.operators.encoders import EMBEDDING, TextEncoder, WordVectorEncoder
 from visitprep.operators.transformer import MODEL_FILE, TransformerEncoder
 from visitprep.plans.conventions import FREE_TEXT_COLUMNS
 from visitprep.runtime import files
@@ -27,8 +27,7 @@ def open_encoder(spark: SparkSession, path: str, dimensions: int | None = None)
 def embed_texts(spark: SparkSession, source: str, output: str, encoder: TextEncoder) -> Version:
     """Embed each record's diagnoses, treatment and sites, and write them as the Parquet table ``vectors``."""
     rows = open_records(spark, source).select(ROW, *FREE_TEXT_COLUMNS)
-    for column in FREE_TEXT_COLUMNS:
-        rows = encoder.embed(rows, column, f"{column}_vector", ROW).drop(column)
+    vectors = encoder.embed(rows, dict.fromkeys(FREE_TEXT_COLUMNS, F.col(EMBEDDING)), ROW)
     with publish(spark, output) as version:
-        rows.write.parquet(version / "vectors")
+        vectors.write.parquet(version / "vectors")
     return version

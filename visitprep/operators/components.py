@@ -21,13 +21,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not edges.fits_one_task:
         leaders = measure(_leaders(edges.frame, seed=len(merges)))
         merges.append(leaders.frame)
-        edges = measure(_tidy(_rename(_rename(edges.frame, "a", "b", leaders), "b", "a", leaders)))
+        half_merged = with_roots(edges.frame, "a", leaders, spread_by="b")
+        edges = measure(_tidy(with_roots(half_merged, "b", leaders, spread_by="a")))
     roots = edges.frame.coalesce(1).mapInArrow(_union_find, "node bigint, root bigint")
     for leaders in reversed(merges):
-        roots = _rename(leaders, "root", "node", measure(roots))
+        roots = with_roots(leaders, "root", measure(roots), spread_by="node")
     return roots
 
 
+def with_roots(rows: DataFrame, column: str, roots: Measured, spread_by: str) -> DataFrame:
+    """Replace the nodes in a column with their roots; a node without one stands for itself."""
+    joined = lookup_join(rows, roots.viewed_as(roots.frame.toDF(column, "_root")), [column], spread_by)
+    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
+
+
 def _tidy(links: DataFrame) -> DataFrame:
     return links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
@@ -40,12 +47,6 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("node").agg(F.expr(f"min_by(root, {priority('root')}) AS root"))
 
 
-def _rename(rows: DataFrame, column: str, other: str, roots: Measured) -> DataFrame:
-    """Replace the nodes in one of two columns with their roots, where they have one."""
-    joined = lookup_join(rows, roots.viewed_as(roots.frame.toDF(column, "_root")), [column], other)
-    return joined.withColumn(column, F.coalesce("_root", column)).drop("_root")
-
-
 def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents: dict[int, int] = {}
 

@@ -34,6 +34,14 @@ class Parts:
     tables: dict[str, DataFrame | Measured] = field(default_factory=dict)
     models: dict[str, "Fitted"] = field(default_factory=dict)
 
+    @property
+    def measured(self) -> dict[str, Measured]:
+        return {name: table for name, table in self.tables.items() if isinstance(table, Measured)}
+
+    @property
+    def frames(self) -> dict[str, DataFrame]:
+        return self.tables | {name: table.frame for name, table in self.measured.items()}
+
 
 class Learner(Estimator):
     """Base of estimators that are written as dataclasses."""
@@ -77,17 +85,15 @@ class _PartsWriter(MLWriter):
     def saveImpl(self, path: str) -> None:
         spark, kind = self.sparkSession, type(self.model)
         parts = self.model.to_parts(spark)
-        sized = {name: table for name, table in parts.tables.items() if isinstance(table, Measured)}
-        frames = parts.tables | {name: table.frame for name, table in sized.items()}
-        writes = [partial(frame.write.parquet, f"{path}/{name}") for name, frame in frames.items()]
+        writes = [partial(frame.write.parquet, f"{path}/{name}") for name, frame in parts.frames.items()]
         writes += [partial(model.save_with, spark, f"{path}/{name}") for name, model in parts.models.items()]
         together(spark, *writes)
         metadata = {
             "class": f"{kind.__module__}.{kind.__name__}",
             "parameters": parts.parameters,
-            "tables": {name: frame.schema.jsonValue() for name, frame in frames.items()},
-            "sizes": {name: [table.n_rows, table.n_bytes] for name, table in sized.items()},
-            "files": {name: files.count_children(spark, f"{path}/{name}", _DATA_FILES) for name in frames},
+            "tables": {name: frame.schema.jsonValue() for name, frame in parts.frames.items()},
+            "sizes": {name: [table.n_rows, table.n_bytes] for name, table in parts.measured.items()},
+            "files": {name: files.count_children(spark, f"{path}/{name}", _DATA_FILES) for name in parts.frames},
             "models": list(parts.models),
         }
         files.write_json(spark, f"{path}/metadata", metadata)

@@ -3,7 +3,9 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from visitprep.functions.labels import split_labels
 from visitprep.functions.sql import all_quoted, literal, quoted
 
 
@@ -34,6 +36,16 @@ def stack_labels(rows: DataFrame, labels: Mapping[str, Column], keep: Sequence[s
     )
 
 
+def distinct_values(rows: DataFrame, categories: Sequence[str], label_lists: Sequence[str]) -> DataFrame:
+    """Each ``column_name`` with each distinct ``value``: whole cells, null included, or the labels of comma lists.
+
+    Cells are made distinct first, so a list is split once however many rows hold it.
+    """
+    cells = stack_cells(rows, [*categories, *label_lists], "cell").distinct()
+    values = F.when(F.col("column_name").isin(*label_lists), split_labels("cell")).otherwise(F.array("cell"))
+    return cells.select("column_name", F.explode(values).alias("value")).distinct()
+
+
 def split_features_target(rows: DataFrame, target: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The feature table and the target table, both with ``keys`` since Spark keeps no row order.
 

@@ -1,69 +1,119 @@
-"""All pairs of texts that reach a similarity threshold, found without comparing all pairs.
-
-The score is that of :mod:`visitprep.functions.similarity`. For texts of lengths ``m`` and ``n``, the threshold
-fixes how many letters the first may lose and how many it may gain on the way to the second. Cut into one
-piece more than the sum of the two, it has a piece that survives whole after exactly as many edits as there are
-pieces before it (Li, Deng, Wang and Feng, "Pass-Join", 2011). Candidates therefore come from an equi-join on
-lengths, piece number and piece, and none is missed. A comparison of letter sets inside the join discards most of
-them, and the rest are checked exactly.
+"""Texts that reach a similarity threshold, found exactly and without comparing all pairs.
+
+The score is that of :mod:`visitprep.functions.similarity`. For texts of lengths ``m`` and ``n``, the threshold fixes
+how many letters the first may lose and how many it may gain on the way to the second. Cut into one piece more than the
+sum of the two, it has a piece that survives whole after exactly as many edits as there are pieces before it (Li, Deng,
+Wang and Feng, "Pass-Join", 2011). So one side is cut into *pieces*, the other *probes* with the stretches where such a
+piece could have ended up, and they meet in an equi-join on a *bucket* of lengths, piece number and letters. A
+comparison of letter sets inside the join discards most candidates, and the rest are checked exactly.
+
+Inputs are stored tables of ``scope``, a unique ``id``, and a non-empty ``text`` that is distinct within its scope. Only
+texts of the same scope are compared.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitprep.functions.similarity import is_similar
+from visitprep.operators.components import connected_components, with_roots
 from visitprep.operators.joins import lookup_join
+from visitprep.runtime.limits import CROWDED_BUCKET
 from visitprep.runtime.parallel import use_all_cores
 from visitprep.runtime.scratch import Measured, measure
 
+_BUCKET = ["scope", "m", "n", "piece_no", "piece"]
+_OTHER = ["other_id", "other_text", "other_once", "other_twice"]
 _PIECE_START = "int(piece_no * bigint(m) DIV pieces)"
 _PIECE_SIZE = f"if(is_cut, int((piece_no + 1) * bigint(m) DIV pieces) - {_PIECE_START}, 0)"
-_BUCKET = ["scope", "m", "n", "piece_no", "piece"]
+_EACH_PAIR_ONCE = "n < m OR id < other_id"
+
 
+def similar_pairs(texts: DataFrame, others: DataFrame, threshold: int) -> DataFrame:
+    """Every ``id`` and ``text`` with every ``other_id`` and ``other_text`` that it resembles."""
+    probes, pieces = _probes_and_pieces(texts, others, threshold, only_shorter=False)
+    return _verified(lookup_join(probes, pieces, _BUCKET, "id", "inner"), threshold)
 
-def similar_pairs(texts: DataFrame, others: DataFrame | None, threshold: int) -> DataFrame:
-    """Pairs of ``id``, ``text`` and ``other_id``, ``other_text`` from the same scope that are similar.
 
-    Both inputs are stored tables of ``scope``, a unique ``id``, and a non-empty ``text`` that is distinct within
-    its scope. Without ``others``, the texts are paired with one another, each pair once.
+def similarity_links(texts: DataFrame, threshold: int) -> DataFrame:
+    """Links ``a``, ``b`` between bigint ids that connect just the texts that chains of similar pairs connect.
+
+    A large family of near copies would give all its pairs. So the texts of a crowded bucket are first compared with one
+    leader only. Those that this connects need not meet again, and all remaining pairs are then compared as usual.
     """
-    if not 0 < threshold <= 100:
-        raise ValueError(f"the threshold must be above 0 and at most 100, not {threshold}")
-    within = others is None
-    others = texts if within else others
-    lengths = measure(_length_pairs(others, texts, threshold, only_shorter=within))
+    probes, pieces = _probes_and_pieces(texts, texts, threshold, only_shorter=True)
+    leaders = measure(
+        pieces.frame.groupBy(*_BUCKET)
+        .agg(F.count("*").alias("size"), F.min_by(F.struct(*_OTHER), F.xxhash64("other_id")).alias("leader"))
+        .where(F.col("size") > CROWDED_BUCKET.of(texts.sparkSession))
+        .select(*_BUCKET, "leader.*")
+    )
 
-    pieces = (
-        _with_lengths(others, "m", lengths)
-        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece_no")
-        .selectExpr(
-            *_BUCKET[:-1],
-            f"substring(text, {_PIECE_START} + 1, {_PIECE_SIZE}) AS piece",
-            *(f"{name} AS other_{name}" for name in ("id", "text", "once", "twice")),
-        )
+    def links(candidates: DataFrame) -> DataFrame:
+        return _verified(candidates, threshold).selectExpr("id AS a", "other_id AS b")
+
+    if leaders.n_rows == 0:
+        return links(lookup_join(probes, pieces, _BUCKET, "id", "inner").where(_EACH_PAIR_ONCE))
+    families = measure(connected_components(links(lookup_join(probes, leaders, _BUCKET, "id", "inner"))))
+    return links(_across_families(probes, pieces, leaders, families).where(_EACH_PAIR_ONCE)).union(families.frame)
+
+
+def _across_families(probes: DataFrame, pieces: Measured, leaders: Measured, families: Measured) -> DataFrame:
+    """The candidates from different families.
+
+    The family of a bucket's leader gets a part of the bucket to itself, which its own probes do not visit.
+    """
+
+    def with_family(rows: DataFrame, node: str, name: str) -> DataFrame:
+        return with_roots(rows.withColumn(name, F.col(node)), name, families, spread_by="piece")
+
+    leading = measure(with_family(leaders.frame, "other_id", "led_by").select(*_BUCKET, "led_by"))
+    parted = (
+        lookup_join(with_family(pieces.frame, "other_id", "other_family"), leading, _BUCKET, "other_id")
+        .withColumn("is_leading", F.expr("other_family <=> led_by"))
+        .drop("led_by")
+    )
+    visits = lookup_join(with_family(probes, "id", "family"), leading, _BUCKET, "id").withColumn(
+        "is_leading", F.expr("explode(if(family <> led_by, array(false, true), array(false)))")
     )
+    return lookup_join(visits, measure(parted), [*_BUCKET, "is_leading"], "id", "inner").where("family <> other_family")
+
+
+def _verified(candidates: DataFrame, threshold: int) -> DataFrame:
+    plausible = candidates.where(
+        "bit_count(other_once & ~once) + bit_count(other_twice & ~twice) <= may_lose AND "
+        "bit_count(once & ~other_once) + bit_count(twice & ~other_twice) <= may_gain"
+    )
+    pairs = plausible.select("id", "text", "other_id", "other_text").distinct()
+    return pairs.where(is_similar("other_text", "text", threshold))
+
+
+def _probes_and_pieces(
+    probing: DataFrame, cut: DataFrame, threshold: int, only_shorter: bool
+) -> tuple[DataFrame, Measured]:
+    if not 0 < threshold <= 100:
+        raise ValueError(f"the threshold must be above 0 and at most 100, not {threshold}")
+    lengths = measure(_length_pairs(probing, cut, threshold, only_shorter))
     probes = (
-        _with_lengths(texts, "n", lengths)
+        _with_lengths(probing, "n", lengths)
         .selectExpr("*", "explode(sequence(0, if(is_cut, may_lose, 0))) AS lost")
         .selectExpr("*", "explode(sequence(0, if(is_cut, may_gain, 0))) AS gained")
         .selectExpr("*", "lost + gained AS piece_no")
         .selectExpr("*", f"substring(text, {_PIECE_START} + gained - lost + 1, {_PIECE_SIZE}) AS piece")
     )
-    candidates = lookup_join(probes, measure(pieces), _BUCKET, "id", "inner").where(
-        "bit_count(other_once & ~once) + bit_count(other_twice & ~twice) <= may_lose AND "
-        "bit_count(once & ~other_once) + bit_count(twice & ~other_twice) <= may_gain"
+    pieces = (
+        _with_lengths(cut, "m", lengths)
+        .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece_no")
+        .selectExpr("*", f"substring(text, {_PIECE_START} + 1, {_PIECE_SIZE}) AS piece")
+        .selectExpr(*_BUCKET, *(f"{name.removeprefix('other_')} AS {name}" for name in _OTHER))
     )
-    if within:
-        candidates = candidates.where("n < m OR id < other_id")
-    pairs = candidates.select("id", "text", "other_id", "other_text").distinct()
-    return pairs.where(is_similar("other_text", "text", threshold))
+    return probes, measure(pieces)
 
 
-def _length_pairs(cut: DataFrame, probing: DataFrame, threshold: int, only_shorter: bool) -> DataFrame:
+def _length_pairs(probing: DataFrame, cut: DataFrame, threshold: int, only_shorter: bool) -> DataFrame:
     """For the lengths ``m`` and ``n`` that occur and can match: the edits allowed and the number of pieces.
 
-    A text needs one probe per combination of losses and gains. Where it has fewer possible partners than that,
-    as very long texts do, it meets them through a single empty piece instead.
+    A text needs one probe per combination of losses and gains. Where it has fewer possible partners than that, as very
+    long texts do, it meets them through a single empty piece instead.
     """
     longest = "m" if only_shorter else f"int(m * {200 - threshold}L DIV {threshold})"
     shortest = f"int(ceil(m * {threshold}L / {200 - threshold}))"

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from visitprep.functions.labels import split_pieces
 from visitprep.functions.sql import all_quoted, quoted
 from visitprep.functions.text import collapse_spaces
-from visitprep.operators.components import connected_components
+from visitprep.operators.components import connected_components, with_roots
 from visitprep.operators.joins import lookup_join
-from visitprep.operators.similar_texts import similar_pairs
+from visitprep.operators.similar_texts import similar_pairs, similarity_links
 from visitprep.runtime.parallel import together
 from visitprep.runtime.scratch import checkpoint, measure
 
@@ -71,9 +71,9 @@ def cluster_spellings(labels: DataFrame, weight: str, threshold: int = 85) -> Da
     :returns: the input with ``canonical`` and ``group_size``.
     """
     nodes = checkpoint(labels.withColumn("node", F.monotonically_increasing_id()))
-    pairs = similar_pairs(nodes.selectExpr("column_name AS scope", "node AS id", "label AS text"), None, threshold)
-    roots = measure(connected_components(pairs.selectExpr("id AS a", "other_id AS b")))
-    members = lookup_join(nodes, roots, ["node"], "node").withColumn("root", F.coalesce("root", "node"))
+    texts = nodes.selectExpr("column_name AS scope", "node AS id", "label AS text")
+    roots = measure(connected_components(similarity_links(texts, threshold)))
+    members = with_roots(nodes.withColumn("root", F.col("node")), "root", roots, spread_by="node")
     groups = members.groupBy("root").agg(
         F.expr(f"min(struct(-{quoted(weight)}, label)).label AS canonical"), F.expr("count(*) AS group_size")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from visitprep.functions.labels import split_labels
 from visitprep.operators.entities import last_rows
 from visitprep.operators.joins import lookup_join
-from visitprep.operators.reshape import stack_labels
+from visitprep.operators.reshape import distinct_values, stack_labels
 from visitprep.operators.split import stable_split
 from visitprep.plans.conventions import BASELINES, MULTI_HOT_COLUMNS, SEED, TEST_SHARE
 from visitprep.runtime.scratch import measure
@@ -25,17 +25,14 @@ def latest_records(feed: DataFrame) -> DataFrame:
 
 def unseen_values(train: DataFrame, feed: DataFrame) -> DataFrame:
     """The categories and labels in the feed that training lacks, with how widespread and how old each is."""
-    values = {
-        **{column: F.array(column) for column in (*BASELINES, "sessions")},
-        **{column: split_labels(column) for column in MULTI_HOT_COLUMNS},
-    }
-    keys = ["column_name", "label"]
-    known = measure(stack_labels(train, values).select(*keys).distinct().withColumn("is_known", F.lit(True)))
-    arrived = stack_labels(feed, values, [MESSAGE, PATIENT, "edited_at"]).where("label IS NOT NULL")
+    categories = [*BASELINES, "sessions"]
+    known = distinct_values(train, categories, MULTI_HOT_COLUMNS).selectExpr("*", "true AS is_known")
+    values = {name: F.array(name) for name in categories} | {name: split_labels(name) for name in MULTI_HOT_COLUMNS}
+    arrived = stack_labels(feed, values, [MESSAGE, PATIENT, "edited_at"]).withColumnRenamed("label", "value")
     return (
-        lookup_join(arrived, known, keys, MESSAGE)
+        lookup_join(arrived.where("value IS NOT NULL"), measure(known), ["column_name", "value"], MESSAGE)
         .where("is_known IS NULL")
-        .groupBy("column_name", F.col("label").alias("category"))
+        .groupBy("column_name", F.col("value").alias("category"))
         .agg(
             F.count_distinct(MESSAGE).alias("messages"),
             F.count_distinct(PATIENT).alias("patients"),

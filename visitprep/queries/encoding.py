@@ -4,11 +4,13 @@ Indicators and scores are returned as arrays. The same models give one column ea
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitprep.functions.sql import literal
 from visitprep.jobs.state import fit_on_train, save_state
 from visitprep.operators.classes import ClassEncoder
 from visitprep.operators.embedding import TextEmbedder
+from visitprep.operators.encoders import EMBEDDING, WORD_COUNTS
 from visitprep.operators.indicators import FLAGS, IndicatorEncoder, IndicatorModel
 from visitprep.operators.pca import PrincipalComponents
 from visitprep.operators.reshape import split_features_target
@@ -152,8 +154,8 @@ FROM (SELECT *, {MINUTES} AS minutes FROM {WITH_SIDES})"""
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per record, the mean over the known words of its diagnoses, with the words counted."""
     records = read_records(spark, data_dir).select(ROW, "diagnoses")
-    embedded = word_encoder(spark, data_dir).embed_and_count(records, "diagnoses", "embedding", ROW)
-    return embedded.select(ROW, "words.n_words", "words.n_known", "embedding")
+    result = F.expr(f"struct({WORD_COUNTS}.*, {EMBEDDING} AS embedding)")
+    return word_encoder(spark, data_dir).embed(records, {"diagnoses": result}, ROW).select(ROW, "diagnoses.*")
 
 
 EMBED_TEXT_SQL = rf"""

@@ -3,10 +3,12 @@
 They live in the shared folder named by ``spark.checkpoint.dir``, so they outlast any executor.
 """
 
+import posixpath
 import tempfile
 import threading
 import uuid
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +25,15 @@ _choosing_folder = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a local session may fall back on a temporary one."""
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.split("[")[0] != "local":
+        in_use = context.getCheckpointDir()
+        if named and posixpath.normpath(urlsplit(named).path) not in (in_use or ""):
+            context.setCheckpointDir(named)
+        elif not in_use:
+            if context.master.split("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="visitprep-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="visitprep-"))
         return context.getCheckpointDir()
 
 
@@ -104,6 +108,8 @@ def _size(cell: str, kind: T.DataType) -> str:
         return f"{_CELL_BYTES} + coalesce(octet_length({cell}), 0)"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"{_CELL_BYTES} + 8 * coalesce(array_size({cell}), 0)"
-    if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
+    if isinstance(kind, T.StructType):
+        return " + ".join([str(_ROW_BYTES), *(_size(f"{cell}.{quoted(part.name)}", part.dataType) for part in kind)])
+    if isinstance(kind, (T.ArrayType, T.MapType)):
         return f"{_CELL_BYTES} + 4 * coalesce(octet_length(to_json({cell})), 0)"
     return str(_CELL_BYTES)

@@ -8,6 +8,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets a file of a few megabytes be read by several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A job generates more classes than the default cache holds, and would compile the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site per column expression triples the time it takes to build a plan.
