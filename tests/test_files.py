@@ -16,7 +16,9 @@ from visitprep.sources.workbooks import parse_workbook, read_workbooks
 LAYOUT = {"id": "bigint", "note": "string"}
 
 
-def test_every_kind_of_cell_is_read_as_stored():
+@pytest.mark.parametrize("stream_from", [0, 10_000])
+def test_every_kind_of_cell_is_read_as_stored(monkeypatch, stream_from):
+    monkeypatch.setattr("visitprep.sources.workbooks._STREAM_FROM_BYTES", stream_from)
     shared = "<si><t>plain</t></si><si><r><t>two </t></r><r><rPr><b/></rPr><t>runs</t></r><rPh><t>aid</t></rPh></si>"
     rows = """
         <row r="1"><c r="A1" t="s"><v>0</v></c><c t="s"><v>1</v></c></row>

@@ -4,6 +4,7 @@ LCS is the length of their longest common subsequence, in code points. A changed
 as much as a lost and an added one together, which is why Spark's ``levenshtein`` cannot stand in.
 """
 
+import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from visitprep.functions.batches import map_distinct_texts
 from visitprep.functions.sql import as_column
-from visitprep.functions.text import collapse_spaces
+from visitprep.functions.text import WHITE_SPACE
 
 
 class _Pattern:
@@ -60,5 +61,7 @@ def canonicalize_words(text: Column | str, terms: Sequence[str], threshold: int
     def respell(word: str) -> str:
         return next((known.text for known in patterns if known.resembles(word, threshold)), word)
 
-    spaced = collapse_spaces(F.lower(as_column(text)))
-    return map_distinct_texts(spaced, lambda words: words and " ".join(map(respell, words.split(" "))))
+    def respell_words(typed: str) -> str:
+        return " ".join(map(respell, re.findall(f"[^{WHITE_SPACE}]+", typed.lower())))
+
+    return map_distinct_texts(as_column(text), respell_words)

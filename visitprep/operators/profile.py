@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from visitprep.functions.sql import quoted
+from visitprep.functions.sql import as_column, quoted
 from visitprep.operators.ranking import with_place
 from visitprep.operators.reshape import stack_cells
 from visitprep.runtime.local import small_table
@@ -22,6 +22,12 @@ def family(kind: T.DataType) -> str:
     return next((name for base, name in families.items() if isinstance(kind, base)), "other")
 
 
+def preview(rows: DataFrame, order: str, n: int = 5) -> DataFrame:
+    """The first rows. They are found from ``order`` alone, which lets Parquet skip the rest of the table."""
+    firsts = [value for (value,) in rows.select(quoted(order)).orderBy(quoted(order)).limit(n).collect()]
+    return rows.where(as_column(order) <= F.lit(max(firsts, default=None))).orderBy(quoted(order)).limit(n)
+
+
 def column_list(rows: DataFrame) -> DataFrame:
     """One row per column, from the schema alone: ``column_name``, ``column_no``, ``data_type``, ``family``."""
     entries = [

@@ -21,7 +21,7 @@ SIDES = (TRAIN, TEST)
 
 # The leading hex digits of a digest that fit a bigint.
 _DRAW_DIGITS = 15
-_BUCKETS_PER_DOUBLING = 256
+_BUCKETS_PER_DOUBLING = 1024
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,11 @@ class EntitySplit:
     last_entity: Any = None
 
     def side(self) -> Column:
-        ticket = F.struct(F.expr(_digest(self.entity, self.seed)), as_column(self.entity))
-        last = F.struct(F.lit(self.last_digest), F.coalesce(F.lit(self.last_entity), as_column(self.entity)))
-        return F.when(ticket <= last, TEST).otherwise(TRAIN)
+        digest = F.expr(_digest(self.entity, self.seed))
+        is_test = digest <= self.last_digest
+        if self.last_entity is not None:
+            is_test &= (as_column(self.entity) <= self.last_entity) | (digest != self.last_digest)
+        return F.when(is_test, TEST).otherwise(TRAIN)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``side``."""
@@ -45,39 +47,39 @@ class EntitySplit:
 
 def stable_split(entity: str, test_share: float = 0.3, seed: int = 42) -> EntitySplit:
     """About ``test_share`` of the entities. It reads no data, so nobody ever changes side."""
-    return _up_to_draw(entity, seed, _expected_draw(test_share))
+    return EntitySplit(entity, seed, _last_digest(_expected_draw(test_share)))
 
 
 def exact_split(rows: DataFrame, entity: str, test_share: float = 0.3, seed: int = 42) -> EntitySplit:
     """Exactly ``test_share`` of the entities in ``rows``, rounded up, found without sorting them.
 
     Digests are uniform, so the end lies close to a known point. Entities are counted in buckets that
-    narrow towards that point: some 30,000 at most, of which the deciding one holds about a thousand
-    entities in a trillion. Only that bucket is ever sorted.
+    narrow towards that point: some 120,000 at most, of which the deciding one holds a few hundred
+    entities in a trillion. Only that bucket is ever sorted, and only if its two ends do not settle the matter.
     """
-    draw = f"bigint(conv(left({_digest(entity, seed)}, {_DRAW_DIGITS}), 16, 10))"
+    tickets = rows.select(as_column(entity)).distinct().selectExpr(f"{_digest(entity, seed)} AS _digest", "*")
     offset = f"(draw - {_expected_draw(test_share)})"
-    entities = rows.select(as_column(entity)).distinct()
-    buckets = sorted(
-        entities.selectExpr(f"{draw} AS draw")
-        .groupBy(F.expr(f"int(sign({offset}) * log2(abs({offset}) + 1) * {_BUCKETS_PER_DOUBLING})"))
+    buckets = (
+        tickets.selectExpr(f"bigint(conv(left(_digest, {_DRAW_DIGITS}), 16, 10)) AS draw")
+        .groupBy(F.expr(f"int(sign({offset}) * log2(abs({offset}) + 1) * {_BUCKETS_PER_DOUBLING}) AS bucket"))
         .agg(F.expr("min(draw) AS low"), F.expr("max(draw) AS high"), F.expr("count(*) AS n"))
-        .selectExpr("low", "high", "n")
-        .collect()
+        .toArrow()
+        .sort_by("bucket")
     )
-    wanted = math.ceil(_exact(test_share) * sum(n for _, _, n in buckets))
+    sizes = buckets["n"].to_numpy()
+    wanted = math.ceil(_exact(test_share) * int(sizes.sum()))
     if wanted == 0:
         return EntitySplit(entity, seed, "")
-    for low, high, n in buckets:
-        if wanted <= n:
-            break
-        wanted -= n
-    if wanted == n:
-        return _up_to_draw(entity, seed, high)
-    tickets = entities.where(f"{draw} BETWEEN {low} AND {high}").selectExpr(
-        f"{_digest(entity, seed)} AS digest", f"{quoted(entity)} AS entity"
-    )
-    return EntitySplit(entity, seed, *tickets.orderBy("digest", "entity").offset(wanted - 1).first())
+
+    deciding = int(sizes.cumsum().searchsorted(wanted))
+    place = wanted - int(sizes[:deciding].sum())
+    low, high = (buckets[end][deciding].as_py() for end in ("low", "high"))
+    if place == sizes[deciding]:
+        return EntitySplit(entity, seed, _last_digest(high))
+    if sizes[deciding] == 2 and low < high:
+        return EntitySplit(entity, seed, _last_digest(low))
+    inside = tickets.where(f"_digest <= '{_last_digest(high)}' AND _digest >= '{low:0{_DRAW_DIGITS}x}'")
+    return EntitySplit(entity, seed, *inside.orderBy("_digest", quoted(entity)).offset(place - 1).first())
 
 
 def on_side(rows: DataFrame, side: str) -> DataFrame:
@@ -100,5 +102,5 @@ def _expected_draw(share: float) -> int:
     return int(_exact(share) * 16**_DRAW_DIGITS)
 
 
-def _up_to_draw(entity: str, seed: int, draw: int) -> EntitySplit:
-    return EntitySplit(entity, seed, f"{draw:0{_DRAW_DIGITS}x}".ljust(32, "f"))
+def _last_digest(draw: int) -> str:
+    return f"{draw:0{_DRAW_DIGITS}x}".ljust(32, "f")

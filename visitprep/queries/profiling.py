@@ -11,12 +11,10 @@ from visitprep.queries.shared import FIRST_RECORDS, for_each
 from visitprep.schema import PATIENT, ROW, SHEET
 from visitprep.sources.tables import read_records
 
-PREVIEW_ROWS = 5
-
 
 def head(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the first five records."""
-    return read_records(spark, data_dir).orderBy(ROW).limit(PREVIEW_ROWS)
+    return profile.preview(read_records(spark, data_dir), ROW)
 
 
 HEAD_SQL = "SELECT * FROM treatment_records ORDER BY row_id LIMIT 5"

@@ -17,7 +17,7 @@ class Limit:
 
 
 # Largest table, in measured uncompressed bytes, that is copied to every executor.
-BROADCAST_BYTES = Limit("spark.visitprep.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.visitprep.broadcastBytes", 64 * 1024 * 1024)
 
 # Most rows of an already aggregated table that one task may be asked to sort or to link.
 SINGLE_TASK_ROWS = Limit("spark.visitprep.singleTaskRows", 250_000)

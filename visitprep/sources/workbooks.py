@@ -31,6 +31,7 @@ from visitprep.sources.deliveries import (
 SUFFIX = ".xlsx"
 SHEET_ROW = "sheet_row"
 
+_STREAM_FROM_BYTES = 4 * 1024 * 1024
 _MAX_COLUMNS = 16_384
 _MAX_ROW_NUMBER = 2**31 - 1
 
@@ -94,13 +95,16 @@ def parse_workbook(body: bytes) -> Sheet:
 
 
 def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[tuple[Element, str]]:
-    """Stream a part's elements of one name, each with its namespace prefix, and free each after use."""
-    ending = "}" + name
+    """A part's elements of one name, each with its namespace. A large part is streamed, which is slower."""
     with archive.open(part) as content:
-        for _, element in ElementTree.iterparse(content):
-            if element.tag.endswith(ending):
-                yield element, element.tag.removesuffix(name)
-                element.clear()
+        if archive.getinfo(part).file_size <= _STREAM_FROM_BYTES:
+            root = ElementTree.parse(content).getroot()
+            elements = list(root.iter(root.tag.partition("}")[0] + "}" + name))
+        else:
+            elements = (element for _, element in ElementTree.iterparse(content) if element.tag.endswith("}" + name))
+        for element in elements:
+            yield element, element.tag.removesuffix(name)
+            element.clear()
 
 
 def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -116,7 +120,10 @@ def _links(archive: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _rich_text(item: Element, namespace: str) -> str:
-    return "".join(run.findtext(f"{namespace}t", "") for run in (item, *item.findall(f"{namespace}r")))
+    text = item.findtext(f"{namespace}t", "")
+    for run in item.findall(f"{namespace}r"):
+        text += run.findtext(f"{namespace}t", "")
+    return text
 
 
 def _rows(archive: zipfile.ZipFile, sheet: str, shared: list[str]) -> Iterator[tuple[int, list[str | None]]]:
@@ -143,6 +150,7 @@ def _column_number(address: str) -> int:
 def _cell_text(cell: Element, namespace: str, shared: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(_rich_text(item, namespace) for item in cell.findall(f"{namespace}is"))
+        item = cell.find(f"{namespace}is")
+        return None if item is None else _rich_text(item, namespace)
     stored = None if kind == "e" else cell.findtext(f"{namespace}v")
     return shared[int(stored)] if stored and kind == "s" else stored
