@@ -16,7 +16,14 @@ from xml.dom import minidom
 import numpy as np
 import pyarrow.parquet as pq
 
-from visitprep.plans.conventions import ALLERGENS, BASELINES, DIAGNOSIS_REPLACEMENTS, GAP_WORDS, MISSPELT_INDICATORS, SESSION_LEVELS
+from visitprep.plans.conventions import (
+    ALLERGENS,
+    BASELINES,
+    DIAGNOSIS_REPLACEMENTS,
+    GAP_WORDS,
+    MISSPELT_INDICATORS,
+    SESSION_LEVELS,
+)
 from visitprep.schema import ANONYMOUS_COLUMNS, SHEET
 from visitprep.sources.deliveries import MISSING_MARKERS
 
@@ -135,7 +142,8 @@ def clean(rows, modes) -> list[dict]:
     for row in rows:
         digits = (row.pop("duration") or "").replace("Dakika", "").strip()
         if (row["diagnoses"], row["sites"]) != (None, None) and re.fullmatch("[+-]?[0-9]{1,18}", digits):
-            row |= {column: word for column, word in GAP_WORDS.items() if row[column] is None} | {"minutes": int(digits)}
+            row |= {column: word for column, word in GAP_WORDS.items() if row[column] is None}
+            row["minutes"] = int(digits)
             del row["patient_id"]
             survivors.setdefault(tuple(value for name, value in row.items() if name != "row_id"), row)
     return list(survivors.values())
@@ -185,7 +193,10 @@ class Training:
     def features(self, row, *keys) -> dict:
         return {
             **pick(row, *keys),
-            **{f"{c}_scaled": None if None in (row[c], mean) else (row[c] - mean) / by for c, (mean, by) in self.scales.items()},
+            **{
+                f"{c}_scaled": None if None in (row[c], mean) else (row[c] - mean) / by
+                for c, (mean, by) in self.scales.items()
+            },
             "flags": sorted(MISSPELT_INDICATORS.get(name, name) for name in candidate_flags(row) & self.flags),
             **{f"{column}_emb": self.components[column].scores(self.embed(row[column])) for column in TEXTS},
             "target": SESSION_LEVELS.index(row["sessions"]) if row["sessions"] in SESSION_LEVELS else None,
@@ -194,7 +205,8 @@ class Training:
 
 def outside_fences(values, tail):
     low, high = np.quantile(values, [tail, 1 - tail]) if values else (math.nan, math.nan)
-    return lambda value: value is not None and bool(value < low - 1.5 * (high - low) or value > high + 1.5 * (high - low))
+    reach = 1.5 * (high - low)
+    return lambda value: value is not None and bool(value < low - reach or value > high + reach)
 
 
 def upper_tail(log_density, start: float) -> float:
@@ -231,7 +243,10 @@ def sheet_grid(body: bytes) -> dict[int, dict[str, str]] | None:
         return "" if kind == "e" else shared[int(text(cell, "v"))] if kind == "s" else text(cell, "t") + text(cell, "v")
 
     shared = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")]
-    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    targets = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     sheet = "xl/" + targets[elements("xl/workbook.xml", "sheet")[0].getAttribute("r:id")].removeprefix("/xl/")
     return {
         int(row.getAttribute("r")): {re.sub(r"\d", "", cell.getAttribute("r")): value(cell) for cell in row.childNodes}
@@ -317,7 +332,9 @@ class Expected:
                 cells = [record[place] for record in records.values()]
                 present = [cell for cell in cells if cell not in MISSING_MARKERS]
                 integers = all(re.fullmatch("[+-]?[0-9]{1,18}", cell) for cell in cells)
-                decimals = all(re.fullmatch(r"[+-]?(?=\.?\d)\d*\.?\d*([eE][+-]?\d+)?", cell, re.ASCII) for cell in present)
+                decimals = all(
+                    re.fullmatch(r"[+-]?(?=\.?\d)\d*\.?\d*([eE][+-]?\d+)?", cell, re.ASCII) for cell in present
+                )
                 yield {
                     "file_id": file_id,
                     "field_no": place + 1,
@@ -333,15 +350,18 @@ class Expected:
 
     def fuzzy_canonicalize(self):
         for row in self.records:
-            yield {"row_id": row["row_id"], **{f"allergies_{t}": respell_allergies(row["allergies"], t) for t in (85, 80)}}
+            yield {
+                "row_id": row["row_id"], **{f"allergies_{t}": respell_allergies(row["allergies"], t) for t in (85, 80)}
+            }
 
     def fuzzy_dictionary_match(self):
         terms = tuple(row["term"] for row in sorted(self.table("diagnosis_terms"), key=lambda row: row["term_id"]))
         for row in self.records:
             labels = [label.lower().split() for label in pieces(row["diagnoses"])]
+            respelt = [[respell(word, terms, 85) for word in label] for label in labels]
             yield {
                 "row_id": row["row_id"],
-                "diagnoses": row["diagnoses"] and ",".join(" ".join(respell(w, terms, 85) for w in label) for label in labels),
+                "diagnoses": row["diagnoses"] and ",".join(map(" ".join, respelt)),
                 "n_changed": sum(respell(word, terms, 85) != word for label in labels for word in label),
             }
 
@@ -387,7 +407,9 @@ class Expected:
         return [dict(zip(("column_name", "label", "sex"), key), patients=n) for key, n in counts.items()]
 
     def top_k_labels(self):
-        ranking = sorted((-row["patients"], row["label"]) for row in self.label_prevalence() if row["column_name"] == "diagnoses")
+        ranking = sorted(
+            (-row["patients"], row["label"]) for row in self.label_prevalence() if row["column_name"] == "diagnoses"
+        )
         return [{"label": label, "patients": -n, "place": place} for place, (n, label) in enumerate(ranking[:30], 1)]
 
     def filter_top_labels(self):
@@ -408,7 +430,9 @@ class Expected:
 
     def embed_text_columns(self):
         for row in with_sides(self.records):
-            yield pick(row, "row_id", "side") | {f"{c}_emb": self.raw_components[c].scores(self.embed(row[c])) for c in TEXTS}
+            yield pick(row, "row_id", "side") | {
+                f"{c}_emb": self.raw_components[c].scores(self.embed(row[c])) for c in TEXTS
+            }
 
     def pca_components(self):
         for column, fit in self.raw_components.items():
@@ -438,7 +462,9 @@ class Expected:
                 due = np.outer(seen.sum(axis=1), seen.sum(axis=0)) / seen.sum()
                 deviations = np.maximum(abs(seen - due) - (0.5 if len(values) == 2 else 0), 0)
                 statistic, dof = float((deviations**2 / due).sum()), len(values) - 1
-                yield dict(pair, n=int(seen.sum()), statistic=statistic, dof=dof, p_value=chi_square_tail(statistic, dof))
+                yield dict(
+                    pair, n=int(seen.sum()), statistic=statistic, dof=dof, p_value=chi_square_tail(statistic, dof)
+                )
 
     def missingness_welch(self):
         for pair, a, b in self._against("bigint"):
@@ -491,7 +517,9 @@ class Expected:
         codes = {name: code for code, name in enumerate(sorted({names[row["row_id"]] for row in training.train}))}
         is_outlier = outside_fences(known(training.train, "age"), 0.15)
         for row in training.cleaned:
-            yield training.features(row, "row_id", "side") | {"target": codes.get(names[row["row_id"]]), "age_outlier": is_outlier(row["age"])}
+            yield training.features(row, "row_id", "side") | {
+                "target": codes.get(names[row["row_id"]]), "age_outlier": is_outlier(row["age"])
+            }
 
     def fitted_state_roundtrip(self):
         training = self.training
@@ -503,7 +531,9 @@ class Expected:
         for column, (mean, divisor) in training.scales.items():
             entries += [("mean", column, mean), ("scale", column, divisor)]
         for column, fit in training.components.items():
-            entries += [("variance", f"{column}_emb_{number}", variance) for number, variance in enumerate(fit.variances)]
+            entries += [
+                ("variance", f"{column}_emb_{number}", variance) for number, variance in enumerate(fit.variances)
+            ]
         return [dict(zip(("kind", "name", "amount"), entry)) for entry in entries]
 
     def apply_saved_state_job(self):
@@ -513,7 +543,10 @@ class Expected:
     def full_run_restart(self):
         rows = [{"row_id": (row["file_id"], row["sheet_row"]), **pick(row, "side", *SHEET)} for row in self.split_job()]
         training = Training(rows, self.embed)
-        return (dict(zip(("file_id", "sheet_row"), row["row_id"])) | training.features(row, "side") for row in training.cleaned)
+        return (
+            dict(zip(("file_id", "sheet_row"), row["row_id"])) | training.features(row, "side")
+            for row in training.cleaned
+        )
 
     stream_ingest_workbooks = read_workbooks
 
@@ -525,7 +558,9 @@ class Expected:
     def stream_entity_profile(self):
         old = set(known(self.records, "patient_id"))
         for (patient,), rows in grouped([*self.records, *self.messages], "patient_id").items():
-            yield {"patient_id": patient, **{c: [*known(rows, c), None][0] for c in PERSONAL}, "is_new": patient not in old}
+            yield {
+                "patient_id": patient, **{c: [*known(rows, c), None][0] for c in PERSONAL}, "is_new": patient not in old
+            }
 
     def stream_dedup_rows(self):
         for rows in grouped(self.messages, *ANONYMOUS_COLUMNS).values():
@@ -535,7 +570,9 @@ class Expected:
         for (day,), rows in grouped(({**row, "day": row["edited_at"].date()} for row in self.messages), "day").items():
             for column in ANONYMOUS_COLUMNS:
                 gaps = len(rows) - len(known(rows, column))
-                yield dict(edit_date=day, column_name=column, messages=len(rows), n_missing=gaps, pct=100 * gaps / len(rows))
+                yield dict(
+                    edit_date=day, column_name=column, messages=len(rows), n_missing=gaps, pct=100 * gaps / len(rows)
+                )
 
     def stream_label_prevalence(self):
         return self.label_prevalence(self.messages)

@@ -33,7 +33,9 @@ def assert_same_rows(actual, expected) -> None:
     actual, expected = (sorted(rows_of(table), key=_exact_part) for table in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys()
-        differing = [name for name in got if not _close(got[name], wanted[name], 0 if name in _RELATIVE_ONLY else TOLERANCE)]
+        differing = [
+            name for name in got if not _close(got[name], wanted[name], 0 if name in _RELATIVE_ONLY else TOLERANCE)
+        ]
         assert not differing, f"{differing} differ:\n{got}\n{wanted}"
     assert len(actual) == len(expected)
 

@@ -46,7 +46,8 @@ def approx_label_prevalence(result, expected):
 def approx_numeric_summary(result, expected):
     reported = grouped(result, "column_name")
     for column in ("l_quantity", "l_extendedprice", "l_discount", "l_tax"):
-        values, rows = _finite(expected.table("lineitem"), column), sorted(reported[column,], key=lambda row: row["pct"])
+        values = _finite(expected.table("lineitem"), column)
+        rows = sorted(reported[column,], key=lambda row: row["pct"])
         assert known(rows, "pct") == ([5, *range(10, 100, 10), 95, 99, 100] if values else [])
         assert known(rows, "estimate") == sorted(known(rows, "estimate"))
         for row in rows:
@@ -57,7 +58,8 @@ def approx_numeric_summary(result, expected):
 
 def approx_outlier_fences(result, expected):
     groups = {kind: _finite(rows, "value") for (kind,), rows in grouped(expected.table("events"), "event_type").items()}
-    assert sorted(row["event_type"] for row in result) == sorted(kind for kind in groups if kind is not None and groups[kind])
+    reported = [kind for kind, values in groups.items() if kind is not None and values]
+    assert sorted(row["event_type"] for row in result) == sorted(reported)
     for row in result:
         values, reach = groups[row["event_type"]], 1.5 * (row["q3"] - row["q1"])
         _assert_rank(values, row["q1"], 0.25)

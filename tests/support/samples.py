@@ -19,7 +19,13 @@ _VECTOR = pa.list_(pa.float32())
 
 SCHEMAS = {
     "treatment_records": [("row_id", pa.int64()), *_SHEET_FIELDS],
-    "record_feed": [("message_id", pa.int64()), ("row_id", pa.int64()), ("edited_at", _MOMENT), ("received_at", _MOMENT), *_SHEET_FIELDS],
+    "record_feed": [
+        ("message_id", pa.int64()),
+        ("row_id", pa.int64()),
+        ("edited_at", _MOMENT),
+        ("received_at", _MOMENT),
+        *_SHEET_FIELDS,
+    ],
     "workbook_files": [("file_id", pa.int64()), ("file_name", pa.string()), ("file_body", pa.binary())],
     "csv_files": [("file_id", pa.int64()), ("file_name", pa.string()), ("file_body", pa.string())],
     "diagnosis_terms": [("term_id", pa.int64()), ("term", pa.string())],
@@ -51,10 +57,22 @@ _CELLS = {
         *("POLENN", "polen, toz", "polen,toz", "Polan", "Volteren,GRİPİN", "Voltaren,Volteren", "Yer Fıstığı", "ＴＯＺ"),
         *(f"Toz{NO_BREAK}Sucuk", f"{ZERO_WIDTH}toz", "novalgin,toz", "Po\N{COMBINING DIAERESIS}len", *_TYPED),
     ],
-    "sessions": ["15 Seans", "15 Seans", "10 Seans", "1 Seans", "2 Seans", "9 Seans", "15 seans", "3,5 Seans", "", "nan"],
+    "sessions": [
+        "15 Seans", "15 Seans", "10 Seans", "1 Seans", "2 Seans", "9 Seans", "15 seans", "3,5 Seans", "", "nan"
+    ],
     "duration": [
         *["20 Dakika", "5 Dakika", "15 Dakika"] * 6,
-        *("20", f" 020{NO_BREAK}Dakika ", "-5 Dakika", "+600Dakika", "20 dk", "7,5 Dakika", "Dakika", "４ Dakika", "1" * 19),
+        *(
+            "20",
+            f" 020{NO_BREAK}Dakika ",
+            "-5 Dakika",
+            "+600Dakika",
+            "20 dk",
+            "7,5 Dakika",
+            "Dakika",
+            "４ Dakika",
+            "1" * 19,
+        ),
     ],
 }
 
@@ -87,7 +105,9 @@ def odd_tables() -> dict[str, list[dict]]:
         return [chance.gauss(0.5, 1 + dimension / 8) for dimension in range(64)]
 
     def number() -> float | None:
-        return chance.choice([None, float("nan"), float("inf"), -0.0, 0.0, 1e6, *(chance.gauss(9, 4) for _ in range(20))])
+        return chance.choice(
+            [None, float("nan"), float("inf"), -0.0, 0.0, 1e6, *(chance.gauss(9, 4) for _ in range(20))]
+        )
 
     broken = [[1.0] * 63, [float("nan")] * 64, [None, *[1.0] * 63], []]
     vectors = [*broken, *(vector() for _ in _WORDS[4:])]
@@ -98,13 +118,24 @@ def odd_tables() -> dict[str, list[dict]]:
         "csv_files": _files(_exports(sheets[560:640])),
         "diagnosis_terms": [
             {"term_id": 50 - place, "term": term}
-            for place, term in enumerate(["dorsalji", "", "Lumbago", "dorsaljii", "tendinit", "ağrısı", "tendinit", "b"])
+            for place, term in enumerate(
+                ["dorsalji", "", "Lumbago", "dorsaljii", "tendinit", "ağrısı", "tendinit", "b"]
+            )
+        ],
+        "word_vectors": [
+            {"word": word, "embedding": numbers} for word, numbers in [*zip(_WORDS, vectors), ("", vector())]
+        ],
+        "embeddings": [
+            {"vec_id": place, "embedding": numbers} for place, numbers in enumerate([None, *vectors, *vectors[:9]])
         ],
-        "word_vectors": [{"word": word, "embedding": numbers} for word, numbers in [*zip(_WORDS, vectors), ("", vector())]],
-        "embeddings": [{"vec_id": place, "embedding": numbers} for place, numbers in enumerate([None, *vectors, *vectors[:9]])],
         "orders": [{"o_totalprice": number()} for _ in range(300)],
-        "lineitem": [{"l_quantity": number(), "l_extendedprice": number(), "l_discount": 0.1, "l_tax": None} for _ in range(300)],
-        "events": [{"event_id": place // 2, "event_type": chance.choice(["a", "A", "", None]), "value": number()} for place in range(300)],
+        "lineitem": [
+            {"l_quantity": number(), "l_extendedprice": number(), "l_discount": 0.1, "l_tax": None} for _ in range(300)
+        ],
+        "events": [
+            {"event_id": place // 2, "event_type": chance.choice(["a", "A", "", None]), "value": number()}
+            for place in range(300)
+        ],
     }
 
 
@@ -114,7 +145,15 @@ def _sheet_rows(chance: random.Random, count: int) -> list[dict]:
 
     choices = {
         **_CELLS,
-        "diagnoses": [*(phrase() for _ in range(50)), "Diğer", f"{ZERO_WIDTH} Diğer", "SAĞ", "diger,sag", " ".join(_WORDS * 20), *_TYPED],
+        "diagnoses": [
+            *(phrase() for _ in range(50)),
+            "Diğer",
+            f"{ZERO_WIDTH} Diğer",
+            "SAĞ",
+            "diger,sag",
+            " ".join(_WORDS * 20),
+            *_TYPED,
+        ],
         "treatment": [*(phrase() for _ in range(70)), *_TYPED],
         "sites": [*(phrase() for _ in range(40)), *_TYPED, *[None] * 30],
     }
@@ -134,7 +173,9 @@ def _messages(chance: random.Random, sheets: list[dict], known_rows: list[int])
             "edited_at": START + timedelta(hours=chance.choice([0, 1, 2, 25, 26, 200])),
             "received_at": START + timedelta(hours=200, minutes=number),
             **cells,
-            **chance.choice([{}, {}, {}, {"department": "Yeni"}, {"allergies": "Kedi, kedi"}, {"patient_id": 500 + number % 4}]),
+            **chance.choice(
+                [{}, {}, {}, {"department": "Yeni"}, {"allergies": "Kedi, kedi"}, {"patient_id": 500 + number % 4}]
+            ),
         }
         for number, cells in enumerate(sheets)
     ]
@@ -144,7 +185,8 @@ def _messages(chance: random.Random, sheets: list[dict], known_rows: list[int])
 
 
 def _files(bodies: list) -> list[dict]:
-    return [{"file_id": 10 * place, "file_name": "same name", "file_body": body} for place, body in enumerate(bodies)][::-1]
+    files = [{"file_id": 10 * place, "file_name": "same name", "file_body": body} for place, body in enumerate(bodies)]
+    return files[::-1]
 
 
 def _grid(rows: list[dict], header: list[str]) -> list[list]:
@@ -152,7 +194,10 @@ def _grid(rows: list[dict], header: list[str]) -> list[list]:
 
 
 def _odd_numbers(row: dict) -> list[dict]:
-    return [{**row, "age": age, "patient_id": patient} for age, patient in [("41.0", "+7"), ("2.5", "x"), ("?", "5.0"), ("4\n", "N/A")]]
+    return [
+        {**row, "age": age, "patient_id": patient}
+        for age, patient in [("41.0", "+7"), ("2.5", "x"), ("?", "5.0"), ("4\n", "N/A")]
+    ]
 
 
 def _workbooks(rows: list[dict]) -> list[bytes]:
@@ -160,7 +205,18 @@ def _workbooks(rows: list[dict]) -> list[bytes]:
     blank, only_junk = dict.fromkeys(names, "N/A"), {**dict.fromkeys(names), "age": "?"}
     first = workbook(_grid(rows[:120], names))
     second = workbook(_grid([*rows[120:], blank, only_junk, *_odd_numbers(rows[0])], ["note", *names[::-1]]))
-    return [first, second, first, first[:-30], b"", b"a,b", workbook(_grid(rows[:3], names[2:])), workbook([names]), workbook([]), b""]
+    return [
+        first,
+        second,
+        first,
+        first[:-30],
+        b"",
+        b"a,b",
+        workbook(_grid(rows[:3], names[2:])),
+        workbook([names]),
+        workbook([]),
+        b"",
+    ]
 
 
 def _exports(rows: list[dict]) -> list[str]:
@@ -191,7 +247,7 @@ def workbook(grid: list[list]) -> bytes:
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
     rows = (
-        f'<row r="{number}">' + "".join(cell(f"{chr(65 + place)}{number}", value) for place, value in enumerate(row)) + "</row>"
+        f'<row r="{number}">{"".join(cell(f"{chr(65 + n)}{number}", value) for n, value in enumerate(row))}</row>'
         for number, row in enumerate(grid, 1)
     )
     return workbook_from_xml("".join(rows))
@@ -203,13 +259,18 @@ def workbook_from_xml(rows: str, shared_strings: str = "") -> bytes:
     main, kinds = f'xmlns="{base}/spreadsheetml/2006/main"', f"{base}/officeDocument/2006/relationships"
 
     def links(*targets: tuple[str, str]) -> str:
-        entries = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        entries = (
+            f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         return f'<Relationships xmlns="{base}/package/2006/relationships">{"".join(entries)}</Relationships>'
 
+    tabs = '<sheet name="Records" r:id="r1"/><sheet name="Draft" r:id="r0"/>'
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets><sheet r:id="r1"/><sheet r:id="r0"/></sheets></workbook>',
-        "xl/_rels/workbook.xml.rels": links(("worksheet", "draft.xml"), ("worksheet", "/xl/rows.xml"), ("sharedStrings", "sharedStrings.xml")),
+        "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}"><sheets>{tabs}</sheets></workbook>',
+        "xl/_rels/workbook.xml.rels": links(
+            ("worksheet", "draft.xml"), ("worksheet", "/xl/rows.xml"), ("sharedStrings", "sharedStrings.xml")
+        ),
         "xl/draft.xml": f"<worksheet {main}><sheetData/></worksheet>",
         "xl/rows.xml": f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>",
         "xl/sharedStrings.xml": f"<sst {main}>{shared_strings}</sst>",

@@ -27,7 +27,9 @@ def test_consolidation_compares_whole_cells_and_leaves_null_keys_alone(notes):
 def test_the_first_row_keeps_its_nulls_and_the_first_known_value_skips_them(notes):
     assert tuples(entities.first_rows(notes, ["who"], "line")) == [(1, 1, None), (5, 2, None), (6, None, "x")]
     assert tuples(entities.last_rows(notes, ["who"], ["line"])) == [(4, 1, "b"), (5, 2, None), (7, None, None)]
-    assert tuples(entities.first_known_values(notes, ["who"], "line", ["the note"])) == [(None, "x"), (1, "b"), (2, None)]
+    assert tuples(entities.first_known_values(notes, ["who"], "line", ["the note"])) == [
+        (None, "x"), (1, "b"), (2, None)
+    ]
 
 
 def test_filling_changes_only_nulls_and_twice_equals_once(notes):
@@ -62,7 +64,9 @@ def test_tied_modes_go_to_the_smallest_code_point(spark):
 def test_null_unseen_and_valueless_keys_stay_unfilled(any_spark):
     schema = "line int, key string, cell string"
     train = table(any_spark, schema, [(1, "k", "a"), (2, "blank", None), (3, None, "n")])
-    later = table(any_spark, schema, [(1, "k", None), (2, "k", "b"), (3, "blank", None), (4, None, None), (5, "new", None)])
+    later = table(
+        any_spark, schema, [(1, "k", None), (2, "k", "b"), (3, "blank", None), (4, None, None), (5, "new", None)]
+    )
     model = ModeImputer([ModeFill("cell", ["key"])], "line").fit(train)
     assert column(model.transform(later)) == ["a", "b", None, None, None]
 

@@ -30,7 +30,9 @@ def test_every_kind_of_cell_is_read_as_stored(monkeypatch, stream_from):
     )
 
 
-@pytest.mark.parametrize("rows", ["<row>", '<row><c t="s"><v>5</v></c></row>', '<row r="x"/>', '<row><c r="ZZZZZZZ1"/></row>'])
+@pytest.mark.parametrize(
+    "rows", ["<row>", '<row><c t="s"><v>5</v></c></row>', '<row r="x"/>', '<row><c r="ZZZZZZZ1"/></row>']
+)
 def test_a_damaged_sheet_makes_the_whole_file_unreadable(rows):
     with pytest.raises(UnreadableFile):
         parse_workbook(samples.workbook_from_xml('<row r="1"/>' + rows))
@@ -67,7 +69,9 @@ def test_a_folder_of_workbooks_is_numbered_by_path_and_bad_files_get_a_reason(an
 
 
 def test_a_folder_of_exports_sets_long_records_and_broken_files_aside(spark, tmp_path):
-    bodies = [b'\xef\xbb\xbfnote,id\r\n\r\n"a,""b""\nc",1\r\nx,2,3\r\n"NA"\r\n', b'id,note\n1,ok\n2,"open', b"id,note\n1,\xff"]
+    bodies = [
+        b'\xef\xbb\xbfnote,id\r\n\r\n"a,""b""\nc",1\r\nx,2,3\r\n"NA"\r\n', b'id,note\n1,ok\n2,"open', b"id,note\n1,\xff"
+    ]
     for number, body in enumerate(bodies):
         (tmp_path / f"{number}.csv").write_bytes(body)
     delivery = read_exports(open_files(spark, str(tmp_path), ".csv"), LAYOUT)
@@ -89,7 +93,8 @@ def test_a_large_export_with_a_huge_cell_is_read_whole(spark):
 def test_awkward_text_survives_writing_and_reading(spark, tmp_path):
     chance = random.Random(4)
     letters = ['"', ",", "\\", "\n", "\r", "\r\n", " ", "\t", "#", "'", "a", "İ", "🦴", "\0", samples.NO_BREAK]
-    texts = ["".join(chance.choices(letters, k=chance.randint(0, 6))) for _ in range(6000)] + ["NA", "x" * 100_000, None]
+    texts = ["".join(chance.choices(letters, k=chance.randint(0, 6))) for _ in range(6000)]
+    texts += ["NA", "x" * 100_000, None]
     rows = [(first, number, last) for number, (first, last) in enumerate(zip(texts, texts[::-1]))]
     write_csv(table(spark, "first string, id bigint, last string", rows), str(tmp_path / "out"))
     back = read_csv(spark, str(tmp_path / "out"), {"first": "string", "id": "bigint", "last": "string"})

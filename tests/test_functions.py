@@ -42,7 +42,9 @@ def test_clean_text_keeps_letters_numbers_and_underscores(spark):
 
 
 def test_spark_and_python_agree_on_words_and_white_space(spark):
-    letters = [chr(code) for code in range(1, sys.maxunicode) if unicodedata.ucd_3_2_0.category(chr(code))[0] in "LMNPSZ"]
+    letters = [
+        chr(code) for code in range(1, sys.maxunicode) if unicodedata.ucd_3_2_0.category(chr(code))[0] in "LMNPSZ"
+    ]
     cells = [f"a{letter}b" for letter in letters]
     assert evaluate(spark, text.clean_text("cell"), cells) == [" ".join(text.words_of(cell)) for cell in cells]
     candidates = [chr(code) for code in range(0x3001)]
@@ -89,6 +91,11 @@ def test_canonicalize_words_at_both_thresholds(spark):
     check(spark, canonicalize_words("cell", ALLERGENS, 80), {"polan": "polen", "novalgin,toz": "novalgin"})
 
 
+def test_canonicalize_words_can_keep_labels_apart(spark):
+    cases = {"polen, toz": "polen,toz", "Volteren,gripin,": "voltaren,gripin,"}
+    check(spark, canonicalize_words("cell", ALLERGENS, per_label=True), cases)
+
+
 def test_the_first_similar_term_wins_over_an_equal_one(spark):
     check(spark, canonicalize_words("cell", ["polenn", "polen"]), {"polen": "polenn"})
 

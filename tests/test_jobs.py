@@ -63,12 +63,16 @@ def test_the_written_features_have_a_column_per_number_and_the_right_values(spar
 
 def test_records_without_minutes_are_quarantined_unchanged(spark, built):
     durations = spark.read.parquet(current(spark, f"{built}/output") / "quarantine").select("duration").distinct()
-    assert {row.duration for row in durations.collect()} == {None, "20 dk", "7,5 Dakika", "Dakika", "４ Dakika", "1" * 19}
+    assert {row.duration for row in durations.collect()} == {
+        None, "20 dk", "7,5 Dakika", "Dakika", "４ Dakika", "1" * 19
+    }
 
 
 def test_the_state_owes_nothing_to_the_test_side(spark, odd_dir, encoder, built):
     from_train_alone = FeatureLearner(encoder).fit(on_side(records_with_sides(spark, odd_dir), TRAIN))
-    assert_same_rows(load_state(spark, FeatureModel, f"{built}/state").describe(spark), from_train_alone.describe(spark))
+    assert_same_rows(
+        load_state(spark, FeatureModel, f"{built}/state").describe(spark), from_train_alone.describe(spark)
+    )
 
 
 def test_the_saved_state_reproduces_the_test_features_and_their_columns(spark, odd_dir, built, tmp_path):
@@ -111,7 +115,9 @@ def test_a_run_that_dies_while_writing_resumes_at_the_second_stage(spark, odd_di
     assert find_current(spark, f"{tmp_path}/processed") is find_current(spark, f"{tmp_path}/state") is None
     assert run() == ["processed"]
     assert run() == []
-    assert_same_rows(features.read_features(spark, f"{tmp_path}/processed"), list(expected_for(odd_dir).full_run_restart()))
+    assert_same_rows(
+        features.read_features(spark, f"{tmp_path}/processed"), list(expected_for(odd_dir).full_run_restart())
+    )
     problems = spark.read.parquet(current(spark, f"{tmp_path}/interim") / "quarantine").select("problem").distinct()
     assert tuples(problems) == [("bad_header",), ("no_patient_id",), ("unreadable",)]
     assert run(seed=1, stop_after_split=True) == ["interim"]
@@ -162,7 +168,9 @@ def test_each_report_table_holds_the_query_of_its_name(spark, odd_dir, source, t
     version, queries = reports.explore(spark, source, str(tmp_path)), named_queries()
     written = {name: rows_of(spark.read.parquet(version / name)) for name in version.notes["tables"]}
     assert len(written) == 18
-    assert_same_rows(written.pop("numeric_summary"), queries["numeric_summary"](spark, odd_dir).where("column_name = 'age'"))
+    assert_same_rows(
+        written.pop("numeric_summary"), queries["numeric_summary"](spark, odd_dir).where("column_name = 'age'")
+    )
     written["exploration_report_job"] = written.pop("overview")
     for name, rows in written.items():
         assert_meets_definition(queries[name], rows, odd_dir)
@@ -188,7 +196,7 @@ def test_the_command_line_goes_from_one_turkish_workbook_to_features(spark, odd_
     vectors = table_path(odd_dir, "word_vectors")
     cli.main(["features", f"{tmp_path}/raw", f"{tmp_path}/output", f"{tmp_path}/state", vectors, "--test-share", "0.5"])
     cli.main(["versions", f"{tmp_path}/output"])
-    assert capsys.readouterr().out == f"current {tmp_path}/output/version-000001\n"
+    assert capsys.readouterr().out == f"current {tmp_path}/output/version-00000001\n"
     assert loading.open_records(spark, f"{tmp_path}/raw").count() == len(rows)
     assert tuples(features.read_features(spark, f"{tmp_path}/output").select("side").distinct()) == [(TEST,), (TRAIN,)]
 

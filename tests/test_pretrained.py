@@ -10,7 +10,14 @@ from visitprep.jobs.embedding import embed_texts, open_encoder
 from visitprep.operators.embedding import TextEmbedder, TextEmbedderModel
 from visitprep.operators.transformer import TransformerEncoder
 
-VECTORS = {"[PAD]": [99, 99, 99], "[UNK]": [0, 0, 0], "[CLS]": [0, 0, 1], "[SEP]": [0, 0, 1], "bel": [1, 0, 0], "diz": [0, 1, 0]}
+VECTORS = {
+    "[PAD]": [99, 99, 99],
+    "[UNK]": [0, 0, 0],
+    "[CLS]": [0, 0, 1],
+    "[SEP]": [0, 0, 1],
+    "bel": [1, 0, 0],
+    "diz": [0, 1, 0],
+}
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
-"""Every named query against its second definition: on realistic, awkward and empty tables, and as if they were large."""
+"""Every named query against its second definition: on realistic, awkward and empty tables, and as if large."""
 
 from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -29,8 +30,8 @@ def results(request):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["name"], case["setting"]): pool.submit(run, case["name"], *map(request.getfixturevalue, SETTINGS[case["setting"]]))
-        for case in selected
+        (name, setting): pool.submit(run, name, *map(request.getfixturevalue, SETTINGS[setting]))
+        for name, setting in map(itemgetter("name", "setting"), selected)
     }
     pool.shutdown(cancel_futures=True)
 

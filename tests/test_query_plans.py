@@ -16,7 +16,8 @@ def plan(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["group_split", "clean_text", "parse_unit_int", "explode_labels", "multi_hot", "standard_scale", "ordinal_map"]
+    "name",
+    ["group_split", "clean_text", "parse_unit_int", "explode_labels", "multi_hot", "standard_scale", "ordinal_map"],
 )
 def test_row_by_row_work_stays_in_the_jvm_without_shuffle_or_join(plan, name):
     assert not re.search("Exchange|Join|Python", plan(name))
@@ -27,7 +28,9 @@ def test_python_is_entered_once_through_arrow_and_without_a_shuffle(plan, name):
     assert re.findall(r"\w*EvalPython|Exchange", plan(name)) == ["ArrowEvalPython"]
 
 
-@pytest.mark.parametrize("name", ["profile_table", "missing_summary", "nullity_correlation", "missingness_welch", "label_prevalence"])
+@pytest.mark.parametrize(
+    "name", ["profile_table", "missing_summary", "nullity_correlation", "missingness_welch", "label_prevalence"]
+)
 def test_reports_on_many_columns_scan_once(plan, name):
     assert plan(name).count("FileScan") == 1
 
@@ -40,4 +43,6 @@ def test_rows_are_combined_before_every_shuffle(plan, name):
 
 
 def test_scans_read_only_what_is_needed(plan):
-    assert re.search(r"FileScan parquet \[patient_id#\w+,sex#\w+,diagnoses#\w+\].*IsNotNull\(sex\)", plan("top_k_labels"))
+    assert re.search(
+        r"FileScan parquet \[patient_id#\w+,sex#\w+,diagnoses#\w+\].*IsNotNull\(sex\)", plan("top_k_labels")
+    )

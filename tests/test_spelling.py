@@ -47,7 +47,9 @@ def test_links_connect_exactly_what_all_similar_pairs_connect(any_spark, thresho
 
 
 def test_a_large_family_of_near_copies_does_not_give_all_its_pairs(spark):
-    copies = spark.range(20_000).selectExpr("0 AS scope", "id", "'servikal disk bozuklugu, tip ' || (10000 + id) AS text")
+    copies = spark.range(20_000).selectExpr(
+        "0 AS scope", "id", "'servikal disk bozuklugu, tip ' || (10000 + id) AS text"
+    )
     strangers = table(spark, "scope int, id bigint, text string", [(0, -1, "servikal disk bozuklugu, ve baskas")])
     links = similarity_links(copies.union(strangers).checkpoint(), 85).collect()
     assert len(links) < 2 * 20_000

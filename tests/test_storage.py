@@ -44,7 +44,7 @@ def test_upserts_are_folded_without_rewriting_the_large_part(spark, tmp_path, mo
     for step in range(5):
         stored.add(table(spark, "key bigint, best bigint", [(step, step), (None, -step), (None, -9)]))
     parts = versions.current(spark, str(tmp_path)).notes["uses"]
-    assert len(parts) <= 3 and "version-000001" in parts
+    assert len(parts) <= 3 and "version-00000001" in parts
     assert stored.read().count() == 50_001
     assert tuples(stored.read().where("best <> 2")) == [(None, 0), (3, 3), (4, 4)]
     assert not {Path(path).name for path in versions.superseded(spark, str(tmp_path))} & parts.keys()

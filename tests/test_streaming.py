@@ -32,9 +32,13 @@ def streams(spark, odd_dir) -> dict:
             lambda feed, folder: lookups.follow_profiles(feed, records, folder),
             lambda folder: lookups.read_profiles(spark, folder),
         ),
-        "dedup_rows": (lookups.follow_distinct_records, lambda folder: lookups.distinct_record_table(spark, folder).read()),
+        "dedup_rows": (
+            lookups.follow_distinct_records, lambda folder: lookups.distinct_record_table(spark, folder).read()
+        ),
         "missing_by_day": (monitors.watch_missing_values, lambda folder: monitors.read_missing_values(spark, folder)),
-        "label_prevalence": (monitors.watch_label_prevalence, lambda folder: monitors.prevalence_table(spark, folder).read()),
+        "label_prevalence": (
+            monitors.watch_label_prevalence, lambda folder: monitors.prevalence_table(spark, folder).read()
+        ),
     }
 
 
@@ -43,8 +47,12 @@ def backdate(path: str | Path) -> None:
     os.utime(path, (a_year_ago, a_year_ago))
 
 
-@pytest.mark.parametrize("job", ["apply_features", "entity_profile", "dedup_rows", "missing_by_day", "label_prevalence"])
-def test_a_feed_job_survives_late_repeats_and_a_crash_after_writing(spark, odd_dir, streams, tmp_path, monkeypatch, job):
+@pytest.mark.parametrize(
+    "job", ["apply_features", "entity_profile", "dedup_rows", "missing_by_day", "label_prevalence"]
+)
+def test_a_feed_job_survives_late_repeats_and_a_crash_after_writing(
+    spark, odd_dir, streams, tmp_path, monkeypatch, job
+):
     start, read = streams[job]
     expected = expected_for(odd_dir)
     newest_first = expected.messages[::-1]

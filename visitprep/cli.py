@@ -29,7 +29,8 @@ def follow_features(spark: SparkSession, feed: str, state: str, output: str, int
 
 def follow_profiles(spark: SparkSession, source: str, feed: str, output: str, interval: str | None = None) -> None:
     """Keep the patient lookup table current, starting from the records."""
-    lookups.follow_profiles(stream_feed(spark, feed), spark.read.parquet(source), output, interval).awaitTermination()
+    records = loading.open_records(spark, source)
+    lookups.follow_profiles(stream_feed(spark, feed), records, output, interval).awaitTermination()
 
 
 def follow_distinct(spark: SparkSession, feed: str, output: str, interval: str | None = None) -> None:
@@ -91,7 +92,7 @@ COMMANDS: dict[str, Callable] = {
 }
 
 ARGUMENTS = {
-    "source": {"help": "records, as Parquet or as loaded or merged; deliveries, as a folder or a *.parquet table"},
+    "source": {"help": "records, as Parquet or a job's output; deliveries, as a folder or a *.parquet table"},
     "feed": {"help": "Parquet feed messages"},
     "batch": {"help": "Parquet records or feed messages"},
     "table": {"help": "folder of the stored table"},

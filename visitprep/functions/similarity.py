@@ -50,11 +50,15 @@ def is_similar(left: Column | str, right: Column | str, threshold: int) -> Colum
     return F.arrow_udf(verify_similarity, "boolean").asNondeterministic()(as_column(left), as_column(right))
 
 
-def canonicalize_words(text: Column | str, terms: Sequence[str], threshold: int = 85) -> Column:
+def canonicalize_words(
+    text: Column | str, terms: Sequence[str], threshold: int = 85, per_label: bool = False
+) -> Column:
     """Lower-case a text and replace each word with the first of ``terms`` that it resembles.
 
-    Words end at white space only, so a comma belongs to its word. This suits a short list and needs no
-    shuffle; for a dictionary table see :func:`visitprep.operators.spelling.repair_with_dictionary`.
+    This suits a short list and needs no shuffle; for a dictionary table see
+    :func:`visitprep.operators.spelling.repair_with_dictionary`.
+
+    :param per_label: let commas end words too. By default a comma belongs to its word, and goes when that is replaced.
     """
     patterns = [_Pattern(term) for term in terms]
 
@@ -64,4 +68,7 @@ def canonicalize_words(text: Column | str, terms: Sequence[str], threshold: int
     def respell_words(typed: str) -> str:
         return " ".join(map(respell, re.findall(f"[^{WHITE_SPACE}]+", typed.lower())))
 
-    return map_distinct_texts(as_column(text), respell_words)
+    def respell_labels(typed: str) -> str:
+        return ",".join(map(respell_words, typed.split(",")))
+
+    return map_distinct_texts(as_column(text), respell_labels if per_label else respell_words)

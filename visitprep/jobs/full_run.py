@@ -3,15 +3,11 @@
 import logging
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from visitprep.jobs.features import publish_features
-from visitprep.jobs.splitting import SHEET_PLACE, read_split, split_inputs, split_workbooks
+from visitprep.jobs.splitting import open_with_sides, split_inputs, split_workbooks
 from visitprep.operators.encoders import TextEncoder
-from visitprep.operators.split import SIDE
 from visitprep.plans.conventions import SEED, TEST_SHARE
-from visitprep.runtime.scratch import stage
-from visitprep.schema import ROW, SHEET
 from visitprep.sources.versions import Version, find_current
 
 log = logging.getLogger(__name__)
@@ -47,8 +43,7 @@ def run_all(
 
     inputs = {**inputs, "split": interim.name, "encoder": encoder.fingerprint(spark)}
     if _finished(spark, f"{output}/{PROCESSED}", inputs) is None:
-        # The CSV is parsed once; fitting then reads a few columns at a time.
-        records = stage(read_split(spark, interim).select(F.struct(*SHEET_PLACE).alias(ROW), *SHEET, SIDE))
+        records = open_with_sides(spark, interim.folder)
         publish_features(records, f"{output}/{PROCESSED}", f"{output}/{STATE}", encoder, inputs=inputs)
         built.append(PROCESSED)
     return built

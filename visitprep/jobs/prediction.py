@@ -5,10 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitprep.jobs.loading import open_records
+from visitprep.jobs.splitting import open_with_sides
 from visitprep.operators.encoders import TextEncoder
 from visitprep.operators.split import TEST, TRAIN, on_side
-from visitprep.plans.cleaning import with_sides
 from visitprep.plans.features import TARGET, FeatureLearner
 from visitprep.plans.prediction import SessionRegression
 from visitprep.runtime.parallel import together
@@ -25,7 +24,7 @@ def predict_sessions(spark: SparkSession, source: str, output: str, encoder: Tex
     Writes the ``model``, the ``features`` state it belongs to and the ``predictions``, which it returns. The test error
     and that of always guessing the mean train target are logged and noted in the version's marker.
     """
-    prepared = FeatureLearner(encoder).prepare(with_sides(open_records(spark, source)))
+    prepared = FeatureLearner(encoder).prepare(open_with_sides(spark, source))
     features = prepared.features
     model = SessionRegression(prepared.model).fit(on_side(features, TRAIN))
     predictions = checkpoint(model.transform(on_side(features, TEST)).select(ROW, TARGET, "predicted"))

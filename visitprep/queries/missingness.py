@@ -86,5 +86,5 @@ def missingness_welch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mcar_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each column's gaps look completely random, judged from its tests against all other columns."""
+    """Whether each column's gaps look completely random, going by its tests against all other columns."""
     return missingness.screen_randomness(read_records(spark, data_dir).drop(ROW))

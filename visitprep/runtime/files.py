@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,9 +24,15 @@ def escape_pattern(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", str(path))
 
 
-def child_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Names of the folder's direct children that match a pattern; none if it does not exist."""
-    return [status.getPath().getName() for status in _children(spark, folder, pattern)]
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same from any working folder."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def names_from_last(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Names of the folder's direct children that match a pattern, in falling order and fetched as needed."""
+    return (status.getPath().getName() for status in reversed(_children(spark, folder, pattern)))
 
 
 def count_children(spark: SparkSession, folder: str, pattern: str) -> int:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from visitprep.functions.sql import quoted
 from visitprep.runtime import files
 from visitprep.runtime.limits import BROADCAST_BYTES, SINGLE_TASK_ROWS
+from visitprep.runtime.session import is_local
 
 _CELL_BYTES = 12
 _ROW_BYTES = 16
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
         if named and posixpath.normpath(urlsplit(named).path) not in (in_use or ""):
             context.setCheckpointDir(named)
         elif not in_use:
-            if context.master.split("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="visitprep-"))
         return context.getCheckpointDir()

@@ -128,14 +128,14 @@ class Delivery:
     layout: Layout
 
     @classmethod
-    def judge(cls, picked: DataFrame, line_name: str, layout: Layout, line_problem: str = "NULL") -> "Delivery":
+    def from_cells(cls, picked: DataFrame, line_name: str, layout: Layout, line_problem: str = "NULL") -> "Delivery":
         """Type the result of :func:`pick_cells`. A bad file is reported once and gives no records.
 
         :param line_problem: SQL for what is wrong with a single line of a good file.
         """
         file_problem = f"if(error IS NOT NULL, '{UNREADABLE}', if({IS_HEADER_COMPLETE}, NULL, '{BAD_HEADER}'))"
         # A good file is represented by its records, and a bad one by its header line.
-        judged = picked.where(f"(line <> {HEADER_LINE}) = ({IS_HEADER_COMPLETE})").selectExpr(
+        checked = picked.where(f"(line <> {HEADER_LINE}) = ({IS_HEADER_COMPLETE})").selectExpr(
             "file_id",
             "file_name",
             f"nullif(line, {HEADER_LINE}) AS {line_name}",
@@ -149,7 +149,7 @@ class Delivery:
             for name, kind in layout.items()
             if kind != "string"
         }
-        return cls(judged.withColumns(typed), line_name, layout)
+        return cls(checked.withColumns(typed), line_name, layout)
 
     @classmethod
     def stored(cls, spark: SparkSession, path: str, line_name: str, layout: Layout) -> "Delivery":

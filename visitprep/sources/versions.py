@@ -7,7 +7,6 @@ assumed.
 """
 
 import logging
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,7 +19,8 @@ log = logging.getLogger(__name__)
 
 MARKER = "_FINISHED.json"
 
-_NAME = re.compile(r"version-(\d+)")
+_PREFIX = "version-"
+_DIGITS = 8
 
 
 class NothingPublished(FileNotFoundError):
@@ -46,7 +46,8 @@ class Version:
 @contextmanager
 def publish(spark: SparkSession, folder: str, **notes) -> Iterator[Version]:
     """Give a new version to write into, and make it the current one if the block ends without an error."""
-    version = Version(str(folder), _name(max(_numbers(spark, folder), default=0) + 1), notes)
+    number = int(next(_names_from_last(spark, folder), "0").removeprefix(_PREFIX)) + 1
+    version = Version(str(folder), f"{_PREFIX}{number:0{_DIGITS}d}", notes)
     yield version
     files.write_json(spark, version / MARKER, version.notes)
     log.info("published %s", version.path)
@@ -54,7 +55,7 @@ def publish(spark: SparkSession, folder: str, **notes) -> Iterator[Version]:
 
 def find_current(spark: SparkSession, folder: str) -> Version | None:
     """The latest finished version, if there is one."""
-    for name in map(_name, sorted(_numbers(spark, folder), reverse=True)):
+    for name in _names_from_last(spark, folder):
         marker = f"{folder}/{name}/{MARKER}"
         if files.exists(spark, marker):
             return Version(str(folder), name, files.read_json(spark, marker))
@@ -72,15 +73,9 @@ def current(spark: SparkSession, folder: str) -> Version:
 def superseded(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the earlier versions that the current one does not need, for a retention job to remove."""
     version = current(spark, folder)
-    names = list(map(_name, sorted(_numbers(spark, folder))))
-    earlier = names[: names.index(version.name)]
-    return [f"{folder}/{name}" for name in earlier if name not in version.notes.get("uses", ())]
+    earlier = (name for name in _names_from_last(spark, folder) if name < version.name)
+    return sorted(f"{folder}/{name}" for name in earlier if name not in version.notes.get("uses", ()))
 
 
-def _name(number: int) -> str:
-    return f"version-{number:06d}"
-
-
-def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    matches = map(_NAME.fullmatch, files.child_names(spark, folder, "version-*"))
-    return [int(match[1]) for match in matches if match]
+def _names_from_last(spark: SparkSession, folder: str) -> Iterator[str]:
+    return files.names_from_last(spark, folder, _PREFIX + "[0-9]" * _DIGITS)

@@ -44,7 +44,7 @@ def read_workbooks(files: DataFrame, layout: Layout, headers: Sequence[str] | No
 
     :param headers: what the sheets call the layout's columns, if not by their own names.
     """
-    return Delivery.judge(_filled_lines(files, layout, headers), SHEET_ROW, layout)
+    return Delivery.from_cells(_filled_lines(files, layout, headers), SHEET_ROW, layout)
 
 
 def audit_workbooks(files: DataFrame, layout: Layout, key: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """Sources and sinks that the streaming jobs share."""
 
 import posixpath
-import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visitprep.runtime.files import escape_pattern
+from visitprep.runtime.session import defaulting_to, is_local
 from visitprep.schema import FEED, WORKBOOK_FILES, Layout, ddl
 from visitprep.sources import workbooks
 from visitprep.sources.deliveries import is_table
@@ -17,11 +17,7 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
-# Spark would otherwise pass over a file that is dated a week before the newest one it has seen.
-_ANY_AGE = {"maxFileAge": "36500d"}
-
-_choosing_store = threading.Lock()
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def stream_table(spark: SparkSession, path: str, layout: Layout, **options) -> DataFrame:
@@ -29,7 +25,7 @@ def stream_table(spark: SparkSession, path: str, layout: Layout, **options) -> D
     # Spark streams a single file only if it is named by a pattern.
     folder, name = posixpath.split(str(path).rstrip("/"))
     pattern = posixpath.join(escape_pattern(folder), "{" + escape_pattern(name) + "}")
-    return spark.readStream.schema(ddl(layout)).options(**{**_ANY_AGE, **options}).parquet(pattern)
+    return spark.readStream.schema(ddl(layout)).options(**_with_defaults(options)).parquet(pattern)
 
 
 def stream_feed(spark: SparkSession, path: str, **options) -> DataFrame:
@@ -41,11 +37,20 @@ def stream_workbooks(spark: SparkSession, path: str, **options) -> DataFrame:
     """Stream a table of workbooks, or a folder of them, in which case a file's id is a hash of its path."""
     if is_table(path):
         return stream_table(spark, path, WORKBOOK_FILES, **options)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**{**_ANY_AGE, **options})
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_with_defaults(options))
     found = reader.options(pathGlobFilter=f"*{workbooks.SUFFIX}", recursiveFileLookup=True).load(str(path))
     return found.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content AS file_body")
 
 
+def _with_defaults(options: dict) -> dict:
+    # Spark would otherwise pass over a file that is dated a week before the newest one it has seen.
+    defaults = {"maxFileAge": "36500d"}
+    if "maxFilesPerTrigger" not in options:
+        # A long backlog is worked off in batches, so that a failure does not undo all of it.
+        defaults["maxBytesPerTrigger"] = 16 * 1024**3
+    return defaults | options
+
+
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass each key on once, ever. Rows with the same key must be copies.
 
@@ -72,13 +77,10 @@ def start_batches(
 
     State grows with the data, so it is kept in RocksDB, off the heap, unless the session names a store itself.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    settings = stream.sparkSession.conf
-    with _choosing_store:
-        if settings.get(STATE_STORE, None):
-            return start(writer, folder, interval)
-        settings.set(STATE_STORE, ROCKSDB)
-        try:
-            return start(writer, folder, interval)
-        finally:
-            settings.unset(STATE_STORE)
+    spark = stream.sparkSession
+    settings = {STATE_STORE: ROCKSDB, _CHANGELOG: "true"}
+    if is_local(spark):
+        # Every shuffle partition keeps a store of its own, and Spark's default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with defaulting_to(spark, settings):
+        return start(stream.writeStream.outputMode("update").foreachBatch(handle), folder, interval)
