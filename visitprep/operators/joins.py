@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from visitprep.functions.sql import all_quoted, quoted
 from visitprep.runtime.limits import shuffle_partitions
 from visitprep.runtime.local import small_table
-from visitprep.runtime.scratch import Measured
+from visitprep.runtime.scratch import Measured, checkpoint
 
 HOT_KEY_SAMPLE = 0.01
 PORTIONS_PER_TASK = 8
@@ -63,6 +63,6 @@ def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     portions = PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
     sampled = Observation()
-    leading = counts.observe(sampled, F.sum("count").alias("n")).orderBy(F.desc("count")).limit(portions).collect()
-    portion = max(sampled.get["n"] / portions, 1) if leading else 1
-    return {key: math.ceil(count / portion) for key, count in leading if count > portion}
+    counts = checkpoint(counts.observe(sampled, F.sum("count").alias("n")))
+    portion = max((sampled.get["n"] or 0) / portions, 1)
+    return {key: math.ceil(count / portion) for key, count in counts.where(F.col("count") > portion).collect()}

@@ -1,64 +1,68 @@
-"""Estimates from fixed-size sketches, for tables on which exact answers cost too much.
+"""Estimates from sketches of bounded size, for tables on which exact answers cost too much.
 
-Only the sketches are shuffled, never the values.
+Only sketches are shuffled, never values. They are merged in two steps, since a large table has so many tasks that their
+sketches together would be too much for the one that finishes a group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitprep.functions.numbers import is_finite
 from visitprep.functions.sql import all_quoted, as_column, literal, quoted
 from visitprep.operators.distributions import fence_expressions
 from visitprep.operators.joins import lookup_join
+from visitprep.runtime.limits import shuffle_partitions
 from visitprep.runtime.scratch import measure
 
-# A quantile's rank is off by at most one part in this many.
-RANK_ACCURACY = 4000
+# The size of a KLL sketch. A quantile's rank is then off by less than 0.04% in 99 cases of 100.
+QUANTILE_SKETCH_SIZE = 8192
 
 
-def estimate_profile(rows: DataFrame, precision: int = 16) -> DataFrame:
+class _Summary(NamedTuple):
+    """A SQL aggregate over rows, and the one that combines its results, which stand for ``{}``."""
+
+    of_rows: str
+    combined: str
+
+
+def estimate_profile(rows: DataFrame, precision: int = 15) -> DataFrame:
     """Per column the exact ``n_rows`` and ``n_missing``, and ``n_distinct`` estimated.
 
-    :param precision: the standard error is about ``1.04 / sqrt(2 ** precision)``, 0.4% by default.
+    :param precision: the standard error is about ``1.04 / sqrt(2 ** precision)``, 0.6% by default.
     """
-    tallies = ", ".join(
-        f"struct({literal(name)} AS column_name, count(*) AS n_rows, count(*) - count({quoted(name)}) AS n_missing, "
-        f"{_distinct(quoted(name), precision)} AS n_distinct)"
-        for name in rows.columns
+
+    def summaries(name: str) -> dict[str, _Summary]:
+        return {"n_rows": _count("*"), "n_present": _count(quoted(name)), "estimate": _distinct(name, precision)}
+
+    return _summarise_columns(rows, summaries).selectExpr(
+        "column_name", "n_rows", "n_rows - n_present AS n_missing", "least(estimate, n_present) AS n_distinct"
     )
-    return rows.selectExpr(f"array({tallies}) AS tallies").selectExpr("inline(tallies)")
 
 
 def estimate_entities(rows: DataFrame, groups: Sequence[str], entity: str, precision: int = 13) -> DataFrame:
     """Per group the exact ``n_rows`` and the estimated ``n_entities``, by default with 1.1% standard error."""
-    return rows.groupBy(*all_quoted(groups)).agg(
-        F.expr("count(*) AS n_rows"), F.expr(f"{_distinct(quoted(entity), precision)} AS n_entities")
-    )
+    tallies = _summarise(rows, groups, {"n_rows": _count("*"), "n_entities": _distinct(entity, precision)})
+    return tallies.withColumn("n_entities", F.least("n_entities", "n_rows"))
 
 
-def _distinct(value: str, precision: int) -> str:
-    # Hashing admits every type, and the empty text that the sketch would skip.
-    sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {precision:d})"
-    return f"least(hll_sketch_estimate({sketch}), count({value}))"
+def estimate_percentiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
+    """One row per column with finite values and ``pct``: their number ``n`` and the ``estimate``, exact at 100."""
 
+    def summaries(name: str) -> dict[str, _Summary]:
+        return {
+            "n": _count(quoted(name)),
+            "highest": _Summary(f"max({quoted(name)})", "max({})"),
+            "sketch": _quantile_sketch(name),
+        }
 
-def estimate_percentiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """One row per column with finite values and ``pct``: their number ``n`` and the ``estimate``."""
-    finite = rows.select(
-        *(F.when(is_finite(name), as_column(name).cast("double")).alias(name) for name in rows.columns)
-    )
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    summaries = ", ".join(
-        f"struct({literal(name)} AS column_name, count({value}) AS n, max({value}) AS highest, "
-        f"percentile_approx({value}, array({shares}), {RANK_ACCURACY}) AS estimates)"
-        for name, value in zip(rows.columns, all_quoted(rows.columns))
-    )
+    finite = (F.when(is_finite(name), as_column(name).cast("double")).alias(name) for name in rows.columns)
     return (
-        finite.selectExpr(f"array({summaries}) AS summaries")
-        .selectExpr("inline(summaries)")
+        _summarise_columns(rows.select(*finite), summaries)
         .where("n > 0")
+        .withColumn("estimates", _quantiles([percent / 100 for percent in percents]))
         .selectExpr("*", f"posexplode(array({', '.join(map(str, percents))})) AS (place, pct)")
         .selectExpr("column_name", "pct", "n", "if(pct = 100, highest, estimates[place]) AS estimate")
     )
@@ -66,16 +70,55 @@ def estimate_percentiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
 
 def estimate_fences(rows: DataFrame, value: str, groups: Sequence[str], spread_by: str) -> DataFrame:
     """Per non-null group: estimated quartiles, their fences, and the exact number of values outside those."""
-    keys, number = all_quoted(groups), f"double({quoted(value)})"
+    keys = all_quoted(groups)
     usable = rows.where(is_finite(value)).where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    # Estimates depend on the order of merging, so they are fixed before any value is compared with them.
-    fences = measure(
-        usable.groupBy(*keys)
-        .agg(F.expr("count(*) AS n"), F.expr(f"percentile_approx({number}, array(0.25D, 0.75D), {RANK_ACCURACY}) AS q"))
-        .selectExpr(*keys, "n", "q[0] AS q1", "q[1] AS q3", *fence_expressions("q[0]", "q[1]"))
-    )
+    sketches = _summarise(usable, groups, {"n": _count("*"), "sketch": _quantile_sketch(value)})
+    quartiles = sketches.withColumn("q", _quantiles([0.25, 0.75]))
+    # Estimates vary from run to run, so they are fixed before any value is compared with them.
+    fences = measure(quartiles.selectExpr(*keys, "n", "q[0] AS q1", "q[1] AS q3", *fence_expressions("q[0]", "q[1]")))
     return (
         lookup_join(usable, fences, groups, spread_by, "inner")
         .groupBy(*all_quoted(fences.frame.columns))
-        .agg(F.expr(f"count_if({number} NOT BETWEEN low_fence AND high_fence) AS n_outliers"))
+        .agg(F.expr(f"count_if({quoted(value)} NOT BETWEEN low_fence AND high_fence) AS n_outliers"))
     )
+
+
+def _summarise(rows: DataFrame, groups: Sequence[str], summaries: Mapping[str, _Summary]) -> DataFrame:
+    keys = all_quoted(groups)
+    return (
+        rows.withColumn("_bundle", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
+        .groupBy(*keys, "_bundle")
+        .agg(*(F.expr(f"{summary.of_rows} AS {name}") for name, summary in summaries.items()))
+        .groupBy(*keys)
+        .agg(*(F.expr(f"{summary.combined.format(name)} AS {name}") for name, summary in summaries.items()))
+    )
+
+
+def _summarise_columns(rows: DataFrame, summaries_of: Callable[[str], Mapping[str, _Summary]]) -> DataFrame:
+    """One row per column. They are summarised side by side, which is much faster than a row per cell."""
+    summaries, entries = {}, []
+    for place, column in enumerate(rows.columns):
+        own = summaries_of(column)
+        summaries |= {f"{name}_{place}": summary for name, summary in own.items()}
+        figures = ", ".join(f"{name}_{place} AS {name}" for name in own)
+        entries.append(f"struct({literal(column)} AS column_name, {figures})")
+    return _summarise(rows, [], summaries).selectExpr(f"inline(array({', '.join(entries)}))")
+
+
+def _count(value: str) -> _Summary:
+    return _Summary(f"count({value})", "coalesce(sum({}), 0)")
+
+
+def _distinct(column: str, precision: int) -> _Summary:
+    # Hashing admits every type, and the empty text that the sketch would skip.
+    hashed = f"if({quoted(column)} IS NULL, NULL, xxhash64({quoted(column)}))"
+    return _Summary(f"hll_sketch_agg({hashed}, {precision:d})", "hll_sketch_estimate(hll_union_agg({}))")
+
+
+def _quantile_sketch(column: str) -> _Summary:
+    size = QUANTILE_SKETCH_SIZE
+    return _Summary(f"kll_sketch_agg_double(double({quoted(column)}), {size})", f"kll_merge_agg_double({{}}, {size})")
+
+
+def _quantiles(shares: Sequence[float]) -> Column:
+    return F.expr(f"kll_sketch_get_quantile_double(sketch, array({', '.join(f'{share}D' for share in shares)}))")
