@@ -106,3 +106,16 @@ def test_written_files_have_a_header_each_and_standard_quoting(spark, tmp_path):
     write_csv(table(spark, "id bigint, note string", [(1, 'a"b'), (2, None), (3, " c\\ ")]), str(tmp_path / "out"))
     contents = sorted(path.read_text() for path in Path(tmp_path / "out").glob("*.csv"))
     assert contents == ['id,note\n1,"a""b"\n', "id,note\n2,\n", "id,note\n3, c\\ \n"]
+
+
+@pytest.mark.parametrize("names", [["a.b", ' `c`, "d"\n ', "${e}"], ["a", "A", "b"]])
+def test_generated_column_names_survive_writing_and_reading(spark, tmp_path, names):
+    write_csv(spark.range(1).selectExpr("1", "2", "3").toDF(*names), str(tmp_path / "out"))
+    back = read_csv(spark, str(tmp_path / "out"), dict.fromkeys(names, "int"))
+    assert (back.columns, tuples(back)) == (names, [(1, 2, 3)])
+
+
+def test_reading_with_another_layout_fails(spark, tmp_path):
+    write_csv(spark.range(1).selectExpr("1 AS a", "2 AS b"), str(tmp_path / "out"))
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv(spark, str(tmp_path / "out"), {"b": "int", "a": "int"}).collect()

@@ -7,8 +7,10 @@ import pytest
 
 from tests.support.brute_force import connected, similar
 from tests.support.frames import plan_of, table, tuples
+from visitprep.operators import similar_texts
 from visitprep.operators.similar_texts import similar_pairs, similarity_links
 from visitprep.operators.spelling import cluster_spellings, repair_with_dictionary
+from visitprep.runtime.scratch import measure
 
 
 def families(seed: int, lengths: list[int], variants: int) -> list[str]:
@@ -46,14 +48,19 @@ def test_links_connect_exactly_what_all_similar_pairs_connect(any_spark, thresho
     assert connected(similarity_links(as_table(any_spark, texts), threshold).collect()) == connected(pairs)
 
 
-def test_a_large_family_of_near_copies_does_not_give_all_its_pairs(spark):
-    copies = spark.range(20_000).selectExpr(
-        "0 AS scope", "id", "'servikal disk bozuklugu, tip ' || (10000 + id) AS text"
-    )
-    strangers = table(spark, "scope int, id bigint, text string", [(0, -1, "servikal disk bozuklugu, ve baskas")])
-    links = similarity_links(copies.union(strangers).checkpoint(), 85).collect()
-    assert len(links) < 2 * 20_000
-    assert connected(links) == {frozenset(range(20_000))}
+def test_a_large_family_of_near_copies_is_connected_from_few_of_its_pairs(spark, monkeypatch):
+    found = []
+
+    def counting(candidates, threshold, verified=similar_texts._verified):
+        pairs = measure(verified(candidates, threshold))
+        found.append(pairs.n_rows)
+        return pairs.frame
+
+    monkeypatch.setattr(similar_texts, "_verified", counting)
+    # About one pair in six is similar, which makes tens of millions.
+    copies = spark.range(20_000).selectExpr("0 AS scope", "id", "'disk bozuklugu, ' || (100000 + 37 * id) AS text")
+    assert connected(similarity_links(copies.checkpoint(), 85).collect()) == {frozenset(range(20_000))}
+    assert sum(found) < 50 * 20_000
 
 
 def test_long_labels_are_compared_whole(spark):

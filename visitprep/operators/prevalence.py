@@ -16,7 +16,7 @@ from visitprep.runtime.scratch import checkpoint
 
 def label_holders(labels: DataFrame, entity: Sequence[str], group: str | None = None) -> DataFrame:
     """One row per entity and label. An entity seen with a label in several groups is put in the smallest."""
-    pair = ["column_name", "label", *all_quoted(entity)]
+    pair = [*all_quoted(entity), "column_name", "label"]
     if group is None:
         return labels.select(*pair).distinct()
     return labels.groupBy(*pair).agg(F.expr(f"min({quoted(group)}) AS {quoted(group)}"))

@@ -16,16 +16,17 @@ from pyspark.sql import functions as F
 
 from visitprep.functions.similarity import is_similar
 from visitprep.operators.components import connected_components, with_roots
+from visitprep.operators.impute import group_modes
 from visitprep.operators.joins import lookup_join
 from visitprep.runtime.limits import CROWDED_BUCKET
 from visitprep.runtime.parallel import use_all_cores
-from visitprep.runtime.scratch import Measured, measure
+from visitprep.runtime.scratch import Measured, checkpoint, measure
 
 _BUCKET = ["scope", "m", "n", "piece_no", "piece"]
-_OTHER = ["other_id", "other_text", "other_once", "other_twice"]
 _PIECE_START = "int(piece_no * bigint(m) DIV pieces)"
 _PIECE_SIZE = f"if(is_cut, int((piece_no + 1) * bigint(m) DIV pieces) - {_PIECE_START}, 0)"
-_EACH_PAIR_ONCE = "n < m OR id < other_id"
+_FIRST_ADMITTED = 2
+_GROWTH = 32
 
 
 def similar_pairs(texts: DataFrame, others: DataFrame, threshold: int) -> DataFrame:
@@ -37,45 +38,49 @@ def similar_pairs(texts: DataFrame, others: DataFrame, threshold: int) -> DataFr
 def similarity_links(texts: DataFrame, threshold: int) -> DataFrame:
     """Links ``a``, ``b`` between bigint ids that connect just the texts that chains of similar pairs connect.
 
-    A large family of near copies would give all its pairs. So the texts of a crowded bucket are first compared with one
-    leader only. Those that this connects need not meet again, and all remaining pairs are then compared as usual.
+    A large family of near copies would give all its pairs. So where buckets are crowded, their pieces are admitted in
+    passes, a couple per bucket at first and many times more in each next one, until all have been. Texts that earlier
+    passes connected are not compared again, and a dense family is connected after the first few.
     """
     probes, pieces = _probes_and_pieces(texts, texts, threshold, only_shorter=True)
-    leaders = measure(
-        pieces.frame.groupBy(*_BUCKET)
-        .agg(F.count("*").alias("size"), F.min_by(F.struct(*_OTHER), F.xxhash64("other_id")).alias("leader"))
-        .where(F.col("size") > CROWDED_BUCKET.of(texts.sparkSession))
-        .select(*_BUCKET, "leader.*")
-    )
+    sizes = pieces.frame.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
+    largest, usual = sizes.selectExpr("max(size)", "coalesce(sum(pow(size, 2)) / sum(size), 0)").first()
 
-    def links(candidates: DataFrame) -> DataFrame:
+    def links_among(candidates: DataFrame) -> DataFrame:
         return _verified(candidates, threshold).selectExpr("id AS a", "other_id AS b")
 
-    if leaders.n_rows == 0:
-        return links(lookup_join(probes, pieces, _BUCKET, "id", "inner").where(_EACH_PAIR_ONCE))
-    families = measure(connected_components(links(lookup_join(probes, leaders, _BUCKET, "id", "inner"))))
-    return links(_across_families(probes, pieces, leaders, families).where(_EACH_PAIR_ONCE)).union(families.frame)
+    if usual <= CROWDED_BUCKET.of(texts.sparkSession):
+        return links_among(lookup_join(probes, pieces, _BUCKET, "id", "inner").where("n < m OR id < other_id"))
+
+    turn = F.pmod(F.xxhash64("other_id", *_BUCKET), "size")
+    queued = checkpoint(lookup_join(pieces.frame, measure(sizes), _BUCKET, "other_id").withColumn("turn", turn))
+    admitted = _FIRST_ADMITTED
+    links = links_among(lookup_join(probes, measure(queued.where(f"turn < {admitted}")), _BUCKET, "id", "inner"))
+    while admitted < largest:
+        families = measure(connected_components(links))
+        arrivals = queued.where(f"turn >= {admitted} AND turn < {admitted * _GROWTH}")
+        links = links_among(_across_families(probes, arrivals, families)).union(families.frame)
+        admitted *= _GROWTH
+    return links
 
 
-def _across_families(probes: DataFrame, pieces: Measured, leaders: Measured, families: Measured) -> DataFrame:
+def _across_families(probes: DataFrame, pieces: DataFrame, families: Measured) -> DataFrame:
     """The candidates from different families.
 
-    The family of a bucket's leader gets a part of the bucket to itself, which its own probes do not visit.
+    The largest family of a bucket gets a part of it to itself, which that family's own probes do not visit.
     """
 
     def with_family(rows: DataFrame, node: str, name: str) -> DataFrame:
         return with_roots(rows.withColumn(name, F.col(node)), name, families, spread_by="piece")
 
-    leading = measure(with_family(leaders.frame, "other_id", "led_by").select(*_BUCKET, "led_by"))
-    parted = (
-        lookup_join(with_family(pieces.frame, "other_id", "other_family"), leading, _BUCKET, "other_id")
-        .withColumn("is_leading", F.expr("other_family <=> led_by"))
-        .drop("led_by")
-    )
-    visits = lookup_join(with_family(probes, "id", "family"), leading, _BUCKET, "id").withColumn(
-        "is_leading", F.expr("explode(if(family <> led_by, array(false, true), array(false)))")
+    pieces = checkpoint(with_family(pieces, "other_id", "other_family"))
+    leading = measure(group_modes(pieces, _BUCKET, "other_family").select(*_BUCKET, "mode"))
+    parted = lookup_join(pieces, leading, _BUCKET, "other_id").withColumn("is_leading", F.expr("other_family = mode"))
+    visits = lookup_join(with_family(probes, "id", "family"), leading, _BUCKET, "id", "inner").withColumn(
+        "is_leading", F.expr("explode(if(family = mode, array(false), array(false, true)))")
     )
-    return lookup_join(visits, measure(parted), [*_BUCKET, "is_leading"], "id", "inner").where("family <> other_family")
+    met = lookup_join(visits, measure(parted.drop("mode")), [*_BUCKET, "is_leading"], "id", "inner")
+    return met.where("family <> other_family")
 
 
 def _verified(candidates: DataFrame, threshold: int) -> DataFrame:
@@ -104,7 +109,7 @@ def _probes_and_pieces(
         _with_lengths(cut, "m", lengths)
         .selectExpr("*", "explode(sequence(0, pieces - 1)) AS piece_no")
         .selectExpr("*", f"substring(text, {_PIECE_START} + 1, {_PIECE_SIZE}) AS piece")
-        .selectExpr(*_BUCKET, *(f"{name.removeprefix('other_')} AS {name}" for name in _OTHER))
+        .selectExpr(*_BUCKET, *(f"{name} AS other_{name}" for name in ("id", "text", "once", "twice")))
     )
     return probes, measure(pieces)
 

@@ -10,10 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitprep.functions.labels import split_labels
 from visitprep.functions.numbers import is_finite
 from visitprep.functions.sql import all_quoted, as_column, literal, quoted
 from visitprep.operators.distributions import fence_expressions
 from visitprep.operators.joins import lookup_join
+from visitprep.operators.reshape import stack_cells
 from visitprep.runtime.limits import shuffle_partitions
 from visitprep.runtime.scratch import measure
 
@@ -37,15 +39,25 @@ def estimate_profile(rows: DataFrame, precision: int = 15) -> DataFrame:
     def summaries(name: str) -> dict[str, _Summary]:
         return {"n_rows": _count("*"), "n_present": _count(quoted(name)), "estimate": _distinct(name, precision)}
 
-    return _summarise_columns(rows, summaries).selectExpr(
+    return _summarise_columns(_hashed(rows, rows.columns), summaries).selectExpr(
         "column_name", "n_rows", "n_rows - n_present AS n_missing", "least(estimate, n_present) AS n_distinct"
     )
 
 
-def estimate_entities(rows: DataFrame, groups: Sequence[str], entity: str, precision: int = 13) -> DataFrame:
-    """Per group the exact ``n_rows`` and the estimated ``n_entities``, by default with 1.1% standard error."""
-    tallies = _summarise(rows, groups, {"n_rows": _count("*"), "n_entities": _distinct(entity, precision)})
-    return tallies.withColumn("n_entities", F.least("n_entities", "n_rows"))
+def estimate_prevalence(rows: DataFrame, columns: Sequence[str], entity: str, precision: int = 13) -> DataFrame:
+    """Per label of some comma lists, the exact ``mentions`` and the estimated ``n_entities``.
+
+    Sketches are built per distinct cell and then handed to its labels, so a list is not split once per row.
+
+    :param precision: as for :func:`estimate_profile`; the default gives a standard error of 1.1%.
+    """
+    summaries = {"mentions": _count("*"), "n_entities": _distinct(entity, precision)}
+    cells = stack_cells(_hashed(rows, [entity]), columns, "cell", keep=[entity]).where("cell IS NOT NULL")
+    # Spark sorts to build this many sketches, and a hash as the first key halves the time that takes.
+    per_cell = _start(cells.withColumn("_hash", F.xxhash64("cell")), ["_hash", "column_name", "cell"], summaries)
+    labelled = per_cell.withColumn("label", F.explode(split_labels("cell")))
+    per_label = _finish(labelled, ["column_name", "label"], summaries)
+    return per_label.withColumn("n_entities", F.least("n_entities", "mentions"))
 
 
 def estimate_percentiles(rows: DataFrame, percents: Sequence[int]) -> DataFrame:
@@ -84,14 +96,19 @@ def estimate_fences(rows: DataFrame, value: str, groups: Sequence[str], spread_b
 
 
 def _summarise(rows: DataFrame, groups: Sequence[str], summaries: Mapping[str, _Summary]) -> DataFrame:
-    keys = all_quoted(groups)
-    return (
-        rows.withColumn("_bundle", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
-        .groupBy(*keys, "_bundle")
-        .agg(*(F.expr(f"{summary.of_rows} AS {name}") for name, summary in summaries.items()))
-        .groupBy(*keys)
-        .agg(*(F.expr(f"{summary.combined.format(name)} AS {name}") for name, summary in summaries.items()))
-    )
+    return _finish(_start(rows, groups, summaries), groups, summaries)
+
+
+def _start(rows: DataFrame, groups: Sequence[str], summaries: Mapping[str, _Summary]) -> DataFrame:
+    """Summaries per group and bundle of input partitions."""
+    bundled = rows.withColumn("_bundle", F.spark_partition_id() % shuffle_partitions(rows.sparkSession))
+    aggregates = (F.expr(f"{summary.of_rows} AS {name}") for name, summary in summaries.items())
+    return bundled.groupBy(*all_quoted(groups), "_bundle").agg(*aggregates)
+
+
+def _finish(started: DataFrame, groups: Sequence[str], summaries: Mapping[str, _Summary]) -> DataFrame:
+    aggregates = (F.expr(f"{summary.combined.format(name)} AS {name}") for name, summary in summaries.items())
+    return started.groupBy(*all_quoted(groups)).agg(*aggregates)
 
 
 def _summarise_columns(rows: DataFrame, summaries_of: Callable[[str], Mapping[str, _Summary]]) -> DataFrame:
@@ -109,10 +126,14 @@ def _count(value: str) -> _Summary:
     return _Summary(f"count({value})", "coalesce(sum({}), 0)")
 
 
-def _distinct(column: str, precision: int) -> _Summary:
-    # Hashing admits every type, and the empty text that the sketch would skip.
-    hashed = f"if({quoted(column)} IS NULL, NULL, xxhash64({quoted(column)}))"
-    return _Summary(f"hll_sketch_agg({hashed}, {precision:d})", "hll_sketch_estimate(hll_union_agg({}))")
+def _hashed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Hashing admits every type to a distinct count, and the empty text that the sketch would skip."""
+    template = "if({0} IS NULL, NULL, xxhash64({0}))"
+    return rows.withColumns({name: F.expr(template.format(quoted(name))) for name in columns})
+
+
+def _distinct(hashes: str, precision: int) -> _Summary:
+    return _Summary(f"hll_sketch_agg({quoted(hashes)}, {precision:d})", "hll_sketch_estimate(hll_union_agg({}))")
 
 
 def _quantile_sketch(column: str) -> _Summary:

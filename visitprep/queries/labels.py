@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitprep.functions.labels import split_labels as labels_of
-from visitprep.operators.sketches import estimate_entities
+from visitprep.operators.sketches import estimate_prevalence
 from visitprep.operators.split import TRAIN, on_side
 from visitprep.plans import labels
 from visitprep.plans.conventions import BASELINES, LIST_COLUMNS, MULTI_HOT_COLUMNS
@@ -45,9 +45,8 @@ def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each label's exact mentions and estimated patients, without shuffling patient numbers."""
-    long = labels.plain_labels(read_records(spark, data_dir), [PATIENT])
-    estimates = estimate_entities(long, ["column_name", "label"], PATIENT)
-    return estimates.withColumnsRenamed({"n_rows": "mentions", "n_entities": "patients"})
+    estimates = estimate_prevalence(read_records(spark, data_dir), LIST_COLUMNS, PATIENT)
+    return estimates.withColumnRenamed("n_entities", "patients")
 
 
 def label_prevalence_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

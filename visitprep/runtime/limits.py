@@ -22,8 +22,8 @@ BROADCAST_BYTES = Limit("spark.visitprep.broadcastBytes", 64 * 1024 * 1024)
 # Most rows of an already aggregated table that one task may be asked to sort or to link.
 SINGLE_TASK_ROWS = Limit("spark.visitprep.singleTaskRows", 250_000)
 
-# Most texts in a bucket of the similarity join that are compared pair by pair without looking for a family first.
-CROWDED_BUCKET = Limit("spark.visitprep.crowdedBucket", 500)
+# Most texts with which the average text may share a bucket before spellings are clustered in several passes.
+CROWDED_BUCKET = Limit("spark.visitprep.crowdedBucket", 200)
 
 # Most indicators that become columns, or constants in a plan. The sparse form goes beyond it by joining.
 MAX_COLUMNS = Limit("spark.visitprep.maxColumns", 10_000)
