@@ -93,6 +93,12 @@ def test_principal_components_are_centred_signed_and_unharmed_by_a_large_offset(
     np.testing.assert_allclose(scores, [[-(5**0.5), 0], [0, 0], [5**0.5, 0]], atol=1e-6)
 
 
+def test_equal_vectors_get_exactly_equal_scores_in_any_batch(strained_spark):
+    vectors = np.random.default_rng(0).normal(size=(20, 64)).tolist()
+    rows = cells(strained_spark, vectors * 17, "array<double>")
+    assert PrincipalComponents("c", "scores", 64).fit(rows).transform(rows).select("scores").distinct().count() == 20
+
+
 @dataclass(eq=False)
 class LengthEncoder(BatchEncoder):
     dimensions: int = 1

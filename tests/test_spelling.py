@@ -10,6 +10,7 @@ from tests.support.frames import plan_of, table, tuples
 from visitprep.operators import similar_texts
 from visitprep.operators.similar_texts import similar_pairs, similarity_links
 from visitprep.operators.spelling import cluster_spellings, repair_with_dictionary
+from visitprep.runtime.limits import CROWDED_BUCKET
 from visitprep.runtime.scratch import measure
 
 
@@ -42,10 +43,13 @@ def test_the_join_finds_exactly_the_similar_pairs(any_spark, threshold):
 
 
 @pytest.mark.parametrize("threshold", [75, 85, 92])
-def test_links_connect_exactly_what_all_similar_pairs_connect(any_spark, threshold):
+@pytest.mark.parametrize("crowded_from", [0, 1000], ids=["in_passes", "at_once"])
+def test_links_connect_exactly_what_all_similar_pairs_connect(spark, crowded_from, threshold):
+    session = spark.newSession()
+    session.conf.set(CROWDED_BUCKET.setting, crowded_from)
     texts = families(threshold, [3, 5, 7, 8, 9, 10, 19, 20, 21], 60)
     pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if similar(texts[a], texts[b], threshold)]
-    assert connected(similarity_links(as_table(any_spark, texts), threshold).collect()) == connected(pairs)
+    assert connected(similarity_links(as_table(session, texts), threshold).collect()) == connected(pairs)
 
 
 def test_a_large_family_of_near_copies_is_connected_from_few_of_its_pairs(spark, monkeypatch):

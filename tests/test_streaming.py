@@ -90,6 +90,16 @@ def test_messages_without_minutes_are_quarantined_once(spark, odd_dir, streams,
     assert read(f"{tmp_path}/job").isEmpty()
 
 
+def test_a_resumed_feature_stream_keeps_to_its_first_state(spark, odd_dir, streams, tmp_path):
+    expected = expected_for(odd_dir)
+    start, read = streams["apply_features"]
+    samples.write_table(tmp_path / "feed/first.parquet", "record_feed", expected.messages[:80])
+    start(stream_feed(spark, f"{tmp_path}/feed"), f"{tmp_path}/job").awaitTermination()
+    samples.write_table(tmp_path / "feed/second.parquet", "record_feed", expected.messages[80:])
+    features.apply_features(stream_feed(spark, f"{tmp_path}/feed"), "other state", f"{tmp_path}/job").awaitTermination()
+    assert_same_rows(read(f"{tmp_path}/job"), list(expected.stream_apply_features()))
+
+
 def test_workbooks_dropped_into_a_folder_are_loaded_once(spark, tmp_path):
     def deliver(name: str, body: bytes) -> Path:
         (tmp_path / "inbox" / name).write_bytes(body)

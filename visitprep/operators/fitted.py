@@ -9,6 +9,7 @@ from abc import abstractmethod
 from dataclasses import dataclass, field
 from functools import partial
 from pkgutil import resolve_name
+from typing import Self
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
@@ -69,6 +70,11 @@ class Fitted(Model, MLReadable, MLWritable):
         """Like ``save``, through a given session and not the active one."""
         self.write().session(spark).save(path)
 
+    @classmethod
+    def load_with(cls, spark: SparkSession, path: str) -> Self:
+        """Like ``load``, through a given session and not the active one."""
+        return cls.read().session(spark).load(path)
+
     def write(self) -> MLWriter:
         return _PartsWriter(self)
 
@@ -118,6 +124,5 @@ class _PartsReader(MLReader):
                 raise StateError(f"saved state is missing or incomplete: {path}/{name} lacks files")
             frame = spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{name}")
             tables[name] = Measured(frame, *metadata["sizes"][name]) if name in metadata["sizes"] else frame
-        load_inner = _PartsReader(Fitted).session(spark).load
-        models = together(spark, *(partial(load_inner, f"{path}/{name}") for name in metadata["models"]))
+        models = together(spark, *(partial(Fitted.load_with, spark, f"{path}/{name}") for name in metadata["models"]))
         return kind.from_parts(Parts(metadata["parameters"], tables, dict(zip(metadata["models"], models))))

@@ -149,6 +149,7 @@ def outlying_records(records: DataFrame) -> DataFrame:
     """Each age or length outside the usual fences; ``is_extreme`` if it is outside the wide ones too."""
     measured = records.withColumn("minutes", minutes())
     fences = Distribution.of_columns(measured, MEASURES).fences([USUAL_TAIL, WIDE_TAIL])
+    # One row per measure, which bounds the broadcast.
     per_measure = fences.groupBy("column_name").agg(
         F.expr("max_by(struct(low_fence, high_fence), tail) AS usual"),
         F.expr("min_by(struct(low_fence, high_fence), tail) AS wide"),

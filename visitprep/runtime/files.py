@@ -2,6 +2,7 @@
 
 import json
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from typing import Any
 
@@ -54,7 +55,7 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
     system, target = locate(spark, path)
     if system.exists(target):
         raise FileExistsError(path)
-    draft = target.suffix(".draft")
+    draft = target.suffix(f".draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(json.dumps(content, ensure_ascii=False).encode() + b"\n")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from visitprep.jobs import QUARANTINE
-from visitprep.jobs.state import load_state
+from visitprep.jobs.state import latest_state
 from visitprep.plans.cleaning import clean_each_alone, without_minutes
 from visitprep.plans.features import FeatureModel
 from visitprep.plans.feed import MESSAGE
+from visitprep.runtime import files
 from visitprep.runtime.parallel import together
 from visitprep.schema import RECORDS
 from visitprep.sources.growing import GrowingTable
@@ -17,9 +18,10 @@ from visitprep.streaming.arrivals import first_arrivals, start_batches
 def apply_features(feed: DataFrame, state: str, folder: str, interval: str | None = None) -> StreamingQuery:
     """Store each message's compact features once, and quarantine the messages whose duration gives no minutes.
 
-    A message is cleaned on its own, so its features do not depend on what else arrives with it.
+    A message is cleaned on its own, so its features do not depend on what else arrives with it. The job keeps to the
+    state that it first started with; after new training, start it in a new folder.
     """
-    model = load_state(feed.sparkSession, FeatureModel, state)
+    model = _first_model(feed.sparkSession, state, folder)
 
     def encode(messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
@@ -39,6 +41,13 @@ def apply_features(feed: DataFrame, state: str, folder: str, interval: str | Non
     return start_batches(first_arrivals(feed.select(MESSAGE, *RECORDS), [MESSAGE]), encode, folder, interval)
 
 
+def _first_model(spark: SparkSession, state: str, folder: str) -> FeatureModel:
+    note = f"{folder}/state.json"
+    if not files.exists(spark, note):
+        files.write_json(spark, note, {"path": latest_state(spark, state)})
+    return FeatureModel.load_with(spark, files.read_json(spark, note)["path"])
+
+
 def feature_table(spark: SparkSession, folder: str) -> GrowingTable:
     return GrowingTable(spark, f"{folder}/features")
 
