@@ -35,6 +35,17 @@ def test_python_helpers_accept_a_batch_of_only_nulls(spark):
     check(spark, text.normalize_text(canonicalize_words("cell", ALLERGENS)), {None: None})
 
 
+@pytest.mark.parametrize("language", ["en", "tr"])
+def test_lower_case_ignores_the_locale_of_the_machine(spark, language):
+    locales = spark._jvm.java.util.Locale
+    before = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag(language))
+    try:
+        check(spark, text.lower_case("cell"), {cell: cell.lower() for cell in ("AĞRI", "İNME", "AI", "ΟΔΟΣ")})
+    finally:
+        locales.setDefault(before)
+
+
 def test_clean_text_keeps_letters_numbers_and_underscores(spark):
     cases = {"Bel ağrısı, (sağ)": "bel ağrısı sağ", "İnme": "i nme", "a_b-c²": "a_b c²", "!": "", None: ""}
     check(spark, text.clean_text("cell"), cases)

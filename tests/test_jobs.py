@@ -134,6 +134,15 @@ def test_a_new_delivery_makes_the_split_stale(spark, encoder, tmp_path):
     assert split() == ["interim"]
 
 
+def test_the_audit_of_a_folder_names_each_file(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in ("a.xlsx", "b.xlsx"):
+        (tmp_path / "inbox" / name).write_bytes(samples.workbook([list(SHEET), [1]]))
+    version = loading.audit_workbooks(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    audit = sorted(spark.read.parquet(version / "audit").collect())
+    assert [(Path(row.file_name).name, row.copy_of) for row in audit] == [("a.xlsx", None), ("b.xlsx", 1)]
+
+
 def test_merging_in_any_batches_and_twice_gives_the_same_table(spark, odd_dir, source, tmp_path):
     newest_first = expected_for(odd_dir).messages[::-1]
     for number, messages in enumerate([newest_first[:60], newest_first[40:], newest_first[:60]]):

@@ -66,11 +66,30 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def session_like(master: str, settings: dict, folders: list[str]) -> SimpleNamespace:
+    """A stand-in for a session whose checkpoint folder is the last of ``folders``."""
+    context = SimpleNamespace(
+        master=master, getCheckpointDir=lambda: folders[-1] if folders else None, setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.shared_folder(cluster)
+        scratch.shared_folder(session_like(master, {}, []))
+
+
+def test_the_folder_that_the_session_names_is_used_and_set_only_once():
+    folders = ["file:/elsewhere"]
+    cluster = session_like("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}, folders)
+    assert scratch.shared_folder(cluster) == scratch.shared_folder(cluster) == "hdfs:///shared/"
+    assert len(folders) == 2
+
+
+def test_a_local_session_falls_back_on_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert Path(scratch.shared_folder(session_like("local[2]", {}, []))).parent == tmp_path
 
 
 def test_overlapping_jobs_inherit_the_callers_properties_and_report_failure(spark):

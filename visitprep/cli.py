@@ -67,6 +67,7 @@ def show_versions(spark: SparkSession, output: str) -> None:
 
 # A command's arguments are the parameters of its function: required ones by position, the others as options.
 COMMANDS: dict[str, Callable] = {
+    "audit-workbooks": loading.audit_workbooks,
     "load-workbooks": loading.load_workbooks,
     "load-csv": loading.load_csv_exports,
     "validate": loading.validate_records,

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from visitprep.functions.sql import as_column
-from visitprep.functions.text import SPACE, or_else, strip
+from visitprep.functions.text import SPACE, lower_case, or_else, strip
 
 _SOLID = f"[^,{SPACE}]"
 _STRIPPED_PIECE = f"{_SOLID}(?:[^,]*{_SOLID})?"
@@ -19,4 +19,4 @@ def split_pieces(cell: Column | str, keep_empty: bool = False) -> Column:
 
 def split_labels(cell: Column | str) -> Column:
     """The non-empty pieces in lower case: ``"A, ,b,a,"`` gives ``[a, b, a]``, and null gives ``[]``."""
-    return split_pieces(F.lower(or_else(cell, "")))
+    return split_pieces(lower_case(or_else(cell, "")))

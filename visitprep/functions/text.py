@@ -27,6 +27,12 @@ def strip(text: Column | str) -> Column:
     return F.btrim(as_column(text), F.lit(WHITE_SPACE))
 
 
+def lower_case(text: Column | str) -> Column:
+    """Lower-case by the full Unicode rules. Spark's ``lower`` alone treats I and İ differently on a Turkish JVM."""
+    settled = F.replace(as_column(text), F.lit("I"), F.lit("i"))
+    return F.lower(F.replace(settled, F.lit("İ"), F.lit("İ".lower())))
+
+
 def collapse_spaces(text: Column | str) -> Column:
     """Separate words with single spaces and leave none at the ends."""
     return F.trim(F.regexp_replace(as_column(text), f"{SPACE}+", " "))
@@ -51,7 +57,7 @@ def _fold(text: str) -> str:
 
 def clean_text(text: Column | str) -> Column:
     """Lower-case words of letters, numbers and underscores, joined by single spaces. Null gives ``""``."""
-    words = F.regexp_replace(F.lower(as_column(text)), r"[^\p{L}\p{N}_]+", " ")
+    words = F.regexp_replace(lower_case(text), r"[^\p{L}\p{N}_]+", " ")
     return F.coalesce(F.trim(words), F.lit(""))
 
 

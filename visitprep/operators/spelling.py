@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitprep.functions.labels import split_pieces
 from visitprep.functions.sql import all_quoted, quoted
-from visitprep.functions.text import collapse_spaces
+from visitprep.functions.text import collapse_spaces, lower_case
 from visitprep.operators.components import connected_components, with_roots
 from visitprep.operators.joins import lookup_join
 from visitprep.operators.similar_texts import similar_pairs, similarity_links
@@ -22,7 +22,7 @@ def repair_with_dictionary(
     ``n_changed`` counts the words that got other text. Each distinct cell is rebuilt once, and each distinct word
     is matched once.
     """
-    tidy = F.array_join(split_pieces(collapse_spaces(F.lower("cell"))), ",")
+    tidy = F.array_join(split_pieces(collapse_spaces(lower_case("cell"))), ",")
     cells, terms = together(
         rows.sparkSession,
         lambda: checkpoint(

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from visitprep.functions.labels import split_labels, split_pieces
-from visitprep.functions.text import normalize_text, or_else, replace_cells
+from visitprep.functions.text import lower_case, normalize_text, or_else, replace_cells
 from visitprep.operators.prevalence import count_holders, keep_top_labels, label_holders, top_labels
 from visitprep.operators.reshape import stack_labels
 from visitprep.operators.spelling import cluster_spellings
@@ -41,7 +40,7 @@ def reported_labels(records: DataFrame, columns: Sequence[str] = REPORTED_COLUMN
     """
     recipes = {
         "allergies": lambda: split_pieces(or_else(respelt_allergies(LOOSE_SIMILARITY), NONE.lower()), keep_empty=True),
-        "conditions": lambda: split_pieces(F.lower(or_else("conditions", NONE)), keep_empty=True),
+        "conditions": lambda: split_pieces(lower_case(or_else("conditions", NONE)), keep_empty=True),
         "diagnoses": lambda: split_pieces(replace_cells(normalized_diagnoses(), DIAGNOSIS_REPLACEMENTS)),
     }
     labels = {column: recipes[column]() for column in columns}
