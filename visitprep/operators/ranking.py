@@ -15,24 +15,22 @@ ROWS_PER_SLICE = 5_000_000
 def running_total(
     table: Measured, groups: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
-    """Add ``through``, the weight of a group's rows up to and including each, and the group's ``total``.
-
-    A large table is cut into sorted slices that are summed independently. Only a group that crosses the
-    edge of a slice needs a correction, so the broadcast holds at most two rows per slice.
-    """
-    groups = all_quoted(groups)
+    """Add ``through``, the weight of a group's rows up to and including each, and the group's ``total``."""
+    if table.fits_one_task:
+        return _summed(table.frame, all_quoted(groups), order, weight)
+    return sliced_running_total(table.frame, table.n_rows, groups, order, weight)
 
-    def summed(rows: DataFrame, *partition: str) -> DataFrame:
-        ordered = Window.partitionBy(*partition).orderBy(*order)
-        so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return rows.withColumns({"through": F.sum(weight).over(so_far), "total": F.sum(weight).over(whole)})
 
-    if table.fits_one_task:
-        return summed(table.frame, *groups)
+def sliced_running_total(
+    rows: DataFrame, n_rows: int, groups: Sequence[str], order: Sequence[Column | str], weight: Column
+) -> DataFrame:
+    """``running_total`` of about ``n_rows`` rows, which are cut into sorted slices that are summed independently.
 
-    n_slices = max(shuffle_partitions(table.frame.sparkSession), table.n_rows // ROWS_PER_SLICE)
-    ranged = table.frame.repartitionByRange(n_slices, *groups, *order)
+    Only a group that crosses the edge of a slice needs a correction, so the broadcast holds at most two rows per slice.
+    """
+    groups = all_quoted(groups)
+    n_slices = max(shuffle_partitions(rows.sparkSession), n_rows // ROWS_PER_SLICE)
+    ranged = rows.repartitionByRange(n_slices, *groups, *order)
     # The edges of the slices come from a sample, so they are fixed before anything is derived from them.
     sliced = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     part = F.struct(*groups, "_slice")
@@ -48,16 +46,23 @@ def running_total(
         .where("_elsewhere > 0")
     )
     return (
-        summed(sliced, "_slice", *groups)
+        _summed(sliced, ["_slice", *groups], order, weight)
         .join(F.broadcast(corrections), part == F.col("_part"), "left")
         .selectExpr(
-            *all_quoted(table.frame.columns),
+            *all_quoted(rows.columns),
             "through + coalesce(_before, 0) AS through",
             "total + coalesce(_elsewhere, 0) AS total",
         )
     )
 
 
+def _summed(rows: DataFrame, partition: Sequence[str], order: Sequence[Column | str], weight: Column) -> DataFrame:
+    ordered = Window.partitionBy(*partition).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"through": F.sum(weight).over(so_far), "total": F.sum(weight).over(whole)})
+
+
 def with_place(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``place``, which numbers the rows of each group from 1. ``order`` must leave no ties."""
     numbered = running_total(measure(rows), groups, order, F.lit(1))
