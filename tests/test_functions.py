@@ -53,10 +53,9 @@ def test_clean_text_keeps_letters_numbers_and_underscores(spark):
 
 
 def test_spark_and_python_agree_on_words_and_white_space(spark):
-    letters = [
-        chr(code) for code in range(1, sys.maxunicode) if unicodedata.ucd_3_2_0.category(chr(code))[0] in "LMNPSZ"
-    ]
-    cells = [f"a{letter}b" for letter in letters]
+    letters = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Co", "Cs")]
+    # The last three are private, unassigned, and a capital only in later versions of Unicode.
+    cells = [f"a{letter}b" for letter in [*letters, "\ue000", "\u0378", "\ua7cb"]]
     assert evaluate(spark, text.clean_text("cell"), cells) == [" ".join(text.words_of(cell)) for cell in cells]
     candidates = [chr(code) for code in range(0x3001)]
     matches = evaluate(spark, F.col("cell").rlike(text.SPACE), candidates)

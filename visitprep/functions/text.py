@@ -1,8 +1,10 @@
 """Making typed text comparable."""
 
 import re
+import sys
 import unicodedata
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ WHITE_SPACE = (
 # The same characters in a Java pattern, where the property is twice as fast as the list.
 SPACE = r"\p{IsWhite_Space}"
 
+_WORD = r"\w+"
+
+# Any character outside the Latin blocks and general punctuation, on which all current versions of Unicode agree.
+_UNSETTLED = r"[^\x00-\u036f\u2000-\u2064]"
+
 
 def strip(text: Column | str) -> Column:
     """Remove Unicode white space from both ends; Spark's ``trim`` removes only spaces."""
@@ -57,13 +64,29 @@ def _fold(text: str) -> str:
 
 def clean_text(text: Column | str) -> Column:
     """Lower-case words of letters, numbers and underscores, joined by single spaces. Null gives ``""``."""
-    words = F.regexp_replace(lower_case(text), r"[^\p{L}\p{N}_]+", " ")
-    return F.coalesce(F.trim(words), F.lit(""))
+    text = as_column(text)
+    separators, unassigned = _character_classes()
+    # Java's own classes are much faster, but may know another version of Unicode than Python does.
+    usual = F.regexp_replace(lower_case(text), r"[^\p{L}\p{N}_]+", " ")
+    spelt_out = F.regexp_replace(lower_case(F.regexp_replace(text, unassigned, " ")), separators, " ")
+    return F.coalesce(F.trim(F.when(text.rlike(_UNSETTLED), spelt_out).otherwise(usual)), F.lit(""))
 
 
 def words_of(text: str) -> list[str]:
     """The words that :func:`clean_text` keeps, for code that already runs in a Python worker."""
-    return re.findall(r"\w+", text.lower())
+    return re.findall(_WORD, text.lower())
+
+
+@cache
+def _character_classes() -> tuple[str, str]:
+    """Java patterns for runs of the characters that are in no word, and of those that Python's Unicode lacks."""
+    characters = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = "".join(["?" if kind == "Cn" else "." for kind in map(unicodedata.category, characters)])
+
+    def ranges(runs: Iterable[re.Match]) -> str:
+        return "".join(rf"\x{{{run.start():x}}}-\x{{{run.end() - 1:x}}}" for run in runs)
+
+    return f"[^{ranges(re.finditer(_WORD, characters))}]+", f"[{ranges(re.finditer('[?]+', known))}]+"
 
 
 def replace_cells(text: Column | str, replacements: Mapping[str, str]) -> Column:
