@@ -7,7 +7,7 @@ import pytest
 
 from tests.support.brute_force import connected, similar
 from tests.support.frames import plan_of, table, tuples
-from visitprep.operators import similar_texts
+from visitprep.operators import long_texts, similar_texts
 from visitprep.operators.similar_texts import similar_pairs, similarity_links
 from visitprep.operators.spelling import cluster_spellings, repair_with_dictionary
 from visitprep.runtime.limits import CROWDED_BUCKET
@@ -78,6 +78,21 @@ def test_long_labels_are_compared_whole(spark):
     ]
 
 
+def test_few_unrelated_long_labels_reach_the_exact_check():
+    chance = random.Random(6)
+    syllables = [first + second for first in "bdgklmnrstyz" for second in "aeıiou"]
+    words = ["".join(chance.choices(syllables, k=chance.randint(2, 6))) for _ in range(400)]
+    labels = [" ".join(chance.choices(words, k=30)) for _ in range(2000)]
+    assert sum(map(len, long_texts.candidates(labels, labels, 85))) < 0.01 * 2000**2
+
+
+def test_long_near_copies_in_many_blocks_connect_as_all_their_pairs_do(any_spark, monkeypatch):
+    monkeypatch.setattr(long_texts, "BLOCK_LETTERS", 700)
+    texts = families(3, [42, 46, 48, 52, 64, 90, 130], 14) + ["a" * 200, "a" * 150, "a" * 112, "a" * 80]
+    pairs = [(a, b) for a, b in combinations(range(len(texts)), 2) if similar(texts[a], texts[b], 85)]
+    assert connected(similarity_links(as_table(any_spark, texts), 85).collect()) == connected(pairs)
+
+
 def test_clusters_follow_chains_and_stay_within_their_column(any_spark):
     labels = [("a", "polen", 1), ("a", "polenn", 2), ("a", "pollenn", 2), ("a", "toz", 9), ("b", "polen", 7)]
     assert not similar("polen", "pollenn", 85)

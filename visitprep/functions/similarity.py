@@ -16,7 +16,7 @@ from visitprep.functions.sql import as_column
 from visitprep.functions.text import WHITE_SPACE
 
 
-class _Pattern:
+class Pattern:
     """One side of a comparison, prepared for bit-parallel LCS (Crochemore et al., 2001)."""
 
     def __init__(self, text: str):
@@ -42,7 +42,7 @@ def is_similar(left: Column | str, right: Column | str, threshold: int) -> Colum
     """Whether two non-null texts score at least ``threshold``."""
 
     def verify_similarity(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        patterns = {text: _Pattern(text) for text in lefts.unique().to_pylist()}
+        patterns = {text: Pattern(text) for text in lefts.unique().to_pylist()}
         pairs = zip(lefts.to_pylist(), rights.to_pylist())
         return pa.array([patterns[a].resembles(b, threshold) for a, b in pairs], pa.bool_())
 
@@ -60,7 +60,7 @@ def canonicalize_words(
 
     :param per_label: let commas end words too. By default a comma belongs to its word, and goes when that is replaced.
     """
-    patterns = [_Pattern(term) for term in terms]
+    patterns = [Pattern(term) for term in terms]
 
     def respell(word: str) -> str:
         return next((known.text for known in patterns if known.resembles(word, threshold)), word)

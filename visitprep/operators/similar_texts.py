@@ -5,7 +5,8 @@ how many letters the first may lose and how many it may gain on the way to the s
 sum of the two, it has a piece that survives whole after exactly as many edits as there are pieces before it (Li, Deng,
 Wang and Feng, "Pass-Join", 2011). So one side is cut into *pieces*, the other *probes* with the stretches where such a
 piece could have ended up, and they meet in an equi-join on a *bucket* of lengths, piece number and letters. A
-comparison of letter sets inside the join discards most candidates, and the rest are checked exactly.
+comparison of letter sets inside the join discards most candidates, and the rest are checked exactly. Long texts
+would need too many probes, and are left to :mod:`visitprep.operators.long_texts`.
 
 Inputs are stored tables of ``scope``, a unique ``id``, and a non-empty ``text`` that is distinct within its scope. Only
 texts of the same scope are compared.
@@ -18,6 +19,7 @@ from visitprep.functions.similarity import is_similar
 from visitprep.operators.components import connected_components, with_roots
 from visitprep.operators.impute import group_modes
 from visitprep.operators.joins import lookup_join
+from visitprep.operators.long_texts import LONG_TEXT, long_pairs
 from visitprep.runtime.limits import CROWDED_BUCKET
 from visitprep.runtime.parallel import use_all_cores
 from visitprep.runtime.scratch import Measured, checkpoint, measure
@@ -32,11 +34,25 @@ _GROWTH = 32
 def similar_pairs(texts: DataFrame, others: DataFrame, threshold: int) -> DataFrame:
     """Every ``id`` and ``text`` with every ``other_id`` and ``other_text`` that it resembles."""
     probes, pieces = _probes_and_pieces(texts, others, threshold, only_shorter=False)
-    return _verified(lookup_join(probes, pieces, _BUCKET, "id", "inner"), threshold)
+    pairs = _verified(lookup_join(probes, pieces, _BUCKET, "id", "inner"), threshold)
+    return pairs.union(long_pairs(texts, others, threshold, spanning=False)) if _has_long_texts(others) else pairs
 
 
 def similarity_links(texts: DataFrame, threshold: int) -> DataFrame:
-    """Links ``a``, ``b`` between bigint ids that connect just the texts that chains of similar pairs connect.
+    """Links ``a``, ``b`` between bigint ids that connect just the texts that chains of similar pairs connect."""
+    links = _short_links(texts, threshold)
+    if not _has_long_texts(texts):
+        return links
+    pairs = long_pairs(texts, texts, threshold, spanning=True).where("id <> other_id")
+    return links.union(pairs.select("id", "other_id"))
+
+
+def _has_long_texts(texts: DataFrame) -> bool:
+    return texts.selectExpr(f"count_if(length(text) >= {LONG_TEXT}) > 0").first()[0]
+
+
+def _short_links(texts: DataFrame, threshold: int) -> DataFrame:
+    """The links among the texts that are not long.
 
     A large family of near copies would give all its pairs. So where buckets are crowded, their pieces are admitted in
     passes, a couple per bucket at first and many times more in each next one, until all have been. Texts that earlier
@@ -117,14 +133,15 @@ def _probes_and_pieces(
 def _length_pairs(probing: DataFrame, cut: DataFrame, threshold: int, only_shorter: bool) -> DataFrame:
     """For the lengths ``m`` and ``n`` that occur and can match: the edits allowed and the number of pieces.
 
-    A text needs one probe per combination of losses and gains. Where it has fewer possible partners than that, as very
-    long texts do, it meets them through a single empty piece instead.
+    A text needs one probe per combination of losses and gains. Where it has fewer possible partners than that, it meets
+    them through a single empty piece instead.
     """
     longest = "m" if only_shorter else f"int(m * {200 - threshold}L DIV {threshold})"
     shortest = f"int(ceil(m * {threshold}L / {200 - threshold}))"
     common = f"int(ceil((m + n) * {threshold}L / 200))"
     return (
-        cut.groupBy("scope", F.expr("length(text) AS m"))
+        cut.where(f"length(text) < {LONG_TEXT}")
+        .groupBy("scope", F.expr("length(text) AS m"))
         .agg(F.expr("count(*) AS partners"))
         .selectExpr("*", f"explode(sequence({shortest}, {longest})) AS n")
         .join(probing.selectExpr("scope", "length(text) AS n").distinct(), ["scope", "n"])
