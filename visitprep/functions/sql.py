@@ -26,6 +26,12 @@ def literal(text: str) -> str:
     return f"string(X'{text.encode().hex()}')"
 
 
+def row_count(weight: str | None, where: str | None = None) -> str:
+    """An aggregate that counts rows, each as many times as its ``weight`` column says, or once without one."""
+    chosen = f" FILTER (WHERE {where})" if where else ""
+    return f"coalesce(sum({quoted(weight)}){chosen}, 0)" if weight else f"count(*){chosen}"
+
+
 def as_column(column: Column | str) -> Column:
     """Accept a column or its exact name."""
     return F.col(quoted(column)) if isinstance(column, str) else column

@@ -16,33 +16,40 @@ from visitprep.sources.versions import Version, publish
 
 OVERVIEW = "overview"
 
+_WEIGHT = "n_records"
+
 
 def explore(spark: SparkSession, source: str, output: str) -> Version:
     """Write every report on the records as a Parquet table, among them ``overview`` with a verdict per column.
 
-    The three aggregates that several reports need are computed once, and the reports then run side by side.
+    The aggregates that several reports need are computed once, and the reports then run side by side.
     """
     records = open_records(spark, source)
     sheet = records.drop(ROW)
-    shared = (exploration.first_records(records), labels.patient_labels(records), value_counts(sheet))
-    patients, holders, counts, screen = together(
+    shared = (
+        exploration.first_records(records),
+        labels.patient_labels(records),
+        value_counts(sheet),
+        exploration.count_profiles(sheet, _WEIGHT),
+    )
+    patients, holders, counts, profiles, screen = together(
         spark, *(partial(stage, table) for table in shared), lambda: stage(screen_randomness(sheet))
     )
     reports: dict[str, Callable[[], DataFrame]] = {
-        OVERVIEW: lambda: exploration.overview(records, profile_columns(sheet, counts), screen),
+        OVERVIEW: lambda: exploration.overview(profiles, profile_columns(sheet, counts), screen, _WEIGHT),
         "category_summary": lambda: summarize_categories(sheet, counts),
-        "numeric_summary": lambda: exploration.describe_numbers(records.select("age")),
-        "missing_summary": lambda: rank_missing(records),
-        "nullity_correlation": lambda: correlate_missing(records),
+        "numeric_summary": lambda: exploration.describe_numbers(profiles.select("age", _WEIGHT), weight=_WEIGHT),
+        "missing_summary": lambda: rank_missing(profiles, _WEIGHT),
+        "nullity_correlation": lambda: correlate_missing(profiles, _WEIGHT),
         "entity_missing_rate": lambda: exploration.patient_missing_rates(patients),
         "distribution_by_missingness": lambda: exploration.sex_by_missingness(patients),
-        "histogram": lambda: exploration.age_histograms(records, patients),
+        "histogram": lambda: exploration.age_histograms(profiles, patients, _WEIGHT),
         "kde": lambda: exploration.age_curve(patients),
-        "box_stats": lambda: exploration.age_boxes(records),
-        "violin_stats": lambda: exploration.age_violins(records),
+        "box_stats": lambda: exploration.age_boxes(profiles, _WEIGHT),
+        "violin_stats": lambda: exploration.age_violins(profiles, _WEIGHT),
         "entity_category_counts": lambda: exploration.patients_per_category(records, patients),
-        "category_shares": lambda: exploration.record_shares(records),
-        "crosstab_counts": lambda: exploration.demographic_crosstabs(records, patients),
+        "category_shares": lambda: exploration.record_shares(profiles, _WEIGHT),
+        "crosstab_counts": lambda: exploration.demographic_crosstabs(profiles, patients, _WEIGHT),
         "label_prevalence": lambda: labels.prevalence(holders),
         "label_prevalence_by_group": lambda: labels.prevalence_by_sex(holders),
         "top_k_labels": lambda: labels.top_diagnoses(holders),

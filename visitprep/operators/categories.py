@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitprep.functions.sql import all_quoted, literal, quoted
+from visitprep.functions.sql import all_quoted, literal, quoted, row_count
 from visitprep.operators.joins import lookup_join
 from visitprep.operators.ranking import with_place
 from visitprep.operators.reshape import stack_cells
@@ -13,10 +13,10 @@ from visitprep.operators.split import SIDE, SIDES
 from visitprep.runtime.scratch import measure
 
 
-def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows, as ``n``, per ``column_name`` and non-null ``category``. Fill nulls first to count them."""
-    cells = stack_cells(rows, columns, "category").where("category IS NOT NULL")
-    return cells.groupBy("column_name", "category").agg(F.expr("count(*) AS n"))
+def count_categories(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Rows or their weight, as ``n``, per ``column_name`` and non-null ``category``. Fill nulls first to count them."""
+    cells = stack_cells(rows, columns, "category", keep=[weight] if weight else []).where("category IS NOT NULL")
+    return cells.groupBy("column_name", "category").agg(F.expr(f"{row_count(weight)} AS n"))
 
 
 def rank_by_frequency(counts: DataFrame) -> DataFrame:

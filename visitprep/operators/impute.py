@@ -8,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitprep.functions.sql import all_quoted, quoted
+from visitprep.functions.sql import all_quoted, quoted, row_count
 from visitprep.operators.entities import take_from_table
 from visitprep.operators.fitted import Fitted, Learner, Parts
+from visitprep.operators.joins import entries_for
 from visitprep.runtime.parallel import together
-from visitprep.runtime.scratch import Measured, measure
+from visitprep.runtime.scratch import Measured, measure, stage
 
 
 class ModeFill(NamedTuple):
@@ -22,17 +23,19 @@ class ModeFill(NamedTuple):
     keys: Sequence[str]
 
 
-def group_modes(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+def group_modes(rows: DataFrame, keys: Sequence[str], column: str, weight: str | None = None) -> DataFrame:
     """Per key without nulls: the ``mode`` of a column, the rows holding it, and all rows.
 
     The mode is the most frequent non-null value, the smallest on a tie, and null if there is none. Values
     are counted first and compared afterwards, so no task keeps a table of a key's values.
+
+    :param weight: a column that tells how many times each row counts.
     """
     keys, column = all_quoted(keys), quoted(column)
     return (
         rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         .groupBy(*keys, column)
-        .agg(F.expr("count(*) AS _n"))
+        .agg(F.expr(f"{row_count(weight)} AS _n"))
         .groupBy(*keys)
         .agg(
             F.expr(f"min(struct(-_n AS rarity, {column} AS value)) FILTER (WHERE {column} IS NOT NULL) AS _best"),
@@ -59,6 +62,10 @@ class ModeImputerModel(Fitted):
 
     def _fill(self, rows: DataFrame) -> DataFrame:
         for fill, table in zip(self.fills, self.tables):
+            if not table.can_broadcast:
+                # Stored, so that the search for hot keys does not repeat the fills before this one.
+                stored = measure(rows)
+                rows, table = stored.frame, entries_for(stored, table, fill.keys)
             rows = take_from_table(rows, table, fill.keys, self.order, fill=[fill.column])
         return rows
 
@@ -76,6 +83,8 @@ class ModeImputerModel(Fitted):
 class ModeImputer(Learner):
     """Learn a sequence of mode fills, which are later applied in the same sequence.
 
+    The rows are read once, into counts per combination of the columns involved, and all modes come from those.
+
     :param order: a column that tells rows apart, used to spread hot keys.
     :param chained: learn each fill from the result of those before it, and not from the rows as given.
     """
@@ -85,6 +94,9 @@ class ModeImputer(Learner):
     chained: bool = True
 
     def _fit(self, rows: DataFrame) -> ModeImputerModel:
+        involved = all_quoted(dict.fromkeys(name for fill in self.fills for name in (*fill.keys, fill.column)))
+        counts = stage(rows.groupBy(*involved).agg(F.expr("count(*) AS _weight")))
+        counts = counts.withColumn(self.order, F.xxhash64(*involved))
         steps = range(len(self.fills))
         tables: dict[int, Measured] = {}
 
@@ -93,8 +105,8 @@ class ModeImputer(Learner):
 
         def learn(step: int) -> Measured:
             column, keys = self.fills[step]
-            known = model_of(self._prerequisites(step)).transform(rows).where(f"{quoted(column)} IS NOT NULL")
-            modes = group_modes(known, keys, column)
+            known = model_of(self._prerequisites(step)).transform(counts).where(f"{quoted(column)} IS NOT NULL")
+            modes = group_modes(known, keys, column, "_weight")
             return measure(modes.selectExpr(*all_quoted(keys), f"mode AS {quoted(column)}"))
 
         while ready := [s for s in steps if s not in tables and tables.keys() >= set(self._prerequisites(s))]:

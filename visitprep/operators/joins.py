@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from visitprep.functions.sql import all_quoted, quoted
 from visitprep.runtime.limits import shuffle_partitions
 from visitprep.runtime.local import small_table
-from visitprep.runtime.scratch import Measured, checkpoint
+from visitprep.runtime.scratch import Measured, checkpoint, measure
 
 HOT_KEY_SAMPLE = 0.01
 PORTIONS_PER_TASK = 8
@@ -54,6 +54,14 @@ def lookup_join(
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).selectExpr(*output)
 
 
+def entries_for(rows: Measured, table: Measured, keys: Sequence[str]) -> Measured:
+    """If the rows are few, only the entries of a large table that have their keys, found without shuffling it."""
+    if table.can_broadcast or not rows.can_broadcast:
+        return table
+    wanted = rows.frame.selectExpr(*all_quoted(keys))
+    return measure(table.frame.join(F.broadcast(wanted), list(keys), "left_semi"))
+
+
 def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """The hashes that have more than a portion of a shuffle task's rows, each with its number of portions.
 

@@ -1,4 +1,7 @@
-"""Where values are missing, and whether the gaps depend on the rest of the row. Only null is missing."""
+"""Where values are missing, and whether the gaps depend on the rest of the row. Only null is missing.
+
+Where a function takes a ``weight``, it names a column that tells how many times each row counts.
+"""
 
 from collections.abc import Sequence
 from itertools import batched
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from visitprep.functions.probability import chi_square_tail, flush_to_zero, two_sided_t_tail
-from visitprep.functions.sql import all_quoted, literal, quoted
+from visitprep.functions.sql import all_quoted, literal, quoted, row_count
 from visitprep.operators.categories import with_totals
 from visitprep.operators.profile import NUMBER, TEXT, column_list, family
 from visitprep.operators.reshape import stack_cells
@@ -37,23 +40,24 @@ def flag_missing(rows: DataFrame, key: str) -> DataFrame:
     )
 
 
-def count_missing(rows: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def count_missing(rows: DataFrame, groups: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """``n_rows`` and ``n_missing`` per group and other column. Also valid on a stream."""
     tallies = ", ".join(
-        f"struct({literal(name)} AS column_name, count(*) AS n_rows, count_if({quoted(name)} IS NULL) AS n_missing)"
+        f"struct({literal(name)} AS column_name, {row_count(weight)} AS n_rows, "
+        f"{row_count(weight, where=f'{quoted(name)} IS NULL')} AS n_missing)"
         for name in rows.columns
-        if name not in groups
+        if name not in (*groups, weight)
     )
     groups = all_quoted(groups)
     return rows.groupBy(*groups).agg(F.expr(f"array({tallies}) AS _tallies")).selectExpr(*groups, "inline(_tallies)")
 
 
-def rank_missing(rows: DataFrame) -> DataFrame:
+def rank_missing(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """The incomplete columns, worst first, with their percentage rounded half to even at two decimals."""
     # The list holds one entry per column of the schema.
     worst_first = F.expr("array_sort(collect_list(struct(-n_missing AS fewer, column_name, n_rows))) AS ranking")
     return (
-        count_missing(rows)
+        count_missing(rows, weight=weight)
         .where("n_missing > 0")
         .agg(worst_first)
         .selectExpr("posexplode(ranking) AS (place, entry)")
@@ -66,19 +70,19 @@ def rank_missing(rows: DataFrame) -> DataFrame:
     )
 
 
-def missing_patterns(rows: DataFrame) -> DataFrame:
+def missing_patterns(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """``n_rows`` per combination of ``missing`` columns that occurs."""
     gaps = _Gaps(rows.columns)
     names = ", ".join(f"if({flag} = 1, {literal(name)}, NULL)" for name, flag in gaps.flags.items())
-    patterns = rows.groupBy(*map(F.expr, gaps.packed)).agg(F.expr("count(*) AS n_rows"))
+    patterns = rows.groupBy(*map(F.expr, gaps.packed)).agg(F.expr(f"{row_count(weight)} AS n_rows"))
     return patterns.selectExpr(f"array_compact(array({names})) AS missing", "n_rows")
 
 
-def correlate_missing(rows: DataFrame) -> DataFrame:
+def correlate_missing(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """Pearson correlation of the null flags of each two columns that are null in some rows but not all."""
     names = f"array({', '.join(map(literal, rows.columns))})"
     return (
-        missing_patterns(rows)
+        missing_patterns(rows, weight)
         .selectExpr("*", f"explode({names}) AS column_a")
         .selectExpr("*", f"explode(filter({names}, name -> name > column_a)) AS column_b")
         .selectExpr("*", "array_contains(missing, column_a) AS a", "array_contains(missing, column_b) AS b")

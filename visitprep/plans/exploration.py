@@ -1,7 +1,7 @@
 """Report tables on patients and records.
 
 Reports that count patients take ``patients``, the result of :func:`first_records`, so that frequent visitors do not
-dominate them.
+dominate them. Reports with a ``weight`` also take :func:`count_profiles` in place of the records.
 """
 
 from functools import reduce
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from visitprep.operators.categories import count_categories, crosstabs, rank_by_frequency, with_totals
 from visitprep.operators.distributions import QUARTILES, Distribution
 from visitprep.operators.entities import first_rows
-from visitprep.operators.missingness import count_missing, shares_by_missingness
+from visitprep.operators.missingness import count_missing, presence_only, shares_by_missingness
 from visitprep.operators.profile import classify_columns, column_list
 from visitprep.operators.reshape import stack_cells
 from visitprep.plans.conventions import BASELINES, MEASURES, UNKNOWN, minutes
@@ -34,9 +34,15 @@ def first_records(records: DataFrame) -> DataFrame:
     return first_rows(records, [PATIENT], ROW)
 
 
-def overview(records: DataFrame, profile: DataFrame, screen: DataFrame) -> DataFrame:
+def count_profiles(records: DataFrame, weight: str) -> DataFrame:
+    """The number of records, as ``weight``, per age, sex, blood type, nationality, department and pattern of gaps."""
+    reduced = presence_only(records, keep=["age", *BASELINES])
+    return reduced.groupBy(*reduced.columns).agg(F.count("*").alias(weight))
+
+
+def overview(records: DataFrame, profile: DataFrame, screen: DataFrame, weight: str | None = None) -> DataFrame:
     """One verdict per column, from its profile, its missingness screen and, for age, an outlier check."""
-    fences = Distribution.of_columns(records, ["age"]).count_outliers([USUAL_TAIL])
+    fences = Distribution.of_columns(records, ["age"], weight).count_outliers([USUAL_TAIL])
     outliers = fences.selectExpr("column_name", "n_outliers > 0 AS has_outliers")
     return (
         classify_columns(profile, [PATIENT])
@@ -49,13 +55,15 @@ def overview(records: DataFrame, profile: DataFrame, screen: DataFrame) -> DataF
     )
 
 
-def describe_numbers(*tables: DataFrame) -> DataFrame:
+def describe_numbers(*tables: DataFrame, weight: str | None = None) -> DataFrame:
     """Moments and exact percentiles of every column of the given tables, also of those without values."""
-    values = reduce(DataFrame.union, (stack_cells(table, table.columns, "value", as_text=False) for table in tables))
-    names = reduce(DataFrame.union, map(column_list, tables))
+    keep = [weight] if weight else []
+    stacks = (stack_cells(table, table.drop(*keep).columns, "value", keep, as_text=False) for table in tables)
+    values = reduce(DataFrame.union, stacks)
+    names = reduce(DataFrame.union, (column_list(table.drop(*keep)) for table in tables))
     quantiles = {f"p{percent}": percent / 100 for percent in PERCENTS}
     described = (
-        Distribution.of(values, "value", ["column_name"])
+        Distribution.of(values, "value", ["column_name"], weight)
         .describe(quantiles)
         .withColumn("percentiles", F.array(*quantiles))
         .drop(*quantiles)
@@ -70,21 +78,21 @@ def patients_per_category(records: DataFrame, patients: DataFrame) -> DataFrame:
     return rank_by_frequency(personal.unionByName(visited)).withColumnRenamed("n", "patients")
 
 
-def record_shares(records: DataFrame) -> DataFrame:
+def record_shares(records: DataFrame, weight: str | None = None) -> DataFrame:
     """The percentage of records per sex and per blood type, with unknown as a category."""
-    counts = count_categories(records.fillna(UNKNOWN), ["sex", "blood_type"])
+    counts = count_categories(records.fillna(UNKNOWN), ["sex", "blood_type"], weight)
     totalled = with_totals(counts, ["column_name"], "category", ["n"])
     return totalled.selectExpr("column_name", "category", "n AS n_rows", "100D * n / total_n AS pct")
 
 
-def demographic_crosstabs(records: DataFrame, patients: DataFrame) -> DataFrame:
+def demographic_crosstabs(records: DataFrame, patients: DataFrame, weight: str | None = None) -> DataFrame:
     """Patients by blood type and known sex, and by nationality and either; records by department and sex."""
     combinations = patients.groupBy("sex", "blood_type", "nationality").agg(F.count("*").alias("patients"))
     by_nationality = [("nationality", "sex"), ("nationality", "blood_type")]
     return (
         crosstabs(combinations.fillna({"blood_type": UNKNOWN}), [("blood_type", "sex")], "patients")
         .unionByName(crosstabs(combinations.fillna(UNKNOWN), by_nationality, "patients"))
-        .unionByName(crosstabs(records, [("department", "sex")]))
+        .unionByName(crosstabs(records, [("department", "sex")], weight))
     )
 
 
@@ -101,11 +109,11 @@ def sex_by_missingness(patients: DataFrame) -> DataFrame:
     return shares.withColumnRenamed("n", "patients")
 
 
-def age_histograms(records: DataFrame, patients: DataFrame) -> DataFrame:
+def age_histograms(records: DataFrame, patients: DataFrame, weight: str | None = None) -> DataFrame:
     """Ages in equal bins, by record and by patient."""
-    by_record = records.selectExpr("'records' AS basis", "age")
-    by_patient = patients.selectExpr("'patients' AS basis", "age")
-    return Distribution.of(by_record.union(by_patient), "age", ["basis"]).histogram(HISTOGRAM_BINS)
+    by_record = records.selectExpr("'records' AS basis", "age", f"{weight or 1} AS n")
+    by_patient = patients.selectExpr("'patients' AS basis", "age", "1 AS n")
+    return Distribution.of(by_record.union(by_patient), "age", ["basis"], "n").histogram(HISTOGRAM_BINS)
 
 
 def age_curve(patients: DataFrame) -> DataFrame:
@@ -115,15 +123,15 @@ def age_curve(patients: DataFrame) -> DataFrame:
     return curve.selectExpr("point_no", "x", "density", f"density * n * {bin_width} AS height")
 
 
-def age_boxes(records: DataFrame) -> DataFrame:
+def age_boxes(records: DataFrame, weight: str | None = None) -> DataFrame:
     """Box-plot numbers for age within each sex, blood type, nationality and department."""
-    ages = stack_cells(records, list(BASELINES), "category", keep=["age"])
-    return Distribution.of(ages, "age", ["column_name", "category"]).box_plot()
+    ages = stack_cells(records, list(BASELINES), "category", keep=["age", weight] if weight else ["age"])
+    return Distribution.of(ages, "age", ["column_name", "category"], weight).box_plot()
 
 
-def age_violins(records: DataFrame) -> DataFrame:
+def age_violins(records: DataFrame, weight: str | None = None) -> DataFrame:
     """Violin-plot numbers for age within each sex."""
-    curves = Distribution.of(records, "age", ["sex"]).density(VIOLIN_POINTS, overhang=2, quantiles=QUARTILES)
+    curves = Distribution.of(records, "age", ["sex"], weight).density(VIOLIN_POINTS, overhang=2, quantiles=QUARTILES)
     return curves.select("sex", "point_no", "x", "density", "n", *QUARTILES)
 
 
