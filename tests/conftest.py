@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import samples
-from visitprep.runtime.limits import BROADCAST_BYTES, CROWDED_BUCKET, SINGLE_TASK_ROWS
+from visitprep.runtime.limits import BROADCAST_BYTES, CROWDED_BUCKET, MAX_COLUMNS, SINGLE_TASK_ROWS
 from visitprep.runtime.session import build_session
 
 
@@ -33,6 +33,7 @@ def strained_spark(spark) -> SparkSession:
     session.conf.set(BROADCAST_BYTES.setting, "-1")
     session.conf.set(SINGLE_TASK_ROWS.setting, "3")
     session.conf.set(CROWDED_BUCKET.setting, "3")
+    session.conf.set(MAX_COLUMNS.setting, "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
@@ -63,4 +64,4 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
-    return samples.write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(samples.SCHEMAS, []))
+    return samples.write_tables(tmp_path_factory.mktemp("empty"), samples.empty_tables())

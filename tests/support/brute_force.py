@@ -126,6 +126,11 @@ def fill_modes(rows, fills, tables) -> None:
 
 
 def clean(rows, modes) -> list[dict]:
+    return [survivor for fate, survivor in follow(rows, modes).values() if fate == "kept"]
+
+
+def follow(rows, modes) -> dict[int, tuple[str, dict | None]]:
+    """Each row's fate in cleaning, and the cleaned row that stands for it."""
     rows = sorted((dict(row) for row in rows), key=lambda row: row["row_id"])
     for row in rows:
         row["allergies"] = fold(respell_allergies(row["allergies"], 85))
@@ -138,15 +143,20 @@ def clean(rows, modes) -> list[dict]:
                     elif row[column] is None:
                         row[column] = noted[0]
     fill_modes(rows, FILLS, modes)
-    survivors = {}
+    survivors, fates = {}, {}
     for row in rows:
         digits = (row.pop("duration") or "").replace("Dakika", "").strip()
-        if (row["diagnoses"], row["sites"]) != (None, None) and re.fullmatch("[+-]?[0-9]{1,18}", digits):
+        if (row["diagnoses"], row["sites"]) == (None, None):
+            fates[row["row_id"]] = ("dropped", None)
+        elif not re.fullmatch("[+-]?[0-9]{1,18}", digits):
+            fates[row["row_id"]] = ("no_minutes", None)
+        else:
             row |= {column: word for column, word in GAP_WORDS.items() if row[column] is None}
             row["minutes"] = int(digits)
             del row["patient_id"]
-            survivors.setdefault(tuple(value for name, value in row.items() if name != "row_id"), row)
-    return list(survivors.values())
+            survivor = survivors.setdefault(tuple(value for name, value in row.items() if name != "row_id"), row)
+            fates[row["row_id"]] = ("kept" if survivor is row else "merged", survivor)
+    return fates
 
 
 class Components:
@@ -508,6 +518,36 @@ class Expected:
     def clean_records_job(self):
         return self.training.cleaned
 
+    def record_lineage(self):
+        def content(row):
+            return tuple(value for name, value in row.items() if name not in ("row_id", "side"))
+
+        rows = with_sides(self.records)
+        fates, in_train = follow(rows, self.training.modes), {
+            content(row): row["row_id"] for row in self.training.train
+        }
+        for row in rows:
+            fate, survivor = fates[row["row_id"]]
+            twin = in_train.get(content(survivor)) if survivor and row["side"] == "test" else None
+            found = {"fate": fate, "kept_row_id": survivor and survivor["row_id"], "train_row_id": twin}
+            yield pick(row, "row_id", "patient_id", "side") | found
+
+    def cap_outliers(self):
+        fences = {}
+        for column in ("age", "minutes"):
+            values = known(self.training.train, column)
+            low, high = np.quantile(values, [0.15, 0.85]) if values else (-math.inf, math.inf)
+            fences[column] = (low - 1.5 * (high - low), high + 1.5 * (high - low))
+        for row in self.training.cleaned:
+            yield pick(row, "row_id", "side") | {
+                f"{c}_capped": None if row[c] is None else float(np.clip(row[c], *fences[c])) for c in fences
+            }
+
+    def workbook_intake_job(self):
+        rows = [{"row_id": (row["file_id"], row["sheet_row"]), **pick(row, *SHEET)} for row in self.split_job()]
+        for row in clean(rows, self.training.modes):
+            yield dict(zip(("file_id", "sheet_row"), row["row_id"])) | self.training.features(row)
+
     def feature_job(self):
         return (self.training.features(row, "row_id", "side") for row in self.training.cleaned)
 

@@ -1,10 +1,15 @@
 """Checks that estimates stay within their stated error. Each takes the result and the brute-force definitions."""
 
 import math
+import re
 import statistics
 from collections import Counter
 
-from tests.support.brute_force import grouped, known, pieces
+import numpy as np
+import onnxruntime
+from tokenizers import Tokenizer
+
+from tests.support.brute_force import TEXTS, grouped, known, pieces
 from visitprep.schema import RECORDS
 
 
@@ -78,3 +83,19 @@ def predict_sessions(result, expected):
         mean = statistics.fmean(known(sides["train",], "target"))
         error = math.dist(known(scored, "target"), known(scored, "predicted"))
         assert error <= 0.95 * math.dist(known(scored, "target"), [mean] * len(scored))
+
+
+def embed_text_pretrained(result, expected):
+    """Each text that fits one window against the model run on it alone, within single-precision rounding."""
+    counts = Counter((column, row[column]) for row in expected.records for column in TEXTS)
+    assert len(result) == len(counts) and {(row["column_name"], row["text"]): row["n_rows"] for row in result} == counts
+    bodies = {row["file_name"]: row["file_body"] for row in expected.table("encoder_files")}
+    model = onnxruntime.InferenceSession(bodies["model.onnx"])
+    tokenizer = Tokenizer.from_buffer(bodies["tokenizer.json"])
+    for row in result:
+        ids = np.array([tokenizer.encode(" ".join(re.findall(r"\w+", (row["text"] or "").lower()))).ids])
+        inputs = {"input_ids": ids, "attention_mask": np.ones_like(ids), "token_type_ids": np.zeros_like(ids)}
+        assert len(row["embedding"]) == 768
+        if ids.size < 512:
+            states = model.run(None, {port.name: inputs[port.name] for port in model.get_inputs()})[0]
+            np.testing.assert_allclose(row["embedding"], states[0].mean(axis=0), atol=1e-4)

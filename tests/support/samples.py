@@ -11,6 +11,7 @@ from xml.sax.saxutils import escape
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.support.tiny_model import model_files
 from visitprep.schema import SHEET
 
 _SHEET_FIELDS = [(name, pa.int64() if kind == "bigint" else pa.string()) for name, kind in SHEET.items()]
@@ -30,6 +31,7 @@ SCHEMAS = {
     "csv_files": [("file_id", pa.int64()), ("file_name", pa.string()), ("file_body", pa.string())],
     "diagnosis_terms": [("term_id", pa.int64()), ("term", pa.string())],
     "word_vectors": [("word", pa.string()), ("embedding", _VECTOR)],
+    "encoder_files": [("file_name", pa.string()), ("file_body", pa.binary())],
     "embeddings": [("vec_id", pa.int64()), ("embedding", _VECTOR)],
     "orders": [("o_totalprice", pa.float64())],
     "lineitem": [(name, pa.float64()) for name in ("l_quantity", "l_extendedprice", "l_discount", "l_tax")],
@@ -94,6 +96,17 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
+def empty_tables() -> dict[str, list[dict]]:
+    """Every table without rows, apart from the model's files."""
+    return dict.fromkeys(SCHEMAS, []) | {"encoder_files": _encoder_files()}
+
+
+def _encoder_files() -> list[dict]:
+    chance = random.Random(8)
+    vectors = {token: [chance.random() for _ in range(768)] for token in ("[UNK]", "[CLS]", "[SEP]", *_WORDS)}
+    return [{"file_name": name, "file_body": body} for name, body in model_files(vectors).items()]
+
+
 def odd_tables() -> dict[str, list[dict]]:
     """Every table, with nulls, repeats, strange text, and a third of the records under one patient."""
     chance = random.Random(7)
@@ -125,6 +138,7 @@ def odd_tables() -> dict[str, list[dict]]:
         "word_vectors": [
             {"word": word, "embedding": numbers} for word, numbers in [*zip(_WORDS, vectors), ("", vector())]
         ],
+        "encoder_files": _encoder_files(),
         "embeddings": [
             {"vec_id": place, "embedding": numbers} for place, numbers in enumerate([None, *vectors, *vectors[:9]])
         ],

@@ -9,14 +9,19 @@ _FLOAT, _INT64 = 1, 7
 
 
 def write_model(folder: Path, vectors: dict[str, list[float]]) -> str:
-    """Write ``model.onnx`` and ``tokenizer.json``. The tokens must include [UNK], [CLS] and [SEP]."""
     folder.mkdir(parents=True)
+    for name, body in model_files(vectors).items():
+        (folder / name).write_bytes(body)
+    return str(folder)
+
+
+def model_files(vectors: dict[str, list[float]]) -> dict[str, bytes]:
+    """``model.onnx`` and ``tokenizer.json``. The tokens must include [UNK], [CLS] and [SEP]."""
     ids = {token: number for number, token in enumerate(vectors)}
     tokenizer = Tokenizer(models.WordLevel(ids, unk_token="[UNK]"))
     tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
     marks = [(mark, ids[mark]) for mark in ("[CLS]", "[SEP]")]
     tokenizer.post_processor = processors.TemplateProcessing(single="[CLS] $A [SEP]", special_tokens=marks)
-    tokenizer.save(str(folder / "tokenizer.json"))
 
     # The numbers are the field numbers of the ONNX protocol buffer messages.
     weights = np.array(list(vectors.values()), "<f4")
@@ -24,8 +29,8 @@ def write_model(folder: Path, vectors: dict[str, list[float]]) -> str:
     tensor = _message(*((1, size) for size in weights.shape), (2, _FLOAT), (8, "weights"), (9, weights.tobytes()))
     inputs = [(11, _port(name, _INT64)) for name in ("input_ids", "attention_mask")]
     graph = _message((1, lookup), (2, "tiny"), (5, tensor), *inputs, (12, _port("states", _FLOAT)))
-    (folder / "model.onnx").write_bytes(_message((1, 8), (7, graph), (8, _message((2, 13)))))
-    return str(folder)
+    model = _message((1, 8), (7, graph), (8, _message((2, 13))))
+    return {"model.onnx": model, "tokenizer.json": tokenizer.to_str().encode()}
 
 
 def _port(name: str, element_type: int) -> bytes:

@@ -14,7 +14,7 @@ from visitprep.operators.embedding import TextEmbedder
 from visitprep.operators.encoders import BatchEncoder, WordVectorEncoder
 from visitprep.operators.fitted import Parts, StateError
 from visitprep.operators.impute import ModeFill, ModeImputer, ModeImputerModel
-from visitprep.operators.indicators import AbsentBaselineWarning, IndicatorEncoder, TooManyIndicators
+from visitprep.operators.indicators import AbsentBaselineWarning, IndicatorEncoder
 from visitprep.operators.pca import PrincipalComponents
 from visitprep.operators.reshape import split_features_target
 from visitprep.operators.scaling import Standardizer, StandardizerModel
@@ -62,8 +62,7 @@ def test_a_vocabulary_too_large_for_columns_gives_the_same_flags_by_joining(spar
     narrow.conf.set(MAX_COLUMNS.setting, "2")
     model, later, flags = fit_and_flag(narrow)
     assert flags == fit_and_flag(spark)[2]
-    with pytest.raises(TooManyIndicators, match="use the sparse form"):
-        model.transform(later)
+    assert tuples(model.narrow(model.transform(later))) == flags[1]
 
 
 def test_classes_are_numbered_in_text_order(any_spark):

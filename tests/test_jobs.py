@@ -10,7 +10,7 @@ from tests.support.compare import assert_same_rows, rows_of, run_sql
 from tests.support.definitions import assert_meets_definition, expected_for
 from tests.support.frames import tuples
 from visitprep import cli
-from visitprep.jobs import features, full_run, loading, prediction, reports
+from visitprep.jobs import features, full_run, intake, loading, prediction, reports
 from visitprep.jobs.model_matrix import build_model_matrix
 from visitprep.jobs.state import load_state
 from visitprep.operators.fitted import StateError
@@ -23,6 +23,7 @@ from visitprep.queries.shared import records_with_sides, word_encoder
 from visitprep.schema import HEADERS, SHEET, SchemaError
 from visitprep.sources.tables import read_records, table_path
 from visitprep.sources.versions import current, find_current
+from visitprep.sources.wide_csv import WideCsv
 
 
 def header_of(folder: str) -> list[str]:
@@ -104,17 +105,19 @@ def test_a_run_that_dies_while_writing_resumes_at_the_second_stage(spark, odd_di
     def run(**options):
         return full_run.run_all(spark, table_path(odd_dir, "workbook_files"), str(tmp_path), encoder, **options)
 
-    def write_only_train(rows, path, write_csv=features.write_csv):
+    def write_only_train(layout, rows, path, write=WideCsv.write):
         if path.endswith(TEST):
             raise OSError("disk full")
-        write_csv(rows, path)
+        write(layout, rows, path)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(features, "write_csv", write_only_train)
+        patch.setattr(WideCsv, "write", write_only_train)
         run()
     assert find_current(spark, f"{tmp_path}/processed") is find_current(spark, f"{tmp_path}/state") is None
     assert run() == ["processed"]
     assert run() == []
+    Path(current(spark, f"{tmp_path}/state") / "scales/metadata").unlink()
+    assert run() == ["processed"]
     assert_same_rows(
         features.read_features(spark, f"{tmp_path}/processed"), list(expected_for(odd_dir).full_run_restart())
     )
@@ -138,9 +141,53 @@ def test_the_audit_of_a_folder_names_each_file(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     for name in ("a.xlsx", "b.xlsx"):
         (tmp_path / "inbox" / name).write_bytes(samples.workbook([list(SHEET), [1]]))
-    version = loading.audit_workbooks(spark, f"{tmp_path}/inbox", f"{tmp_path}/output")
+    (tmp_path / "inbox/c 100%+ş.xlsx").write_bytes(samples.workbook([list(HEADERS["turkish"]), [1]]))
+    (tmp_path / "inbox/d #%20.xlsx").touch()
+    version = loading.audit_workbooks(spark, f"{tmp_path}/inbox", f"{tmp_path}/output", headers="either")
     audit = sorted(spark.read.parquet(version / "audit").collect())
-    assert [(Path(row.file_name).name, row.copy_of) for row in audit] == [("a.xlsx", None), ("b.xlsx", 1)]
+    assert [(Path(row.file_name).name, row.status, row.copy_of) for row in audit] == [
+        ("a.xlsx", "ok", None),
+        ("b.xlsx", "ok", 1),
+        ("c 100%+ş.xlsx", "ok", None),
+        ("d #%20.xlsx", "unreadable", None),
+    ]
+
+
+def test_any_bigint_can_be_a_file_id(spark, tmp_path):
+    files = [
+        {"file_id": file_id, "file_name": "a", "file_body": samples.workbook([list(SHEET), [n], [n + 1]])}
+        for n, file_id in ((1, -(2**63)), (3, 2**63 - 1))
+    ]
+    loading.load_workbooks(
+        spark, samples.write_table(tmp_path / "in.parquet", "workbook_files", files), f"{tmp_path}/raw"
+    )
+    for numbered in (False, True):
+        records = loading.open_records(spark, f"{tmp_path}/raw", numbered).orderBy("row_id")
+        assert [row.patient_id for row in records.collect()] == [1, 2, 3, 4]
+
+
+def test_intake_resumes_reads_both_header_languages_and_feeds_other_jobs(spark, odd_dir, built, tmp_path):
+    def deliver(name: str, header, rows) -> list[dict]:
+        (tmp_path / "inbox" / name).write_bytes(
+            samples.workbook([list(header), *([row[c] for c in SHEET] for row in rows)])
+        )
+        return rows_of(intake.take_in_workbooks(spark, f"{tmp_path}/inbox", f"{built}/state", f"{tmp_path}/out"))
+
+    first = samples.record(0, patient_id=1, sites="bel", duration="5 Dakika")
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/0.xlsx").touch()
+    assert len(deliver("a.xlsx", SHEET, [first, first | {"patient_id": None}, first | {"duration": "?"}])) == 1
+    found = deliver("b.xlsx", HEADERS["turkish"], [first | {"sex": "Kadın"}, first | {"age": 9}])
+    assert sorted((row["file_id"], row["sheet_row"], "sex_Kadın" in row["flags"]) for row in found) == [
+        (2, 2, True),
+        (3, 3, True),
+    ]
+    version = current(spark, f"{tmp_path}/out/features")
+    assert header_of(version / "batch")[2:] == header_of(current(spark, f"{built}/output") / TRAIN)[1:]
+    assert tuples(spark.read.parquet(version / "audit").select("file_id", "n_rows")) == [(1, 0), (2, 3), (3, 2)]
+    assert tuples(spark.read.parquet(version / "rejects").select("problem")) == [("no_patient_id",), ("unreadable",)]
+    assert spark.read.parquet(version / "quarantine").count() == 1
+    assert features.clean_records(spark, f"{tmp_path}/out/raw", f"{tmp_path}/cleaned").count() == 3
 
 
 def test_merging_in_any_batches_and_twice_gives_the_same_table(spark, odd_dir, source, tmp_path):

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from tests.support.frames import plan_of
+from visitprep.operators.embedding import TextEmbedder
+from visitprep.plans.conventions import FREE_TEXT_COLUMNS
 from visitprep.queries.catalog import named_queries
+from visitprep.queries.shared import records_and_encoder
 
 QUERIES = named_queries()
 
@@ -23,11 +26,17 @@ def test_row_by_row_work_stays_in_the_jvm_without_shuffle_or_join(plan, name):
     assert not re.search("Exchange|Join|Python", plan(name))
 
 
-@pytest.mark.parametrize("name", ["normalize_text", "fuzzy_canonicalize", "embed_text", "embed_text_columns"])
+@pytest.mark.parametrize("name", ["normalize_text", "fuzzy_canonicalize", "embed_text"])
 def test_python_is_entered_once_through_arrow_and_without_a_shuffle(plan, name):
     assert re.findall(r"\w*EvalPython|Exchange", plan(name)) == ["ArrowEvalPython"]
 
 
+def test_all_three_texts_are_scored_in_one_visit_to_python(spark, small_dir):
+    records, encoder = records_and_encoder(spark, small_dir)
+    scores = TextEmbedder(encoder, FREE_TEXT_COLUMNS, "row_id").fit(records).transform(records)
+    assert re.findall(r"\w*EvalPython|Exchange", plan_of(scores)) == ["ArrowEvalPython"]
+
+
 @pytest.mark.parametrize(
     "name", ["profile_table", "missing_summary", "nullity_correlation", "missingness_welch", "label_prevalence"]
 )

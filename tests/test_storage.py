@@ -97,3 +97,22 @@ def test_overlapping_jobs_inherit_the_callers_properties_and_report_failure(spar
     assert together(spark, lambda: 1, lambda: spark.sparkContext.getLocalProperty("purpose")) == [1, "nightly"]
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1, lambda: 1 / 0)
+
+
+@pytest.mark.parametrize("files_written", [0, 1, 2])
+def test_two_folders_change_together_wherever_publishing_stops(spark, tmp_path, monkeypatch, files_written):
+    def publish_pair() -> None:
+        with versions.publish_both(spark, f"{tmp_path}/features", f"{tmp_path}/state"):
+            pass
+
+    def write_some(*arguments, write=files.write_json, turns=iter(range(files_written))):
+        if next(turns, None) is None:
+            raise OSError("power cut")
+        write(*arguments)
+
+    publish_pair()
+    monkeypatch.setattr(files, "write_json", write_some)
+    with pytest.raises(OSError, match="power cut"):
+        publish_pair()
+    names = {versions.current(spark, f"{tmp_path}/{folder}").name for folder in ("features", "state")}
+    assert names == {"version-00000002" if files_written == 2 else "version-00000001"}

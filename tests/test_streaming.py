@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from visitprep.schema import SHEET
 from visitprep.sources.growing import GrowingTable
 from visitprep.sources.tables import read_records
 from visitprep.streaming import features, ingest, lookups, monitors
-from visitprep.streaming.arrivals import STATE_STORE, stream_feed, stream_workbooks
+from visitprep.streaming.arrivals import STATE_STORE, stream_feed
 
 
 @pytest.fixture(scope="module")
@@ -105,19 +106,30 @@ def test_workbooks_dropped_into_a_folder_are_loaded_once(spark, tmp_path):
         (tmp_path / "inbox" / name).write_bytes(body)
         return tmp_path / "inbox" / name
 
-    def start(interval=None):
-        return ingest.ingest_workbooks(stream_workbooks(spark, f"{tmp_path}/inbox"), f"{tmp_path}/job", interval)
+    def follow(interval=None) -> None:
+        ingest.follow_workbooks(spark, f"{tmp_path}/inbox", f"{tmp_path}/job", interval=interval)
 
     (tmp_path / "inbox").mkdir()
     deliver("a.xlsx", samples.workbook([list(SHEET), [1], [2]]))
     # A file that is no workbook, made up for the test.
     deliver("b.xlsx", b"broken")
-    start().awaitTermination()
+    deliver("empty.xlsx", b"")
+    follow()
     backdate(deliver("c.xlsx", samples.workbook([list(SHEET), [2], [3]])))
-    running = start("100 milliseconds")
-    running.processAllAvailable()
-    running.stop()
+    deliver("a.xlsx", samples.workbook([list(SHEET), [4]]))
+    with ThreadPoolExecutor(1) as pool:
+        running, deadline = pool.submit(follow, "100 milliseconds"), time.time() + 120
+        while not running.done() and time.time() < deadline and not (tmp_path / "job/checkpoint/commits/1").exists():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+        running.result()
+    follow()
 
     loaded = ingest.read_ingested(spark, f"{tmp_path}/job")
-    assert tuples(loaded.records.select("patient_id", "sheet_row")) == [(1, 2), (2, 2), (2, 3), (3, 3)]
-    assert [(Path(row.file_name).name, row.problem) for row in loaded.rejects.collect()] == [("b.xlsx", "unreadable")]
+    assert tuples(loaded.records.select("file_id", "patient_id")) == [(1, 1), (1, 2), (4, 4), (5, 2), (5, 3)]
+    assert sorted((Path(row.file_name).name, row.problem) for row in loaded.rejects.collect()) == [
+        ("b.xlsx", "unreadable"),
+        ("empty.xlsx", "unreadable"),
+    ]

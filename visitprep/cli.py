@@ -7,21 +7,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from visitprep.jobs import embedding, features, full_run, loading, model_matrix, prediction, reports, splitting
+from visitprep.jobs import embedding, features, full_run, intake, loading, model_matrix, prediction, reports, splitting
 from visitprep.queries.catalog import named_queries
 from visitprep.runtime.session import build_session
 from visitprep.schema import HEADERS
 from visitprep.sources import versions
 from visitprep.streaming import ingest, lookups, monitors
-from visitprep.streaming.arrivals import stream_feed, stream_workbooks
+from visitprep.streaming.arrivals import stream_feed
 from visitprep.streaming.features import apply_features
 
 
-def follow_workbooks(spark: SparkSession, source: str, output: str, interval: str | None = None) -> None:
-    """Load workbooks as they are delivered, each exactly once."""
-    ingest.ingest_workbooks(stream_workbooks(spark, source), output, interval).awaitTermination()
-
-
 def follow_features(spark: SparkSession, feed: str, state: str, output: str, interval: str | None = None) -> None:
     """Turn each arriving message into features with the saved state."""
     apply_features(stream_feed(spark, feed), state, output, interval).awaitTermination()
@@ -82,7 +77,8 @@ COMMANDS: dict[str, Callable] = {
     "run": full_run.run_all,
     "embed": embedding.embed_texts,
     "predict": prediction.predict_sessions,
-    "follow-workbooks": follow_workbooks,
+    "intake": intake.take_in_workbooks,
+    "follow-workbooks": ingest.follow_workbooks,
     "follow-features": follow_features,
     "follow-profiles": follow_profiles,
     "follow-distinct": follow_distinct,
@@ -99,7 +95,7 @@ ARGUMENTS = {
     "table": {"help": "folder of the stored table"},
     "output": {"help": "output folder"},
     "state": {"help": "folder of what training learned"},
-    "encoder": {"help": "Parquet table of word and embedding, or a folder with model.onnx and tokenizer.json"},
+    "encoder": {"help": "Parquet table of word and embedding, or model.onnx and tokenizer.json in a folder or table"},
     "data_dir": {"help": "folder of <table>.parquet"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
     "test_share": {"type": float, "help": "share of the patients in test (default: %(default)s)"},

@@ -1,13 +1,15 @@
 """Full-length vectors of the free texts, for uses that need more than the few scores in the features."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitprep.jobs.loading import open_records
 from visitprep.operators.encoders import EMBEDDING, TextEncoder, WordVectorEncoder
+from visitprep.operators.reshape import stack_cells
 from visitprep.operators.transformer import MODEL_FILE, TransformerEncoder
 from visitprep.plans.conventions import FREE_TEXT_COLUMNS
 from visitprep.runtime import files
+from visitprep.runtime.scratch import checkpoint
 from visitprep.schema import ROW
 from visitprep.sources.versions import Version, publish
 
@@ -17,13 +19,20 @@ def open_encoder(spark: SparkSession, path: str, dimensions: int | None = None)
 
     :param dimensions: by default 768 for a model, and the most common length in a table.
     """
-    if files.count_children(spark, path, MODEL_FILE):
+    if files.count_children(spark, path, MODEL_FILE) or "file_body" in spark.read.parquet(path).columns:
         return TransformerEncoder(path, dimensions or TransformerEncoder.dimensions)
     table = spark.read.parquet(path)
     usual_length = F.mode(F.array_size("embedding"), deterministic=True)
     return WordVectorEncoder.from_table(table, dimensions or table.select(usual_length).first()[0])
 
 
+def embed_distinct_texts(records: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Per free-text column and distinct ``text``, null included: its ``n_rows`` and its ``embedding``."""
+    cells = stack_cells(records, FREE_TEXT_COLUMNS, "text").groupBy("column_name", "text")
+    texts = checkpoint(cells.agg(F.count("*").alias("n_rows"))).withColumn("embedding", F.col("text"))
+    return encoder.embed(texts, {"embedding": F.col(EMBEDDING).cast("array<float>")}, "text")
+
+
 def embed_texts(spark: SparkSession, source: str, output: str, encoder: TextEncoder) -> Version:
     """Embed each record's diagnoses, treatment and sites, and write them as the Parquet table ``vectors``."""
     rows = open_records(spark, source).select(ROW, *FREE_TEXT_COLUMNS)

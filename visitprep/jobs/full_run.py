@@ -6,8 +6,11 @@ from pyspark.sql import SparkSession
 
 from visitprep.jobs.features import publish_features
 from visitprep.jobs.splitting import open_with_sides, split_inputs, split_workbooks
+from visitprep.jobs.state import latest_state
 from visitprep.operators.encoders import TextEncoder
+from visitprep.operators.fitted import StateError
 from visitprep.plans.conventions import SEED, TEST_SHARE
+from visitprep.plans.features import FeatureModel
 from visitprep.sources.versions import Version, find_current
 
 log = logging.getLogger(__name__)
@@ -42,13 +45,24 @@ def run_all(
         return built
 
     inputs = {**inputs, "split": interim.name, "encoder": encoder.fingerprint(spark)}
-    if _finished(spark, f"{output}/{PROCESSED}", inputs) is None:
+    processed = _finished(spark, f"{output}/{PROCESSED}", inputs)
+    if processed is None or not _has_its_state(spark, processed, f"{output}/{STATE}"):
         records = open_with_sides(spark, interim.folder)
         publish_features(records, f"{output}/{PROCESSED}", f"{output}/{STATE}", encoder, inputs=inputs)
         built.append(PROCESSED)
     return built
 
 
+def _has_its_state(spark: SparkSession, features: Version, state: str) -> bool:
+    """Whether the state that some features were made with is whole, and still the current one."""
+    try:
+        FeatureModel.load_with(spark, features.notes["state"])
+        return latest_state(spark, state) == features.notes["state"]
+    except StateError as problem:
+        log.warning("%s", problem)
+        return False
+
+
 def _finished(spark: SparkSession, folder: str, inputs: dict) -> Version | None:
     version = find_current(spark, folder)
     if version is None or version.notes.get("inputs") != inputs:

@@ -46,12 +46,14 @@ def distinct_values(rows: DataFrame, categories: Sequence[str], label_lists: Seq
     return cells.select("column_name", F.explode(values).alias("value")).distinct()
 
 
-def split_features_target(rows: DataFrame, target: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The feature table and the target table, both with ``keys`` since Spark keeps no row order.
+def feature_columns(rows: DataFrame, target: str, keys: Sequence[str] = ()) -> list[str]:
+    """The keys and the features. A column whose name contains the target's is taken to derive from it."""
+    return [name for name in rows.columns if name in keys or target not in name]
 
-    A column whose name contains the target's is taken to derive from it and is no feature.
-    """
-    features = [name for name in rows.columns if name in keys or target not in name]
+
+def split_features_target(rows: DataFrame, target: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The table of :func:`feature_columns` and the target table, both with ``keys`` since Spark keeps no row order."""
+    features = feature_columns(rows, target, keys)
     places = {name: f"_{place}" for place, name in enumerate(rows.columns)}
     # Selecting by place allows generated names that differ only in case.
     numbered = rows.toDF(*places.values())

@@ -6,15 +6,16 @@ Needs ``onnxruntime`` and ``tokenizers`` on the executors.
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
-from pathlib import Path
 
 import numpy as np
-from pyspark import SparkFiles
+from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from visitprep.operators.encoders import BatchEncoder, Encode
 from visitprep.operators.fitted import Parts
 from visitprep.runtime import files
+from visitprep.sources.deliveries import is_table
 
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
@@ -26,7 +27,8 @@ class TransformerEncoder(BatchEncoder):
 
     A text longer than ``max_tokens`` is read in consecutive windows, so none of it is cut off.
 
-    :param folder: holds ``model.onnx`` and ``tokenizer.json``; on a cluster it must be on shared storage.
+    :param folder: holds ``model.onnx`` and ``tokenizer.json``, or is a ``*.parquet`` table with their ``file_name`` and
+        ``file_body``. The two files are broadcast; the ONNX format limits a model file to 2 GB.
     """
 
     folder: str
@@ -35,8 +37,15 @@ class TransformerEncoder(BatchEncoder):
     windows_per_call: int = 32
 
     def loader(self, spark: SparkSession) -> Callable[[], Encode]:
-        spark.sparkContext.addFile(self.folder, recursive=True)
-        return partial(_Runner, Path(self.folder).name, self.dimensions, self.max_tokens, self.windows_per_call)
+        if is_table(self.folder):
+            stored = spark.read.parquet(self.folder).select("file_name", "file_body")
+        else:
+            stored = spark.read.format("binaryFile").load(self.folder).select("_metadata.file_name", "content")
+        bodies = dict(stored.where(F.col("file_name").isin(MODEL_FILE, TOKENIZER_FILE)).take(2))
+        if len(bodies) < 2:
+            raise FileNotFoundError(f"{self.folder} must hold {MODEL_FILE} and {TOKENIZER_FILE}")
+        shared = spark.sparkContext.broadcast(bodies)
+        return partial(_Runner, shared, self.dimensions, self.max_tokens, self.windows_per_call)
 
     def fingerprint(self, spark: SparkSession) -> str:
         return super().fingerprint(spark) + files.fingerprint(spark, self.folder)
@@ -52,15 +61,14 @@ class TransformerEncoder(BatchEncoder):
 class _Runner:
     """The model as one task runs it, on the single core that Spark gives a task."""
 
-    def __init__(self, folder_name: str, dimensions: int, max_tokens: int, windows_per_call: int):
+    def __init__(self, bodies: Broadcast, dimensions: int, max_tokens: int, windows_per_call: int):
         import onnxruntime
         import tokenizers
 
-        folder = Path(SparkFiles.get(folder_name))
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self.model = onnxruntime.InferenceSession(folder / MODEL_FILE, options)
-        self.tokenizer = tokenizers.Tokenizer.from_file(str(folder / TOKENIZER_FILE))
+        self.model = onnxruntime.InferenceSession(bytes(bodies.value[MODEL_FILE]), options)
+        self.tokenizer = tokenizers.Tokenizer.from_str(bodies.value[TOKENIZER_FILE].decode())
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.window = max_tokens - self.tokenizer.num_special_tokens_to_add(is_pair=False)

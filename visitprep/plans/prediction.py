@@ -3,13 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitprep.functions.sql import literal
 from visitprep.operators.fitted import Fitted, Learner, Parts
 from visitprep.operators.indicators import FLAGS
 from visitprep.plans.conventions import SESSION_LEVELS
@@ -36,10 +38,8 @@ class SessionModel(Fitted):
     def _transform(self, features: DataFrame) -> DataFrame:
         terms = [f"{self.intercept!r}D"]
         terms += [f"{weight!r}D * coalesce({number}, 0)" for number, weight in self.numbers.items()]
-        if self.flags:
-            weights = ", ".join(f"{literal(name)}, {weight!r}D" for name, weight in self.flags.items())
-            terms.append(f"aggregate({FLAGS}, 0D, (total, name) -> total + map({weights})[name])")
-        return features.withColumn("predicted", F.expr(f"greatest(0, least({HIGHEST_CODE}, {' + '.join(terms)}))"))
+        total = F.expr(" + ".join(terms)) + _weighted_flags(self.flags)
+        return features.withColumn("predicted", F.greatest(F.lit(0), F.least(F.lit(HIGHEST_CODE), total)))
 
     def errors(self, predictions: DataFrame) -> DataFrame:
         """One row with the root mean squared error, beside that of always predicting the mean train target."""
@@ -63,6 +63,18 @@ class SessionModel(Fitted):
         return cls(**parts.parameters, **weights)
 
 
+def _weighted_flags(weights: Mapping[str, float]) -> Column:
+    """The sum of the weights of a row's indicators, at a cost per row that does not grow with their number."""
+    names, amounts = pa.array(list(weights), pa.string()), np.array([*weights.values(), 0.0])
+
+    def weigh_flags(flags: pa.Array) -> pa.Array:
+        places = pc.index_in(flags.flatten(), names).fill_null(len(names)).to_numpy()
+        rows = np.repeat(np.arange(len(flags)), flags.value_lengths().to_numpy())
+        return pa.array(np.bincount(rows, amounts[places], len(flags)), pa.float64())
+
+    return F.arrow_udf(weigh_flags, "double")(FLAGS)
+
+
 @dataclass(eq=False)
 class SessionRegression(Learner):
     """Ridge regression on the compact features of the rows that have a target. A missing age counts as average."""

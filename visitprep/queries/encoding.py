@@ -1,21 +1,26 @@
 """Single encoders, each fitted on the train side of the raw records, saved, and applied to both sides.
 
-Indicators and scores are returned as arrays. The same models give one column each through ``transform``.
+Indicators and scores are returned as arrays. The tables that their jobs write have a column for each.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitprep.functions.sql import literal
+from visitprep.jobs.embedding import embed_distinct_texts
+from visitprep.jobs.encoding import publish_indicators, publish_scores
 from visitprep.jobs.state import fit_on_train, save_state
+from visitprep.operators.capping import OutlierCapper
 from visitprep.operators.classes import ClassEncoder
 from visitprep.operators.embedding import TextEmbedder
 from visitprep.operators.encoders import EMBEDDING, WORD_COUNTS
 from visitprep.operators.indicators import FLAGS, IndicatorEncoder, IndicatorModel
 from visitprep.operators.pca import PrincipalComponents
-from visitprep.operators.reshape import split_features_target
+from visitprep.operators.reshape import feature_columns
 from visitprep.operators.scaling import Standardizer
 from visitprep.operators.split import SIDE, TRAIN, on_side
+from visitprep.operators.transformer import TransformerEncoder
+from visitprep.plans.cleaning import Repairs
 from visitprep.plans.conventions import (
     BASELINES,
     FREE_TEXT_COLUMNS,
@@ -26,6 +31,7 @@ from visitprep.plans.conventions import (
     SESSION_LEVELS,
     minutes,
 )
+from visitprep.plans.exploration import WIDE_TAIL
 from visitprep.plans.features import SCALED, TARGET, ordinal_target
 from visitprep.queries.shared import (
     DIMENSIONS,
@@ -38,9 +44,9 @@ from visitprep.queries.shared import (
     records_with_sides,
     word_encoder,
 )
-from visitprep.runtime.scratch import scratch_folder
+from visitprep.runtime.scratch import scratch_folder, stage
 from visitprep.schema import PATIENT, ROW
-from visitprep.sources.tables import read_records, read_table
+from visitprep.sources.tables import read_records, read_table, table_path
 
 _FLAGS_FROM_CANDIDATES = """
 known AS (SELECT DISTINCT name FROM candidates WHERE side = 'train'),
@@ -57,7 +63,7 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sex, blood type, nationality and department as indicators, without one baseline each."""
     gaps = {column: GAP_WORDS[column] for column in BASELINES if column in GAP_WORDS}
     records = records_with_sides(spark, data_dir).fillna(gaps)
-    model = fit_on_train(IndicatorEncoder(ROW, BASELINES), records, scratch_folder(spark, "state"))
+    model = publish_indicators(IndicatorEncoder(ROW, BASELINES), records, scratch_folder(spark, "one-hot"))
     return _flags_and_width(model, records)
 
 
@@ -75,8 +81,8 @@ WITH sided AS {WITH_SIDES}, candidates AS (
 def multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allergy and condition lists as one indicator per label."""
     records = records_with_sides(spark, data_dir)
-    model = fit_on_train(IndicatorEncoder(ROW, label_lists=MULTI_HOT_COLUMNS), records, scratch_folder(spark, "state"))
-    return _flags_and_width(model, records)
+    encoder = IndicatorEncoder(ROW, label_lists=MULTI_HOT_COLUMNS)
+    return _flags_and_width(publish_indicators(encoder, records, scratch_folder(spark, "multi-hot")), records)
 
 
 _LABELS = for_each(f"SELECT row_id, side, '{{c}}_' || unnest({labels('{c}')}) AS name FROM sided", MULTI_HOT_COLUMNS)
@@ -128,13 +134,14 @@ SELECT row_id, side, sessions, target FROM named LEFT JOIN (
 
 
 def feature_target_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a model of the course length may see of each record: nothing that is named after the target."""
-    records = read_records(spark, data_dir).drop(PATIENT)
-    features, _ = split_features_target(records, "sessions", [ROW])
-    return features
+    """Each record's side, what a model may see of it (nothing named after the course length), and that ``target``."""
+    records = records_with_sides(spark, data_dir)
+    features = feature_columns(records.drop(ROW, SIDE, PATIENT), "sessions")
+    return records.select(ROW, SIDE, *features, F.col("sessions").alias(TARGET))
 
 
-FEATURE_TARGET_SPLIT_SQL = "SELECT * EXCLUDE (patient_id, sessions) FROM treatment_records"
+FEATURE_TARGET_SPLIT_SQL = f"""
+SELECT row_id, side, * EXCLUDE (row_id, side, patient_id, sessions), sessions AS target FROM {WITH_SIDES}"""
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,6 +158,14 @@ SELECT row_id, side, {_SCALED.format("age")}, {_SCALED.format("minutes")}
 FROM (SELECT *, {MINUTES} AS minutes FROM {WITH_SIDES})"""
 
 
+def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age and minutes of the cleaned records, pulled back to the wide fences of the cleaned train side."""
+    records = records_with_sides(spark, data_dir)
+    cleaned = stage(Repairs.learn(records).clean(records).select(ROW, SIDE, *MEASURES))
+    model = fit_on_train(OutlierCapper(MEASURES, WIDE_TAIL), cleaned, scratch_folder(spark, "state"))
+    return model.transform(cleaned).drop(*MEASURES)
+
+
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per record, the mean over the known words of its diagnoses, with the words counted."""
     records = read_records(spark, data_dir).select(ROW, "diagnoses")
@@ -172,6 +187,12 @@ SELECT row_id, n_words, n_known, pooled AS embedding FROM treatment_records JOIN
 ) ON text = coalesce(diagnoses, '')"""
 
 
+def embed_text_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct diagnosis, treatment and site text with its 768 numbers from the model in ``encoder_files``."""
+    encoder = TransformerEncoder(table_path(data_dir, "encoder_files"))
+    return embed_distinct_texts(read_records(spark, data_dir), encoder)
+
+
 def pca_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete vectors of the table ``embeddings`` as their 15 leading principal components."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
@@ -183,8 +204,7 @@ def pca_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnoses, treatment and sites as 15 scores each: embedded, then reduced with components from train."""
     records, learner = _records_and_embedder(spark, data_dir)
-    model = fit_on_train(learner, records, scratch_folder(spark, "state"))
-    return model.scores(records.select(ROW, SIDE, *FREE_TEXT_COLUMNS))
+    return publish_scores(learner, records, scratch_folder(spark, "scores"))
 
 
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered workbook: can it be read, is its header complete, and was it sent before?"""
     audit = audit_workbooks(read_table(spark, data_dir, "workbook_files"), SHEET, PATIENT)
-    return audit.withColumnRenamed("n_without_key", "n_without_patient")
+    return audit.drop("file_name").withColumnRenamed("n_without_key", "n_without_patient")
 
 
 def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:

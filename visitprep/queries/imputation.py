@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visitprep.jobs.state import fit_on_train
 from visitprep.operators.impute import ModeImputer, group_modes
 from visitprep.operators.split import SIDE, TRAIN, on_side
-from visitprep.plans import cleaning
+from visitprep.plans import cleaning, review
 from visitprep.plans.conventions import GAP_WORDS, MODE_FILLS, PERSONAL_COLUMNS
 from visitprep.queries.shared import MINUTES, WITH_SIDES, for_each, mode_cascade, records_with_sides
 from visitprep.runtime.scratch import scratch_folder
@@ -108,3 +108,13 @@ FROM (
     {for_each(_FATES % ("count(raw.{c}) OVER (PARTITION BY raw.patient_id) > 0", "patient"), PERSONAL_COLUMNS)}
     UNION ALL {for_each(_FATES % ("filled.{c} IS NOT NULL", "mode"), ("department", "diagnoses", "sites"))}
 ) GROUP BY ALL"""
+
+
+def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the mode fills would restore a known test cell, beside always guessing the most common value."""
+    return review.score_mode_fills(records_with_sides(spark, data_dir))
+
+
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record's fate in cleaning, the row that stands for it, and for test rows an equal one in train."""
+    return review.trace_records(records_with_sides(spark, data_dir))

@@ -8,13 +8,13 @@ from visitprep.runtime.scratch import scratch_folder
 from visitprep.schema import ANONYMOUS_COLUMNS
 from visitprep.sources.tables import read_records, table_path
 from visitprep.streaming import features, ingest, lookups, monitors
-from visitprep.streaming.arrivals import stream_feed, stream_workbooks
+from visitprep.streaming.arrivals import stream_feed
 
 
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load workbooks as they are delivered, each exactly once."""
     folder = scratch_folder(spark, "ingest")
-    ingest.ingest_workbooks(stream_workbooks(spark, table_path(data_dir, "workbook_files")), folder).awaitTermination()
+    ingest.follow_workbooks(spark, table_path(data_dir, "workbook_files"), folder)
     return ingest.read_ingested(spark, folder).records
 
 

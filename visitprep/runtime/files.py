@@ -45,6 +45,15 @@ def _children(spark: SparkSession, folder: str, pattern: str) -> Sequence:
     return system.globStatus(location) or []
 
 
+def rename_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Change the ending of the files that a job has just written to a folder."""
+    system, _ = locate(spark, folder)
+    for status in _children(spark, folder, f"*{old}"):
+        _, target = locate(spark, f"{folder}/{status.getPath().getName().removesuffix(old)}{new}")
+        if not system.rename(status.getPath(), target):
+            raise OSError(f"could not create {target}")
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     system, location = locate(spark, folder)
     return system.getContentSummary(location).getLength()

@@ -19,13 +19,14 @@ class Limit:
 # Largest table, in measured uncompressed bytes, that is copied to every executor.
 BROADCAST_BYTES = Limit("spark.visitprep.broadcastBytes", 64 * 1024 * 1024)
 
-# Most rows of an already aggregated table that one task may be asked to sort or to link.
+# Most rows and bytes of an already aggregated table that one task may be asked to sort or to link.
 SINGLE_TASK_ROWS = Limit("spark.visitprep.singleTaskRows", 250_000)
+SINGLE_TASK_BYTES = Limit("spark.visitprep.singleTaskBytes", 64 * 1024 * 1024)
 
 # Most texts with which the average text may share a bucket before spellings are clustered in several passes.
 CROWDED_BUCKET = Limit("spark.visitprep.crowdedBucket", 200)
 
-# Most indicators that become columns, or constants in a plan. The sparse form goes beyond it by joining.
+# Most indicator values that become constants in a plan. More are looked up by a join.
 MAX_COLUMNS = Limit("spark.visitprep.maxColumns", 10_000)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from visitprep.functions.sql import quoted
 from visitprep.runtime import files
-from visitprep.runtime.limits import BROADCAST_BYTES, SINGLE_TASK_ROWS
+from visitprep.runtime.limits import BROADCAST_BYTES, SINGLE_TASK_BYTES, SINGLE_TASK_ROWS
 from visitprep.runtime.session import is_local
 
 _CELL_BYTES = 12
@@ -75,7 +75,8 @@ class Measured:
 
     @property
     def fits_one_task(self) -> bool:
-        return self.n_rows <= SINGLE_TASK_ROWS.of(self.frame.sparkSession)
+        spark = self.frame.sparkSession
+        return self.n_rows <= SINGLE_TASK_ROWS.of(spark) and self.n_bytes <= SINGLE_TASK_BYTES.of(spark)
 
     def viewed_as(self, view: DataFrame) -> "Measured":
         """The same bounds for a selection or renaming of this table."""

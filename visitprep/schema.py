@@ -1,11 +1,14 @@
 """Column layouts of the treatment records and of the tables that accompany them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 Layout = Mapping[str, str]
 
+# For each column, its name in a delivered file, or a tuple of the names that it may have.
+Headers = Sequence[str | tuple[str, ...]]
+
 ROW = "row_id"
 PATIENT = "patient_id"
 
@@ -35,6 +38,7 @@ HEADERS = {
         "TedaviAdi", "TedaviSuresi", "UygulamaYerleri", "UygulamaSuresi",
     ),
 }
+HEADERS["either"] = tuple(zip(*HEADERS.values()))
 
 # row_id is unique and decides what comes first; stored order means nothing.
 RECORDS: Layout = {"row_id": "bigint", **SHEET}

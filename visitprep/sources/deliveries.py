@@ -4,10 +4,11 @@ Files are parsed in parallel into lines of text cells. Typing, missing-value mar
 file and line are then plain column expressions.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,11 @@ from visitprep.functions.numbers import parse_whole_number
 from visitprep.functions.sql import all_quoted, literal, quoted
 from visitprep.operators.joins import lookup_join
 from visitprep.operators.ranking import with_place
+from visitprep.runtime.files import exists
+from visitprep.runtime.local import small_table
 from visitprep.runtime.parallel import use_all_cores
 from visitprep.runtime.scratch import measure, stage
-from visitprep.schema import Layout, ddl
+from visitprep.schema import Headers, Layout, ddl
 
 # Texts that spreadsheet and statistics tools write for a missing value. They match whole cells, exactly.
 MISSING_MARKERS = (
@@ -34,6 +37,7 @@ HEADER_LINE = 0
 OUTCOME = "outcome"
 IS_HEADER_COMPLETE = "array_min(places) >= 0"
 
+_DELIVERY = ["file_name", "size", "changed"]
 _LINES_PER_BATCH = 10_000
 _LINE_SCHEMA = "line int, cells array<string>, width int, places array<int>, error string"
 _LINE_TYPES = (pa.int32(), pa.list_(pa.string()), pa.int32(), pa.list_(pa.int32()), pa.string())
@@ -66,30 +70,62 @@ def is_table(path: str) -> bool:
 def open_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
     """Rows of ``file_id``, ``file_name`` and ``file_body``, from a table of them or from a folder.
 
-    The files of a folder and its subfolders are numbered in the order of their paths. Spark does not list files of
-    zero bytes there.
+    The files of a folder and its subfolders, empty ones included, are numbered in the order of their paths.
     """
     if is_table(path):
         return spark.read.parquet(path).select("file_id", "file_name", "file_body")
-    found = spark.read.format("binaryFile").options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).load(path)
-    numbers = with_place(found.selectExpr("path", "0 AS folder"), ["folder"], ["path"]).drop("folder")
-    numbered = lookup_join(found, measure(numbers), ["path"], "path")
-    return numbered.selectExpr("place AS file_id", "path AS file_name", "content AS file_body")
+    return _numbered(_folder_files(spark, path, suffix)).select("file_id", "file_name", "file_body")
 
 
-def scan_lines(files: DataFrame, parse: Parser, columns: Sequence[str] = ()) -> DataFrame:
+def log_arrivals(spark: SparkSession, folder: str, suffix: str, table: str) -> None:
+    """Append the deliveries in a folder that a table of files lacks, numbered on from its last.
+
+    A delivery is a path with a size and a time of change, so a file that is replaced counts again. Senders should
+    move finished files into the folder; one that is seen half written is logged, as unreadable, and later again.
+    """
+    found, last_id = _folder_files(spark, folder, suffix), 0
+    fresh = found.select(*_DELIVERY)
+    if is_started := exists(spark, table):
+        logged = spark.read.schema(StructType([*found.schema]).add("file_id", "long")).parquet(table)
+        fresh, last_id = fresh.join(logged, _DELIVERY, "left_anti"), logged.agg(F.max("file_id")).first()[0] or 0
+    fresh = measure(fresh)
+    if fresh.n_rows or not is_started:
+        # Only files as recent as the oldest fresh one need to be opened.
+        oldest = fresh.frame.where("size > 0").agg(F.unix_micros(F.min("changed"))).first()[0]
+        recent = found.where((F.col("changed") >= F.timestamp_micros(F.lit(oldest))) | (F.col("size") == 0))
+        _numbered(recent, fresh.frame, last_id).write.mode("append").parquet(table)
+
+
+def _folder_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """``file_name``, ``size``, ``changed`` and ``file_body``. Spark lists empty files but gives no rows for them."""
+    found = spark.read.format("binaryFile").options(pathGlobFilter=f"*{suffix}", recursiveFileLookup=True).load(folder)
+    filled = found.toDF("file_name", "changed", "size", "file_body")
+    paths = (unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles())
+    empty = small_table(spark, zip(paths), "file_name string").join(filled, "file_name", "left_anti")
+    return filled.union(empty.selectExpr("file_name", "timestamp_micros(0)", "0L", "binary('')"))
+
+
+def _numbered(found: DataFrame, chosen: DataFrame | None = None, last_id: int = 0) -> DataFrame:
+    """The chosen deliveries, by default all, with a ``file_id`` in the order of their paths."""
+    listed = (found if chosen is None else chosen).selectExpr(*_DELIVERY, "0 AS folder")
+    numbers = with_place(listed, ["folder"], ["file_name"]).selectExpr(*_DELIVERY, f"place + {last_id}L AS file_id")
+    return lookup_join(found, measure(numbers), _DELIVERY, "file_name", "inner")
+
+
+def scan_lines(files: DataFrame, parse: Parser, columns: Headers = ()) -> DataFrame:
     """One row per header and per record, beside the file's own columns.
 
     ``line`` is 0 for the header, which an unreadable file has too, with its ``error``. ``width`` is the length of the
     header, and ``places`` tells where it has each of ``columns``: the leftmost place, or -1.
     """
+    spellings = [(name,) if isinstance(name, str) else name for name in columns]
 
     def lines_of(body: bytes) -> Iterable[tuple]:
         try:
             header, records = parse(body)
         except UnreadableFile as error:
             return [(HEADER_LINE, [], 0, [-1] * len(columns), str(error))]
-        places = [header.index(name) if name in header else -1 for name in columns]
+        places = [next((place for place, cell in enumerate(header) if cell in own), -1) for own in spellings]
         return ((line, cells, len(header), places, None) for line, cells in chain([(HEADER_LINE, header)], records))
 
     def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,10 +206,16 @@ class Delivery:
         """All lines with ``outcome``. Partitioning by it stores records and quarantine in a single write."""
         return self.lines.withColumn(OUTCOME, F.expr("if(problem IS NULL, 'loaded', 'quarantined')"))
 
+    def keyed(self, name: str) -> DataFrame:
+        """The records with file and line as one struct, which sorts them in the order of delivery."""
+        return self.records.selectExpr(f"struct(file_id, {self.line_name}) AS {quoted(name)}", *all_quoted(self.layout))
+
     def numbered(self, name: str) -> DataFrame:
-        """The records with one bigint in place of file and line, in the same order. File ids must fit 32 bits."""
-        rows = self.records.where(f"assert_true(abs(file_id) < {2**32}) IS NULL")
-        return rows.selectExpr(f"file_id * {2**31} + {self.line_name} AS {quoted(name)}", *all_quoted(self.layout))
+        """The same with a bigint for the struct, made of the file's rank among the files and the line."""
+        files = with_place(self.records.selectExpr("file_id", "0 AS everyone").distinct(), ["everyone"], ["file_id"])
+        ranks = measure(files.selectExpr("file_id", "place AS _rank"))
+        rows = lookup_join(self.records, ranks, ["file_id"], self.line_name)
+        return rows.selectExpr(f"_rank * {2**31} + {self.line_name} AS {quoted(name)}", *all_quoted(self.layout))
 
     def requiring(self, column: str) -> "Delivery":
         """Also turn away the records in which ``column`` is null."""

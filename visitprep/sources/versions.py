@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 MARKER = "_FINISHED.json"
 
+_PLEDGE = "_PLEDGED.json"
 _PREFIX = "version-"
 _DIGITS = 8
 
@@ -53,12 +54,28 @@ def publish(spark: SparkSession, folder: str, **notes) -> Iterator[Version]:
     log.info("published %s", version.path)
 
 
+@contextmanager
+def publish_both(spark: SparkSession, folder: str, other: str, **notes) -> Iterator[tuple[Version, Version]]:
+    """New versions of two folders that become current in one step: when the first one's marker is created.
+
+    The second version pledges itself to that marker beforehand, and gets its own afterwards.
+    """
+    with publish(spark, other) as second, publish(spark, folder, **notes) as first:
+        yield first, second
+        pledge = {"marker": files.qualified(spark, first / MARKER), "notes": second.notes}
+        files.write_json(spark, second / _PLEDGE, pledge)
+
+
 def find_current(spark: SparkSession, folder: str) -> Version | None:
     """The latest finished version, if there is one."""
     for name in _names_from_last(spark, folder):
         marker = f"{folder}/{name}/{MARKER}"
         if files.exists(spark, marker):
             return Version(str(folder), name, files.read_json(spark, marker))
+        if files.exists(spark, f"{folder}/{name}/{_PLEDGE}"):
+            pledge = files.read_json(spark, f"{folder}/{name}/{_PLEDGE}")
+            if files.exists(spark, pledge["marker"]):
+                return Version(str(folder), name, pledge["notes"])
     return None
 
 

@@ -4,7 +4,7 @@ import io
 import posixpath
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -15,7 +15,7 @@ from visitprep.functions.numbers import parse_whole_number
 from visitprep.functions.sql import all_quoted
 from visitprep.operators.joins import lookup_join
 from visitprep.runtime.scratch import measure
-from visitprep.schema import Layout
+from visitprep.schema import Headers, Layout
 from visitprep.sources.deliveries import (
     BAD_HEADER,
     HEADER_LINE,
@@ -39,7 +39,7 @@ _MAX_ROW_NUMBER = 2**31 - 1
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, EOFError, OSError, LookupError, ValueError, RuntimeError)
 
 
-def read_workbooks(files: DataFrame, layout: Layout, headers: Sequence[str] | None = None) -> Delivery:
+def read_workbooks(files: DataFrame, layout: Layout, headers: Headers | None = None) -> Delivery:
     """Read a table or stream of workbooks. Columns are found by name, and rows without any value are skipped.
 
     :param headers: what the sheets call the layout's columns, if not by their own names.
@@ -47,29 +47,41 @@ def read_workbooks(files: DataFrame, layout: Layout, headers: Sequence[str] | No
     return Delivery.from_cells(_filled_lines(files, layout, headers), SHEET_ROW, layout)
 
 
-def audit_workbooks(files: DataFrame, layout: Layout, key: str) -> DataFrame:
+def audit_workbooks(files: DataFrame, layout: Layout, key: str, headers: Headers | None = None) -> DataFrame:
     """Per file: whether it would load, its rows, those without a usable ``key``, and the first file with its bytes."""
-    lines = _filled_lines(files.select("file_id", "file_body", F.sha2("file_body", 256).alias("digest")), layout)
+    return with_originals(describe_files(digested_lines(files, layout, headers), key))
+
+
+def digested_lines(files: DataFrame, layout: Layout, headers: Headers | None = None) -> DataFrame:
+    """The parsed lines of the files, each with the ``digest`` of its file. Both loading and auditing start here."""
+    return _filled_lines(files.withColumn("digest", F.unhex(F.sha2("file_body", 256))), layout, headers)
+
+
+def describe_files(lines: DataFrame, key: str) -> DataFrame:
+    """The part of the audit that each file's own :func:`digested_lines` decide."""
     is_record = F.expr(f"line <> {HEADER_LINE} AND {IS_HEADER_COMPLETE}")
-    per_file = measure(
-        lines.groupBy("file_id", "digest", "error", "missing_columns").agg(
-            F.count_if(is_record).alias("n_rows"),
-            F.count_if(is_record & parse_whole_number(key).isNull()).alias("n_without_key"),
-        )
+    counts = lines.groupBy("file_id", "file_name", "digest", "error", "missing_columns").agg(
+        F.count_if(is_record).alias("n_rows"),
+        F.count_if(is_record & parse_whole_number(key).isNull()).alias("n_without_key"),
     )
-    originals = per_file.frame.groupBy("digest").agg(F.min("file_id").alias("original"))
-    return lookup_join(per_file.frame, per_file.reduced_to(originals), ["digest"], "file_id").selectExpr(
-        "file_id",
+    return counts.selectExpr(
+        *("file_id", "file_name", "digest"),
         f"CASE WHEN error IS NOT NULL THEN '{UNREADABLE}' WHEN size(missing_columns) > 0 THEN '{BAD_HEADER}' "
         "WHEN n_rows = 0 THEN 'no_rows' ELSE 'ok' END AS status",
         "if(error IS NULL, missing_columns, array()) AS missing_columns",
-        "n_rows",
-        "n_without_key",
-        "nullif(original, file_id) AS copy_of",
+        *("n_rows", "n_without_key"),
     )
 
 
-def _filled_lines(files: DataFrame, layout: Layout, headers: Sequence[str] | None = None) -> DataFrame:
+def with_originals(described: DataFrame) -> DataFrame:
+    """Replace the digests of :func:`describe_files` with ``copy_of``, the first file with the same bytes."""
+    files = measure(described)
+    originals = files.frame.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
+    joined = lookup_join(files.frame, files.reduced_to(originals), ["digest"], "file_id")
+    return joined.withColumn("copy_of", F.nullif("copy_of", "file_id")).drop("digest")
+
+
+def _filled_lines(files: DataFrame, layout: Layout, headers: Headers | None = None) -> DataFrame:
     lines = pick_cells(scan_lines(files, parse_workbook, list(headers or layout)), layout)
     return lines.where(f"line = {HEADER_LINE} OR coalesce({', '.join(all_quoted(layout))}) IS NOT NULL")
 

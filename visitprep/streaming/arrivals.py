@@ -9,14 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visitprep.runtime.files import escape_pattern
 from visitprep.runtime.session import defaulting_to, is_local
-from visitprep.schema import FEED, WORKBOOK_FILES, Layout, ddl
-from visitprep.sources import workbooks
-from visitprep.sources.deliveries import is_table
+from visitprep.schema import FEED, Layout, ddl
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
@@ -33,15 +30,6 @@ def stream_feed(spark: SparkSession, path: str, **options) -> DataFrame:
     return stream_table(spark, path, FEED, **options)
 
 
-def stream_workbooks(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Stream a table of workbooks, or a folder of them, in which case a file's id is a hash of its path."""
-    if is_table(path):
-        return stream_table(spark, path, WORKBOOK_FILES, **options)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).options(**_with_defaults(options))
-    found = reader.options(pathGlobFilter=f"*{workbooks.SUFFIX}", recursiveFileLookup=True).load(str(path))
-    return found.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content AS file_body")
-
-
 def _with_defaults(options: dict) -> dict:
     # Spark would otherwise pass over a file that is dated a week before the newest one it has seen.
     defaults = {"maxFileAge": "36500d"}
