@@ -36,7 +36,8 @@ def assert_slots_are_gapless(rows) -> None:
 @given(st.lists(st.integers(1, 50), max_size=12), st.integers(1, 5))
 def test_the_cuts_are_optimal(sizes, n_shards):
     starts = [0, *accumulate(sizes)]
-    cuts = minimax_cuts(lambda at, _: starts[bisect_right(starts, at) - 1], starts[-1], max(sizes, default=0), n_shards)
+    extents = list(pairwise(starts))
+    cuts = minimax_cuts(lambda at, _: extents[bisect_right(starts, at) - 1], starts[-1], max([0, *sizes]), n_shards)
     assert len(cuts) < n_shards and set(cuts) <= set(starts)
     assert max(stop - start for start, stop in pairwise([0, *cuts, starts[-1]])) == smallest_capacity(tuple(sizes), n_shards)
 
@@ -67,7 +68,7 @@ def test_a_hot_group_nulls_and_repeated_rows(spark, tmp_path):
     rows = [(None, None, None), (1, None, 0), *[(2, 5, 10)] * 300, *((n, n, 10) for n in range(10, 410))]
     sharded = assign_shards(weighted(spark, rows), 8, "weight", "family")
     placed = sharded.collect()
-    assert Counter(row.shard for row in placed) == {0: 2, 1: 300, 2: 300, 3: 100}
+    assert Counter(row.shard for row in placed) == dict(enumerate([2, 300, 67, 67, 67, 67, 67, 65]))
     assert_slots_are_gapless(placed)
     write_shards(sharded, str(tmp_path / "shards"))
     assert tuples(spark.read.parquet(str(tmp_path / "shards")).select(sharded.columns)) == tuples(placed)

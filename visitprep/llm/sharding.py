@@ -8,7 +8,7 @@ position, so the search reads a few bounded pages of that table. No Python runs
 """
 
 from bisect import bisect_right
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +17,12 @@ from visitprep.functions.sql import as_column
 from visitprep.operators.ranking import sliced_running_total
 from visitprep.runtime.scratch import measure, stage
 
-PAGE_SPAN = 1 << 18
+PAGE_SPAN = 1 << 17
 
 _PAGES_PER_READ = 8
-_MAX_CACHED_OFFSETS = 4_000_000
+_MAX_CACHED_EDGES = 2_000_000
+
+Extent = tuple[int, int]
 
 
 def assign_shards(
@@ -35,8 +37,8 @@ def assign_shards(
 
     Rows are sorted by ``group`` and then ``order``, nulls first, and each shard is one stretch of that sequence.
     Nulls form one group. Rows that tie, such as repeated ones, get consecutive slots. A group of any size stays
-    whole although its rows are numbered by many tasks; if it sets the capacity, or there are few groups, the last
-    shards stay empty. An empty table gives no rows.
+    whole although its rows are numbered by many tasks. With few groups the last shards may stay empty.
+    An empty table gives no rows.
 
     :param size: a row's integer weight. Null and values below 1 count as 1.
     :param page_span: weight covered by one page of running totals, and so the most groups that a page holds.
@@ -51,7 +53,7 @@ def assign_shards(
     groups = stage(laid_out.selectExpr("key", "through - size AS start", "through AS stop"))
 
     total, largest = groups.selectExpr("coalesce(max(stop), 0)", "coalesce(max(stop - start), 0)").first()
-    cuts = minimax_cuts(_GroupStarts(groups, total, page_span).at_or_before, total, largest, n_shards)
+    cuts = minimax_cuts(_PagedGroups(groups, total, page_span).at, total, largest, n_shards)
     first_keys = groups.where(F.col("start").isin(cuts)).agg(F.collect_list("key")).scalar()
     shard = F.size(F.filter("first_keys", lambda key: key <= F.col("key")))
     dealt = table.frame.withColumn("first_keys", first_keys).select("row", "key", "within", shard.alias("shard"))
@@ -66,48 +68,52 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def minimax_cuts(group_start: Callable[[int, int], int], total: int, largest: int, n_shards: int) -> list[int]:
+def minimax_cuts(group_at: Callable[[int, int], Extent], total: int, largest: int, n_shards: int) -> list[int]:
     """The offsets at which the second and later shards start, under the smallest feasible capacity.
 
-    :param group_start: gives the start of the group that covers an offset. Its second argument is the stride at
+    If the largest group alone sets that capacity, the search goes on below it with a shard of its own for every group
+    that does not fit. The largest shard stays the same, and the other groups are spread over all remaining shards.
+
+    :param group_at: gives the start and stop of the group that covers an offset. Its second argument is the stride at
         which further offsets are likely to follow.
     """
 
     def pack(capacity: int) -> list[int] | None:
-        starts = [0]
-        while total - starts[-1] > capacity:
-            if total - starts[-1] > capacity * (n_shards - len(starts) + 1):
-                return None
-            starts.append(group_start(starts[-1] + capacity, capacity))
-        return starts[1:]
+        edges = [0]
+        while edges[-1] < total and len(edges) <= n_shards:
+            limit = edges[-1] + capacity
+            start, stop = group_at(limit, capacity) if limit < total else (total, total)
+            edges.append(start if start > edges[-1] else stop)
+        return edges[1:-1] if edges[-1] == total else None
 
     even = -(-total // n_shards)
-    low, high = max(even, largest), even + largest
+    low, high = (max(even, largest), even + largest) if largest < even or pack(largest) is None else (1, largest)
     while low < high:
         middle = (low + high) // 2
         low, high = (middle + 1, high) if pack(middle) is None else (low, middle)
-    return pack(low)
+    return pack(high)
 
 
-class _GroupStarts:
-    """Looks up the groups' start offsets through a bounded cache of pages."""
+class _PagedGroups:
+    """Looks up groups by offset through a bounded cache of pages of their edges."""
 
     def __init__(self, groups: DataFrame, total: int, span: int) -> None:
         self._groups, self._total, self._span = groups, total, span
-        self._pages: dict[int, Sequence[int]] = {}
+        self._pages: dict[int, list[int]] = {}
 
-    def at_or_before(self, offset: int, stride: int) -> int:
+    def at(self, offset: int, stride: int) -> Extent:
         if offset // self._span not in self._pages:
             upcoming = range(offset, self._total, stride)[:_PAGES_PER_READ]
             self._read({position // self._span for position in upcoming} - self._pages.keys())
-        starts = self._pages[offset // self._span]
-        return int(starts[bisect_right(starts, offset) - 1])
+        edges = self._pages[offset // self._span]
+        place = bisect_right(edges, offset)
+        return edges[place - 1], edges[place]
 
     def _read(self, pages: set[int]) -> None:
-        if sum(map(len, self._pages.values())) > _MAX_CACHED_OFFSETS:
+        if sum(map(len, self._pages.values())) > _MAX_CACHED_EDGES:
             self._pages.clear()
         bounds = {page: (page * self._span, (page + 1) * self._span) for page in pages}
         overlap = " OR ".join(f"(stop > {low} AND start < {high})" for low, high in bounds.values())
-        starts = self._groups.where(overlap).select("start").toArrow().sort_by("start")["start"].to_numpy()
+        edges = sorted({edge for row in self._groups.where(overlap).select("start", "stop").collect() for edge in row})
         for page, (low, high) in bounds.items():
-            self._pages[page] = starts[bisect_right(starts, low) - 1 : bisect_right(starts, high)]
+            self._pages[page] = edges[bisect_right(edges, low) - 1 : bisect_right(edges, high) + 1]
