@@ -1,10 +1,12 @@
 """From raw documents to token ids: drop toxic documents, repeated lines, near copies and benchmark leaks, then encode.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were given, whatever
-their names. Null and empty texts pass through; a document that loses all its lines stays, with an empty text. Rows
-that repeat an id are one document and share its fate, and an empty table stays empty.
+their names. Null and empty texts pass through, and texts of any length are judged whole. Repeated rows are one
+document and share its fate, the smaller id wins among copies, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from visitprep.llm.jaccard import JaccardJoin
 from visitprep.llm.line_dedup import dedup_lines
 from visitprep.llm.queries import toxicity_model, with_tokens
 from visitprep.runtime.scratch import stage
+from visitprep.runtime.session import build_session
 from visitprep.sources.tables import read_table
+from visitprep.sources.versions import publish
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,14 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each line of ten or more characters in its first document only, and recount shortened texts' ``n_chars``."""
+    """Keep each line of ten or more characters in its first document only.
+
+    A document that is left with nothing but white space goes, and one that is shortened has its ``n_chars`` recounted.
+    """
     before = spare_name(docs)
+    shortened = F.coalesce(F.octet_length("text") < F.col(before), F.lit(False))
     kept = dedup_lines(docs.withColumn(before, F.octet_length("text")), counts=False)
     if "n_chars" in docs.columns:
         recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
-        shortened = F.octet_length("text") < F.col(before)
         kept = kept.withColumn("n_chars", F.when(shortened, recounted).otherwise(F.col("n_chars")))
-    return kept.drop(before)
+    return kept.where(F.col("text").rlike(r"\S") | ~shortened).drop(before)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, step in STAGES[:-1]:
         docs = stage(step(spark, docs, sf_dir))
     return STAGES[-1][1](spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder that gets a new version with the table `tokens`")
+    arguments, spark = parser.parse_args(), build_session()
+    with publish(spark, arguments.output) as version:
+        run(spark, arguments.data_dir).write.parquet(version / "tokens")
+
+
+if __name__ == "__main__":
+    main()
