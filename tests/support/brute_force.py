@@ -532,6 +532,23 @@ class Expected:
             found = {"fate": fate, "kept_row_id": survivor and survivor["row_id"], "train_row_id": twin}
             yield pick(row, "row_id", "patient_id", "side") | found
 
+    def imputation_accuracy(self):
+        rows = with_sides(self.records)
+        for column in ("diagnoses", "department", "sites"):
+            cases = [row for row in rows if row["side"] == "test" and row[column] is not None]
+            trials = [{**row, column: None} for row in cases]
+            fill_modes(trials, FILLS, self.training.modes)
+            votes = Counter(known(train_of(rows), column))
+            guessed, right = len(known(trials, column)), sum(a[column] == b[column] for a, b in zip(cases, trials))
+            yield {
+                "column_name": column,
+                "n_known": len(cases),
+                "n_guessed": guessed,
+                "n_right": right,
+                "accuracy": right / guessed if guessed else None,
+                "n_right_baseline": known(cases, column).count(max(sorted(votes), key=votes.get, default=None)),
+            }
+
     def cap_outliers(self):
         fences = {}
         for column in ("age", "minutes"):
