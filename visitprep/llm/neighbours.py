@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitprep.functions.batches import to_lists, to_matrix
@@ -24,8 +24,7 @@ from visitprep.llm.arrays import offsets_of, ranges, run_starts
 from visitprep.runtime.limits import shuffle_partitions
 from visitprep.runtime.scratch import stage
 
-SHARD_ROWS = 8192
-BLOCK_ROWS = 1024
+MAX_PART_ROWS = 131_072
 
 _NODES = "dims int, shard int, node int, ids array<bigint>, vector array<double>, edges array<int>, entry boolean"
 _RANKED_AT_ONCE = 64
@@ -43,15 +42,15 @@ class GraphIndex:
         rows: DataFrame,
         vec_id: str = "vec_id",
         vector: str = "embedding",
-        shard_rows: int = SHARD_ROWS,
+        shard_rows: int | None = None,
         degree: int = 32,
         width: int = 64,
         alpha: float = 1.2,
     ) -> "GraphIndex":
         """Index every usable row.
 
-        :param shard_rows: average rows per shard. Searching costs about the same per shard whatever its size, so
-            choose the largest that a task has the memory and time to build.
+        :param shard_rows: average rows per shard. A search costs about the same per shard whatever its size, while
+            more shards build in parallel, so by default both their size and their number grow with the table.
         :param degree: most edges that leave a node.
         :param width: beam of the searches that propose neighbours.
         :param alpha: how far pruning is relaxed; above 1 it keeps some longer edges, which shorten searches.
@@ -85,7 +84,7 @@ class GraphIndex:
         vector: str = "embedding",
         width: int | None = 128,
         skip_own_id: bool = True,
-        block_rows: int = BLOCK_ROWS,
+        block_rows: int | None = None,
     ) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` best rows found for each query.
 
@@ -93,6 +92,7 @@ class GraphIndex:
 
         :param width: beam per shard, at least ``k + 1``; wider finds more. None compares every row, for exact results.
         :param skip_own_id: leave out the row that has the query's id.
+        :param block_rows: average queries per block; by default chosen like the size of a shard.
         """
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
@@ -123,17 +123,17 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return matched.selectExpr("coalesce(try_divide(count(rank), count(*)), 1D)").first()[0]
 
 
-def _deal(rows: DataFrame, vec_id: str, vector: str, part_rows: int, name: str) -> tuple[DataFrame, int]:
+def _deal(rows: DataFrame, vec_id: str, vector: str, part_rows: int | None, name: str) -> tuple[DataFrame, int]:
     """The usable rows, each with the number of its part in column ``name``, and the number of parts."""
-    typed = rows.select(as_column(vec_id).cast("bigint").alias("id"), as_column(vector).cast("array<double>").alias("vector"))
-    n_parts = max(1, math.ceil(typed.count() / part_rows))
-    usable = typed.where(
-        "id IS NOT NULL AND exists(vector, x -> x <> 0) AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
-    )
+    typed = rows.select(as_column(vec_id).cast("bigint"), as_column(vector).cast("array<double>")).toDF("id", "vector")
+    n_rows = max(typed.count(), 1)
+    n_parts = math.ceil(n_rows / (part_rows or min(32 * math.sqrt(n_rows), MAX_PART_ROWS)))
+    finite = "forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
+    usable = typed.where(f"id IS NOT NULL AND exists(vector, x -> x <> 0) AND {finite}")
     return usable.selectExpr("*", "size(vector) AS dims", f"int(pmod(xxhash64(id), {n_parts})) AS {name}"), n_parts
 
 
-def _one_task_each(rows: DataFrame, n_groups: int, *keys: str):
+def _one_task_each(rows: DataFrame, n_groups: int, *keys: str) -> GroupedData:
     """Group by keys over a stated number of tasks. These groups cost far more than their bytes would suggest."""
     n_tasks = max(n_groups, min(4 * n_groups, shuffle_partitions(rows.sparkSession)))
     return rows.repartition(n_tasks, *keys).groupBy(*keys)
@@ -160,7 +160,8 @@ def _search_shard(
         beams = np.broadcast_to(np.arange(len(shard)), (len(queries), len(shard)))
     else:
         graph = shard["edges"].combine_chunks().flatten().to_numpy().reshape(len(shard), -1)
-        beams = pruned_graph.search(vectors, graph, np.flatnonzero(shard["entry"].to_numpy()), queries, max(width, k + 1))
+        entries = np.flatnonzero(shard["entry"].to_numpy())
+        beams = pruned_graph.search(vectors, graph, entries, queries, max(width, k + 1))
 
     results, coordinates = [], np.ascontiguousarray(vectors.T)
     for start in range(0, len(queries), _RANKED_AT_ONCE):
