@@ -24,6 +24,7 @@ TEXTS = {
     6: insulting(7),
     7: None,
     8: "",
+    9: f"{ORIGINAL}\n\n{FOOTER}",
     **{n: text_of(n, 62) if n % 4 else insulting(n) for n in range(100, 220)},
 }
 
@@ -43,7 +44,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     docs, expected = spark.read.parquet(f"{folder}/documents.parquet"), dict(TEXTS)
     changes = {
         "toxicity": ([6, *range(100, 220, 4)], {}),
-        "line_dedup": ([], {2: text_of(4, 80)}),
+        "line_dedup": ([9], {2: text_of(4, 80)}),
         "near_duplicates": ([3], {}),
         "decontamination": ([4], {}),
     }
@@ -66,4 +67,4 @@ def test_a_run_over_empty_tables(spark, folder, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.collect() == [] and result.columns[-3:] == ["ids", "n_tokens", "round_trip"]
+    assert result.collect() == [] and result.columns[-3:] == ["ids", "round_trip", "n_tokens"]

@@ -45,7 +45,7 @@ def assert_equals_sentencepiece(spark, model_file: str, texts: list[str | None],
 
 def test_sample_documents_get_the_ids_of_sentencepiece(spark, small_dir, model_file):
     processor, docs = SentencePieceProcessor(model_file=model_file), pq.read_table(f"{small_dir}/documents.parquet")
-    expected = [(doc["doc_id"], ids := processor.encode(doc["text"]), len(ids), True) for doc in docs.to_pylist()]
+    expected = [(doc["doc_id"], ids := processor.encode(doc["text"]), True, len(ids)) for doc in docs.to_pylist()]
     assert tuples(queries.piece_ids(spark, small_dir)) == tuples(expected)
 
 

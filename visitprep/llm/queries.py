@@ -14,7 +14,7 @@ from visitprep.llm.neighbours import GraphIndex
 from visitprep.llm.page_archive import archive_pages, read_page_records
 from visitprep.llm.piece_lattice import PieceModel
 from visitprep.llm.sharding import assign_shards
-from visitprep.llm.tokenization import decode, encode
+from visitprep.llm.tokenization import encode
 from visitprep.llm.toxicity import ToxicityModel, fit_toxicity
 from visitprep.runtime.scratch import scratch_folder
 from visitprep.sources.tables import read_table
@@ -33,10 +33,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def with_tokens(docs: DataFrame, tokenizer_dir: str | None = None, repeatable: bool = False) -> DataFrame:
-    """Replace ``text`` with its piece ``ids``, ``n_tokens``, and whether decoding them restores it (``round_trip``)."""
+    """Replace ``text`` with its piece ``ids``, whether decoding them restores it (``round_trip``), and ``n_tokens``."""
     model = PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
-    checks = {"n_tokens": F.array_size("ids").cast("bigint"), "round_trip": decode("ids", model).eqNullSafe(F.col("text"))}
-    return encode(docs, model, repeatable=repeatable).withColumns(checks).drop("text")
+    encoded = encode(docs, model, round_trip="round_trip", repeatable=repeatable)
+    return encoded.withColumn("n_tokens", F.array_size("ids").cast("bigint")).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,12 +183,12 @@ FROM judged GROUP BY doc_id
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in eight shards of near-equal bytes, with equal texts in the same shard."""
+    """Every document's place in eight shards of near-equal bytes, with equal texts together. Null counts as empty."""
     described = read_table(spark, data_dir, "documents").selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0) + 1L AS size",
         "crc32(binary(coalesce(text, ''))) AS text_crc32",
-        "unhex(md5(text)) AS digest",
+        "unhex(md5(coalesce(text, ''))) AS digest",
     )
     return assign_shards(described, 8, size="size", group="digest").selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"

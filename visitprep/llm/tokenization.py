@@ -9,7 +9,7 @@ occurrence or broadcasts anything but the model:
 3. The answers meet the block's compressed rows in one task, which strings the ids together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -42,6 +42,7 @@ def encode(
     model: PieceModel,
     text: str = "text",
     output: str = "ids",
+    round_trip: str | None = None,
     repeatable: bool = False,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
@@ -51,12 +52,14 @@ def encode(
     could span at every point, such as one letter repeated: it is segmented in parts of that length, and still decodes
     exactly. Null gives null and an empty text no ids. Repeated rows are all returned; an empty table gives none.
 
+    :param round_trip: a further column to append, which tells whether decoding the ids restores the text.
     :param repeatable: ``docs`` gives the same rows in the same order whenever it is read, as a stored table does. It
         is read twice, so otherwise it is stored first. A false promise raises an error and never gives wrong ids.
     :param block_bytes: rows that a task holds at once. Larger blocks repeat fewer words.
     """
-    spark, names = docs.sparkSession, docs.drop(output).columns
-    docs = docs.drop(output).toDF(*(f"column{place}" for place in range(len(names))))
+    added = {output: T.ArrayType(T.IntegerType())} | ({round_trip: T.BooleanType()} if round_trip else {})
+    spark, names, spell = docs.sparkSession, docs.drop(*added).columns, _decoder(model)
+    docs = docs.drop(*added).toDF(*(f"column{place}" for place in range(len(names))))
     docs = docs if repeatable else stage(docs)
     shared = spark.sparkContext.broadcast((_spannable_pairs(model), model.adds_space, model.normalizer))
     at = [name.lower() for name in names].index(text.lower())
@@ -81,7 +84,9 @@ def encode(
         if len(spellings) != len(words):
             raise RuntimeError("the rows changed between two reads; encode them with repeatable=False")
         for part, (places, offsets) in zip(parts, numbered):
-            yield part.append_column("ids", _join_ids(spellings.take(places), offsets, part[at], merged_unknown))
+            ids = _join_ids(spellings.take(places), offsets, part[at], merged_unknown)
+            checks = [pc.equal(spell(ids), part[at]).fill_null(True)] if round_trip else []
+            yield pa.record_batch([*part.columns, ids, *checks], [*part.column_names, *added])
 
     requests = (
         docs.mapInArrow(ask, "block bigint, words array<string>")
@@ -94,9 +99,9 @@ def encode(
     layout = "block bigint, part bigint, data binary"
     answers = segment_words(requests, model, ["word", "region"]).select("requests", "ids").mapInArrow(_answer, layout)
     fields = [T.StructField(field.name, field.dataType) for field in docs.schema]
-    result = T.StructType([*fields, T.StructField("ids", T.ArrayType(T.IntegerType()))])
+    result = T.StructType([*fields, *(T.StructField(name, kind) for name, kind in added.items())])
     by_block = docs.mapInArrow(pack, layout).unionByName(answers).groupBy("block")
-    return by_block.applyInArrow(assemble, result).toDF(*names, output)
+    return by_block.applyInArrow(assemble, result).toDF(*names, *added)
 
 
 def decode(ids: Column | str, model: PieceModel) -> Column:
@@ -105,6 +110,15 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
     Control pieces spell nothing, null and out-of-range ids are read as the unknown piece, and bytes that are not UTF-8
     become U+FFFD. As in SentencePiece, an original U+2581 comes back as a space.
     """
+    spell = _decoder(model)
+
+    def decode_pieces(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([spell(lists[part]) for part in slices_by_size(_lengths(lists), SLICE_BYTES)])
+
+    return F.arrow_udf(decode_pieces, "string")(as_column(ids))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     surfaces, unknown_id = pa.array(model.surfaces, pa.large_binary()), model.unknown_id
     added = b" " if model.adds_space else b""
 
@@ -116,10 +130,7 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
         texts = [None if text is None else text.removeprefix(added).decode(errors="replace") for text in joined]
         return pa.array(texts, pa.string())
 
-    def decode_pieces(lists: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(lists[part]) for part in slices_by_size(_lengths(lists), SLICE_BYTES)])
-
-    return F.arrow_udf(decode_pieces, "string")(as_column(ids))
+    return spell
 
 
 def _lengths(lists: pa.Array) -> np.ndarray:
