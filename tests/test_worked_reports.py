@@ -134,7 +134,7 @@ def test_the_lists_that_the_other_tests_take_from_the_library():
     assert conventions.BASELINES == {
         "sex": "diğer", "blood_type": "diğer", "nationality": "Tokelau", "department": "diğer"
     }
-    assert conventions.DIAGNOSIS_REPLACEMENTS == {"diger": "diğer", "​ diger": "diger", "sag": "sağ"}
+    assert conventions.DIAGNOSIS_REPLACEMENTS == {"diger": "diğer", "\u200b diger": "diger", "sag": "sağ"}
     assert conventions.MISSPELT_INDICATORS == {
         "allergies_volteren": "allergies_voltaren",
         "conditions_hiportiroidizm": "conditions_hipotirodizm",
