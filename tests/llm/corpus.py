@@ -20,7 +20,9 @@ ODD_TEXTS = [None, "", " ", "\n", "\t \r\n", "x", "İß 梦 🙂 é", "a\0b", "o
 def prose(seed: int, n_words: int) -> list[str]:
     """Words that no other seed repeats in sequence."""
     generator = random.Random(seed)
-    return ["".join(generator.choices("bdfgklmnprst", k=2)) + generator.choice(["an", "eo", "ilu"]) for _ in range(n_words)]
+    return [
+        "".join(generator.choices("bdfgklmnprst", k=2)) + generator.choice(["an", "eo", "ilu"]) for _ in range(n_words)
+    ]
 
 
 def text_of(seed: int, n_words: int) -> str:
@@ -48,7 +50,9 @@ def tuples(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
 
 def write_texts(folder: Path, name: str, id_column: str, rows: Iterable[tuple]) -> None:
     layout = pa.schema({id_column: pa.int64(), "text": pa.string()})
-    pq.write_table(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout), folder / f"{name}.parquet")
+    pq.write_table(
+        pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout), folder / f"{name}.parquet"
+    )
 
 
 def by_sql(sql: str, folder: str | Path) -> list[tuple]:

@@ -27,13 +27,17 @@ def checker(spark, items=ITEMS, **options) -> Decontaminator:
 
 
 def test_sample_tables_match_sql(spark, small_dir):
-    assert tuples(queries.benchmark_overlap(spark, small_dir)) == corpus.by_sql(queries.BENCHMARK_OVERLAP_SQL, small_dir)
+    assert tuples(queries.benchmark_overlap(spark, small_dir)) == corpus.by_sql(
+        queries.BENCHMARK_OVERLAP_SQL, small_dir
+    )
 
 
 def test_odd_rows_match_sql(spark, tmp_path):
     corpus.write_texts(tmp_path, "documents", "doc_id", [row for row in DOCS if row[0] != 7])
     corpus.write_texts(tmp_path, "benchmark", "item_id", ITEMS)
-    assert tuples(queries.benchmark_overlap(spark, str(tmp_path))) == corpus.by_sql(queries.BENCHMARK_OVERLAP_SQL, tmp_path)
+    assert tuples(queries.benchmark_overlap(spark, str(tmp_path))) == corpus.by_sql(
+        queries.BENCHMARK_OVERLAP_SQL, tmp_path
+    )
 
 
 def test_hits_items_and_the_threshold(spark):

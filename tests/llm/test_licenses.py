@@ -42,7 +42,9 @@ def test_layout_spelling_and_copyright_lines_do_not_matter_but_words_do(spark):
 
 def test_the_strictest_usage_repeated_rows_and_clashing_columns(spark):
     both = "Released under the MIT licence\nLicensed under CC BY-NC 4.0."
-    docs = corpus.with_clashing_columns(documents(spark, [(1, both), (1, both), (None, "All rights reserved"), (2, "x")]))
+    docs = corpus.with_clashing_columns(
+        documents(spark, [(1, both), (1, both), (None, "All rights reserved"), (2, "x")])
+    )
     assert tuples(scan_licenses(docs).drop("matches")) == [
         (1, ["CC-BY-NC-4.0", "MIT"], "noncommercial"),
         (2, [], "unknown"),

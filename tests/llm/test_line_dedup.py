@@ -54,7 +54,9 @@ def test_few_unrepeated_lines_are_shuffled(spark):
 
 def test_repeated_and_null_ids(spark):
     rows = [(None, FOOTER), (1, FOOTER), (1, FOOTER), (2, f"a\n{FOOTER}"), (2, f"a\n{FOOTER}"), (2, f"{FOOTER}\nb")]
-    assert tuples(dedup_lines(documents(spark, rows), counts=False)) == tuples([*rows[:3], (2, "a"), (2, "a"), (2, "b")])
+    assert tuples(dedup_lines(documents(spark, rows), counts=False)) == tuples(
+        [*rows[:3], (2, "a"), (2, "a"), (2, "b")]
+    )
 
 
 def test_empty_table_and_clashing_columns(spark):

@@ -33,7 +33,9 @@ TEXTS = {
 def folder(spark, tmp_path_factory) -> str:
     path = tmp_path_factory.mktemp("corpus")
     rows = [(n, text, None, "web", text and len(text) or 0) for n, text in TEXTS.items()]
-    corpus.with_clashing_columns(small_table(spark, [*rows, rows[1]], LAYOUT)).write.parquet(f"{path}/documents.parquet")
+    corpus.with_clashing_columns(small_table(spark, [*rows, rows[1]], LAYOUT)).write.parquet(
+        f"{path}/documents.parquet"
+    )
     labels = small_table(spark, [(n, int(n % 4 == 0)) for n in range(100, 220)], "doc_id bigint, toxic int")
     labels.write.parquet(f"{path}/labels.parquet")
     corpus.write_texts(path, "benchmark", "item_id", [(1, ITEM)])

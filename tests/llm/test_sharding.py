@@ -39,16 +39,22 @@ def test_the_cuts_are_optimal(sizes, n_shards):
     extents = list(pairwise(starts))
     cuts = minimax_cuts(lambda at, _: extents[bisect_right(starts, at) - 1], starts[-1], max([0, *sizes]), n_shards)
     assert len(cuts) < n_shards and set(cuts) <= set(starts)
-    assert max(stop - start for start, stop in pairwise([0, *cuts, starts[-1]])) == smallest_capacity(tuple(sizes), n_shards)
+    assert max(
+        stop - start for start, stop in pairwise([0, *cuts, starts[-1]])
+    ) == smallest_capacity(tuple(sizes), n_shards)
 
 
 def test_sample_documents_are_balanced_without_python(spark, medium_dir, capsys):
-    texts = {doc["doc_id"]: doc["text"].encode() for doc in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
+    texts = {
+        doc["doc_id"]: doc["text"].encode() for doc in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
+    }
     result = queries.balanced_shards(spark, medium_dir)
     rows, sizes = result.collect(), Counter()
     for row in rows:
         sizes[row.shard] += row.size
-    assert tuples(row[:4] for row in rows) == tuples((n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in texts.items())
+    assert tuples(row[:4] for row in rows) == tuples(
+        (n, len(text) + 1, zlib.crc32(text), "bytes") for n, text in texts.items()
+    )
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) < 1.1 * min(sizes.values())
     assert len({(texts[row.doc_id], row.shard) for row in rows}) == len(set(texts.values()))
     assert_slots_are_gapless(rows)
@@ -58,10 +64,14 @@ def test_sample_documents_are_balanced_without_python(spark, medium_dir, capsys)
 
 def test_small_pages_give_the_optimum_in_order(strained_spark):
     rows = [(n, n * n % 41, 1 + n * 37 % 29) for n in range(120)]
-    placed = assign_shards(weighted(strained_spark, rows), 4, "weight", "family", page_span=16).orderBy("shard", "slot").collect()
+    placed = assign_shards(
+        weighted(strained_spark, rows), 4, "weight", "family", page_span=16
+    ).orderBy("shard", "slot").collect()
     assert [tuple(row)[:3] for row in placed] == sorted(rows, key=lambda row: (row[1], row[0]))
     families = tuple(sum(row[2] for row in rows if row[1] == family) for family in sorted({row[1] for row in rows}))
-    assert max(sum(row.weight for row in placed if row.shard == shard) for shard in range(4)) == smallest_capacity(families, 4)
+    assert max(
+        sum(row.weight for row in placed if row.shard == shard) for shard in range(4)
+    ) == smallest_capacity(families, 4)
 
 
 def test_a_hot_group_nulls_and_repeated_rows(spark, tmp_path):
@@ -76,7 +86,9 @@ def test_a_hot_group_nulls_and_repeated_rows(spark, tmp_path):
 
 def test_odd_texts_an_empty_table_and_clashing_columns(spark, tmp_path):
     corpus.write_texts(tmp_path, "documents", "doc_id", [(1, None), (2, ""), (3, "é" * 2_000_000)])
-    assert tuples(queries.balanced_shards(spark, str(tmp_path)).select("doc_id", "size")) == [(1, 1), (2, 1), (3, 4_000_001)]
+    assert tuples(queries.balanced_shards(spark, str(tmp_path)).select("doc_id", "size")) == [
+        (1, 1), (2, 1), (3, 4_000_001)
+    ]
     assert assign_shards(weighted(spark, []), 3, "weight", "family").collect() == []
     crowded = corpus.with_clashing_columns(weighted(spark, [(1, 1, 1)])).selectExpr("*", "'old' AS shard")
     corpus.assert_clashing_columns_kept(assign_shards(crowded, 3, "weight", "family"))

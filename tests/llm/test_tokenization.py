@@ -34,10 +34,14 @@ def model(model_file) -> PieceModel:
 
 
 def assert_equals_sentencepiece(spark, model_file: str, texts: list[str | None], **options) -> None:
-    processor, model, rows = SentencePieceProcessor(model_file=model_file), PieceModel.load(model_file), list(enumerate(texts))
+    processor, model, rows = SentencePieceProcessor(
+        model_file=model_file
+    ), PieceModel.load(model_file), list(enumerate(texts))
     encoded = encode(documents(spark, rows), model, **options).withColumn("back", decode("ids", model))
     expected = [
-        (doc_id, None, None, None) if text is None else (doc_id, text, ids := processor.encode(text), processor.decode(ids))
+        (doc_id, None, None, None) if text is None else (
+            doc_id, text, ids := processor.encode(text), processor.decode(ids)
+        )
         for doc_id, text in rows
     ]
     assert tuples(encoded) == tuples(expected)
@@ -77,7 +81,9 @@ def test_decoding_odd_ids(spark, model):
 
 def test_repeated_rows_empty_table_and_clashing_columns(spark, model):
     assert encode(documents(spark, []), model).collect() == []
-    crowded = corpus.with_clashing_columns(documents(spark, [(1, "a"), (1, "a"), (None, "a")])).selectExpr("*", "0 AS ids")
+    crowded = corpus.with_clashing_columns(
+        documents(spark, [(1, "a"), (1, "a"), (None, "a")])
+    ).selectExpr("*", "0 AS ids")
     encoded = encode(crowded, model)
     assert [row.ids for row in encoded.collect()] == [[264]] * 3
     corpus.assert_clashing_columns_kept(encoded)

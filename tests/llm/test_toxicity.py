@@ -54,7 +54,9 @@ def test_features_by_hand():
     texts = pa.array(["YOU are a z0rblax, friend!!", "zorblaxes", None, "you"])
     matrix = feature_matrix(texts, [Term("zorb", 0, 2.0), Term("friend ", 2, 5.0)])
     first, second = (dict(zip(FEATURES, row)) for row in matrix[:2])
-    assert first == pytest.approx(dict(zip(FEATURES, [2, 0.4, 2, 2, 0.2, 0.2, 2, 0.2, 1 / 3, 0.4, 0.2, 0.4, 0.4, 0.2, 0.2])))
+    assert first == pytest.approx(
+        dict(zip(FEATURES, [2, 0.4, 2, 2, 0.2, 0.2, 2, 0.2, 1 / 3, 0.4, 0.2, 0.4, 0.4, 0.2, 0.2]))
+    )
     assert (second["lexicon_density"], second["second_person_proximity"]) == (1, 0)
     assert not matrix[2].any()
 
@@ -66,7 +68,9 @@ def test_a_saved_model_scores_the_same(spark, model, tmp_path):
 
 
 def test_repeated_rows_empty_tables_and_clashing_columns(spark, model):
-    crowded = corpus.with_clashing_columns(documents(spark, [(1, "fine"), (1, "fine"), (None, None), (2, abusive(2, 60))]))
+    crowded = corpus.with_clashing_columns(
+        documents(spark, [(1, "fine"), (1, "fine"), (None, None), (2, abusive(2, 60))])
+    )
     assert tuples(model.drop_toxic(crowded).select("doc_id")) == [(1,), (1,), (None,)]
     corpus.assert_clashing_columns_kept(model.drop_toxic(crowded))
     corpus.assert_clashing_columns_kept(model.score(crowded), replaced=["score"])

@@ -60,10 +60,16 @@ def test_sample_pages_come_back(spark, small_dir):
 def test_odd_and_repeated_pages_come_back(strained_spark, tmp_path):
     spark, rows, folder = strained_spark, [*PAGES, *PAGES[:2]], str(tmp_path / "web archive")
     archive_pages(corpus.with_clashing_columns(pages(spark, rows)), f"file:{folder}")
-    found = read_page_records(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    found = read_page_records(spark, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
     assert tuples(found) == expected_records(rows)
-    assert tuples(restore_pages(spark, folder).drop("url")) == tuples((page_id, html or "") for page_id, _, html in rows)
-    assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in (tmp_path / "web archive").iterdir())
+    assert tuples(restore_pages(spark, folder).drop("url")) == tuples(
+        (page_id, html or "") for page_id, _, html in rows
+    )
+    assert all(
+        gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in (tmp_path / "web archive").iterdir()
+    )
 
 
 def test_small_payloads_null_ids_and_an_empty_table(spark, tmp_path):
@@ -75,7 +81,9 @@ def test_small_payloads_null_ids_and_an_empty_table(spark, tmp_path):
 
 
 def test_pushed_predicates_follow_sql(spark, tmp_path):
-    rows = [("response", "http://a.example/x", b"12345"), ("request", "http://b.example/", b"1"), ("warcinfo", None, None)]
+    rows = [
+        ("response", "http://a.example/x", b"12345"), ("request", "http://b.example/", b"1"), ("warcinfo", None, None)
+    ]
     written = small_table(spark, rows, "record_type string, target_uri string, block binary")
     write_warc(written, str(tmp_path), file_bytes=1)
     assert len(list(tmp_path.iterdir())) == 3
@@ -126,4 +134,6 @@ def test_an_unwanted_payload_is_not_decoded_and_damage_is_reported(spark, tmp_pa
 
     (tmp_path / "cut.warc").write_bytes((record("resource", b"whole") + record("resource", b"cut off"))[:-8])
     rows = read_here(tmp_path / "cut.warc", strict="false")
-    assert [(row["payload"], row["error"]) for row in rows] == [(b"whole", None), (None, "the file ends inside a record")]
+    assert [(row["payload"], row["error"]) for row in rows] == [
+        (b"whole", None), (None, "the file ends inside a record")
+    ]

@@ -91,7 +91,8 @@ class Words:
         self._text_starts = offsets_of([len(text) + 1 for text in texts])
         self.offsets = np.searchsorted(self._starts, self._text_starts)
         self.counts = np.diff(self.offsets)
-        buffers = [None, pa.py_buffer(offsets_of(self._stops - self._starts)), pa.py_buffer(folded.translate(None, b" "))]
+        letters = folded.translate(None, b" ")
+        buffers = [None, pa.py_buffer(offsets_of(self._stops - self._starts)), pa.py_buffer(letters)]
         self.values = pa.Array.from_buffers(pa.large_binary(), len(self._starts), buffers)
         self._sums, self._shifts = self._polynomial()
 

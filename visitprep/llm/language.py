@@ -93,10 +93,9 @@ def fit_languages(
     if len(by_frequency) > max_languages:
         raise ValueError(f"column {label} holds more than {max_languages} languages")
 
+    start = f"int(pmod(hash(text), greatest(length(text) - {excerpt_chars}, 1))) + 1"
     cut = labelled.where(F.col("text").rlike(r"\p{L}")).selectExpr(
-        "label",
-        "xxhash64(text) AS lot",
-        f"substr(text, int(pmod(hash(text), greatest(length(text) - {excerpt_chars}, 1))) + 1, {excerpt_chars}) AS text",
+        "label", "xxhash64(text) AS lot", f"substr(text, {start}, {excerpt_chars}) AS text"
     )
     # Spark applies this rank limit in every task before the shuffle, so a dominant language is not a hot key.
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))

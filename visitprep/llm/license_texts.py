@@ -103,7 +103,8 @@ def known_licenses() -> Iterator[tuple[str, str, str]]:
     for spdx_id, usage, names in _names():
         yield spdx_id, usage, f"SPDX-License-Identifier: {spdx_id}"
         yield spdx_id, usage, f"License: {spdx_id}"
-        for subject, verb, article, name in product(_SUBJECTS, _VERBS, _ARTICLES, [spdx_id, f"{spdx_id} License", *names]):
+        all_names = [spdx_id, f"{spdx_id} License", *names]
+        for subject, verb, article, name in product(_SUBJECTS, _VERBS, _ARTICLES, all_names):
             yield spdx_id, usage, f"{subject} {verb} under {article} {name}"
 
 
@@ -119,7 +120,8 @@ def _names() -> Iterator[tuple[str, str, list[str]]]:
         for version in versions:
             yield f"{family}-{version}-only", "copyleft", _versioned([name, family, f"GNU {family}"], version)
             yield f"{family}-{version}-or-later", "copyleft", []
-    for (code, title, usage), (version, scope) in product(_CREATIVE_COMMONS, [("3.0", "Unported"), ("4.0", "International")]):
+    editions = [("3.0", "Unported"), ("4.0", "International")]
+    for (code, title, usage), (version, scope) in product(_CREATIVE_COMMONS, editions):
         yield f"CC-{code}-{version}", usage, [f"Creative Commons {title} {version} {scope} License"]
 
 

@@ -49,7 +49,7 @@ _LINE_PREFIX = re.compile(
     r"(?:copyright[ :]*(?:\(c\)|©|\d{4}|[<\[])|\(c\) *\d{4}|©)[^\n]*(?:(\n)[^\w\n]*all rights reserved)?"
     r"|(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)](?=[ \t]+\w))"
 )
-_OTHER_PUNCTUATION = re.compile(r"[\x80-\xbf -⁯　-〿﻿]")
+_OTHER_PUNCTUATION = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u303f\ufeff]")
 _ASCII_PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum() and chr(code) != "\n")
 _PASSAGES = pa.list_(
     pa.struct([("digest", pa.binary()), ("first_line", pa.int32()), ("last_line", pa.int32()), ("whole", pa.bool_())])
@@ -63,7 +63,8 @@ def scan_licenses(
 
     - ``licenses``: their sorted ids.
     - ``usage``: the most restrictive of their ``USAGES``, or ``unknown`` if there are none.
-    - ``matches``: each ``license`` with its ``first_line`` and ``last_line``, from 1, and whether it is the ``whole`` text.
+    - ``matches``: each ``license`` with its ``first_line`` and ``last_line``, from 1, and whether it is the
+      ``whole`` text.
 
     Null and empty texts have no licence. Rows that share an id, null included, are reported together. Other columns
     are ignored and an empty table gives no rows.
@@ -85,7 +86,8 @@ def scan_licenses(
         return pa.array([list(_passages(own, lengths)) for own in lines], _PASSAGES)
 
     passages = F.inline_outer(text_udf(licence_sized_passages, _PASSAGES)(as_column(text)))
-    joined = docs.select(as_column(doc_id).alias("doc_id"), passages).join(broadcast_if_small(digests), "digest", "left")
+    candidates = docs.select(as_column(doc_id).alias("doc_id"), passages)
+    joined = candidates.join(broadcast_if_small(digests), "digest", "left")
     match = F.when(F.col("license").isNotNull(), F.struct("first_line", "last_line", "license", "whole"))
     return joined.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("license")).alias("licenses"),

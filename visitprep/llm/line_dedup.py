@@ -112,7 +112,8 @@ def seen_twice(docs: DataFrame, min_chars: int, max_filter_bytes: int) -> np.nda
 
     layout = "start bigint, bits binary"
     merged = np.zeros(n_words, np.uint64)
-    for start, bits in docs.select("text").mapInArrow(fill, layout).groupBy("start").applyInArrow(merge, layout).collect():
+    shards = docs.select("text").mapInArrow(fill, layout).groupBy("start").applyInArrow(merge, layout)
+    for start, bits in shards.collect():
         merged[start : start + _SHARD_WORDS] = np.frombuffer(bits, np.uint64)
     return merged
 

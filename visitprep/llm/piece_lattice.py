@@ -91,7 +91,8 @@ def segment_words(words: DataFrame, model: PieceModel, keys: Sequence[str] = ("w
     matched = substrings.join(F.broadcast(model.table(words.sparkSession)), "piece", "left")
     edges = matched.where("id IS NOT NULL OR stop = start + 1")
     unknown_score = min(score for _, _, score in model.pieces) - _UNKNOWN_PENALTY
-    edge = F.expr(f"struct(-coalesce(score, float({unknown_score!r}D)) AS cost, stop, stop - start AS width, id) AS edge")
+    cost = f"-coalesce(score, float({unknown_score!r}D))"
+    edge = F.expr(f"struct({cost} AS cost, stop, stop - start AS width, id) AS edge")
     once = [F.when(F.col("stop") == 1, F.col(name)).alias(name) for name in carried]
     lattices = (
         edges.select(*keys, edge, *once)
@@ -132,13 +133,16 @@ def _viterbi(edges: str, model: PieceModel) -> str:
     unknown = f"array({model.unknown_id})"
     if model.byte_ids:
         octets = "regexp_extract_all(hex(substr(word, e.stop, 1)), '..', 0)"
-        unknown = f"transform({octets}, octet -> array({', '.join(map(str, model.byte_ids))})[int(conv(octet, 16, 10))])"
+        byte_ids = ", ".join(map(str, model.byte_ids))
+        unknown = f"transform({octets}, octet -> array({byte_ids})[int(conv(octet, 16, 10))])"
     extended = f"""array(named_struct(
         'stop', e.stop, 'cost', p.cost + e.cost, 'ids', concat(p.ids, if(e.id IS NULL, {unknown}, array(e.id)))
     ))"""
     return f"""
     aggregate(
-        sort_array(transform({edges}, e -> struct(e.stop AS stop, e.stop - e.width AS start, e.cost AS cost, e.id AS id))),
+        sort_array(transform(
+            {edges}, e -> struct(e.stop AS stop, e.stop - e.width AS start, e.cost AS cost, e.id AS id)
+        )),
         array(named_struct('stop', 0, 'cost', float(0), 'ids', CAST(array() AS array<int>))),
         (paths, e) -> transform(
             filter(paths, p -> p.stop = e.start),

@@ -41,7 +41,9 @@ def search(vectors: np.ndarray, graph: np.ndarray, entries: np.ndarray, queries:
     return _beams(_conditioned(vectors), graph, entries, directions, width)
 
 
-def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """Repeatedly keep each node's nearest candidate and drop those that are ``alpha`` times nearer to that one.
 
     Candidates that are not nearer to any kept one go first, so a crowd of near copies cannot take all of a row.

@@ -47,7 +47,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word benchmark windows, of which items, and whether it is 5% or more."""
+    """Every document's words in 13-word benchmark windows, the items hit, and whether that is 5% of it or more."""
     found = Decontaminator(read_table(spark, data_dir, "benchmark")).scan(read_table(spark, data_dir, "documents"))
     return found.select(
         "doc_id",
@@ -98,7 +98,7 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's likeliest language, learned from three quarters of them, and whether its margin is too narrow."""
+    """Every document's likeliest language, learned from three quarters of them, and if its margin is too narrow."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     held_out = _id_remainder(4) == 2
     return fit_languages(docs.where(~held_out)).identify(docs.drop("lang")).select(
@@ -112,7 +112,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vector whose id is divisible by 20, the 20 others with the largest inner product that the graph finds."""
+    """For each vector whose id is divisible by 20, the 20 others of largest inner product that the graph finds."""
     vectors = read_table(spark, data_dir, "embeddings")
     return GraphIndex.build(vectors).search(vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
@@ -121,7 +121,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC, each distinct payload once, and list what reading the archives back finds."""
     folder = scratch_folder(spark, "warc")
     archive_pages(read_table(spark, data_dir, "pages"), folder)
-    return read_page_records(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    records = read_page_records(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +163,7 @@ FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY do
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's lines, how many it loses to documents with smaller ids, and a digest of what it keeps."""
     kept = dedup_lines(read_table(spark, data_dir, "documents"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+    return kept.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(coalesce(text, ''), 256) AS kept_sha256")
 
 
 DEDUPLICATED_LINES_SQL = r"""

@@ -71,7 +71,8 @@ class Tokens:
         self.bare = pc.utf8_trim(self.distinct, _EDGE_PUNCTUATION)
         lowered = pc.utf8_lower(self.bare)
         mixed = pc.invert(pc.utf8_is_alpha(lowered))
-        undisguised = [re.sub(r"[\W\d_]", "", word.translate(_LOOKALIKES)) for word in lowered.filter(mixed).to_pylist()]
+        typed = lowered.filter(mixed).to_pylist()
+        undisguised = [re.sub(r"[\W\d_]", "", word.translate(_LOOKALIKES)) for word in typed]
         self.words = pc.replace_with_mask(lowered, mixed, pa.array(undisguised, pa.string()))
         self.ended = pc.binary_join_element_wise(self.words, "", " ")
 
@@ -129,6 +130,7 @@ def feature_matrix(texts: pa.Array, lexicon: list[Term]) -> np.ndarray:
     following = np.searchsorted(pronouns, places)
     distances = np.minimum(pronouns[following] - places, places - pronouns[following - 1])
     disguised = tokens.each(pc.match_substring_regex(tokens.bare, _DISGUISED))
+    shouted = tokens.each(pc.utf8_is_upper(tokens.bare)) & (tokens.each(pc.utf8_length(tokens.bare)) > 1)
 
     columns = {
         "lexicon_evidence": total(pair_rows, telling * np.array([term.weight for term in lexicon])[pair_terms]),
@@ -141,7 +143,7 @@ def feature_matrix(texts: pa.Array, lexicon: list[Term]) -> np.ndarray:
         "second_person_rate": rate(addressing),
         "second_person_proximity": largest(hit_rows, (distances <= _STRETCH_WORDS) / np.maximum(distances, 1)),
         "addressed_density": total(hit_rows, distances <= _ADDRESS_WORDS) / n_words,
-        "capitals_rate": rate(tokens.each(pc.utf8_is_upper(tokens.bare)) & (tokens.each(pc.utf8_length(tokens.bare)) > 1)),
+        "capitals_rate": rate(shouted),
         "punctuation_rate": rate(tokens.each(pc.not_equal(tokens.distinct, tokens.bare))),
         "exclamation_rate": total(tokens.rows, tokens.each(pc.count_substring(tokens.distinct, "!"))) / n_words,
         "obfuscation_rate": rate(disguised),

@@ -142,7 +142,8 @@ def _lexicons(sample: DataFrame) -> list[list[Term]]:
         return pa.ListArray.from_arrays(offsets, found["candidate"].combine_chunks())
 
     matches = text_udf(matching_candidates, pa.list_(pa.int32()))("text")
-    rows = sample.select("label", "fold", matches.alias("matches"), F.xxhash64("text").alias("lot")).toArrow().sort_by("lot")
+    matched = sample.select("label", "fold", matches.alias("matches"), F.xxhash64("text").alias("lot"))
+    rows = matched.toArrow().sort_by("lot")
     holders, held = pc.list_parent_indices(rows["matches"]).to_numpy(), pc.list_flatten(rows["matches"]).to_numpy()
     worth, folds = np.where(rows["label"].to_numpy() == 1, 1.0, -_CLEAN_PENALTY), rows["fold"].to_numpy()
     return [_choose_terms(candidates, holders, held, worth * (folds != fold)) for fold in range(_FOLDS + 1)]

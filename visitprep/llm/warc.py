@@ -108,7 +108,7 @@ def write_warc(records: DataFrame, path: str, file_bytes: int = 128 << 20) -> No
 
 
 class WarcSource(source.DataSource):
-    """Takes the parameters of ``read_warc`` and ``write_warc`` as options. Set ``pushdown`` only for a table used once."""
+    """Its options are those of ``read_warc`` and ``write_warc``, and ``pushdown`` for a table that is used once."""
 
     @classmethod
     def name(cls) -> str:
