@@ -174,7 +174,8 @@ class JaccardJoin:
         centres = measure(keys.groupBy("key").agg(central, F.count("*").alias("n")).where("n > 1").drop("n"))
         joined = lookup_join(keys.drop("oddness"), centres, ["key"], spread_by="doc_id", how="inner")
         at_home = "doc_id = centre.doc_id OR centre = min(centre) OVER (PARTITION BY doc_id) AS at_home"
-        members = stage(joined.drop("key").distinct().selectExpr("centre.doc_id AS pivot", "doc_id", "n_shingles", at_home))
+        merged = self._merge_overlapping(joined.drop("key").distinct())
+        members = stage(merged.selectExpr("centre.doc_id AS pivot", "doc_id", "n_shingles", at_home))
         totals = members.groupBy("pivot").agg(
             self._n_blocks(F.col("at_home")).alias("blocks"),
             F.count_if("at_home").alias("n_at_home"),
@@ -182,6 +183,21 @@ class JaccardJoin:
         )
         return lookup_join(members, measure(totals), ["pivot"], spread_by="doc_id")
 
+    def _merge_overlapping(self, members: DataFrame) -> DataFrame:
+        """Unite the circles whose pivots have the same home, wherever that sends fewer texts to blocks.
+
+        A loose family has dozens of pivots with nearly the same members. A union of circles keeps all their pairs.
+        """
+        members = stage(members.selectExpr("*", "min(centre) OVER (PARTITION BY doc_id) AS home"))
+        parent = F.expr("min(home) FILTER (WHERE doc_id = centre.doc_id) AS parent")
+        circles = members.groupBy("centre").agg(parent, F.ceil(F.count("*") / self.block_docs).alias("visits"))
+        members = lookup_join(members.drop("home"), measure(circles), ["centre"], spread_by="doc_id")
+        size = F.count_distinct("doc_id")
+        pays = size * F.ceil(size / self.block_docs) < F.sum("visits")
+        unions = measure(members.groupBy("parent").agg(pays.alias("pays")).where("pays"))
+        moved = lookup_join(members, unions, ["parent"], spread_by="doc_id")
+        return moved.selectExpr("if(pays, parent, centre) AS centre", "doc_id", "n_shingles").distinct()
+
     def _n_blocks(self, chosen: Column) -> Column:
         shingles = F.sum(F.when(chosen, F.col("n_shingles")).otherwise(0))
         return F.ceil(F.greatest(F.count_if(chosen) / self.block_docs, shingles / self.block_shingles)).cast("int")
@@ -196,11 +212,14 @@ class JaccardJoin:
         outside = F.col("root") != F.col("main")
         counts = members.groupBy("pivot").agg(self._n_blocks(outside).alias("n_out"), self._n_blocks(~outside).alias("n_in"))
         members = lookup_join(members, measure(counts.where("n_out > 0")), ["pivot"], spread_by="doc_id", how="inner")
-        return members.selectExpr(
+        visits = members.selectExpr(
             "*",
             "if(root <> main, pmod(hash(doc_id), n_out), n_out + pmod(hash(doc_id), n_in)) AS own",
             "explode(sequence(0, if(root <> main, n_out + n_in, n_out) - 1)) AS other",
-        ).selectExpr("pivot", "shiftleft(bigint(least(own, other)), 32) + greatest(own, other) AS tile", "doc_id", "root")
+        )
+        # A tile compares all its documents, so a block need not also meet itself.
+        tile = "shiftleft(bigint(least(own, other)), 32) + greatest(own, other) AS tile"
+        return visits.where("own <> other").selectExpr("pivot", tile, "doc_id", "root")
 
     def _verify(self, docs: DataFrame, tiles: DataFrame) -> DataFrame:
         """Links within each ``pivot`` and ``tile``, between documents with different values of ``root``."""
