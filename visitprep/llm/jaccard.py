@@ -36,6 +36,7 @@ from visitprep.runtime.limits import shuffle_partitions
 from visitprep.runtime.scratch import Measured, measure, stage
 
 _SET = ["n_shingles", "sum1", "sum2"]
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()})
 _KEYS_PER_BUCKET = 1_500_000
 _MAX_HOT_KEYS = 1_000_000
 _SAMPLED_PER_HOT_KEY = 25
@@ -114,7 +115,8 @@ class JaccardJoin:
                 owners, _, spare = zip(*(segment_keys(sets, percent, side) for side in (0, 1)))
                 n_keys = np.bincount(np.concatenate(owners), minlength=len(ids))
                 spare = pa.array(np.stack(spare, axis=1).tolist(), pa.list_(pa.int64()))
-                yield pa.record_batch([ids, sets.sizes, *sets.digests(), n_keys, spare], ["doc_id", *_SET, "n_keys", "spare"])
+                columns = [ids, sets.sizes, *sets.digests(), n_keys, spare]
+                yield pa.record_batch(columns, ["doc_id", *_SET, "n_keys", "spare"])
 
         layout = "doc_id bigint, n_shingles bigint, sum1 bigint, sum2 bigint, n_keys bigint, spare array<bigint>"
         return stage(docs.mapInArrow(describe, layout))
@@ -130,7 +132,8 @@ class JaccardJoin:
         rate = min(1.0, _SAMPLED_PER_HOT_KEY / self.hot_key_docs)
         counts = docs.sample(rate, seed=0).mapInArrow(listed, "key bigint").groupBy("key").count()
         hot = measure(counts.where(F.col("count") >= rate * self.hot_key_docs))
-        hottest = hot.frame.orderBy(F.desc("count"), "key").limit(min(hot.n_rows, _MAX_HOT_KEYS)).toArrow().sort_by("key")
+        bounded = hot.frame.orderBy(F.desc("count"), "key").limit(min(hot.n_rows, _MAX_HOT_KEYS))
+        hottest = bounded.toArrow().sort_by("key")
         return hottest["key"].to_numpy(), hottest["count"].to_numpy()
 
     def _shared_keys(self, docs: DataFrame, n_keys: int) -> DataFrame:
@@ -162,14 +165,15 @@ class JaccardJoin:
             runs = np.diff(np.flatnonzero(run_starts(codes[order])), append=len(codes))
             shared, repeats = order[np.repeat(runs > 1, runs)], runs[runs > 1]
             keys = (bucket << 32) | codes[shared].astype(np.int64)
-            return pa.table({"doc_id": ids[shared], "key": keys, "frequency": np.repeat(repeats, repeats)}).sort_by("doc_id")
+            found = pa.table({"doc_id": ids[shared], "key": keys, "frequency": np.repeat(repeats, repeats)})
+            return found.sort_by("doc_id")
 
         parcels = docs.mapInArrow(deal, "bucket bigint, hot boolean, ids binary, codes binary")
         by_bucket = parcels.repartition(n_buckets, "bucket").groupBy("bucket", "hot")
         return by_bucket.applyInArrow(count, "doc_id bigint, key bigint, frequency bigint")
 
     def _circles(self, keys: DataFrame) -> DataFrame:
-        """A row per circle and member, with the circle's totals. A member is ``at_home`` with its most central pivot."""
+        """A row per circle and member, with the circle's totals. Each is ``at_home`` with its most central pivot."""
         central = F.expr("min(struct(oddness, doc_id)) AS centre")
         centres = measure(keys.groupBy("key").agg(central, F.count("*").alias("n")).where("n > 1").drop("n"))
         joined = lookup_join(keys.drop("oddness"), centres, ["key"], spread_by="doc_id", how="inner")
@@ -210,7 +214,8 @@ class JaccardJoin:
         largest = measure(sizes.groupBy("pivot").agg(F.expr("max_by(root, struct(count, root)) AS main")))
         members = lookup_join(members, largest, ["pivot"], spread_by="doc_id")
         outside = F.col("root") != F.col("main")
-        counts = members.groupBy("pivot").agg(self._n_blocks(outside).alias("n_out"), self._n_blocks(~outside).alias("n_in"))
+        n_out, n_in = self._n_blocks(outside), self._n_blocks(~outside)
+        counts = members.groupBy("pivot").agg(n_out.alias("n_out"), n_in.alias("n_in"))
         members = lookup_join(members, measure(counts.where("n_out > 0")), ["pivot"], spread_by="doc_id", how="inner")
         visits = members.selectExpr(
             "*",
@@ -232,7 +237,7 @@ class JaccardJoin:
             ids, roots = tile["doc_id"].to_numpy()[filled], tile["root"].to_numpy()[filled]
             found = spanning_links([sets[at] for at in filled], roots, percent)
             links = [{"a": ids[a], "b": ids[b], "similarity": similarity} for a, b, similarity in found]
-            return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64(), "similarity": pa.float64()}))
+            return pa.Table.from_pylist(links, _LINKS)
 
         by_tile = docs.join(broadcast_if_small(measure(tiles)), "doc_id").groupBy("pivot", "tile")
         return stage(by_tile.applyInArrow(link, "a bigint, b bigint, similarity double"))
@@ -259,7 +264,9 @@ def _keys(
             yield ids.to_numpy()[owners], ((buckets << 32) | (keys & 0xFFFFFFFF)).view(np.int64)
 
 
-def _parcels(parts: list[tuple[np.ndarray, np.ndarray]], hot_keys: np.ndarray, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _parcels(
+    parts: list[tuple[np.ndarray, np.ndarray]], hot_keys: np.ndarray, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
     """One row of packed ids and key codes per bucket. A hot key goes by its place in the list, dealt by document."""
     ids, keys = map(np.concatenate, zip(*parts))
     places = np.searchsorted(hot_keys, keys)
