@@ -9,7 +9,7 @@ occurrence or broadcasts anything but the model:
 3. The answers meet the block's compressed rows in one task, which strings the ids together.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -35,6 +35,7 @@ MAX_WORD_BYTES = 4096
 # Words are grouped per so many input partitions, which bounds the requests for a word that every block has.
 _PARTITIONS_PER_REGION = 256
 _ANSWERS_PER_ROUND = 500_000
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
 def encode(
@@ -52,6 +53,8 @@ def encode(
     could span at every point, such as one letter repeated: it is segmented in parts of that length, and still decodes
     exactly. Null gives null and an empty text no ids. Repeated rows are all returned; an empty table gives none.
 
+    A task holds a block besides its Arrow batches, so a session that has not set a size for those gets a small one.
+
     :param round_trip: a further column to append, which tells whether decoding the ids restores the text.
     :param repeatable: ``docs`` gives the same rows in the same order whenever it is read, as a stored table does. It
         is read twice, so otherwise it is stored first. A false promise raises an error and never gives wrong ids.
@@ -61,13 +64,15 @@ def encode(
     spark, names, spell = docs.sparkSession, docs.drop(*added).columns, _decoder(model)
     docs = docs.drop(*added).toDF(*(f"column{place}" for place in range(len(names))))
     docs = docs if repeatable else stage(docs)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     shared = spark.sparkContext.broadcast((_spannable_pairs(model), model.adds_space, model.normalizer))
     at = [name.lower() for name in names].index(text.lower())
     merged_unknown = None if model.byte_ids else model.unknown_id
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, parts in _blocks(batches, at, block_bytes):
-            words, _ = _number_words([part[at] for part in parts], *shared.value)
+            words = _distinct(own.dictionary for own, _ in _words((part[at] for part in parts), *shared.value))
             listed = pa.ListArray.from_arrays([0, len(words)], words.view(pa.string()))
             yield pa.record_batch({"block": [block], "words": listed})
 
@@ -78,13 +83,16 @@ def encode(
 
     def assemble(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = [pair for batch in messages for pair in zip(batch["part"].to_pylist(), utf8(batch["data"]))]
-        parts = [pa.ipc.open_stream(data).read_next_batch() for number, data in sorted(received) if number >= 0]
-        words, numbered = _number_words([part[at] for part in parts], *shared.value)
+        packed = [data for number, data in sorted(received) if number >= 0]
+        split = list(_words((_decompress(data)[at] for data in packed), *shared.value))
+        words = _distinct(own.dictionary for own, _ in split)
         spellings = _read_answers([data for number, data in received if number < 0])
         if len(spellings) != len(words):
             raise RuntimeError("the rows changed between two reads; encode them with repeatable=False")
-        for part, (places, offsets) in zip(parts, numbered):
-            ids = _join_ids(spellings.take(places), offsets, part[at], merged_unknown)
+        places = pc.index_in(pa.concat_arrays([own.dictionary for own, _ in split]), words)
+        for part, (own, offsets) in zip(map(_decompress, packed), split):
+            ids = _join_ids(spellings.take(places.take(own.indices)), offsets, part[at], merged_unknown)
+            places = places[len(own.dictionary) :]
             checks = [pc.equal(spell(ids), part[at]).fill_null(True)] if round_trip else []
             yield pa.record_batch([*part.columns, ids, *checks], [*part.column_names, *added])
 
@@ -169,23 +177,29 @@ def _compress(rows: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _number_words(
-    parts: list[pa.Array], spannable: np.ndarray, adds_space: bool, normalizer: bytes
-) -> tuple[pa.Array, list[tuple[pa.Array, np.ndarray]]]:
-    """A block's distinct words; and for each part, its words' places among them and where each text's words begin."""
+def _decompress(data: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
+def _words(
+    parts: Iterable[pa.Array], spannable: np.ndarray, adds_space: bool, normalizer: bytes
+) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
+    """For each part of a block, its words and where each text's words begin among them."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=normalizer) if normalizer else None
-    split = []
     for texts in parts:
         if processor:
             plain = [processor.normalize(text.decode(errors="replace")).encode() for text in utf8(texts)]
         else:
             plain = [b" " + text if text and adds_space else text for text in utf8(texts)]
         words, offsets = _split([text.replace(SPACE_MARK.encode(), b" ") for text in plain], spannable)
-        split.append((words.dictionary_encode(), offsets))
-    if not split:
-        return pa.array([], pa.binary()), []
-    unified = pa.chunked_array([words for words, _ in split]).unify_dictionaries().chunks
-    return unified[0].dictionary, [(words.indices, offsets) for words, (_, offsets) in zip(unified, split)]
+        yield words.dictionary_encode(), offsets
+
+
+def _distinct(parts: Iterable[pa.Array]) -> pa.Array:
+    """A block's distinct words in order of first appearance, which gives each its place."""
+    words = pa.chunked_array(list(parts), pa.binary()).unique()
+    pa.default_memory_pool().release_unused()
+    return words
 
 
 def _split(texts: list[bytes], spannable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
