@@ -34,6 +34,7 @@ MAX_WORD_BYTES = 4096
 
 # Words are grouped per so many input partitions, which bounds the requests for a word that every block has.
 _PARTITIONS_PER_REGION = 256
+_BUCKETS = 1024
 _ANSWERS_PER_ROUND = 500_000
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -72,9 +73,12 @@ def encode(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, parts in _blocks(batches, at, block_bytes):
-            words = _distinct(own.dictionary for own, _ in _words((part[at] for part in parts), *shared.value))
-            listed = pa.ListArray.from_arrays([0, len(words)], words.view(pa.string()))
-            yield pa.record_batch({"block": [block], "words": listed})
+            split = _words((part[at] for part in parts), *shared.value)
+            words, buckets = _distinct(own.dictionary for own, _ in split)
+            firsts = np.flatnonzero(run_starts(buckets)).astype(np.int32)
+            listed = pa.ListArray.from_arrays(np.append(firsts, len(words)), words.view(pa.string()))
+            columns = {"bucket": buckets[firsts], "first": firsts, "words": listed}
+            yield pa.record_batch({"block": np.full(len(firsts), block), **columns})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, parts in _blocks(batches, at, block_bytes):
@@ -85,7 +89,7 @@ def encode(
         received = [pair for batch in messages for pair in zip(batch["part"].to_pylist(), utf8(batch["data"]))]
         packed = [data for number, data in sorted(received) if number >= 0]
         split = list(_words((_decompress(data)[at] for data in packed), *shared.value))
-        words = _distinct(own.dictionary for own, _ in split)
+        words, _ = _distinct(own.dictionary for own, _ in split)
         spellings = _read_answers([data for number, data in received if number < 0])
         if len(spellings) != len(words):
             raise RuntimeError("the rows changed between two reads; encode them with repeatable=False")
@@ -96,16 +100,17 @@ def encode(
             checks = [pc.equal(spell(ids), part[at]).fill_null(True)] if round_trip else []
             yield pa.record_batch([*part.columns, ids, *checks], [*part.column_names, *added])
 
+    keys = ["word", "bucket"]
     requests = (
-        docs.mapInArrow(ask, "block bigint, words array<string>")
-        .withColumn("region", F.expr(f"spark_partition_id() DIV {_PARTITIONS_PER_REGION}"))
-        .selectExpr("region", "block", "posexplode(words) AS (place, word)")
-        .repartition(shuffle_partitions(spark), "word", "region")
-        .groupBy("word", "region")
-        .agg(F.collect_list(F.struct("block", "place")).alias("requests"))
+        docs.mapInArrow(ask, "block bigint, bucket bigint, first int, words array<string>")
+        .withColumn("bucket", F.expr(f"bucket + spark_partition_id() DIV {_PARTITIONS_PER_REGION} * {_BUCKETS}"))
+        .repartition(shuffle_partitions(spark), "bucket")
+        .selectExpr("*", "posexplode(words) AS (step, word)")
+        .groupBy(*keys)
+        .agg(F.expr("collect_list(struct(block, first + step AS place)) AS requests"))
     )
     layout = "block bigint, part bigint, data binary"
-    answers = segment_words(requests, model, ["word", "region"]).select("requests", "ids").mapInArrow(_answer, layout)
+    answers = segment_words(requests, model, keys).select("requests", "ids").mapInArrow(_answer, layout)
     fields = [T.StructField(field.name, field.dataType) for field in docs.schema]
     result = T.StructType([*fields, *(T.StructField(name, kind) for name, kind in added.items())])
     by_block = docs.mapInArrow(pack, layout).unionByName(answers).groupBy("block")
@@ -195,11 +200,14 @@ def _words(
         yield words.dictionary_encode(), offsets
 
 
-def _distinct(parts: Iterable[pa.Array]) -> pa.Array:
-    """A block's distinct words in order of first appearance, which gives each its place."""
+def _distinct(parts: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray]:
+    """A block's distinct words and their hash buckets, sorted by both. That gives each its place, and packs well."""
     words = pa.chunked_array(list(parts), pa.binary()).unique()
+    buckets = np.fromiter(map(xxhash.xxh32_intdigest, utf8(words)), np.int64) % _BUCKETS
+    listed = pa.record_batch({"bucket": buckets, "word": words})
+    ordered = listed.sort_by([("bucket", "ascending"), ("word", "ascending")])
     pa.default_memory_pool().release_unused()
-    return words
+    return ordered["word"], ordered["bucket"].to_numpy()
 
 
 def _split(texts: list[bytes], spannable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -240,7 +248,8 @@ def _write_answers(answers: pa.RecordBatch) -> pa.RecordBatch:
     offsets, firsts = offsets_of(lengths), np.flatnonzero(run_starts(blocks))
     compressor, messages = zstandard.ZstdCompressor(), []
     for low, high in pairwise([*firsts, len(blocks)]):
-        fields = [high - low], np.diff(places[low:high], prepend=0), lengths[low:high], ids[offsets[low] : offsets[high]]
+        steps = np.diff(places[low:high], prepend=0)
+        fields = [high - low], steps, lengths[low:high], ids[offsets[low] : offsets[high]]
         messages.append(compressor.compress(np.concatenate(fields, dtype="<i4").tobytes()))
     return pa.record_batch({"block": blocks[firsts], "part": np.full(len(firsts), -1), "data": messages})
 
