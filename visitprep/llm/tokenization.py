@@ -10,7 +10,7 @@ occurrence or broadcasts anything but the model:
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -88,15 +88,18 @@ def encode(
     def assemble(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = [pair for batch in messages for pair in zip(batch["part"].to_pylist(), utf8(batch["data"]))]
         packed = [data for number, data in sorted(received) if number >= 0]
-        split = list(_words((_decompress(data)[at] for data in packed), *shared.value))
-        words, _ = _distinct(own.dictionary for own, _ in split)
+
+        # Splitting twice lets a task hold the words of one part at a time.
+        def split() -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
+            return _words((_decompress(data)[at] for data in packed), *shared.value)
+
+        words, _ = _distinct(own.dictionary for own, _ in split())
         spellings = _read_answers([data for number, data in received if number < 0])
         if len(spellings) != len(words):
             raise RuntimeError("the rows changed between two reads; encode them with repeatable=False")
-        places = pc.index_in(pa.concat_arrays([own.dictionary for own, _ in split]), words)
-        for part, (own, offsets) in zip(map(_decompress, packed), split):
-            ids = _join_ids(spellings.take(places.take(own.indices)), offsets, part[at], merged_unknown)
-            places = places[len(own.dictionary) :]
+        for part, (own, offsets) in zip(map(_decompress, packed), split()):
+            places = pc.index_in(own.dictionary, words).take(own.indices)
+            ids = _join_ids(spellings.take(places), offsets, part[at], merged_unknown)
             checks = [pc.equal(spell(ids), part[at]).fill_null(True)] if round_trip else []
             yield pa.record_batch([*part.columns, ids, *checks], [*part.column_names, *added])
 
@@ -192,6 +195,9 @@ def _words(
     """For each part of a block, its words and where each text's words begin among them."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=normalizer) if normalizer else None
     for texts in parts:
+        # Workers are reused, and their allocators would keep what earlier parts and tasks have freed.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
         if processor:
             plain = [processor.normalize(text.decode(errors="replace")).encode() for text in utf8(texts)]
         else:
@@ -202,11 +208,13 @@ def _words(
 
 def _distinct(parts: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray]:
     """A block's distinct words and their hash buckets, sorted by both. That gives each its place, and packs well."""
-    words = pa.chunked_array(list(parts), pa.binary()).unique()
-    buckets = np.fromiter(map(xxhash.xxh32_intdigest, utf8(words)), np.int64) % _BUCKETS
+    words = pa.array([], pa.binary())
+    for some in batched(parts, 4):
+        words = pa.chunked_array([words, *some]).unique()
+    each = (word for rows in text_slices(words) for word in utf8(words[rows]))
+    buckets = np.fromiter(map(xxhash.xxh32_intdigest, each), np.int64) % _BUCKETS
     listed = pa.record_batch({"bucket": buckets, "word": words})
     ordered = listed.sort_by([("bucket", "ascending"), ("word", "ascending")])
-    pa.default_memory_pool().release_unused()
     return ordered["word"], ordered["bucket"].to_numpy()
 
 
