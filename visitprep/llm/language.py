@@ -23,6 +23,7 @@ from visitprep.runtime.local import small_table
 UNDETERMINED = "und"
 
 _FRAME_BYTES = 2048
+_OVERSAMPLING = 2
 _RULE = word_rule(bytes(code for code in range(128) if not chr(code).isalpha()))
 _VERDICT = pa.struct(
     [("language", pa.string()), ("best_language", pa.string()), ("margin", pa.float64()), ("score", pa.float64())]
@@ -93,13 +94,14 @@ def fit_languages(
     if len(by_frequency) > max_languages:
         raise ValueError(f"column {label} holds more than {max_languages} languages")
 
+    # Each language is thinned to about twice its sample before the shuffle, so a dominant one is not a hot key.
+    chances = [(language, _OVERSAMPLING * excerpts / count) for language, count in by_frequency]
+    rated = labelled.join(F.broadcast(small_table(docs.sparkSession, chances, "label string, chance double")), "label")
+    drawn = rated.where(f"crc32(binary(text)) < chance * {1 << 32}").where(F.col("text").rlike(r"\p{L}"))
     start = f"int(pmod(hash(text), greatest(length(text) - {excerpt_chars}, 1))) + 1"
-    cut = labelled.where(F.col("text").rlike(r"\p{L}")).selectExpr(
-        "label", "xxhash64(text) AS lot", f"substr(text, {start}, {excerpt_chars}) AS text"
-    )
-    # Spark applies this rank limit in every task before the shuffle, so a dominant language is not a hot key.
+    cut = drawn.selectExpr("label", "xxhash64(text) AS lot", f"substr(text, {start}, {excerpt_chars}) AS text")
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
-    sample = cut.withColumn("place", place).where(F.col("place") <= excerpts).toArrow().sort_by("lot")
+    sample = cut.distinct().withColumn("place", place).where(F.col("place") <= excerpts).toArrow().sort_by("lot")
     contents = {}
     for language, _ in by_frequency:
         own = sample.filter(pc.field("label") == language)["text"]
