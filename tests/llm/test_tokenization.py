@@ -34,9 +34,8 @@ def model(model_file) -> PieceModel:
 
 
 def assert_equals_sentencepiece(spark, model_file: str, texts: list[str | None], **options) -> None:
-    processor, model, rows = SentencePieceProcessor(
-        model_file=model_file
-    ), PieceModel.load(model_file), list(enumerate(texts))
+    processor, model = SentencePieceProcessor(model_file=model_file), PieceModel.load(model_file)
+    rows = list(enumerate(texts))
     encoded = encode(documents(spark, rows), model, **options).withColumn("back", decode("ids", model))
     expected = [
         (doc_id, None, None, None) if text is None else (
@@ -57,6 +56,12 @@ def test_odd_texts_in_many_blocks(strained_spark, model_file):
     assert_equals_sentencepiece(strained_spark, model_file, [*TEXTS, "a▁b"], block_bytes=1)
 
 
+def test_blocks_of_many_parts_that_share_words(spark, model_file):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "64")
+    assert_equals_sentencepiece(session, model_file, TEXTS)
+
+
 def test_a_unigram_model_without_byte_pieces(spark, model_file, tmp_path):
     # The same pieces with made-up scores, which are exact in single precision and often tie.
     proto = sentencepiece_model_pb2.ModelProto.FromString(Path(model_file).read_bytes())

@@ -11,6 +11,7 @@ occurrence or broadcasts anything but the model:
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,19 @@ MAX_WORD_BYTES = 4096
 # Words are grouped per so many input partitions, which bounds the requests for a word that every block has.
 _PARTITIONS_PER_REGION = 256
 _BUCKETS = 1024
+_PARTS_AT_ONCE = 6
 _ANSWERS_PER_ROUND = 500_000
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 
+class _NumberedPart(NamedTuple):
+    """The block's number of each distinct word of a part, which of these each word is, and where each text begins."""
+
+    numbers: np.ndarray
+    occurrences: np.ndarray
+    offsets: np.ndarray
+
+
 def encode(
     docs: DataFrame,
     model: PieceModel,
@@ -73,10 +83,10 @@ def encode(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, parts in _blocks(batches, at, block_bytes):
-            split = _words((part[at] for part in parts), *shared.value)
-            words, buckets = _distinct(own.dictionary for own, _ in split)
+            words = _distinct(own.dictionary for own, _ in _words((part[at] for part in parts), *shared.value))
+            order, buckets = _by_bucket(words)
             firsts = np.flatnonzero(run_starts(buckets)).astype(np.int32)
-            listed = pa.ListArray.from_arrays(np.append(firsts, len(words)), words.view(pa.string()))
+            listed = pa.ListArray.from_arrays(np.append(firsts, len(words)), words.take(order).view(pa.string()))
             columns = {"bucket": buckets[firsts], "first": firsts, "words": listed}
             yield pa.record_batch({"block": np.full(len(firsts), block), **columns})
 
@@ -88,18 +98,12 @@ def encode(
     def assemble(messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = [pair for batch in messages for pair in zip(batch["part"].to_pylist(), utf8(batch["data"]))]
         packed = [data for number, data in sorted(received) if number >= 0]
-
-        # Splitting twice lets a task hold the words of one part at a time.
-        def split() -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
-            return _words((_decompress(data)[at] for data in packed), *shared.value)
-
-        words, _ = _distinct(own.dictionary for own, _ in split())
+        places, numbered = _number(_words((_decompress(data)[at] for data in packed), *shared.value))
         spellings = _read_answers([data for number, data in received if number < 0])
-        if len(spellings) != len(words):
+        if len(spellings) != len(places):
             raise RuntimeError("the rows changed between two reads; encode them with repeatable=False")
-        for part, (own, offsets) in zip(map(_decompress, packed), split()):
-            places = pc.index_in(own.dictionary, words).take(own.indices)
-            ids = _join_ids(spellings.take(places), offsets, part[at], merged_unknown)
+        for part, (numbers, occurrences, offsets) in zip(map(_decompress, packed), numbered):
+            ids = _join_ids(spellings.take(places[numbers]).take(occurrences), offsets, part[at], merged_unknown)
             checks = [pc.equal(spell(ids), part[at]).fill_null(True)] if round_trip else []
             yield pa.record_batch([*part.columns, ids, *checks], [*part.column_names, *added])
 
@@ -206,16 +210,43 @@ def _words(
         yield words.dictionary_encode(), offsets
 
 
-def _distinct(parts: Iterable[pa.Array]) -> tuple[pa.Array, np.ndarray]:
-    """A block's distinct words and their hash buckets, sorted by both. That gives each its place, and packs well."""
+def _distinct(parts: Iterable[pa.Array]) -> pa.Array:
     words = pa.array([], pa.binary())
-    for some in batched(parts, 4):
+    for some in batched(parts, _PARTS_AT_ONCE):
         words = pa.chunked_array([words, *some]).unique()
+    return words
+
+
+def _number(parts: Iterable[tuple[pa.DictionaryArray, np.ndarray]]) -> tuple[np.ndarray, list[_NumberedPart]]:
+    """Number a block's words as they appear. Returns each number's place, and the parts, now smaller than as text."""
+    words, numbered = pa.array([], pa.binary()), []
+    for some in batched(parts, _PARTS_AT_ONCE):
+        lists = [words, *(own.dictionary for own, _ in some)]
+        encoded = pa.concat_arrays(lists).dictionary_encode()
+        words, bounds = encoded.dictionary, offsets_of([len(listed) for listed in lists])
+        for (own, offsets), (low, high) in zip(some, pairwise(bounds[1:])):
+            occurrences = own.indices.to_numpy().astype(np.min_scalar_type(high - low))
+            numbered.append(_NumberedPart(encoded.indices[low:high].to_numpy().copy(), occurrences, offsets))
+    order, _ = _by_bucket(words)
+    return _inverse(order), numbered
+
+
+def _by_bucket(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The order of a block's words by hash bucket and spelling, and their buckets in that order.
+
+    The order gives each word its place, and packs well.
+    """
     each = (word for rows in text_slices(words) for word in utf8(words[rows]))
     buckets = np.fromiter(map(xxhash.xxh32_intdigest, each), np.int64) % _BUCKETS
     listed = pa.record_batch({"bucket": buckets, "word": words})
-    ordered = listed.sort_by([("bucket", "ascending"), ("word", "ascending")])
-    return ordered["word"], ordered["bucket"].to_numpy()
+    order = pc.sort_indices(listed, [("bucket", "ascending"), ("word", "ascending")]).to_numpy()
+    return order, buckets[order]
+
+
+def _inverse(permutation: np.ndarray) -> np.ndarray:
+    inverse = np.empty(len(permutation), np.int32)
+    inverse[permutation] = np.arange(len(permutation))
+    return inverse
 
 
 def _split(texts: list[bytes], spannable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -270,7 +301,7 @@ def _read_answers(messages: list[bytes]) -> pa.Array:
         steps, lengths, ids = np.split(numbers[1:], [numbers[0], 2 * numbers[0]])
         fields.append([steps.cumsum(), lengths, ids])
     places, lengths, ids = map(np.concatenate, zip(*fields))
-    return pa.ListArray.from_arrays(offsets_of(lengths), ids).take(np.argsort(places))
+    return pa.ListArray.from_arrays(offsets_of(lengths), ids).take(_inverse(places))
 
 
 def _join_ids(by_word: pa.Array, word_offsets: np.ndarray, texts: pa.Array, merged_unknown: int | None) -> pa.Array:
