@@ -62,6 +62,11 @@ def test_blocks_of_many_parts_that_share_words(spark, model_file):
     assert_equals_sentencepiece(session, model_file, TEXTS)
 
 
+def test_words_of_every_length_merge_alike(spark, model_file):
+    words = ["".join(random.Random(seed).choices("aeinorst", k=1 + seed % 70)) for seed in range(700)]
+    assert_equals_sentencepiece(spark, model_file, words)
+
+
 def test_a_unigram_model_without_byte_pieces(spark, model_file, tmp_path):
     # The same pieces with made-up scores, which are exact in single precision and often tie.
     proto = sentencepiece_model_pb2.ModelProto.FromString(Path(model_file).read_bytes())
