@@ -1,8 +1,12 @@
 """How much the jobs shuffle, store and hold in memory. All records here are made up for the tests."""
 
 import gzip
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from tests.support.frames import table, tuples
+from visitprep.runtime.scratch import stage
 from visitprep.sources.wide_csv import WideCsv
 
 
@@ -17,3 +21,8 @@ def test_a_large_wide_table_is_compressed_and_reads_back(spark, tmp_path):
     assert {text.split("\n")[0] for text in texts} == {",".join(["n", *layout.indicators, "x"])}
     assert 5 * sum(map(len, bodies)) < sum(map(len, texts))
     assert tuples(layout.read(session, f"{tmp_path}/wide").select("n", "flags", "x")) == rows
+
+
+def test_staged_tables_are_stored_with_zstandard(spark):
+    paths = [Path(uri.removeprefix("file://")) for uri in stage(spark.range(1000)).inputFiles()]
+    assert {pq.read_metadata(path).row_group(0).column(0).compression for path in paths} == {"ZSTD"}
