@@ -1,11 +1,18 @@
 """How much the jobs shuffle, store and hold in memory. All records here are made up for the tests."""
 
 import gzip
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
-from tests.support.frames import table, tuples
+from tests.support import samples
+from tests.support.frames import plan_of, table, tuples
+from visitprep.operators import repeats
+from visitprep.plans import cleaning
+from visitprep.runtime.limits import BROADCAST_BYTES
 from visitprep.runtime.scratch import stage
 from visitprep.sources.wide_csv import WideCsv
 
@@ -26,3 +33,46 @@ def test_a_large_wide_table_is_compressed_and_reads_back(spark, tmp_path):
 def test_staged_tables_are_stored_with_zstandard(spark):
     paths = [Path(uri.removeprefix("file://")) for uri in stage(spark.range(1000)).inputFiles()]
     assert {pq.read_metadata(path).row_group(0).column(0).compression for path in paths} == {"ZSTD"}
+
+
+def visits(spark, folder):
+    """Three equal records for each of 40 patients. Apart from their numbers, patients 0 and 39 are equal."""
+    cells = {"sites": "bel", "duration": "5", "treatment": "t", "conditions": "c", "allergies": "POLEN"}
+    rows = [
+        samples.record(n, patient_id=n % 40, diagnoses=f"d{n % 40 % 39}", sessions=f"{1 + n % 40 % 3} Seans", **cells)
+        for n in range(120)
+    ]
+    source = samples.write_table(folder / "records.parquet", "treatment_records", rows)
+    return spark.read.parquet(source).withColumn("side", F.lit("train"))
+
+
+def watch(monkeypatch, owner, name: str) -> list:
+    """The first argument of each later call of a function."""
+    seen, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda first, *others: seen.append(first) or function(first, *others))
+    return seen
+
+
+@pytest.fixture
+def shuffling_spark(spark):
+    """A session that broadcasts no lookup table."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES.setting, "-1")
+    return session
+
+
+def test_cleaning_shuffles_again_only_records_that_may_equal_another_patients(shuffling_spark, tmp_path, monkeypatch):
+    records, merged = visits(shuffling_spark, tmp_path), watch(monkeypatch, repeats, "merge_equal_rows")
+    stored = watch(monkeypatch, cleaning, "stage")
+    cleaned = cleaning.Repairs.learn(records).clean(records)
+    assert tuples(cleaned.select("row_id")) == [(n,) for n in range(39)]
+    assert tuples(merged[0].select("row_id")) == [(0,), (39,)]
+    assert not re.search(r"Exchange hashpartitioning\(.*sites", plan_of(stored[0]))
+
+
+@pytest.mark.parametrize("words", [1, repeats.BITMAP_WORDS])
+def test_colliding_hashes_and_a_full_bitmap_merge_no_unequal_rows(spark, monkeypatch, words):
+    monkeypatch.setattr(repeats, "BITMAP_WORDS", words)
+    rows = [(n, str(n % 700), "") for n in range(1000)] + [(1000, "a", None), (1001, None, "a"), (1002, None, "a")]
+    kept = repeats.drop_rare_repeats(table(spark, "line int, one string, other string", rows), "line")
+    assert tuples(kept) == rows[:700] + rows[1000:1002]
