@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import samples
 from tests.support.frames import plan_of, table, tuples
 from visitprep.operators import repeats
-from visitprep.plans import cleaning
+from visitprep.plans import cleaning, review
 from visitprep.runtime.limits import BROADCAST_BYTES
 from visitprep.runtime.scratch import stage
 from visitprep.sources.wide_csv import WideCsv
@@ -76,3 +76,12 @@ def test_colliding_hashes_and_a_full_bitmap_merge_no_unequal_rows(spark, monkeyp
     rows = [(n, str(n % 700), "") for n in range(1000)] + [(1000, "a", None), (1001, None, "a"), (1002, None, "a")]
     kept = repeats.drop_rare_repeats(table(spark, "line int, one string, other string", rows), "line")
     assert tuples(kept) == rows[:700] + rows[1000:1002]
+
+
+def test_tracing_joins_only_records_that_may_equal_another_patients(shuffling_spark, tmp_path, monkeypatch):
+    records = visits(shuffling_spark, tmp_path).withColumn("side", F.expr("if(patient_id < 30, 'train', 'test')"))
+    joined = watch(monkeypatch, review, "lookup_join")
+    traced = review.trace_records(records).select("row_id", "fate", "kept_row_id", "train_row_id")
+    expected = [(n, "kept" if n < 40 else "merged", n % 40, 0 if n % 40 == 39 else None) for n in range(120)]
+    assert tuples(traced) == expected
+    assert joined[0].count() == 6

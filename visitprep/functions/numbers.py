@@ -28,7 +28,7 @@ def parse_unit_int(text: Column | str, unit: str, strict: bool = False) -> Colum
     """
     text = as_column(text)
     digits = F.regexp_extract(F.replace(text, F.lit(unit)), rf"^{SPACE}*+({_DIGITS}){SPACE}*+\z", 1)
-    number = F.nullif(digits, F.lit("")).cast("bigint")
+    number = digits.try_cast("bigint")
     if strict:
         complaint = F.concat(F.lit(f"not a whole number of {unit}: "), text)
         return F.coalesce(number, F.when(text.isNotNull(), F.raise_error(complaint)))

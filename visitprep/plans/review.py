@@ -1,10 +1,11 @@
 """Checks on cleaning itself: where each record ended up, and how often the mode fills would be right."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitprep.operators.impute import group_modes
 from visitprep.operators.joins import lookup_join
+from visitprep.operators.repeats import split_off_suspects
 from visitprep.operators.reshape import stack_cells
 from visitprep.operators.split import SIDE, SIDES, TEST, TRAIN, on_side
 from visitprep.plans.cleaning import IS_UNINFORMATIVE, Repairs, mark_gaps, train_modes
@@ -19,16 +20,28 @@ _FILLED_COLUMNS = list(dict.fromkeys(fill.column for fill in MODE_FILLS))
 def trace_records(records: DataFrame) -> DataFrame:
     """Each record's ``fate`` in cleaning, the survivor that stands for it, and for test an equal train survivor.
 
-    The cleaned values are reduced to a digest first, so only narrow rows are grouped and joined.
+    A patient's own repeats are found where the repairs left them. Only records that may also equal others are reduced
+    to a digest, grouped and joined.
     """
-    filled = Repairs.learn(records).fill(records).withColumn("duration", minutes())
+    repairs = Repairs.learn(records)
+    filled = repairs.fill(records.select(ROW, PATIENT, SIDE, *ANONYMOUS_COLUMNS), with_portion=True)
     loss = f"CASE WHEN {IS_UNINFORMATIVE} THEN 'dropped' WHEN duration IS NULL THEN 'no_minutes' END AS loss"
+    cleaned = mark_gaps(filled.withColumn("duration", minutes()).selectExpr("*", loss))
+    hashed = cleaned.withColumn("hashed", F.xxhash64(*ANONYMOUS_COLUMNS))
+    own_repeats = Window.partitionBy(PATIENT, "hashed", *hashed.drop(ROW, PATIENT, "hashed").columns)
+    own_first = F.col(ROW) if repairs.notes.can_broadcast else F.min(ROW).over(own_repeats)
+    stored = stage(hashed.withColumn("own_first", F.when(F.isnull("loss"), own_first)))
+    single, suspects = split_off_suspects(stored, F.col("hashed"), stored.where(f"{ROW} = own_first"))
+
+    known = (ROW, PATIENT, SIDE, "loss")
+    settled = single.selectExpr(*known, *(f"if({SIDE} = '{side}', own_first, NULL) AS first_{side}" for side in SIDES))
     digest = f"if(loss IS NULL, unhex(sha2(to_json(struct({', '.join(ANONYMOUS_COLUMNS)})), 256)), NULL) AS digest"
-    traced = stage(mark_gaps(filled.selectExpr("*", loss)).selectExpr(ROW, PATIENT, SIDE, "loss", digest))
+    traced = stage(suspects.selectExpr(*known, digest))
     firsts = (F.expr(f"min({ROW}) FILTER (WHERE {SIDE} = '{side}') AS first_{side}") for side in SIDES)
     survivors = measure(traced.where("loss IS NULL").groupBy("digest").agg(*firsts))
+    compared = lookup_join(traced, survivors, ["digest"], ROW).drop("digest")
     survivor = f"if({SIDE} = '{TRAIN}', first_{TRAIN}, first_{TEST})"
-    return lookup_join(traced, survivors, ["digest"], ROW).selectExpr(
+    return settled.unionByName(compared).selectExpr(
         *(ROW, PATIENT, SIDE),
         f"coalesce(loss, if({ROW} = {survivor}, 'kept', 'merged')) AS fate",
         f"{survivor} AS kept_row_id",
