@@ -12,6 +12,9 @@ from tests.support import samples
 from tests.support.frames import plan_of, table, tuples
 from visitprep.operators import repeats
 from visitprep.plans import cleaning, review
+from visitprep.plans.features import FeatureLearner
+from visitprep.plans.prediction import SessionRegression
+from visitprep.queries.shared import word_encoder
 from visitprep.runtime.limits import BROADCAST_BYTES
 from visitprep.runtime.scratch import stage
 from visitprep.sources.wide_csv import WideCsv
@@ -85,3 +88,10 @@ def test_tracing_joins_only_records_that_may_equal_another_patients(shuffling_sp
     expected = [(n, "kept" if n < 40 else "merged", n % 40, 0 if n % 40 == 39 else None) for n in range(120)]
     assert tuples(traced) == expected
     assert joined[0].count() == 6
+
+
+def test_the_regression_stores_no_second_copy_of_the_features(spark, odd_dir, tmp_path, monkeypatch):
+    prepared = FeatureLearner(word_encoder(spark, odd_dir)).prepare(visits(spark, tmp_path))
+    copies = watch(monkeypatch, type(prepared.features), "checkpoint")
+    assert SessionRegression(prepared.model).fit(prepared.features).mean_target == pytest.approx(1)
+    assert not copies

@@ -17,7 +17,6 @@ from visitprep.operators.indicators import FLAGS
 from visitprep.plans.conventions import SESSION_LEVELS
 from visitprep.plans.features import SCALED, TARGET, FeatureModel
 from visitprep.runtime.local import small_table
-from visitprep.runtime.scratch import checkpoint
 
 HIGHEST_CODE = len(SESSION_LEVELS) - 1
 
@@ -91,7 +90,7 @@ class SessionRegression(Learner):
         if indicators:
             examples = CountVectorizerModel.from_vocabulary(indicators, FLAGS, "indicators").transform(examples)
         assembler = VectorAssembler(inputCols=examples.columns[2:], outputCol="features")
-        examples = checkpoint(assembler.transform(examples).select(TARGET, "features"))
+        examples = assembler.transform(examples).select(TARGET, "features")
 
         mean, varies = examples.select(F.avg(TARGET), F.min(TARGET) < F.max(TARGET)).first()
         if not varies:
