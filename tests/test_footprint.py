@@ -16,7 +16,7 @@ from visitprep.plans.features import FeatureLearner
 from visitprep.plans.prediction import SessionRegression
 from visitprep.queries.shared import word_encoder
 from visitprep.runtime.limits import BROADCAST_BYTES
-from visitprep.runtime.scratch import stage
+from visitprep.runtime.scratch import measure, stage
 from visitprep.sources.wide_csv import WideCsv
 
 
@@ -95,3 +95,10 @@ def test_the_regression_stores_no_second_copy_of_the_features(spark, odd_dir, tm
     copies = watch(monkeypatch, type(prepared.features), "checkpoint")
     assert SessionRegression(prepared.model).fit(prepared.features).mean_target == pytest.approx(1)
     assert not copies
+
+
+def test_patient_notes_take_one_shuffle_and_one_visit_to_python(spark, tmp_path, monkeypatch):
+    measured = watch(monkeypatch, cleaning, "measure")
+    notes = cleaning.patient_notes(visits(spark, tmp_path))
+    assert tuples(notes.frame) == [(patient, "c", "polen", None, None) for patient in range(40)]
+    assert re.findall(r"\w*EvalPython|Exchange", plan_of(measured[0])) == ["Exchange", "ArrowEvalPython"]

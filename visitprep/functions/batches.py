@@ -1,9 +1,10 @@
 """Conversions used inside Arrow UDFs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +24,25 @@ def map_distinct_texts(texts: Column, rewrite: Callable[[str], str]) -> Column:
     return F.arrow_udf(rewrite_texts, "string")(texts)
 
 
+def is_first_in_batch(keys: Sequence[Column | str], order: Column | str) -> Column:
+    """Whether a row has the least ``order`` of its keys within its batch, as the first row of the whole table does.
+
+    It thins rows out ahead of an exact aggregate, in the memory of one batch and without a shuffle.
+    """
+
+    def mark_firsts(orders: pa.Array, *cells: pa.Array) -> pa.Array:
+        ranked = pc.sort_indices(pa.table({"order": orders}), [("order", "ascending")])
+        names = [f"key_{index}" for index in range(len(cells))]
+        table = pa.table(list(cells), names).take(ranked).append_column("rank", pa.array(np.arange(len(ranked))))
+        firsts = table.group_by(names, use_threads=False).aggregate([("rank", "min")])["rank_min"]
+        marks = np.zeros(len(ranked), bool)
+        marks[ranked.to_numpy()[firsts.to_numpy()]] = True
+        return pa.array(marks)
+
+    # Declared nondeterministic because it depends on the batch: Spark must not repeat it or move filters past it.
+    return F.arrow_udf(mark_firsts, "boolean").asNondeterministic()(order, *keys)
+
+
 def to_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Non-null lists of equal length as a matrix of doubles."""
     numbers = vectors.flatten().to_numpy(zero_copy_only=False)

@@ -16,7 +16,7 @@ from visitprep.functions.numbers import ordinal_code
 from visitprep.functions.similarity import canonicalize_words
 from visitprep.functions.sql import all_quoted
 from visitprep.functions.text import normalize_text
-from visitprep.operators.entities import merge_equal_rows, noted_values, take_from_table
+from visitprep.operators.entities import gather_sightings, merge_equal_rows, noted_values, take_from_table
 from visitprep.operators.impute import ModeImputer, ModeImputerModel
 from visitprep.operators.joins import PORTION
 from visitprep.operators.repeats import drop_rare_repeats
@@ -69,8 +69,9 @@ def respelt_allergies(threshold: int = STRICT_SIMILARITY) -> Column:
 
 def patient_notes(records: DataFrame) -> Measured:
     """Per patient, all conditions and respelt allergies, and the first known sex and blood type."""
-    respelt = records.withColumn("allergies", respelt_allergies())
-    return measure(noted_values(respelt, [PATIENT], ROW, listed=PATIENT_LISTS, first=PATIENT_TRAITS))
+    cells = {name: F.col(name) for name in PERSONAL_COLUMNS} | {"allergies": respelt_allergies()}
+    sightings = gather_sightings(records, [PATIENT], ROW, cells)
+    return measure(noted_values(sightings, [PATIENT], ROW, listed=PATIENT_LISTS, first=PATIENT_TRAITS))
 
 
 def learn_modes(records: DataFrame) -> ModeImputerModel:
