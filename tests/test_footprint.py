@@ -6,11 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import samples
 from tests.support.frames import plan_of, table, tuples
+from visitprep.jobs.encoding import publish_scores
 from visitprep.operators import repeats
+from visitprep.operators.embedding import TextEmbedder
 from visitprep.plans import cleaning, review
 from visitprep.plans.features import FeatureLearner
 from visitprep.plans.prediction import SessionRegression
@@ -102,3 +105,13 @@ def test_patient_notes_take_one_shuffle_and_one_visit_to_python(spark, tmp_path,
     notes = cleaning.patient_notes(visits(spark, tmp_path))
     assert tuples(notes.frame) == [(patient, "c", "polen", None, None) for patient in range(40)]
     assert re.findall(r"\w*EvalPython|Exchange", plan_of(measured[0])) == ["Exchange", "ArrowEvalPython"]
+
+
+def test_scores_are_stored_by_side_without_the_sort_of_a_partitioned_write(spark, odd_dir, tmp_path, monkeypatch):
+    rows = [(1, "train", "bel"), (2, "test", "diz"), (3, "train", None)]
+    records = table(spark, "row_id bigint, side string, text string", rows)
+    partitioned = watch(monkeypatch, DataFrameWriter, "partitionBy")
+    scores = publish_scores(TextEmbedder(word_encoder(spark, odd_dir), ["text"], "row_id"), records, str(tmp_path))
+    assert tuples(scores.select("row_id", "side")) == [row[:2] for row in rows]
+    assert {path.name for path in tmp_path.glob("*/scores/side=*")} == {"side=train", "side=test"}
+    assert not partitioned

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from visitprep.operators.embedding import TextEmbedder
 from visitprep.operators.indicators import FLAGS, IndicatorEncoder, IndicatorModel
-from visitprep.operators.split import SIDE, SIDES, TRAIN, on_side
+from visitprep.operators.split import SIDE, SIDES, TRAIN, on_side, write_by_side
 from visitprep.runtime.parallel import together
 from visitprep.schema import ROW
 from visitprep.sources.versions import publish
@@ -31,6 +31,6 @@ def publish_scores(embedder: TextEmbedder, records: DataFrame, output: str) -> D
     spark, model = records.sparkSession, embedder.fit(on_side(records, TRAIN))
     wide = model.transform(records.select(ROW, SIDE, *embedder.columns))
     with publish(spark, output) as version:
-        write = partial(wide.write.partitionBy(SIDE).parquet, version / SCORES)
+        write = partial(write_by_side, wide, version / SCORES)
         together(spark, write, partial(model.save_with, spark, version / STATE))
     return model.narrow(spark.read.schema(wide.schema).parquet(version / SCORES))
