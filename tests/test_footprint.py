@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from tests.support import samples
 from tests.support.frames import plan_of, table, tuples
 from visitprep.jobs.encoding import publish_scores
-from visitprep.operators import repeats
+from visitprep.operators import impute, repeats
 from visitprep.operators.embedding import TextEmbedder
 from visitprep.plans import cleaning, review
 from visitprep.plans.features import FeatureLearner
 from visitprep.plans.prediction import SessionRegression
 from visitprep.queries.shared import word_encoder
 from visitprep.runtime.limits import BROADCAST_BYTES
-from visitprep.runtime.scratch import measure, stage
+from visitprep.runtime.scratch import Measured, measure, stage
 from visitprep.sources.wide_csv import WideCsv
 
 
@@ -115,3 +115,13 @@ def test_scores_are_stored_by_side_without_the_sort_of_a_partitioned_write(spark
     assert tuples(scores.select("row_id", "side")) == [row[:2] for row in rows]
     assert {path.name for path in tmp_path.glob("*/scores/side=*")} == {"side=train", "side=test"}
     assert not partitioned
+
+
+def test_rows_that_small_mode_tables_complete_are_not_shuffled_for_a_large_one(spark, monkeypatch):
+    small = measure(table(spark, "key int, one string", [(1, "x")]))
+    large = Measured(table(spark, "key int, other string", [(1, "y")]), 10**9, 10**12)
+    model = impute.ModeImputerModel([impute.ModeFill(name, ["key"]) for name in ("one", "other")], [small, large], "n")
+    rows = table(spark, "n int, key int, one string, other string", [(1, 1, None, "b"), (2, 1, None, None)])
+    stored = watch(monkeypatch, impute, "measure")
+    assert tuples(model.transform(rows)) == [(1, 1, "x", "b"), (2, 1, "x", "y")]
+    assert tuples(stored[0].select("n")) == [(2,)]

@@ -54,20 +54,18 @@ class ModeImputerModel(Fitted):
     order: str
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        if all(table.can_broadcast for table in self.tables):
-            return self._fill(rows)
-        # Scanning twice is cheaper than taking the complete rows through every shuffle.
-        has_gap = " OR ".join(f"{quoted(fill.column)} IS NULL" for fill in self.fills)
-        return rows.where(f"NOT ({has_gap})").unionByName(self._fill(rows.where(has_gap)))
-
-    def _fill(self, rows: DataFrame) -> DataFrame:
-        for fill, table in zip(self.fills, self.tables):
+        complete = None
+        for step, (fill, table) in enumerate(zip(self.fills, self.tables)):
             if not table.can_broadcast:
+                if complete is None:
+                    # Scanning twice is cheaper than shuffling rows that no remaining fill can change.
+                    has_gap = " OR ".join(f"{quoted(later.column)} IS NULL" for later in self.fills[step:])
+                    complete, rows = rows.where(f"NOT ({has_gap})"), rows.where(has_gap)
                 # Stored, so that the search for hot keys does not repeat the fills before this one.
                 stored = measure(rows)
                 rows, table = stored.frame, entries_for(stored, table, fill.keys)
             rows = take_from_table(rows, table, fill.keys, self.order, fill=[fill.column])
-        return rows
+        return rows if complete is None else complete.unionByName(rows)
 
     def to_parts(self, spark: SparkSession) -> Parts:
         tables = {f"modes_{number}": table for number, table in enumerate(self.tables, 1)}
