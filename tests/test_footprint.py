@@ -125,3 +125,10 @@ def test_rows_that_small_mode_tables_complete_are_not_shuffled_for_a_large_one(s
     stored = watch(monkeypatch, impute, "measure")
     assert tuples(model.transform(rows)) == [(1, 1, "x", "b"), (2, 1, "x", "y")]
     assert tuples(stored[0].select("n")) == [(2,)]
+
+
+def test_learning_modes_never_shuffles_all_involved_columns_together(spark, tmp_path, monkeypatch):
+    stored = watch(monkeypatch, impute, "stage")
+    model = cleaning.learn_modes(visits(spark, tmp_path))
+    assert tuples(model.tables[0].frame) == [("t", "d0")]
+    assert "Exchange" not in plan_of(stored[0])

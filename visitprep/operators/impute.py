@@ -15,6 +15,9 @@ from visitprep.operators.joins import entries_for
 from visitprep.runtime.parallel import together
 from visitprep.runtime.scratch import Measured, measure, stage
 
+# The most ways in which the rows of a hot key are dealt out while learning. Few distinct values take little room.
+_SPREAD = 4096
+
 
 class ModeFill(NamedTuple):
     """Fill ``column`` with its mode among the rows that have the same ``keys``."""
@@ -81,7 +84,7 @@ class ModeImputerModel(Fitted):
 class ModeImputer(Learner):
     """Learn a sequence of mode fills, which are later applied in the same sequence.
 
-    The rows are read once, into counts per combination of the columns involved, and all modes come from those.
+    The rows are read once, into a stored copy of the columns involved, and all modes come from that.
 
     :param order: a column that tells rows apart, used to spread hot keys.
     :param chained: learn each fill from the result of those before it, and not from the rows as given.
@@ -93,8 +96,7 @@ class ModeImputer(Learner):
 
     def _fit(self, rows: DataFrame) -> ModeImputerModel:
         involved = all_quoted(dict.fromkeys(name for fill in self.fills for name in (*fill.keys, fill.column)))
-        counts = stage(rows.groupBy(*involved).agg(F.expr("count(*) AS _weight")))
-        counts = counts.withColumn(self.order, F.xxhash64(*involved))
+        cells = stage(rows.selectExpr(*involved, f"monotonically_increasing_id() % {_SPREAD} AS {quoted(self.order)}"))
         steps = range(len(self.fills))
         tables: dict[int, Measured] = {}
 
@@ -103,8 +105,8 @@ class ModeImputer(Learner):
 
         def learn(step: int) -> Measured:
             column, keys = self.fills[step]
-            known = model_of(self._prerequisites(step)).transform(counts).where(f"{quoted(column)} IS NOT NULL")
-            modes = group_modes(known, keys, column, "_weight")
+            known = model_of(self._prerequisites(step)).transform(cells).where(f"{quoted(column)} IS NOT NULL")
+            modes = group_modes(known, keys, column)
             return measure(modes.selectExpr(*all_quoted(keys), f"mode AS {quoted(column)}"))
 
         while ready := [s for s in steps if s not in tables and tables.keys() >= set(self._prerequisites(s))]:
