@@ -132,3 +132,9 @@ def test_learning_modes_never_shuffles_all_involved_columns_together(spark, tmp_
     model = cleaning.learn_modes(visits(spark, tmp_path))
     assert tuples(model.tables[0].frame) == [("t", "d0")]
     assert "Exchange" not in plan_of(stored[0])
+
+
+def test_records_cleaned_alone_have_equal_texts_side_by_side(spark, tmp_path):
+    records = visits(spark, tmp_path)
+    texts = [row.diagnoses for row in cleaning.clean_each_alone(records, cleaning.learn_modes(records)).collect()]
+    assert len(texts) == 120 and texts == sorted(texts)

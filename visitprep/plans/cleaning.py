@@ -123,7 +123,7 @@ class Repairs:
 def clean_each_alone(records: DataFrame, modes: ModeImputerModel) -> DataFrame:
     """Clean every record as if it were the only one: nothing comes from its patient's others, and none merge."""
     finished = _finish(modes.transform(records).withColumn("allergies", respelt_allergies()))
-    return finished.drop(PATIENT)
+    return finished.drop(PATIENT).sortWithinPartitions(*FREE_TEXT_COLUMNS)
 
 
 def drop_uninformative(records: DataFrame) -> DataFrame:
