@@ -4,6 +4,7 @@ import gzip
 import re
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tests.support import samples
 from tests.support.frames import plan_of, table, tuples
+from tests.support.tiny_model import write_model
 from visitprep.jobs.encoding import publish_scores
 from visitprep.operators import impute, repeats
 from visitprep.operators.embedding import TextEmbedder
+from visitprep.operators.transformer import TransformerEncoder
 from visitprep.plans import cleaning, review
 from visitprep.plans.features import FeatureLearner
 from visitprep.plans.prediction import SessionRegression
@@ -138,3 +141,11 @@ def test_records_cleaned_alone_have_equal_texts_side_by_side(spark, tmp_path):
     records = visits(spark, tmp_path)
     texts = [row.diagnoses for row in cleaning.clean_each_alone(records, cleaning.learn_modes(records)).collect()]
     assert len(texts) == 120 and texts == sorted(texts)
+
+
+def test_long_texts_reach_the_model_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    folder = write_model(tmp_path / "model", {"[UNK]": [0.0], "[CLS]": [0.0], "[SEP]": [0.0], "bel": [1.0]})
+    encode = TransformerEncoder(folder, dimensions=1).loader(spark)()
+    calls, lengths = watch(monkeypatch, encode, "_summed_states"), [1, 500] * 40
+    np.testing.assert_allclose(encode(["bel " * n for n in lengths]), [[n / (n + 2)] for n in lengths])
+    assert max(len(windows) * max(map(len, windows)) for windows in calls) <= 1024

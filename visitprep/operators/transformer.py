@@ -3,7 +3,7 @@
 Needs ``onnxruntime`` and ``tokenizers`` on the executors.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -20,6 +20,9 @@ from visitprep.sources.deliveries import is_table
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
 
+# Most tokens, padding included, of windows that share a call. The runtime keeps the memory of its largest call.
+TOKENS_PER_CALL = 1024
+
 
 @dataclass(eq=False)
 class TransformerEncoder(BatchEncoder):
@@ -80,12 +83,23 @@ class _Runner:
         # Windows of similar length share a call, which keeps padding low.
         windows.sort(key=lambda window: len(window[1]))
         sums, counts = np.zeros((len(texts), self.dimensions)), np.zeros(len(texts))
-        for start in range(0, len(windows), self.windows_per_call):
-            owners, ids = map(list, zip(*windows[start : start + self.windows_per_call]))
+        for call in self._calls(windows):
+            owners, ids = map(list, zip(*call))
             np.add.at(sums, owners, self._summed_states(ids))
             np.add.at(counts, owners, list(map(len, ids)))
         return sums / np.maximum(counts, 1)[:, None]
 
+    def _calls(self, windows: Sequence[tuple[int, list[int]]]) -> Iterator[list[tuple[int, list[int]]]]:
+        """Windows of rising length in groups for one call each: many short ones, or a few long ones."""
+        call = []
+        for owner, ids in windows:
+            if call and (len(call) == self.windows_per_call or (len(call) + 1) * len(ids) > TOKENS_PER_CALL):
+                yield call
+                call = []
+            call.append((owner, ids))
+        if call:
+            yield call
+
     def _windows(self, text: str) -> list[list[int]]:
         tokens = self.tokenizer.encode(text, add_special_tokens=False)
         tokens.truncate(self.window)
