@@ -16,6 +16,7 @@ from tests.support.tiny_model import write_model
 from visitprep.jobs.encoding import publish_scores
 from visitprep.operators import impute, repeats
 from visitprep.operators.embedding import TextEmbedder
+from visitprep.operators.entities import first_rows
 from visitprep.operators.transformer import TransformerEncoder
 from visitprep.plans import cleaning, review
 from visitprep.plans.features import FeatureLearner
@@ -149,3 +150,11 @@ def test_long_texts_reach_the_model_a_few_at_a_time(spark, tmp_path, monkeypatch
     calls, lengths = watch(monkeypatch, encode, "_summed_states"), [1, 500] * 40
     np.testing.assert_allclose(encode(["bel " * n for n in lengths]), [[n / (n + 2)] for n in lengths])
     assert max(len(windows) * max(map(len, windows)) for windows in calls) <= 1024
+
+
+@pytest.mark.parametrize("order", ["-id", "struct(-id DIV 7 AS file, -id AS line)"])
+def test_first_rows_are_thinned_out_before_they_are_sorted(any_spark, order):
+    rows = any_spark.range(1000).selectExpr("id", "nullif(id % 4, 0) AS key", f"{order} AS place")
+    firsts = first_rows(rows, ["key"], "place").drop("place")
+    assert re.findall(r"Sort \[|Filter", plan_of(first_rows(rows, ["key"], "place")))[-1] == "Filter"
+    assert tuples(firsts) == [(996, None), (997, 1), (998, 2), (999, 3)]

@@ -21,10 +21,12 @@ ROWS_PER_STRETCH = 65_536
 def first_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """The first row of each key, whole: its nulls stay. Null keys form one group.
 
-    Each column has an aggregate of its own, so that those a caller does not use are never read.
+    Each column has an aggregate of its own, so that those a caller does not use are never read. Spark sorts
+    a task's whole input for such aggregates, so rows that are not even the first of their batch are dropped beforehand.
     """
+    candidates = rows.where(is_first_in_batch(all_quoted(keys), quoted(order)))
     others = (name for name in rows.columns if name not in keys)
-    return _reduce(rows, keys, {name: f"min_by({quoted(name)}, {quoted(order)})" for name in others})
+    return _reduce(candidates, keys, {name: f"min_by({quoted(name)}, {quoted(order)})" for name in others})
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
