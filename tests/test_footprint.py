@@ -18,7 +18,7 @@ from visitprep.operators import impute, repeats
 from visitprep.operators.embedding import TextEmbedder
 from visitprep.operators.entities import first_rows
 from visitprep.operators.transformer import TransformerEncoder
-from visitprep.plans import cleaning, review
+from visitprep.plans import cleaning, exploration, review
 from visitprep.plans.features import FeatureLearner
 from visitprep.plans.prediction import SessionRegression
 from visitprep.queries.shared import word_encoder
@@ -158,3 +158,9 @@ def test_first_rows_are_thinned_out_before_they_are_sorted(any_spark, order):
     firsts = first_rows(rows, ["key"], "place").drop("place")
     assert re.findall(r"Sort \[|Filter", plan_of(first_rows(rows, ["key"], "place")))[-1] == "Filter"
     assert tuples(firsts) == [(996, None), (997, 1), (998, 2), (999, 3)]
+
+
+def test_reports_on_patients_sort_only_candidates_and_read_only_their_columns(spark, tmp_path):
+    plan = plan_of(exploration.first_records(visits(spark, tmp_path)).select("sex"))
+    assert re.findall(r"Sort \[|Filter ", plan)[-2:] == ["Sort [", "Filter "]
+    assert re.search(r"FileScan parquet \[row_id#\w+,patient_id#\w+,sex#\w+\]", plan)
