@@ -1,11 +1,11 @@
 """Conversions used inside Arrow UDFs."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,6 +43,16 @@ def is_first_in_batch(keys: Sequence[Column | str], order: Column | str) -> Colu
     return F.arrow_udf(mark_firsts, "boolean").asNondeterministic()(order, *keys)
 
 
+def drop_copies_in_batch(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows of each batch, ahead of an exact aggregate to which copies make no difference."""
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(drop_copies, rows.schema)
+
+
 def to_matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     """Non-null lists of equal length as a matrix of doubles."""
     numbers = vectors.flatten().to_numpy(zero_copy_only=False)

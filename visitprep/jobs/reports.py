@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from visitprep.functions.sql import row_count
 from visitprep.jobs.loading import open_records
 from visitprep.operators.missingness import correlate_missing, rank_missing, screen_randomness
 from visitprep.operators.profile import profile_columns, summarize_categories, value_counts
@@ -26,13 +27,14 @@ def explore(spark: SparkSession, source: str, output: str) -> Version:
     """
     records = open_records(spark, source)
     sheet = records.drop(ROW)
+    profiles = stage(exploration.count_profiles(sheet, _WEIGHT))
+    n_records = profiles.selectExpr(row_count(_WEIGHT)).first()[0]
     shared = (
-        exploration.first_records(records),
-        labels.patient_labels(records),
+        exploration.first_records(records, n_records),
+        labels.patient_labels(records, n_records=n_records),
         value_counts(sheet),
-        exploration.count_profiles(sheet, _WEIGHT),
     )
-    patients, holders, counts, profiles, screen = together(
+    patients, holders, counts, screen = together(
         spark, *(partial(stage, table) for table in shared), lambda: stage(screen_randomness(sheet))
     )
     reports: dict[str, Callable[[], DataFrame]] = {
@@ -47,13 +49,13 @@ def explore(spark: SparkSession, source: str, output: str) -> Version:
         "kde": lambda: exploration.age_curve(patients),
         "box_stats": lambda: exploration.age_boxes(profiles, _WEIGHT),
         "violin_stats": lambda: exploration.age_violins(profiles, _WEIGHT),
-        "entity_category_counts": lambda: exploration.patients_per_category(records, patients),
+        "entity_category_counts": lambda: exploration.patients_per_category(records, patients, n_records),
         "category_shares": lambda: exploration.record_shares(profiles, _WEIGHT),
         "crosstab_counts": lambda: exploration.demographic_crosstabs(profiles, patients, _WEIGHT),
         "label_prevalence": lambda: labels.prevalence(holders),
         "label_prevalence_by_group": lambda: labels.prevalence_by_sex(holders),
         "top_k_labels": lambda: labels.top_diagnoses(holders),
-        "label_counts_by_context": lambda: labels.cases_by_context(records),
+        "label_counts_by_context": lambda: labels.cases_by_context(records, n_records),
     }
     with publish(spark, output, tables=list(reports)) as version:
 

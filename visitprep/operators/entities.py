@@ -9,22 +9,25 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitprep.functions.batches import is_first_in_batch
+from visitprep.functions.batches import drop_copies_in_batch, is_first_in_batch
 from visitprep.functions.sql import all_quoted, literal, quoted
 from visitprep.operators.joins import PORTION, lookup_join
 from visitprep.operators.reshape import stack_cells
+from visitprep.runtime.parallel import in_bounded_tasks, tasks_for
 from visitprep.runtime.scratch import Measured, measure
 
 ROWS_PER_STRETCH = 65_536
 
 
-def first_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[str], order: str, n_rows: int = 0) -> DataFrame:
     """The first row of each key, whole: its nulls stay. Null keys form one group.
 
     Each column has an aggregate of its own, so that those a caller does not use are never read. Spark sorts
     a task's whole input for such aggregates, so rows that are not even the first of their batch are dropped beforehand.
+
+    :param n_rows: the number of rows, if known, from which the tasks are sized.
     """
-    candidates = rows.where(is_first_in_batch(all_quoted(keys), quoted(order)))
+    candidates = in_bounded_tasks(rows.where(is_first_in_batch(all_quoted(keys), quoted(order))), keys, n_rows)
     others = (name for name in rows.columns if name not in keys)
     return _reduce(candidates, keys, {name: f"min_by({quoted(name)}, {quoted(order)})" for name in others})
 
@@ -45,6 +48,13 @@ def _reduce(rows: DataFrame, keys: Sequence[str], aggregates: dict[str, str]) ->
     return rows.groupBy(*all_quoted(keys)).agg(*chosen).selectExpr(*all_quoted(rows.columns))
 
 
+def gather_by_key(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Prepare what was made from ``n_rows`` rows for an aggregate by ``keys`` that ignores copies, in bounded tasks."""
+    if tasks_for(rows.sparkSession, n_rows) <= 1:
+        return rows
+    return in_bounded_tasks(drop_copies_in_batch(rows), keys, n_rows)
+
+
 def merge_equal_rows(rows: DataFrame, order: str) -> DataFrame:
     """Merge rows that are equal in all but ``order`` into the first, and add their number as ``n_rows``."""
     content = all_quoted(name for name in rows.columns if name != order)

@@ -11,15 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitprep.functions.sql import all_quoted, quoted
+from visitprep.operators.entities import gather_by_key
 from visitprep.runtime.scratch import checkpoint
 
 
-def label_holders(labels: DataFrame, entity: Sequence[str], group: str | None = None) -> DataFrame:
-    """One row per entity and label. An entity seen with a label in several groups is put in the smallest."""
-    pair = [*all_quoted(entity), "column_name", "label"]
+def label_holders(labels: DataFrame, entity: Sequence[str], group: str | None = None, n_rows: int = 0) -> DataFrame:
+    """One row per entity and label. An entity seen with a label in several groups is put in the smallest.
+
+    :param n_rows: the number of rows that the labels were taken from, if known, from which the tasks are sized.
+    """
+    keys = [*entity, "column_name", "label"]
+    pair = all_quoted(keys)
     if group is None:
-        return labels.select(*pair).distinct()
-    return labels.groupBy(*pair).agg(F.expr(f"min({quoted(group)}) AS {quoted(group)}"))
+        return gather_by_key(labels.select(*pair), keys, n_rows).distinct()
+    sightings = gather_by_key(labels.select(*pair, quoted(group)), keys, n_rows)
+    return sightings.groupBy(*pair).agg(F.expr(f"min({quoted(group)}) AS {quoted(group)}"))
 
 
 def count_holders(holders: DataFrame, name: str, groups: Sequence[str] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from visitprep.operators.categories import count_categories, crosstabs, rank_by_frequency, with_totals
 from visitprep.operators.distributions import QUARTILES, Distribution
-from visitprep.operators.entities import first_rows
+from visitprep.operators.entities import first_rows, gather_by_key
 from visitprep.operators.missingness import count_missing, presence_only, shares_by_missingness
 from visitprep.operators.profile import classify_columns, column_list
 from visitprep.operators.reshape import stack_cells
@@ -29,9 +29,9 @@ USUAL_TAIL = 0.25
 WIDE_TAIL = 0.15
 
 
-def first_records(records: DataFrame) -> DataFrame:
-    """Each patient's first record, whole."""
-    return first_rows(records, [PATIENT], ROW)
+def first_records(records: DataFrame, n_records: int | None = None) -> DataFrame:
+    """Each patient's first record, whole. Tasks are sized from ``n_records``, which is counted if not given."""
+    return first_rows(records, [PATIENT], ROW, records.count() if n_records is None else n_records)
 
 
 def count_profiles(records: DataFrame, weight: str) -> DataFrame:
@@ -71,10 +71,12 @@ def describe_numbers(*tables: DataFrame, weight: str | None = None) -> DataFrame
     return names.select("column_name").join(described, "column_name", "left").fillna({"n": 0})
 
 
-def patients_per_category(records: DataFrame, patients: DataFrame) -> DataFrame:
+def patients_per_category(records: DataFrame, patients: DataFrame, n_records: int | None = None) -> DataFrame:
     """Patients per sex, blood type and nationality, and per department, where one can count several times."""
     personal = count_categories(patients.fillna(UNKNOWN), ["sex", "blood_type", "nationality"])
-    visited = count_categories(records.select(PATIENT, "department").distinct().fillna(UNKNOWN), ["department"])
+    visit = [PATIENT, "department"]
+    visits = gather_by_key(records.select(*visit), visit, records.count() if n_records is None else n_records)
+    visited = count_categories(visits.distinct().fillna(UNKNOWN), ["department"])
     return rank_by_frequency(personal.unionByName(visited)).withColumnRenamed("n", "patients")
 
 

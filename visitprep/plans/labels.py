@@ -1,4 +1,7 @@
-"""Allergies, conditions, diagnoses and sites as the reports count them."""
+"""Allergies, conditions, diagnoses and sites as the reports count them.
+
+Tasks are sized from the number of records, which is counted unless it is given as ``n_records``.
+"""
 
 from collections.abc import Sequence
 
@@ -6,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from visitprep.functions.labels import split_labels, split_pieces
 from visitprep.functions.text import lower_case, normalize_text, or_else, replace_cells
+from visitprep.operators.entities import gather_by_key
 from visitprep.operators.prevalence import count_holders, keep_top_labels, label_holders, top_labels
 from visitprep.operators.reshape import stack_labels
 from visitprep.operators.spelling import cluster_spellings
@@ -47,11 +51,19 @@ def reported_labels(records: DataFrame, columns: Sequence[str] = REPORTED_COLUMN
     return stack_labels(records.where("sex IS NOT NULL"), labels, [PATIENT, "sex"])
 
 
-def patient_labels(records: DataFrame, columns: Sequence[str] = REPORTED_COLUMNS) -> DataFrame:
+def patient_labels(
+    records: DataFrame, columns: Sequence[str] = REPORTED_COLUMNS, n_records: int | None = None
+) -> DataFrame:
     """One row per patient and reported label, under the smallest sex that the patient has with it."""
-    # A patient's rows mostly repeat these cells, so merging them first spares most of the text work.
-    cells = records.select(PATIENT, "sex", *columns).distinct()
-    return label_holders(reported_labels(cells, columns), [PATIENT], "sex")
+    n_records = records.count() if n_records is None else n_records
+    cells = _distinct_cells(records.where("sex IS NOT NULL"), ["sex", *columns], n_records)
+    return label_holders(reported_labels(cells, columns), [PATIENT], "sex", n_records)
+
+
+def _distinct_cells(records: DataFrame, columns: Sequence[str], n_records: int) -> DataFrame:
+    """A patient's rows mostly repeat their cells, so merging them first spares most of the text work."""
+    cells = records.select(PATIENT, *columns)
+    return gather_by_key(cells, cells.columns, n_records).distinct()
 
 
 def prevalence(holders: DataFrame) -> DataFrame:
@@ -74,20 +86,22 @@ def top_diagnosis_cohort(holders: DataFrame, k: int = TOP_DIAGNOSES) -> DataFram
     return keep_top_labels(holders.where("column_name = 'diagnoses'"), k).select(PATIENT, "label", "sex")
 
 
-def cases_by_context(records: DataFrame) -> DataFrame:
+def cases_by_context(records: DataFrame, n_records: int | None = None) -> DataFrame:
     """Cases, each a patient with a whole diagnosis cell, per course length and per body site."""
+    n_records = records.count() if n_records is None else n_records
     contexts = {
         "sessions": split_pieces("sessions", keep_empty=True),
         "sites": split_pieces(or_else("sites", UNKNOWN), keep_empty=True),
     }
     case = [PATIENT, "diagnoses"]
     labels = stack_labels(records.where("sex IS NOT NULL AND diagnoses IS NOT NULL"), contexts, case)
-    return count_holders(label_holders(labels, case), "n_cases")
+    return count_holders(label_holders(labels, case, n_rows=n_records), "n_cases")
 
 
 def spelling_variants(records: DataFrame) -> DataFrame:
     """Each normalised label with its patients and the most used spelling among its variants."""
-    cells = records.select(PATIENT, *REPORTED_COLUMNS).distinct()
+    n_records = records.count()
+    cells = _distinct_cells(records, REPORTED_COLUMNS, n_records)
     pieces = {column: split_pieces(normalize_text(column)) for column in REPORTED_COLUMNS}
-    holders = label_holders(stack_labels(cells, pieces, [PATIENT]), [PATIENT])
+    holders = label_holders(stack_labels(cells, pieces, [PATIENT]), [PATIENT], n_rows=n_records)
     return cluster_spellings(prevalence(holders), "patients", STRICT_SIMILARITY)

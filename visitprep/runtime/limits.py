@@ -23,6 +23,9 @@ BROADCAST_BYTES = Limit("spark.visitprep.broadcastBytes", 64 * 1024 * 1024)
 SINGLE_TASK_ROWS = Limit("spark.visitprep.singleTaskRows", 250_000)
 SINGLE_TASK_BYTES = Limit("spark.visitprep.singleTaskBytes", 64 * 1024 * 1024)
 
+# How many rows of a large table go to one task when they are grouped or joined. More rows get more tasks.
+ROWS_PER_TASK = Limit("spark.visitprep.rowsPerTask", 500_000)
+
 # Most texts with which the average text may share a bucket before spellings are clustered in several passes.
 CROWDED_BUCKET = Limit("spark.visitprep.crowdedBucket", 200)
 

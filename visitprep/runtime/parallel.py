@@ -1,12 +1,16 @@
 """Keeping the cluster busy: overlap independent jobs, and spread costly work over all cores."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from visitprep.functions.sql import all_quoted
+from visitprep.runtime.limits import ROWS_PER_TASK
+
 MAX_OVERLAPPING_JOBS = 8
 
 
@@ -28,3 +32,21 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, key) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """The number of tasks that so many rows fill."""
+    return math.ceil(n_rows / ROWS_PER_TASK.of(spark))
+
+
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Deal out by key what was made from ``n_rows`` rows, so that a task's share does not grow with their number.
+
+    Grouping by the keys then needs no shuffle of its own, and the tasks that read the input hold none of it. Nothing
+    combines rows on the way, so the caller must have thinned out those of a hot key.
+    """
+    spark = rows.sparkSession
+    n_tasks = tasks_for(spark, n_rows)
+    if n_tasks <= 1:
+        return rows
+    return rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *all_quoted(keys))
