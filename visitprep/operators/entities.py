@@ -120,12 +120,13 @@ def take_from_table(
     replace: Sequence[str] = (),
     keys_like: DataFrame | None = None,
     with_portion: bool = False,
+    packed: bool = False,
 ) -> DataFrame:
     """Take values from a table with one row per key.
 
     A ``fill`` column takes the table's value where its own is null. A ``replace`` column always takes it, and so is
     null for a key that the table lacks. Rows with a null key, and columns that either side lacks, are left alone.
-    ``keys_like`` and ``with_portion`` are those of :func:`lookup_join`.
+    ``keys_like``, ``with_portion`` and ``packed`` are those of :func:`lookup_join`.
     """
     shared = [name for name in (*fill, *replace) if name in rows.columns and name in table.frame.columns]
     offered = {quoted(name): f"_offered_{index}" for index, name in enumerate(shared)}
@@ -134,7 +135,7 @@ def take_from_table(
     has_key = " AND ".join(f"{key} IS NOT NULL" for key in all_quoted(keys))
     emptied = {name: F.expr(f"if({has_key}, NULL, {quoted(name)})") for name in replace if name in shared}
     joined = lookup_join(
-        rows.withColumns(emptied), table.viewed_as(offers), keys, order, keys_like=keys_like, with_portion=with_portion
+        rows.withColumns(emptied), table.viewed_as(offers), keys, order, "left", keys_like, with_portion, packed
     )
     results = {name: f"coalesce({name}, {offer}) AS {name}" for name, offer in offered.items()}
     kept = (name for name in joined.columns if name in rows.columns or name == PORTION)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,9 @@ from visitprep.functions.sql import all_quoted, quoted, row_count
 from visitprep.operators.entities import take_from_table
 from visitprep.operators.fitted import Fitted, Learner, Parts
 from visitprep.operators.joins import entries_for
+from visitprep.operators.repeats import possible_matches
 from visitprep.runtime.parallel import together
-from visitprep.runtime.scratch import Measured, measure, stage
+from visitprep.runtime.scratch import Measured, checkpoint, measure, stage
 
 # The most ways in which the rows of a hot key are dealt out while learning. Few distinct values take little room.
 _SPREAD = 4096
@@ -57,18 +58,20 @@ class ModeImputerModel(Fitted):
     order: str
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        complete = None
+        complete = []
         for step, (fill, table) in enumerate(zip(self.fills, self.tables)):
             if not table.can_broadcast:
-                if complete is None:
-                    # Scanning twice is cheaper than shuffling rows that no remaining fill can change.
-                    has_gap = " OR ".join(f"{quoted(later.column)} IS NULL" for later in self.fills[step:])
-                    complete, rows = rows.where(f"NOT ({has_gap})"), rows.where(has_gap)
+                # Scanning twice is cheaper than shuffling rows that no remaining fill can change; joining twice is not.
+                rows = checkpoint(rows) if complete else rows
+                has_gap = " OR ".join(f"{quoted(later.column)} IS NULL" for later in self.fills[step:])
+                complete.append(rows.where(f"NOT ({has_gap})"))
                 # Stored, so that the search for hot keys does not repeat the fills before this one.
-                stored = measure(rows)
+                stored = measure(rows.where(has_gap))
                 rows, table = stored.frame, entries_for(stored, table, fill.keys)
+                if not stored.can_broadcast:
+                    table = measure(possible_matches(table.frame, rows, fill.keys))
             rows = take_from_table(rows, table, fill.keys, self.order, fill=[fill.column])
-        return rows if complete is None else complete.unionByName(rows)
+        return reduce(DataFrame.unionByName, [*complete, rows])
 
     def to_parts(self, spark: SparkSession) -> Parts:
         tables = {f"modes_{number}": table for number, table in enumerate(self.tables, 1)}

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from visitprep.functions.sql import all_quoted, quoted
+from visitprep.operators.packing import pack_texts, unpack_texts
 from visitprep.runtime.limits import shuffle_partitions
 from visitprep.runtime.local import small_table
+from visitprep.runtime.parallel import tasks_for
 from visitprep.runtime.scratch import Measured, checkpoint, measure
 
 HOT_KEY_SAMPLE = 0.01
@@ -25,11 +27,13 @@ def lookup_join(
     how: str = "left",
     keys_like: DataFrame | None = None,
     with_portion: bool = False,
+    packed: bool = False,
 ) -> DataFrame:
     """Append the other columns of ``table`` to ``rows``. Null keys match nothing.
 
     A table measured to be small is broadcast. Otherwise both sides are shuffled, with the rows of each hot
-    key dealt over as many tasks as they fill and the key's table entries copied to those tasks.
+    key dealt over as many tasks as they fill and the key's table entries copied to those tasks. The number of
+    tasks grows with that of the rows, so that each can sort its share in memory.
 
     :param spread_by: a column of ``rows`` that varies within a key. Dealing by its hash, and not at
         random, sends a row to the same task when a lost stage is run again.
@@ -37,27 +41,45 @@ def lookup_join(
     :param keys_like: a frame with the same keys as ``rows`` that is cheaper to search for hot ones.
     :param with_portion: if hot keys are dealt out, add the share that each row fell into as ``PORTION``. After a
         shuffled join, grouping by the keys, that column and any others needs no further shuffle.
+    :param packed: shuffle the texts of ``rows`` as one. This pays if the caller goes on to use all rows and columns.
     """
     keys = list(keys)
     output = all_quoted([*rows.columns, *(name for name in table.frame.columns if name not in keys)])
     if table.can_broadcast:
         return rows.join(F.broadcast(table.frame), keys, how).selectExpr(*output)
 
-    kinds = dict(rows.dtypes)
-    key_hash = F.expr(f"xxhash64({', '.join(f'CAST({quoted(key)} AS {kinds[key]})' for key in keys)})")
-    ways = hot_keys(rows if keys_like is None else keys_like, key_hash)
+    key_hash = hash_of_keys(rows, keys)
+    ways, n_rows = hot_keys(rows if keys_like is None else keys_like, key_hash)
+    texts = [name for name, kind in rows.dtypes if packed and kind == "string" and name not in (*keys, spread_by)]
+    rows = pack_texts(rows, texts)
     if not ways:
-        return rows.join(table.frame.hint("merge"), keys, how).selectExpr(*output)
+        return unpack_texts(_merge_join(rows, table.frame, keys, how, n_rows), texts).selectExpr(*output)
 
     hot = F.broadcast(small_table(rows.sparkSession, ways.items(), "_key bigint, _ways bigint"))
 
     def salted(frame: DataFrame, salt: str) -> DataFrame:
-        return frame.withColumn("_key", key_hash).join(hot, "_key", "left").withColumn("_salt", F.expr(salt))
+        marked = frame.withColumn("_key", key_hash).join(hot, "_key", "left")
+        return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_ways")
 
     dealt = salted(rows, f"pmod(xxhash64({quoted(spread_by)}), coalesce(_ways, 1))")
     copied = salted(table.frame, "explode(sequence(0L, coalesce(_ways, 1) - 1))")
     portion = [f"_salt AS {PORTION}"] if with_portion else []
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).selectExpr(*output, *portion)
+    return unpack_texts(_merge_join(dealt, copied, [*keys, "_salt"], how, n_rows), texts).selectExpr(*output, *portion)
+
+
+def hash_of_keys(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of the keys in the types that they have in ``rows``, so that it is the same in a table with others."""
+    kinds = dict(rows.dtypes)
+    return F.expr(f"xxhash64({', '.join(f'CAST({quoted(key)} AS {kinds[key]})' for key in keys)})")
+
+
+def _merge_join(rows: DataFrame, entries: DataFrame, keys: list[str], how: str, n_rows: int) -> DataFrame:
+    spark = rows.sparkSession
+    n_tasks, usual = tasks_for(spark, n_rows), shuffle_partitions(spark)
+    # Left to itself, Spark may merge its usual partitions down to one per core.
+    if n_tasks > min(usual, spark.sparkContext.defaultParallelism):
+        rows, entries = (side.repartition(max(n_tasks, usual), *all_quoted(keys)) for side in (rows, entries))
+    return rows.join(entries.hint("merge"), keys, how)
 
 
 def entries_for(rows: Measured, table: Measured, keys: Sequence[str]) -> Measured:
@@ -68,15 +90,18 @@ def entries_for(rows: Measured, table: Measured, keys: Sequence[str]) -> Measure
     return measure(table.frame.join(F.broadcast(wanted), list(keys), "left_semi"))
 
 
-def hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """The hashes that have more than a portion of a shuffle task's rows, each with its number of portions.
+def hot_keys(rows: DataFrame, key_hash: Column) -> tuple[dict[int, int], int]:
+    """The hashes with more than a portion of a task's rows, each with its portions, and about how many rows there are.
 
-    Their number is bounded by that of the portions, whatever the data. The sample decides only where rows go, never
+    Their number is bounded by that of the portions, whatever the keys. The sample decides only where rows go, never
     which rows are joined.
     """
-    portions = PORTIONS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    spark = rows.sparkSession
     counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
     sampled = Observation()
     counts = checkpoint(counts.observe(sampled, F.sum("count").alias("n")))
-    portion = max((sampled.get["n"] or 0) / portions, 1)
-    return {key: math.ceil(count / portion) for key, count in counts.where(F.col("count") > portion).collect()}
+    n_sampled = sampled.get["n"] or 0
+    n_rows = round(n_sampled / HOT_KEY_SAMPLE)
+    portions = PORTIONS_PER_TASK * max(shuffle_partitions(spark), tasks_for(spark, n_rows))
+    portion = max(n_sampled / portions, 1)
+    return {key: math.ceil(count / portion) for key, count in counts.where(F.col("count") > portion).collect()}, n_rows

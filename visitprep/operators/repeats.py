@@ -1,13 +1,17 @@
-"""Finding the few equal rows of a large table without shuffling the others."""
+"""Finding the few equal or matching rows of a large table without shuffling the others."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitprep.functions.sql import all_quoted
 from visitprep.operators.entities import merge_equal_rows
+from visitprep.operators.joins import hash_of_keys
+from visitprep.operators.packing import pack_texts, unpack_texts
 from visitprep.runtime.scratch import checkpoint
 
-# The 64-bit words of the bitmap of repeated hashes, which bounds its broadcast.
+# The 64-bit words of a bitmap of hashes, which bounds its broadcast.
 BITMAP_WORDS = 1 << 20
 
 
@@ -16,9 +20,20 @@ def split_off_suspects(rows: DataFrame, content_hash: Column, counted: DataFrame
 
     Only hashes are shuffled. The fuller the bitmap gets, the more rows are suspected in vain; none is ever missed.
     """
-    word, bit = F.expr(f"pmod(shiftright(_hashed, 6), {BITMAP_WORDS}) AS _word"), "shiftleft(1L, int(_hashed & 63))"
     repeated = counted.groupBy(content_hash.alias("_hashed")).count().where("count > 1")
-    bitmap = checkpoint(repeated.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
+    return _split_by_bitmap(rows, content_hash, repeated)
+
+
+def possible_matches(entries: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All entries whose keys occur in ``rows``, and by chance some others, found without shuffling either table."""
+    key_hash = hash_of_keys(rows, keys)
+    return _split_by_bitmap(entries, key_hash, rows.select(key_hash.alias("_hashed")))[1]
+
+
+def _split_by_bitmap(rows: DataFrame, content_hash: Column, hashes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose hash is surely not in the column ``_hashed`` of ``hashes``, and the others."""
+    word, bit = F.expr(f"pmod(shiftright(_hashed, 6), {BITMAP_WORDS}) AS _word"), "shiftleft(1L, int(_hashed & 63))"
+    bitmap = checkpoint(hashes.groupBy(word).agg(F.expr(f"bit_or({bit}) AS _bits")))
     marked = rows.withColumn("_hashed", content_hash).select("*", word).join(F.broadcast(bitmap), "_word", "left")
     is_suspect = F.expr(f"coalesce(_bits & {bit}, 0) <> 0")
     return tuple(marked.where(test).selectExpr(*all_quoted(rows.columns)) for test in (~is_suspect, is_suspect))
@@ -28,4 +43,6 @@ def drop_rare_repeats(rows: DataFrame, order: str) -> DataFrame:
     """Of stored rows that are equal in all but ``order``, keep the first. Suspects are compared by their values."""
     content_hash = F.xxhash64(*all_quoted(name for name in rows.columns if name != order))
     single, suspects = split_off_suspects(rows, content_hash, rows)
-    return single.unionByName(merge_equal_rows(suspects, order).drop("n_rows"))
+    texts = [name for name, kind in rows.dtypes if kind == "string" and name != order]
+    merged = merge_equal_rows(pack_texts(suspects, texts), order).drop("n_rows")
+    return single.unionByName(unpack_texts(merged, texts))

@@ -110,7 +110,12 @@ class Repairs:
 
         Equal texts end up side by side, so that their equal scores take little room in every file made from the rows.
         """
-        finished = _finish(self.fill(records, with_portion=True))
+        # Neither the minutes nor what is dropped depend on the patient's notes, so less is left to shuffle for them.
+        timed = _keep_usable(self.modes.transform(records))
+        noted = take_from_table(
+            timed, self.notes, [PATIENT], ROW, PATIENT_TRAITS, PATIENT_LISTS, records, with_portion=True, packed=True
+        )
+        finished = mark_gaps(noted)
         if self.notes.can_broadcast:
             return merge_equal_rows(finished.drop(PATIENT), ROW).drop("n_rows").sortWithinPartitions(*FREE_TEXT_COLUMNS)
         # The join has brought each patient's records together, so their repeats merge without another shuffle.
@@ -122,7 +127,7 @@ class Repairs:
 
 def clean_each_alone(records: DataFrame, modes: ModeImputerModel) -> DataFrame:
     """Clean every record as if it were the only one: nothing comes from its patient's others, and none merge."""
-    finished = _finish(modes.transform(records).withColumn("allergies", respelt_allergies()))
+    finished = mark_gaps(_keep_usable(modes.transform(records).withColumn("allergies", respelt_allergies())))
     return finished.drop(PATIENT).sortWithinPartitions(*FREE_TEXT_COLUMNS)
 
 
@@ -141,8 +146,8 @@ def without_minutes(records: DataFrame) -> DataFrame:
     return records.where(minutes().isNull()).withColumn("problem", F.lit("no_minutes"))
 
 
-def _finish(filled: DataFrame) -> DataFrame:
-    timed = mark_gaps(drop_uninformative(filled)).withColumn("minutes", minutes())
+def _keep_usable(filled: DataFrame) -> DataFrame:
+    timed = drop_uninformative(filled).withColumn("minutes", minutes())
     return timed.where("minutes IS NOT NULL").drop("duration")
 
 
